@@ -1,0 +1,246 @@
+"""Exact searches among points on the globe that stay cheap where points crowd together.
+
+Points have a unique ``id``, a ``longitude`` and a ``latitude``. Distances are in whole metres along
+the great circle. Cells are cubes of a grid through the globe, and are known by a hash: a collision
+only makes a cell larger, and never loses a result.
+"""
+
+from __future__ import annotations
+
+import functools
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import functions as F
+
+from refinery.functions.geo import cartesian_m, great_circle_m
+from refinery.operators.joins import lookup_join
+from refinery.scratch import Stored, store
+
+_AXES = ("x", "y", "z")
+
+# Each step of the nearest-point search divides a cell's edge by this.
+_ZOOM = 16
+# Below this edge length, in metres, a cell is divided into its distinct points.
+_SMALLEST_CELL_M = 1e-3
+# Covers the floating-point error of a distance, so that a lower bound is never too high.
+_SLACK_M = 1e-6
+
+# A cell with more points than this is searched by name instead of point by point.
+CROWDED_CELL = 256
+# Names up to this length are matched by their deletions, and longer ones by their thirds.
+_SHORT_NAME = 64
+_MAX_EDITS = 2
+# The points that share a name and a crowded cell are spread over this many tasks.
+_NAMESAKE_SALTS = 16
+
+
+def nearest_within(
+    seekers: DataFrame,
+    donors: DataFrame,
+    group_by: Sequence[str],
+    radius_m: int,
+    carry: Sequence[str] = (),
+) -> DataFrame:
+    """For each seeker, the nearest donor of its group within the radius; the least id wins a tie.
+
+    The result has the seeker's ``id``, ``distance_m``, ``donor_id`` and the donor's ``carry``
+    columns. Seekers without a donor have no row.
+
+    A seeker is never compared with all the donors around it. It is compared with summaries of
+    cells: the box around a cell's donors, and the one among them with the least id. Only cells that
+    could still hold a better donor are opened in the next step, on a finer grid.
+    """
+    donors = _with_cartesian(donors).withColumn(
+        "donor", F.struct(F.col("id").alias("donor_id"), *carry)
+    )
+    reach = radius_m + 1
+    size = 2.0 * reach
+    searching = _cells_in_reach(_with_cartesian(seekers), reach, size).select(
+        "id", "longitude", "latitude", *_AXES, *group_by, F.col("cell").alias("parent")
+    )
+    steps: list[DataFrame] = []
+    while True:
+        cells = _summarise(donors, size, group_by)
+        if steps:
+            cells = cells.join(searching.select("parent").distinct(), "parent", "semi")
+        progress = Observation()
+        compared = _compare(searching, store(cells, "cells"), group_by, radius_m)
+        compared = compared.observe(progress, F.count_if(F.size("open") > 0).alias("searching"))
+        steps.append(store(compared, "search").rows)
+        if not progress.get["searching"]:
+            break
+        searching = steps[-1].withColumn("parent", F.explode("open")).drop("open")
+        size /= _ZOOM
+
+    settled = functools.reduce(DataFrame.unionByName, steps).where(F.size("open") == 0)
+    found = settled.where(F.col("best.distance_m") <= radius_m)
+    return found.select("id", "best.distance_m", "best.donor.*")
+
+
+def _summarise(donors: DataFrame, size: float, group_by: Sequence[str]) -> DataFrame:
+    """The occupied cells of the next finer grid, each with its ``parent`` on the grid of ``size``."""
+    point = F.struct("longitude", "latitude")
+    if size / _ZOOM < _SMALLEST_CELL_M:
+        donors, parts = donors.withColumn("cell", F.lit(0).cast("bigint")), ["longitude", "latitude"]
+    else:
+        donors, parts = donors.withColumn("cell", _cell(size / _ZOOM)), []
+    summaries = donors.groupBy(*group_by, _cell(size).alias("parent"), "cell", *parts).agg(
+        F.min(F.struct("donor", "longitude", "latitude")).alias("first"),
+        (F.min(point) != F.max(point)).alias("divisible"),
+        *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
+        *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+    )
+    return summaries.drop(*parts)
+
+
+def _compare(
+    searching: DataFrame, cells: Stored, group_by: Sequence[str], radius_m: int
+) -> DataFrame:
+    """One row per seeker: its ``best`` donor so far, and the ``open`` cells that might beat it."""
+    gaps = (
+        F.greatest(F.col(f"low_{axis}") - F.col(axis), F.col(axis) - F.col(f"high_{axis}"), F.lit(0.0))
+        for axis in _AXES
+    )
+    at_least = F.floor(F.sqrt(sum(gap * gap for gap in gaps)) - _SLACK_M + 0.5).cast("int")
+    distance = great_circle_m(
+        F.col("longitude"), F.col("latitude"), F.col("first.longitude"), F.col("first.latitude")
+    )
+
+    def offer(metres: Column) -> Column:
+        return F.struct(metres.alias("distance_m"), "first.donor")
+
+    best = F.least(offer(distance), "best") if "best" in searching.columns else offer(distance)
+    prospect = F.when(F.col("divisible"), F.struct(offer(F.col("at_least")).alias("hope"), "cell"))
+    compared = (
+        lookup_join(searching, cells, [*group_by, "parent"])
+        .withColumn("at_least", at_least)
+        .groupBy("id", "longitude", "latitude", *_AXES, *group_by)
+        .agg(F.min(best).alias("best"), F.collect_list(prospect).alias("prospects"))
+    )
+
+    def promising(prospect: Column) -> Column:
+        return (prospect["hope"] < F.col("best")) & (prospect["hope"]["distance_m"] <= radius_m)
+
+    open_cells = F.array_distinct(F.filter("prospects", promising)["cell"])
+    return compared.withColumn("open", open_cells).drop("prospects")
+
+
+def similar_neighbours(points: DataFrame, radius_m: int) -> DataFrame:
+    """Every pair of points within the radius whose ``name`` is at most two edits apart, once.
+
+    The result has ``id_a`` before ``id_b``, ``distance_m`` and ``name_edits``.
+
+    A pair is looked for only in the cell of its first point; the second is copied to each cell
+    within its reach. That bounds the comparisons in an ordinary cell. In a crowded one, only points
+    whose names are already known to match are compared.
+    """
+    reach = radius_m + 1
+    size = 4.0 * reach
+    placed = store(
+        _cells_in_reach(_with_cartesian(points), reach, size).select(
+            "cell", "id", "name", "longitude", "latitude", (F.col("cell") == _cell(size)).alias("home")
+        ),
+        "placed",
+    ).rows
+    crowded = store(
+        placed.groupBy("cell").count().where(F.col("count") > CROWDED_CELL).select("cell"), "crowded"
+    )
+
+    ordinary = lookup_join(placed, crowded, ["cell"], "anti")
+    candidates = _side(ordinary.where("home"), "a").join(_side(ordinary, "b"), "cell")
+    if crowded.row_count:
+        namesakes = _namesakes(lookup_join(placed, crowded, ["cell"], "semi"))
+        candidates = candidates.unionByName(namesakes)
+
+    distance = great_circle_m(*map(F.col, ("longitude_a", "latitude_a", "longitude_b", "latitude_b")))
+    return (
+        candidates.where("id_a < id_b")
+        .select("id_a", "id_b", distance.alias("distance_m"), _edits().alias("name_edits"))
+        .where((F.col("distance_m") <= radius_m) & (F.col("name_edits") >= 0))
+    )
+
+
+def _namesakes(placed: DataFrame) -> DataFrame:
+    """The pairs of points in one cell, the first at home there, whose names are alike."""
+    names = store(placed.groupBy("cell", "name").count(), "names").rows
+    keyed = names.select("cell", "name", F.explode(_name_keys(F.col("name"))).alias("key"))
+    alike = (
+        keyed.withColumnRenamed("name", "name_a")
+        .join(keyed.withColumnRenamed("name", "name_b").hint("merge"), ["cell", "key"])
+        .where((F.col("name_a") != F.col("name_b")) & (_edits() >= 0))
+        .select("cell", "name_a", "name_b")
+        .distinct()
+    )
+    shared = names.where("count > 1").selectExpr("cell", "name AS name_a", "name AS name_b")
+
+    salts = F.explode(F.sequence(F.lit(0), F.lit(_NAMESAKE_SALTS - 1)))
+    seconds = alike.unionByName(shared).join(_side(placed, "b"), ["cell", "name_b"])
+    firsts = _side(placed.where("home"), "a")
+    return (
+        firsts.withColumn("salt", F.pmod(F.hash("id_a"), F.lit(_NAMESAKE_SALTS)))
+        .join(seconds.withColumn("salt", salts).hint("merge"), ["cell", "name_a", "salt"])
+        .drop("salt")
+    )
+
+
+def _name_keys(name: Column) -> Column:
+    """Hashes of which two names within two edits of each other always share one.
+
+    Two short names become equal once up to two characters are deleted from each, and few other
+    names do. A long name has too many such deletions. But two edits leave one third of the shorter
+    name whole, and move it by two places at most.
+    """
+    length = F.length(name)
+
+    def part(start: Column, end: Column) -> Column:
+        return F.substring(name, start + 1, end - start)
+
+    def deletions_from(first: Column) -> Column:
+        def without(second: Column) -> Column:
+            kept = (part(F.lit(0), first), part(first + 1, second), part(second + 1, length))
+            return F.xxhash64(F.concat(*kept))
+
+        return F.transform(F.sequence(first, length), without)
+
+    def thirds_of(shorter: Column) -> Column:
+        def moved(shift: Column) -> Column:
+            cuts = [(shorter * third / 3).cast("int") + shift for third in range(4)]
+            return F.array(*(F.xxhash64(shorter, part(*ends)) for ends in zip(cuts, cuts[1:])))
+
+        return F.flatten(F.transform(F.sequence(F.lit(-_MAX_EDITS), F.lit(_MAX_EDITS)), moved))
+
+    deletions = F.flatten(F.transform(F.sequence(F.lit(0), length), deletions_from))
+    thirds = F.flatten(F.transform(F.sequence(length - _MAX_EDITS, length), thirds_of))
+    return F.array_distinct(
+        F.concat(
+            F.when(length <= _SHORT_NAME + _MAX_EDITS, deletions).otherwise(F.array()),
+            F.when(length > _SHORT_NAME, thirds).otherwise(F.array()),
+        )
+    )
+
+
+def _edits() -> Column:
+    """The edit distance between ``name_a`` and ``name_b``, or -1 if it is too great."""
+    return F.levenshtein("name_a", "name_b", _MAX_EDITS)
+
+
+def _side(placed: DataFrame, side: str) -> DataFrame:
+    own = (f"{name} AS {name}_{side}" for name in ("id", "name", "longitude", "latitude"))
+    return placed.selectExpr("cell", *own)
+
+
+def _with_cartesian(points: DataFrame) -> DataFrame:
+    return points.withColumns(cartesian_m(F.col("longitude"), F.col("latitude")))
+
+
+def _cell(size: float) -> Column:
+    return F.xxhash64(*(F.floor(F.col(axis) / size) for axis in _AXES))
+
+
+def _cells_in_reach(points: DataFrame, reach: float, size: float) -> DataFrame:
+    """One row per point and ``cell`` that lies within ``reach`` metres of it along every axis."""
+    for axis in _AXES:
+        ends = (F.floor((F.col(axis) + offset) / size) for offset in (-reach, reach))
+        points = points.withColumn(f"_{axis}", F.explode(F.sequence(*ends)))
+    return points.withColumn("cell", F.xxhash64("_x", "_y", "_z")).drop("_x", "_y", "_z")

@@ -13,6 +13,8 @@ from refinery.operators.quality import (
 from refinery.spec import ProductSpec
 
 KEY = "chapter_id"
+# The attribute by which a service is asked for the states in scope.
+STATE_ATTRIBUTE = "State"
 
 # Reason texts, as they appear in dq_fail and dq_warnings.
 MISSING_ID = "FAIL: chapter_id missing"

@@ -1,0 +1,186 @@
+"""The command line: set up, refresh and look after a product, or run one of the queries."""
+
+from __future__ import annotations
+
+import argparse
+import inspect
+import logging
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from refinery.chapters import CHAPTERS, STATE_ATTRIBUTE
+from refinery.operators.small import small_frame
+from refinery.plans.backfill import backfill
+from refinery.plans.compaction import compact
+from refinery.plans.gold import retired_chapters
+from refinery.plans.layout import declare_bronze, set_up
+from refinery.plans.refresh import refresh
+from refinery.plans.settings import with_rule_table, with_state_settings
+from refinery.queries import registered_queries
+from refinery.session import build_session
+from refinery.sources.feature_files import write_feature_files
+from refinery.sources.lakehouse import GOLD, LAYERS, Lakehouse, Product
+from refinery.sources.paged import LiveServices, RecordedServices, Scope
+from refinery.spec import Load, ProductSpec
+
+Options = argparse.Namespace
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run one command. Its result is printed, and the stages' reports go to the log."""
+    options = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("refinery").setLevel(logging.INFO)
+    options.run(options)
+
+
+def _setup(options: Options) -> None:
+    """Create the silver and gold tables."""
+    product = _product(options)
+    set_up(product, options.reset)
+    print(f"Declared {product.silver.name} and {product.gold.name}")
+
+
+def _refresh(options: Options) -> None:
+    """Take pages through bronze, silver and gold."""
+    product, spec, fresh = _product(options), _spec(options), Load()
+    load = Load(options.run_id or fresh.run_id, options.load_time or fresh.at)
+    registry = options.registry and product.spark.read.parquet(options.registry)
+    report = refresh(
+        product.lakehouse,
+        product.name,
+        _pages(options, product, spec, load),
+        load,
+        spec,
+        stop_after=options.stop_after,
+        all_or_nothing=options.all_or_nothing,
+        incremental=options.incremental,
+        retired=registry and retired_chapters(registry),
+    )
+    ingested = report.ingested
+    print(f"Landed {ingested.landed_rows} rows; {ingested.failed_runs.row_count} runs failed")
+    if report.view_rows is not None:
+        print(f"{product.view.name} has {report.view_rows} rows")
+
+
+def _backfill(options: Options) -> None:
+    """Catch gold up to where weekly refreshes would have left it."""
+    product = _product(options)
+    declare_bronze(product)
+    print(f"{product.view.name} has {backfill(product, _spec(options))} rows")
+
+
+def _compact(options: Options) -> None:
+    """Archive the old bronze rows that silver no longer needs."""
+    product = _product(options)
+    declare_bronze(product)
+    live, archived = compact(product, options.before, _spec(options))
+    print(f"Archived {archived} rows; {live} stay live")
+
+
+def _export(options: Options) -> None:
+    """Write silver as GeoJSON lines, one folder per state."""
+    product = _product(options)
+    set_up(product)
+    print(write_feature_files(product.silver.read(), options.to))
+
+
+def _query(options: Options) -> None:
+    """Run one query over a folder of input tables."""
+    result = registered_queries()[options.name](_session(), options.data)
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
+
+
+def _queries(_: Options) -> None:
+    """List the queries."""
+    for name, query in registered_queries().items():
+        print(f"{name:28} {inspect.getdoc(query).splitlines()[0]}")
+
+
+def _session() -> SparkSession:
+    return SparkSession.getActiveSession() or build_session()
+
+
+def _product(options: Options) -> Product:
+    return Lakehouse(_session(), options.root, options.prefix).product(options.object)
+
+
+def _spec(options: Options) -> ProductSpec:
+    spec = CHAPTERS
+    if options.states:
+        spec = with_state_settings(_session().read.parquet(options.states), spec)
+    if options.rules:
+        spec = with_rule_table(_session().read.parquet(options.rules), spec)
+    return spec
+
+
+def _pages(options: Options, product: Product, spec: ProductSpec, load: Load) -> DataFrame:
+    spark = product.spark
+    if options.pages:
+        return RecordedServices(spark, options.pages).pages()
+    if options.url:
+        services = small_frame(spark, zip(options.url), "source_url string")
+    else:
+        configured = spark.read.parquet(options.services)
+        services = configured.where(F.lower("object_name") == product.name)
+    source = LiveServices(Scope(STATE_ATTRIBUTE, spec.scope), attempts=options.attempts)
+    return source.pages(services, load)
+
+
+def _instant(text: str) -> datetime:
+    """An ISO date or time, in UTC unless it names a zone."""
+    instant = datetime.fromisoformat(text)
+    return instant if instant.tzinfo else instant.replace(tzinfo=UTC)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="refinery", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(run: Callable[[Options], None], *parents) -> argparse.ArgumentParser:
+        name, about = run.__name__.removeprefix("_"), run.__doc__
+        added = commands.add_parser(name, parents=parents, help=about, description=about)
+        added.set_defaults(run=run)
+        return added
+
+    layers = argparse.ArgumentParser(add_help=False)
+    layers.add_argument("--root", required=True, help="the folder that holds the layers")
+    layers.add_argument("--object", default="chapters", help="the name of the product")
+    layers.add_argument("--prefix", default="", help="put before each layer's schema name")
+    settings = argparse.ArgumentParser(add_help=False)
+    settings.add_argument("--states", metavar="PATH", help="a table of the states in scope")
+    settings.add_argument("--rules", metavar="PATH", help="a table of quality rules")
+
+    command(_setup, layers).add_argument("--reset", action="store_true", help="empty both tables")
+    _add_refresh_options(command(_refresh, layers, settings))
+    command(_backfill, layers, settings)
+    compaction = command(_compact, layers, settings)
+    compaction.add_argument("--before", required=True, type=_instant, help="later rows all stay")
+    command(_export, layers).add_argument("--to", required=True, metavar="PATH")
+    query = command(_query)
+    query.add_argument("name", choices=registered_queries(), metavar="name")
+    query.add_argument("--data", required=True, metavar="PATH", help="the folder of input tables")
+    query.add_argument("--output", metavar="PATH", help="write all rows here, in Parquet")
+    command(_queries)
+    return parser
+
+
+def _add_refresh_options(parser: argparse.ArgumentParser) -> None:
+    source = parser.add_mutually_exclusive_group(required=True)
+    source.add_argument("--url", action="append", help="fetch this service; may be repeated")
+    source.add_argument("--services", metavar="PATH", help="fetch the object's services listed here")
+    source.add_argument("--pages", metavar="PATH", help="read recorded pages instead of fetching")
+    add = parser.add_argument
+    add("--attempts", type=int, default=1, help="how often to ask for a page that fails")
+    add("--run-id", help="give the same id again to restart a load")
+    add("--load-time", type=_instant, help="stamped on the rows; now by default")
+    add("--stop-after", choices=LAYERS, default=GOLD, help="the last layer to bring up to date")
+    add("--all-or-nothing", action="store_true", help="fail if any run cannot land")
+    add("--incremental", action="store_true", help="refine only the new runs")
+    add("--registry", metavar="PATH", help="delete the chapters that this table has as retired")

@@ -13,6 +13,11 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
+def sql_text(text: str) -> str:
+    """Write text as a literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def is_missing(column: str) -> Column:
     """Whether text is null or empty. Spaces count as text."""
     return F.coalesce(F.col(column) == "", F.lit(True))

@@ -58,7 +58,7 @@ def change_feed(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     row compares itself with its neighbours in time, and reports its own removal.
     """
     rows = scoped_rows(bronze, spec=spec).where(~is_missing(KEY))
-    snapshots = newest(rows, [*RUN_KEY, KEY], TRACKED_COLUMNS)
+    snapshots = newest(rows, [KEY, *RUN_KEY], TRACKED_COLUMNS)
     values = F.struct(*TRACKED_COLUMNS)
     arrival = F.when(~listed_in_adjacent_run(-1), "ADDED").when(
         ~values.eqNullSafe(F.lag(values).over(chapter_runs())), "CHANGED"

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -55,37 +56,39 @@ def coordinate_quantiles(
     """Estimated percentiles of each state's finite longitudes and latitudes, rejects included."""
     axes = ["longitude", "latitude"]
     rows = scoped_rows(bronze.coalesce(_MAX_SCAN_TASKS), "state", *axes, spec=spec)
-    values = rows.unpivot("state_code", axes, "axis", "value").where(F.abs("value") < float("inf"))
+    values = rows.unpivot("state_code", axes, "axis", "value").where(F.abs("value") < math.inf)
     estimates = F.percentile_approx("value", [pct / 100 for pct in percentiles], _QUANTILE_ACCURACY)
+    by_percentile = F.map_from_arrays(F.lit(list(percentiles)), "estimates")
     return (
         values.groupBy("state_code", "axis")
         .agg(F.count("*").alias("value_count"), estimates.alias("estimates"))
-        .select("*", F.explode(F.map_from_arrays(F.lit(list(percentiles)), "estimates")).alias("pct", "estimate"))
+        .select("*", F.explode(by_percentile).alias("pct", "estimate"))
         .select("state_code", "axis", "pct", "value_count", "estimate")
     )
 
 
-def heavy_ids(bronze: DataFrame, min_share: float = 0.0015, spec: ProductSpec = CHAPTERS) -> DataFrame:
+def heavy_ids(
+    bronze: DataFrame, min_share: float = 0.0015, spec: ProductSpec = CHAPTERS
+) -> DataFrame:
     """The ids estimated to hold at least ``min_share`` of all rows that have an id.
 
     The default reports every id above 0.2% and none below 0.1%. The scan's sketches are merged in
     two levels, so that no task receives them all.
     """
+
+    def top_k(step: str, column: str) -> Column:
+        return F.expr(f"approx_top_k_{step}({column}, {_ID_COUNTERS})")
+
     ids = flatten(bronze.coalesce(_MAX_SCAN_TASKS), KEY, spec=spec).where(F.col(KEY).isNotNull())
     merged = (
         ids.withColumn("merger", F.spark_partition_id() % _SKETCH_MERGERS)
         .groupBy("merger")
-        .agg(
-            F.count("*").alias("rows"),
-            F.expr(f"approx_top_k_accumulate({KEY}, {_ID_COUNTERS})").alias("sketch"),
-        )
-        .agg(
-            F.sum("rows").alias("total_rows"),
-            F.expr(f"approx_top_k_combine(sketch, {_ID_COUNTERS})").alias("sketch"),
-        )
-        .where("total_rows > 0")
+        .agg(F.count("*").alias("rows"), top_k("accumulate", KEY).alias("sketch"))
+        # Spark fails to combine no sketches. Under a constant key, no sketches make no group.
+        .groupBy(F.lit(ALL))
+        .agg(F.sum("rows").alias("total_rows"), top_k("combine", "sketch").alias("sketch"))
     )
-    counted = merged.select("total_rows", F.inline(F.expr(f"approx_top_k_estimate(sketch, {_ID_COUNTERS})")))
-    return counted.where(F.col("count") >= min_share * F.col("total_rows")).select(
-        F.col("item").alias(KEY), F.col("count").alias("approx_rows"), "total_rows"
+    return (
+        merged.select(F.inline(top_k("estimate", "sketch")).alias(KEY, "approx_rows"), "total_rows")
+        .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
     )

@@ -57,7 +57,7 @@ def score_runs(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     # A run's rows out of scope form one group without a version, so that the run still gets a row.
     chapters = (
         tag(flatten(bronze, spec=spec), spec)
-        .groupBy(*RUN_KEY, F.when(kept, F.col(KEY)))
+        .groupBy(F.when(kept, F.col(KEY)), *RUN_KEY)
         .agg(
             F.min("ingest_date").alias("first_landed"),
             F.count("*").alias("rows"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -30,14 +30,23 @@ def parse_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFram
     attempt = F.from_json(
         framed, f"value array<{schema}>, closed boolean, problem string", STRICT_JSON
     )
-    frame = F.col(into)
-    well_formed = F.when(frame["problem"].isNull(), frame["closed"]).otherwise(
-        F.from_json(framed, "closed boolean", STRICT_JSON)["closed"]
-    )
-    # The optimizer would copy a projected parse into every later filter, but not a generated one.
-    return rows.withColumn(into, F.explode(F.array(attempt))).withColumn(
-        into, F.when(well_formed & (F.size(frame["value"]) == 1), F.get(frame["value"], 0))
-    )
+
+    def document(frame: Column) -> Column:
+        skimmed = F.from_json(frame["problem"], "closed boolean", STRICT_JSON)
+        closed = F.when(frame["problem"].isNull(), frame["closed"]).otherwise(skimmed["closed"])
+        return F.when(closed & (F.size(frame["value"]) == 1), F.get(frame["value"], 0))
+
+    return rows.withColumn(into, evaluated_once(attempt, document))
+
+
+def evaluated_once(value: Column, then: Callable[[Column], Column] | None = None) -> Column:
+    """A costly value for ``withColumn``, with ``then`` applied to it if that is given.
+
+    The optimizer would copy a plain expression into every later filter, and so evaluate it again
+    each time. It leaves alone what a generator yields.
+    """
+    single = F.array(value)
+    return F.explode(F.transform(single, then) if then else single)
 
 
 def flatten_json(

@@ -3,12 +3,16 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from datetime import datetime
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from refinery.functions.calendar import from_micros
+
 MAX_SETTINGS_ROWS = 2_000
 
 
@@ -27,3 +31,19 @@ def small_frame(
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def earliest(rows: DataFrame, instant: str) -> datetime | None:
+    """The least value of a timestamp column in UTC, or None without any."""
+    return _collect_instant(rows, F.min(instant))
+
+
+def latest(rows: DataFrame, instant: str) -> datetime | None:
+    """The greatest value of a timestamp column in UTC, or None without any."""
+    return _collect_instant(rows, F.max(instant))
+
+
+def _collect_instant(rows: DataFrame, aggregate: Column) -> datetime | None:
+    """A timestamp that is collected as such would come in the machine's zone, without saying so."""
+    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    return None if micros is None else from_micros(micros)

@@ -22,7 +22,8 @@ def latest_per_key(
     """Keep each key's greatest row by ``order_by``, with nulls least, and add ``aggregates``.
 
     The remaining columns break ties, so the result never depends on input order. They are all
-    shuffled: select what is needed first.
+    shuffled: select what is needed first. Rows are sorted by ``keys``, which is fastest when the
+    one with the most values comes first.
 
     This is an aggregate and not a window. Every task reduces its own rows to one per key before
     the shuffle, so a key that holds most of the table costs no more than any other. It also works

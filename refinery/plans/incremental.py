@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampType
 
 from refinery.chapters import BRONZE_COLUMNS, CHAPTERS, KEY, SILVER_COLUMNS
-from refinery.functions.calendar import from_micros
-from refinery.operators.small import small_frame
+from refinery.operators.small import latest, small_frame
 from refinery.plans.layout import layout
 from refinery.plans.refine import refine
 from refinery.plans.silver import QualityReport, write_silver
@@ -38,7 +37,7 @@ def load_increment(
 
     Args:
         before: Leave rows from this instant on to a later load.
-        since: Read from this instant on, whatever was loaded. This takes in a run that landed late
+        since: Also read again from this instant on. This takes in a run that landed late
             under an earlier time; its versions win only where they are the newest.
     """
     progress = product.table(SILVER, "progress")
@@ -48,14 +47,15 @@ def load_increment(
         declare_table(table, layout(SILVER_COLUMNS))
     # A full rebuild or a reset leaves tables that cannot stand in for the history.
     resumable = all(set(BRONZE_COLUMNS) <= set(table.read().columns) for table in stored)
-    loaded_through = _latest(progress.read(), "loaded_through") if resumable else None
+    loaded_through = latest(progress.read(), "loaded_through") if resumable else None
 
     fresh, landed = product.bronze.read().select(*BRONZE_COLUMNS), F.col("ingest_date")
     if loaded_through is not None:
-        fresh = fresh.where(landed > loaded_through if since is None else landed >= since)
+        unread = landed > loaded_through
+        fresh = fresh.where(unread if since is None else unread | (landed >= since))
     if before is not None:
         fresh = fresh.where(landed < before)
-    newest_fresh = _latest(fresh, "ingest_date")
+    newest_fresh = latest(fresh, "ingest_date")
     if newest_fresh is None:
         return None
 
@@ -84,10 +84,6 @@ def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         .when(old != new, "REPLACED")
         .otherwise("KEPT")
     )
-    sides = after.withColumn("_new", origin).join(before.select(KEY, origin.alias("_old")), KEY, "full")
+    earlier = before.select(KEY, origin.alias("_old"))
+    sides = after.withColumn("_new", origin).join(earlier, KEY, "full")
     return sides.withColumn("change_kind", kind).drop("_old", "_new")
-
-
-def _latest(rows: DataFrame, instant: str) -> datetime | None:
-    micros = rows.agg(F.unix_micros(F.max(instant))).first()[0]
-    return None if micros is None else from_micros(micros)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from refinery.chapters import BRONZE_COLUMNS
 from refinery.operators.shape import stamp_ingest
 from refinery.plans.layout import declare_bronze
-from refinery.scratch import store
+from refinery.scratch import Stored, store
 from refinery.sources.lakehouse import Product
 from refinery.sources.pages import check_pages, is_whole_run, judge_runs, land_raw, pages_to_land
 from refinery.sources.tables import append_history
@@ -29,7 +29,7 @@ class IngestReport:
     """How many rows landed, and which runs did not, with their causes as in ``judge_runs``."""
 
     landed_rows: int
-    failed_runs: DataFrame
+    failed_runs: Stored
 
 
 def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False) -> IngestReport:
@@ -63,18 +63,24 @@ def land_runs(
         judge_runs(checked).join(bronze.select("run_id").distinct(), "run_id", "anti"), "runs"
     )
 
-    failed_runs = new_runs.rows.where(~is_whole_run())
-    causes = sorted(failed_runs.groupBy("outcome", "last_verdict").count().collect())
-    for outcome, verdict, runs in causes:
-        log.info("%s: %d runs not landed: %s, last page %s", product.name, runs, outcome, verdict)
-    if causes and all_or_nothing:
-        raise FailedRunError(f"Nothing was landed because of {failed_runs.first().asDict()}")
+    failed_runs = _report_failures(new_runs, product)
+    if failed_runs.row_count and all_or_nothing:
+        raise FailedRunError(f"Nothing was landed because of {failed_runs.rows.first().asDict()}")
 
     landed_rows = 0
-    if new_runs.row_count > sum(runs for _, _, runs in causes):
+    if new_runs.row_count > failed_runs.row_count:
         needed = pages.select("run_id", "result_offset", "source_url", "run_at", "body")
         features = land_raw(pages_to_land(needed, new_runs))
         rows = stamp_ingest(features, F.col("source_url"), F.col("run_id"), F.col("run_at"))
         landed_rows = append_history(rows.select(*BRONZE_COLUMNS), product.bronze, "ingest_date")
     log.info("%s: %d rows landed in bronze", product.name, landed_rows)
     return IngestReport(landed_rows, failed_runs)
+
+
+def _report_failures(runs: Stored, product: Product) -> Stored:
+    """The runs that cannot land. How many there are for each cause is logged."""
+    failed = runs.where(~is_whole_run())
+    causes = sorted(failed.rows.groupBy("outcome", "last_verdict").count().collect())
+    for outcome, verdict, count in causes:
+        log.info("%s: %d runs not landed: %s, last page %s", product.name, count, outcome, verdict)
+    return replace(failed, row_count=sum(count for _, _, count in causes))

@@ -89,7 +89,7 @@ def latest_versions(
     Most rows of a long history lose, so only the winners are parsed in full.
     """
     candidates = scoped_rows(bronze, *RANKING_FIELDS, spec=spec)
-    return flatten_rest(newest(candidates, [*by, KEY], (), *aggregates), spec)
+    return flatten_rest(newest(candidates, [KEY, *by], (), *aggregates), spec)
 
 
 def current_chapters(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS
 from refinery.operators.joins import lookup_join
 from refinery.operators.shape import stamp_load
-from refinery.operators.small import collect_small
+from refinery.operators.small import collect_small, earliest
 from refinery.plans.gold import publish
+from refinery.plans.incremental import load_increment
 from refinery.plans.ingest import IngestReport, ingest
 from refinery.plans.refine import latest_versions, tag
 from refinery.plans.silver import QualityReport, rebuild_silver, write_silver
@@ -30,7 +31,7 @@ from refinery.spec import Load, ProductSpec
 
 @dataclass(frozen=True)
 class RefreshReport:
-    """The report of each stage; None for a stage that was not run."""
+    """The report of each stage; None for a stage that was not run or had nothing to do."""
 
     ingested: IngestReport
     quality: QualityReport | None = None
@@ -46,6 +47,8 @@ def refresh(
     *,
     stop_after: str = GOLD,
     all_or_nothing: bool = False,
+    incremental: bool = False,
+    retired: DataFrame | None = None,
 ) -> RefreshReport:
     """Land the pages, rebuild silver from the whole log, and publish it.
 
@@ -55,6 +58,9 @@ def refresh(
     Args:
         stop_after: The last layer to bring up to date.
         all_or_nothing: Fail if any run in ``pages`` cannot land, instead of going on without it.
+        incremental: Build on the last load and read only the new runs, with the same result. Leave
+            it off for one load after the spec's scope has changed.
+        retired: The ids of chapters to delete from gold; see ``retired_chapters``.
     """
     if stop_after not in LAYERS:
         raise ValueError(f"stop_after must be one of {LAYERS}")
@@ -62,10 +68,13 @@ def refresh(
     ingested = ingest(pages, product, all_or_nothing=all_or_nothing)
     if stop_after == BRONZE:
         return RefreshReport(ingested)
-    quality = rebuild_silver(product, load, spec)
+    if incremental:
+        quality = load_increment(product, load, spec, since=earliest(pages, "run_at"))
+    else:
+        quality = rebuild_silver(product, load, spec)
     if stop_after == SILVER:
         return RefreshReport(ingested, quality)
-    return RefreshReport(ingested, quality, publish(product, load))
+    return RefreshReport(ingested, quality, publish(product, load, retired))
 
 
 def refresh_objects(

@@ -13,6 +13,7 @@ from refinery.operators.quality import OK, QUARANTINED, WARNING, passing_rows, q
 from refinery.operators.reports import group_volumes, summary_metrics
 from refinery.plans.layout import in_layout
 from refinery.plans.refine import refine
+from refinery.scratch import cached
 from refinery.sources.lakehouse import Product
 from refinery.sources.tables import write_snapshot
 from refinery.spec import Load, ProductSpec
@@ -82,15 +83,12 @@ def write_silver(
     ``keep_old_rejects`` leaves it as it was.
     """
     observed = Observation()
-    tagged = tagged.persist()
-    try:
+    with cached(tagged):
         passing = passing_rows(tagged.observe(observed, *QualityReport.metrics(spec)))
         write_snapshot(in_layout(passing, SILVER_COLUMNS), product.silver)
         report = QualityReport(**observed.get)
         if report.rows_quarantined or not keep_old_rejects:
             rejects = in_layout(quarantined_rows(tagged), quarantine_columns)
             write_snapshot(rejects, product.quarantine)
-    finally:
-        tagged.unpersist()
     report.log(product.name)
     return report

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, KEY
+from refinery.chapters import CHAPTERS, KEY, STATE_ATTRIBUTE
 from refinery.monitoring.raw_log import most_recent_rows
 from refinery.monitoring.services import audit_paging
 from refinery.plans.compaction import compact
@@ -16,7 +16,7 @@ from refinery.sources import pages
 from refinery.sources.datasets import dataset_path, read_dataset
 from refinery.sources.paged import LiveServices, RecordedServices, Scope
 
-STATES_IN_SCOPE = Scope("State", CHAPTERS.scope)
+STATES_IN_SCOPE = Scope(STATE_ATTRIBUTE, CHAPTERS.scope)
 
 
 def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ import functools
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -65,6 +67,16 @@ def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Sto
     return Stored(rows.sparkSession.read.schema(rows.schema).parquet(folder), *size.get.values())
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[None]:
+    """Keep ``rows`` on the executors within a block. Their lineage makes up for a lost executor."""
+    rows.persist()
+    try:
+        yield
+    finally:
+        rows.unpersist()
+
+
 def _total_bytes(rows: DataFrame) -> Column:
     """An aggregate for about how much memory ``rows`` take: 8 bytes a value, plus all text."""
     sized = [

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.sources.folders import literal_pattern
+
 # Declared schemas spare every job a pass over file footers, and streams cannot do without them.
 SCHEMAS = {
     "api_pages": """
@@ -57,6 +57,6 @@ def stream_dataset(
     ``bytes_per_batch`` splits a large backlog into batches; later ones take up what is left.
     """
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
-    pattern = re.sub(r"\.parquet$", ".{parquet}", dataset_path(data_dir, name))
+    pattern = dataset_path(literal_pattern(str(data_dir)), f"{{{name}}}")
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.option("maxFileAge", "36500d").parquet(pattern)

@@ -5,34 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.sources.folders import MARK_SUCCESS, finished_snapshots, next_snapshot
+
 _LINE_SCHEMA = """
     type string, id string, geometry struct<type: string, coordinates: array<double>>,
     properties struct<chapter_name: string, city: string>, state_code string"""
 
 
-def write_feature_files(chapters: DataFrame, folder: str) -> None:
-    """Export silver rows with their real points, replacing an earlier export as a whole.
+def write_feature_files(chapters: DataFrame, folder: str) -> str:
+    """Export silver rows with their real points, and return where the files lie.
 
-    Every task writes its own file for each state, so a large state is not one task's work.
+    The export is the next snapshot in ``folder``. Once complete, it replaces the earlier one as a
+    whole, states without chapters included. Every task writes its own file for each state, so a
+    large state is not one task's work.
     """
+    point = F.array("longitude", "latitude").alias("coordinates")
     features = chapters.select(
         F.lit("Feature").alias("type"),
         F.col("chapter_id").alias("id"),
-        F.struct(
-            F.lit("Point").alias("type"), F.array("longitude", "latitude").alias("coordinates")
-        ).alias("geometry"),
+        F.struct(F.lit("Point").alias("type"), point).alias("geometry"),
         F.struct("chapter_name", "city").alias("properties"),
         "state_code",
     )
-    writer = features.write.partitionBy("state_code").option("partitionOverwriteMode", "static")
-    writer.json(folder, mode="overwrite", ignoreNullFields=False, encoding="UTF-8")
+    location = next_snapshot(chapters.sparkSession, folder)
+    writer = features.write.partitionBy("state_code").options(**MARK_SUCCESS)
+    writer.json(location, ignoreNullFields=False, encoding="UTF-8")
+    return location
 
 
 def read_feature_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Read an export back as flat rows. A damaged line is an error."""
-    lines = spark.read.json(folder, _LINE_SCHEMA, mode="FAILFAST")
+    """Read the current export in ``folder`` back as flat rows. A damaged line is an error."""
+    exports = finished_snapshots(spark, folder)
+    if not exports:
+        raise FileNotFoundError(f"{folder} holds no finished export")
     point = F.col("geometry.coordinates")
-    return lines.select(
+    return spark.read.json(exports[-1], _LINE_SCHEMA, mode="FAILFAST").select(
         F.col("id").alias("chapter_id"),
         "properties.*",
         point[0].alias("longitude"),

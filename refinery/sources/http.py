@@ -6,13 +6,17 @@ no installed copy.
 
 from __future__ import annotations
 
+import functools
+import ssl
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 from datetime import UTC, datetime
+from http import HTTPStatus
 from http.client import HTTPException
 
 import pyarrow as pa
@@ -32,19 +36,45 @@ _ANSWER = pa.schema(
 )
 
 
-def http_get(url: str, timeout: float) -> tuple[int | None, str | None]:
-    """Make one request. An error status is an answer like any other and raises nothing."""
-    try:
-        if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
-            return None, None
+class HttpClient:
+    """Makes one request per call. An error status is an answer too, and raises nothing."""
+
+    def __call__(self, url: str, timeout: float) -> tuple[int | None, str | None]:
         try:
-            response = urllib.request.urlopen(url, timeout=timeout)
-        except urllib.error.HTTPError as error_response:
-            response = error_response
-        with response:
-            return response.status, response.read().decode("utf-8-sig", "replace")
-    except (OSError, HTTPException, ValueError):
-        return None, None
+            if urllib.parse.urlsplit(url).scheme not in ("http", "https"):
+                return None, None
+            try:
+                response = self.opener.open(url, timeout=timeout)
+            except urllib.error.HTTPError as error_response:
+                response = error_response
+            with response:
+                return response.status, response.read().decode("utf-8-sig", "replace")
+        except (OSError, HTTPException, ValueError):
+            return None, None
+
+    @functools.cached_property
+    def opener(self) -> urllib.request.OpenerDirector:
+        """Built once per task, because loading the trusted certificates is slow."""
+        secure = urllib.request.HTTPSHandler(context=ssl.create_default_context())
+        return urllib.request.build_opener(secure)
+
+
+@dataclass(frozen=True)
+class Retrying:
+    """Asks again, after ever longer pauses, while a service is silent, busy or broken."""
+
+    get: Get
+    attempts: int
+    first_pause_seconds: float = 1.0
+
+    def __call__(self, url: str, timeout: float) -> tuple[int | None, str | None]:
+        status, body = self.get(url, timeout)
+        for retry in range(self.attempts - 1):
+            if status is not None and status < 500 and status != HTTPStatus.TOO_MANY_REQUESTS:
+                break
+            time.sleep(self.first_pause_seconds * 2**retry)
+            status, body = self.get(url, timeout)
+        return status, body
 
 
 def page_url(source_url: str, parameters: Mapping[str, str], offset: int, page_size: int) -> str:

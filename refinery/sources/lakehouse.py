@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import re
 import uuid
 from collections.abc import Iterable
@@ -10,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.scratch import scratch_folder
+from refinery.sources.folders import absolute
 from refinery.sources.tables import Table, ensure_schema
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -29,6 +31,11 @@ class Lakehouse:
         """New, empty layers in the session's scratch storage, for a trial or a one-off job."""
         return cls(spark, scratch_folder(spark, "layers"), f"t{uuid.uuid4().hex[:12]}_")
 
+    @functools.cached_property
+    def folder(self) -> str:
+        """The root as a full address."""
+        return absolute(self.spark, str(self.root)).rstrip("/")
+
     def product(self, object_name: str) -> Product:
         """The tables of one object. The case of its name does not matter."""
         if not re.fullmatch(OBJECT_NAME_PATTERN, object_name):
@@ -50,7 +57,7 @@ class Product:
     def table(self, layer: str, purpose: str | None = None) -> Table:
         """The table ``tbl_<object>`` of a layer, or ``tbl_<object>_<purpose>`` beside it."""
         name = f"tbl_{self.name}_{purpose}" if purpose else f"tbl_{self.name}"
-        folder = f"{self.lakehouse.root.rstrip('/')}/{layer}/{name}"
+        folder = f"{self.lakehouse.folder}/{layer}/{name}"
         return Table(self.spark, self.lakehouse.prefix + layer, name, folder)
 
     @property
@@ -76,7 +83,7 @@ class Product:
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which one of the object's streams keeps its progress and state."""
-        return f"{self.lakehouse.root.rstrip('/')}/checkpoints/{self.name}/{stream}"
+        return f"{self.lakehouse.folder}/checkpoints/{self.name}/{stream}"
 
 
 def ensure_layers(product: Product, layers: Iterable[str] = LAYERS) -> None:

@@ -28,13 +28,14 @@ cloudpickle.register_pickle_by_value(http)
 
 PAGE_SIZE = 1000
 TIMEOUT_SECONDS = 60
+# How many pages of one service are asked for at a time, at most.
+PAGES_AT_ONCE = 256
 
 # The request parameters that ask a service for every field and the point, as JSON.
 _EVERYTHING = {"f": "json", "outFields": "*", "returnGeometry": "true"}
 
 _RUN_COLUMNS = ("run_id", "page_size", "source_url", "run_at")
 _REQUEST_COLUMNS = ("run_id", "result_offset", "page_size", "source_url", "run_at")
-_MAX_WAVE_PAGES = 4096
 
 
 @dataclass(frozen=True)
@@ -50,7 +51,9 @@ class Scope:
         return f"{self.field} IN ({','.join(literals)})"
 
 
-def read_paged(runs: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> DataFrame:
+def read_paged(
+    runs: DataFrame, answer: Callable[[DataFrame], DataFrame], pages_at_once: int = PAGES_AT_ONCE
+) -> DataFrame:
     """Ask for the pages of every run until one is not full, and return all pages asked for.
 
     A service does not say how many pages it has. So the pages are asked for in waves, each twice
@@ -61,6 +64,7 @@ def read_paged(runs: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> Dat
     Args:
         runs: One row per fetch, with ``run_id``, ``page_size``, ``source_url`` and ``run_at``.
         answer: Turns requests, which also have a ``result_offset``, into pages.
+        pages_at_once: The width at which the waves stop growing.
     """
     waves: list[DataFrame] = []
     first_page, width = 0, 1
@@ -73,7 +77,8 @@ def read_paged(runs: DataFrame, answer: Callable[[DataFrame], DataFrame]) -> Dat
         still_open = store(_open_runs(waves[-1]), "open-runs")
         if still_open.row_count == 0:
             return functools.reduce(DataFrame.unionByName, waves)
-        runs, first_page, width = still_open.rows, first_page + width, min(2 * width, _MAX_WAVE_PAGES)
+        runs = still_open.rows
+        first_page, width = first_page + width, min(2 * width, pages_at_once)
 
 
 def _open_runs(wave: DataFrame) -> DataFrame:
@@ -85,9 +90,8 @@ def _open_runs(wave: DataFrame) -> DataFrame:
     content = F.xxhash64("features")
     advances = (F.count("*") == 1) | (F.min(content) != F.max(content))
     is_open = F.bool_and(F.col("verdict") == FULL) & advances
-    return check_pages(wave).groupBy(*_RUN_COLUMNS).agg(is_open.alias("_open")).where("_open").drop(
-        "_open"
-    )
+    runs = check_pages(wave).groupBy(*_RUN_COLUMNS).agg(is_open.alias("is_open"))
+    return runs.where("is_open").drop("is_open")
 
 
 @dataclass(frozen=True)
@@ -98,8 +102,10 @@ class LiveServices:
         scope: The filter that the services apply before they answer.
         readers: The number of tasks that make requests; by default, one per core.
         threads: Concurrent requests per reader.
+        pages_at_once: The most requests that one service has to answer at a time.
+        attempts: How often a page is asked for while the service is silent, busy or broken.
         parameters: Further request parameters, such as a sort order to keep the paging stable.
-        get: Makes one request. Replace it to add authentication or retries.
+        get: Makes one request. Replace it to add authentication.
     """
 
     scope: Scope | None = None
@@ -107,12 +113,16 @@ class LiveServices:
     timeout: float = TIMEOUT_SECONDS
     readers: int | None = None
     threads: int = 4
+    pages_at_once: int = PAGES_AT_ONCE
+    attempts: int = 1
     parameters: Mapping[str, str] = field(default_factory=dict)
-    get: http.Get = http.http_get
+    get: http.Get = field(default_factory=http.HttpClient)
 
     def __post_init__(self) -> None:
         if self.page_size < 1:
             raise ValueError("A page must hold at least one record")
+        if self.pages_at_once < 2:
+            raise ValueError("It takes two pages at once to notice a service that ignores offsets")
 
     def pages(self, services: DataFrame, load: Load) -> DataFrame:
         """Fetch each ``source_url`` once, and return every request with its response.
@@ -133,7 +143,7 @@ class LiveServices:
         where = self.scope.where_clause() if self.scope else "1=1"
         fetch = functools.partial(
             http.answer_requests,
-            get=self.get,
+            get=http.Retrying(self.get, self.attempts),
             parameters={"where": where, **_EVERYTHING, **self.parameters},
             timeout=self.timeout,
             threads=self.threads,

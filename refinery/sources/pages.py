@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
-from refinery.operators.shape import STRICT_JSON, parse_object
+from refinery.operators.shape import STRICT_JSON, evaluated_once, parse_object
 from refinery.scratch import Stored
 
 PAGE_KEY = ("run_id", "result_offset")
@@ -20,7 +20,8 @@ FULL, SHORT = "FULL", "SHORT"
 # The outcomes of runs that reached such a last page without a gap or a bad page.
 COMPLETE, CAPPED = "COMPLETE", "CAPPED"
 
-_BODY = "struct<features: array<string>, error: struct<code: bigint>, exceededTransferLimit: boolean>"
+_BODY = """struct<
+    features: array<string>, error: struct<code: bigint>, exceededTransferLimit: boolean>"""
 
 
 def check_pages(pages: DataFrame) -> DataFrame:
@@ -48,7 +49,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
     return (
         parse_object(pages, "body", _BODY, "_body")
         # Only the member names tell an absent member from a null one.
-        .withColumn("_members", F.explode(F.array(F.json_object_keys("body"))))
+        .withColumn("_members", evaluated_once(F.json_object_keys("body")))
         .withColumn("verdict", verdict)
         .withColumns(
             {
@@ -63,7 +64,7 @@ def check_pages(pages: DataFrame) -> DataFrame:
 
 
 def judge_runs(checked: DataFrame) -> DataFrame:
-    """One row per run of checked pages, read in offset order up to its first page that is not full.
+    """One row per run of checked pages, read in offset order until a page is not full.
 
     ``outcome`` is the first that applies: ``GAP`` (a page is missing or misplaced), ``UNFINISHED``
     (all pages are full), ``FAILED`` (it stops at a bad page), ``CAPPED`` (it stops at a short page
@@ -134,13 +135,14 @@ def land_raw(pages: DataFrame) -> DataFrame:
         return F.from_json("body", f"features array<{kind}>", STRICT_JSON)["features"]
 
     # Read as text, a feature keeps its member order but a bare string loses its quotes. The rare
-    # page with anything but objects is therefore read again, as typed values.
+    # page that may hold anything but objects is therefore read again, as typed values.
     texts = F.col("_texts")
-    only_objects = F.forall(texts, lambda text: F.coalesce(text.startswith("{"), F.lit(False)))
+    all_braced = F.forall(texts, lambda text: F.coalesce(text.startswith("{"), F.lit(False)))
+    only_objects = all_braced & ~F.col("body").contains('"{')
     retyped = F.coalesce(F.transform(features("variant"), lambda value: F.to_json(value)), texts)
     payloads = F.when(only_objects, texts).otherwise(retyped)
     return (
-        pages.withColumn("_texts", F.explode(F.array(features("string"))))
+        pages.withColumn("_texts", evaluated_once(features("string")))
         .select("*", F.posexplode(payloads).alias("feature_no", "raw_payload"))
         .drop("body", "_texts")
     )

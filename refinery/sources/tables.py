@@ -22,11 +22,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from refinery.functions.text import quoted
+from refinery.functions.text import quoted, sql_text
 from refinery.operators.merge import require_unique, upsert
 from refinery.operators.small import small_frame
+from refinery.sources import folders
 
-_SNAPSHOT_PREFIX = "snapshot-"
 # The shard column's name ends in the number of shards, so the files alone say how to find a key.
 _SHARD_PREFIX = "shard_of_"
 
@@ -34,8 +34,7 @@ _WRITE_OPTIONS = {
     # The folder names of timestamp partitions must be the same for every session.
     "timeZone": "UTC",
     "partitionOverwriteMode": "dynamic",
-    # The marker file is what tells a finished snapshot from an abandoned one.
-    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true",
+    **folders.MARK_SUCCESS,
 }
 
 
@@ -54,6 +53,7 @@ class Table:
         return f"{quoted(self.schema_name)}.{quoted(self.table_name)}"
 
     def exists(self) -> bool:
+        """Whether the catalog has the table."""
         return self.spark.catalog.tableExists(self.name)
 
     def read(self) -> DataFrame:
@@ -68,13 +68,12 @@ class Table:
         The last is current. The library never deletes the others: keep them to roll back to, or
         expire them once nothing reads them.
         """
-        markers = _glob(self.spark, f"{self.folder}/{_SNAPSHOT_PREFIX}*/_SUCCESS")
-        return [f"{self.folder}/{marker.split('/')[-2]}" for marker in markers]
+        return folders.finished_snapshots(self.spark, self.folder)
 
 
 def ensure_schema(table: Table) -> None:
     """Create the table's schema if it is absent, located in the folder above the table's."""
-    parent = _sql_text(table.folder.rpartition("/")[0])
+    parent = sql_text(table.folder.rpartition("/")[0])
     table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(table.schema_name)} LOCATION {parent}")
 
 
@@ -87,7 +86,7 @@ def attach_table(
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     table.spark.sql(
         f"CREATE TABLE {table.name} ({columns.toNullable().toDDL()}) USING parquet "
-        f"OPTIONS ({options}) {partitioning} LOCATION {_sql_text(location)}"
+        f"OPTIONS ({options}) {partitioning} LOCATION {sql_text(location)}"
     )
     if partition_by:
         table.spark.catalog.recoverPartitions(table.name)
@@ -101,9 +100,8 @@ def declare_table(
         _drop(table)
         write_snapshot(small_frame(table.spark, [], columns), table, partition_by)
     elif not table.exists():
-        location = (table.snapshots() or [_next_snapshot(table)])[-1]
-        file_system, path = _hadoop_path(table.spark, location)
-        file_system.mkdirs(path)
+        finished = table.snapshots()
+        location = finished[-1] if finished else folders.start_snapshot(table.spark, table.folder)
         attach_table(table, location, *_stored_layout(table, location, columns, partition_by))
 
 
@@ -115,12 +113,12 @@ def declare_sharded(table: Table, columns: StructType, shards: int) -> None:
 
 def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = None) -> int:
     """Replace the table's rows and columns, even by no rows, and return the row count."""
-    location = _next_snapshot(table)
+    location = folders.next_snapshot(table.spark, table.folder)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
     writer.parquet(location, partitionBy=partition_by)
     if not partition_by and _is_flat_with_columns(table, rows):
-        table.spark.sql(f"ALTER TABLE {table.name} SET LOCATION {_sql_text(location)}")
+        table.spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(location)}")
     else:
         _drop(table)
         attach_table(table, location, rows.schema, partition_by)
@@ -209,13 +207,11 @@ def _stored_layout(
     table: Table, location: str, columns: StructType, partition_by: str | None
 ) -> tuple[StructType, str | None]:
     """The columns and partitioning of the files at ``location``, or the given ones without any."""
-    file_system, path = _hadoop_path(table.spark, location)
-    # The marker file is empty, so a folder without bytes holds no rows.
-    if file_system.getContentSummary(path).getLength() == 0:
+    if not folders.holds_data(table.spark, location):
         return columns, partition_by
     declared = {field.name: field for field in columns}
     found = table.spark.read.parquet(location, mergeSchema=True).schema
-    partitioned = bool(_glob(table.spark, f"{location}/{found.names[-1]}=*"))
+    partitioned = bool(folders.matching_paths(table.spark, location, "*=*"))
     return (
         StructType([declared.get(field.name, field) for field in found]),
         found.names[-1] if partitioned else None,
@@ -237,23 +233,3 @@ def _drop(table: Table) -> None:
 
 def _shard_column(rows: DataFrame) -> str | None:
     return next((name for name in rows.columns if name.startswith(_SHARD_PREFIX)), None)
-
-
-def _next_snapshot(table: Table) -> str:
-    taken = _glob(table.spark, f"{table.folder}/{_SNAPSHOT_PREFIX}*")
-    number = int(taken[-1].rpartition(_SNAPSHOT_PREFIX)[2]) + 1 if taken else 0
-    return f"{table.folder}/{_SNAPSHOT_PREFIX}{number:09d}"
-
-
-def _glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, path = _hadoop_path(spark, pattern)
-    return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
-
-
-def _hadoop_path(spark: SparkSession, location: str):
-    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
-    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
-
-
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

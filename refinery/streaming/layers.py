@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY, SILVER_COLUMNS, VIEW_COLUMNS
-from refinery.functions.calendar import from_micros
 from refinery.operators.joins import lookup_join
 from refinery.operators.quality import passing_rows, quarantined_rows
+from refinery.operators.small import earliest
 from refinery.plans.gold import project_product
 from refinery.plans.ingest import land_runs
 from refinery.plans.layout import declare_bronze, in_layout, layout
@@ -21,38 +21,45 @@ from refinery.plans.refine import flatten_rest, newest, refine, scoped_rows, tag
 from refinery.scratch import store
 from refinery.sources.lakehouse import BRONZE, Product
 from refinery.sources.pages import check_pages
-from refinery.sources.tables import append_history, declare_sharded, merge_rows, publish_view
+from refinery.sources.tables import (
+    append_history,
+    declare_sharded,
+    declare_table,
+    merge_rows,
+    publish_view,
+)
 from refinery.spec import Load, ProductSpec
-from refinery.streaming.runner import start_stream
+from refinery.streaming.runner import start_batches
 
 # A merge rewrites whole shards, so choose enough of them to keep each at a few hundred megabytes.
 DEFAULT_SHARDS = 8
 
 
 def stream_to_bronze(
-    pages: DataFrame, product: Product, interval: str | None = None
+    pages: DataFrame, product: Product, *, interval: str | None = None
 ) -> StreamingQuery:
     """Land each run in bronze as soon as all its pages have arrived and are good.
 
-    Pages wait in an inbox table with their verdicts, not in state, because a run can be of any
-    size. A batch looks again only at the runs to which it added a page. A replayed batch merely
-    adds copies, which count once, and bronze itself shows which runs have landed.
+    The pages of a run that cannot land yet wait in a table with their verdicts, not in state,
+    because a run can be of any size. A batch looks again only at the runs to which it added a page.
+    A replayed batch merely adds copies, which count once, and bronze shows which runs have landed.
     """
+    checked = check_pages(pages).drop("features")
+    waiting = product.table(BRONZE, "waiting_pages")
+    declare_table(waiting, checked.withColumn("batch_no", F.lit(0)).schema, "batch_no")
     declare_bronze(product)
-    inbox = product.table(BRONZE, "inbox")
 
     def land_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = check_pages(batch).drop("features").withColumn("batch_no", F.lit(batch_no))
-        if append_history(arrived, inbox, "batch_no") == 0:
-            return
-        in_batch = inbox.read().where(F.col("batch_no") == batch_no)
-        touched = store(in_batch.select("run_id").distinct(), "touched-runs")
-        known = lookup_join(inbox.read(), touched, ["run_id"], "semi")
-        first_batch, first_run = known.agg(F.min("batch_no"), F.unix_micros(F.min("run_at"))).first()
-        known = known.where(F.col("batch_no") >= first_batch)
-        land_runs(known, known, product, none_before=from_micros(first_run))
+        arrived = batch.withColumn("batch_no", F.lit(batch_no))
+        touched = store(arrived.select("run_id").distinct(), "touched-runs")
+        known = lookup_join(waiting.read(), touched, ["run_id"], "semi").unionByName(arrived)
+        report = land_runs(known, known, product, none_before=earliest(known, "run_at"))
+        if report.failed_runs.row_count:
+            unfinished = report.failed_runs.select("run_id")
+            held_back = lookup_join(arrived, unfinished, ["run_id"], "semi")
+            append_history(held_back, waiting, "batch_no")
 
-    return start_stream(pages.writeStream.foreachBatch(land_batch), product, "bronze", interval)
+    return start_batches(checked, land_batch, product, "bronze", interval)
 
 
 def stream_to_silver(
@@ -66,23 +73,18 @@ def stream_to_silver(
 ) -> StreamingQuery:
     """Keep each chapter's newest version in silver or, if it is rejected, in quarantine.
 
-    Both tables have all of silver's columns.
+    Both tables have all of silver's columns. The stream must start at the beginning of the log.
     """
     tagged = in_layout(refine(bronze, load, spec), SILVER_COLUMNS)
     for table in (product.silver, product.quarantine):
         declare_sharded(table, tagged.schema, shards)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        batch = batch.persist()
-        try:
-            passing, rejects = passing_rows(batch), quarantined_rows(batch)
-            merge_rows(passing, product.silver, [KEY], deletes=rejects, known_unique=True)
-            merge_rows(rejects, product.quarantine, [KEY], deletes=passing, known_unique=True)
-        finally:
-            batch.unpersist()
+        passing, rejects = passing_rows(batch), quarantined_rows(batch)
+        merge_rows(passing, product.silver, [KEY], deletes=rejects, known_unique=True)
+        merge_rows(rejects, product.quarantine, [KEY], deletes=passing, known_unique=True)
 
-    writer = tagged.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return start_stream(writer, product, "silver", interval)
+    return start_batches(tagged, merge_batch, product, "silver", interval)
 
 
 def stream_to_gold(
@@ -103,12 +105,7 @@ def stream_to_gold(
     winners = tag(flatten_rest(newest(passing, [KEY], ()), spec), spec)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_rows(batch, product.gold, [KEY], known_unique=True)
-        finally:
-            batch.unpersist()
+        merge_rows(batch, product.gold, [KEY], known_unique=True)
 
     rows = project_product(winners, F.col("ingest_date"))
-    writer = rows.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return start_stream(writer, product, "gold", interval)
+    return start_batches(rows, merge_batch, product, "gold", interval)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -14,44 +16,53 @@ from refinery.plans.refine import flatten, in_scope, scoped_rows, tag
 from refinery.sources.lakehouse import SILVER, Product
 from refinery.sources.tables import declare_sharded, merge_rows
 from refinery.spec import ProductSpec
-from refinery.streaming.runner import first_seen, start_feed, start_stream
+from refinery.streaming.runner import first_seen, limit_lateness, start_batches, start_feed
 
 # The purposes in the names of the tables that the streams keep.
 REJECT_FEED = "reject_feed"
 QUALITY_WINDOWS = "quality_windows"
 REJECT_FIXES = "reject_fixes"
 
-# A default id is rejected in most runs, so each id's rejects are shared between this many tasks.
-_REJECT_SALTS = 8
-
 
 def stream_reject_feed(
-    bronze: DataFrame, product: Product, spec: ProductSpec = CHAPTERS, interval: str | None = None
+    bronze: DataFrame,
+    product: Product,
+    spec: ProductSpec = CHAPTERS,
+    *,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Append each service's rejected payloads to a feed, each only the first time that it is seen.
 
-    The state remembers a payload by its SHA-256 digest, so a long one costs no more than a short one.
+    The state remembers a payload by its SHA-256 digest, so its length does not matter.
     """
     rejects = quarantined_rows(
         tag(scoped_rows(bronze, spec=spec), spec),
         ["source_url", "raw_payload", KEY, "state_code", "dq_fail"],
     ).withColumn("digest", F.unhex(F.sha2("raw_payload", 256)))
     new_rejects = first_seen(rejects, ["source_url", "digest"]).drop("digest")
-    return start_feed(new_rejects, product.table(SILVER, REJECT_FEED), product, REJECT_FEED, interval)
+    return start_feed(new_rejects, product, REJECT_FEED, interval)
 
 
 def stream_weekly_quality(
-    bronze: DataFrame, product: Product, spec: ProductSpec = CHAPTERS, interval: str | None = None
+    bronze: DataFrame,
+    product: Product,
+    spec: ProductSpec = CHAPTERS,
+    *,
+    lateness: str | None = None,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Keep the row counts and reject rate of every seven-day window, one starting each UTC day.
 
     Every raw row counts, under its state or under ``OTHER``. The table takes running totals from
     the state and never adds to itself, so a replayed batch is not counted twice.
+
+    Args:
+        lateness: Such as ``"30 days"``. A window that ended longer ago than this is closed.
     """
+    rows = tag(flatten(limit_lateness(bronze, "ingest_date", lateness), spec=spec), spec)
     state_code = F.when(in_scope(spec), F.col("state_code")).otherwise("OTHER")
     totals = (
-        tag(flatten(bronze, spec=spec), spec)
-        .groupBy(F.window("ingest_date", "7 days", "1 day"), state_code.alias("state_code"))
+        rows.groupBy(F.window("ingest_date", "7 days", "1 day"), state_code.alias("state_code"))
         .agg(
             F.count("*").alias("row_count"),
             F.count_if(has_status(QUARANTINED)).alias("rows_quarantined"),
@@ -70,14 +81,9 @@ def stream_weekly_quality(
     declare_sharded(table, totals.schema, shards=1)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        batch = batch.persist()
-        try:
-            merge_rows(batch, table, ["window_start", "state_code"], known_unique=True)
-        finally:
-            batch.unpersist()
+        merge_rows(batch, table, ["window_start", "state_code"], known_unique=True)
 
-    writer = totals.writeStream.outputMode("update").foreachBatch(merge_batch)
-    return start_stream(writer, product, QUALITY_WINDOWS, interval)
+    return start_batches(totals, merge_batch, product, QUALITY_WINDOWS, interval)
 
 
 def stream_answered_rejects(
@@ -87,37 +93,56 @@ def stream_answered_rejects(
     spec: ProductSpec = CHAPTERS,
     *,
     within_days: int = 14,
+    salts: int = 8,
+    lateness: str | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Link each correction of a point to its chapter's rejects of the preceding ``within_days``.
 
     Either side may arrive first. Time is part of the join key, in periods of that length, so a
     correction meets only the rejects of two periods and not its chapter's whole history.
+
+    Args:
+        salts: How many tasks share the rejects of one id; a default id has some in most runs. It
+            must stay the same for as long as the checkpoint is kept.
+        lateness: Such as ``"30 days"``. Rows that come later than this are not linked, and the
+            state stops growing.
     """
     reach = within_days * MICROS_PER_DAY
     rejected_at, made_at = F.unix_micros("ingest_date"), F.unix_micros("made_at")
 
-    reject_key = [KEY, "run_id", "ingest_date"]
-    rejects = quarantined_rows(tag(scoped_rows(bronze, spec=spec), spec), reject_key)
-    rejects = first_seen(rejects.where(~is_missing(KEY)), reject_key).withColumns(
+    rejects = _distinct_rejects(limit_lateness(bronze, "ingest_date", lateness), spec).withColumns(
         {
             "period": floor_div(rejected_at, reach),
-            "salt": F.pmod(F.hash("run_id", "ingest_date"), F.lit(_REJECT_SALTS)),
+            "salt": F.pmod(F.hash("run_id", "ingest_date"), F.lit(salts)),
         }
     )
-
-    moves_point = F.col("longitude").isNotNull() | F.col("latitude").isNotNull()
-    fixes = corrections.where(moves_point & ~is_missing(KEY)).select("correction_id", KEY, "made_at")
     own_period = floor_div(made_at, reach)
     fixes = (
-        first_seen(fixes, ["correction_id"])
+        _distinct_moves(limit_lateness(corrections, "made_at", lateness))
         .withColumn("period", F.explode(F.array(own_period - 1, own_period)))
-        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(_REJECT_SALTS - 1))))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     )
 
+    # Spark expires state by a range between timestamps, whose days stretch with the session's
+    # daylight saving. So that range has a day to spare, and the exact one is in microseconds.
+    landed = F.col("ingest_date")
+    roughly = F.col("made_at").between(landed, landed + timedelta(days=within_days + 1))
     answers = (
         rejects.join(fixes, [KEY, "period", "salt"])
-        .where((made_at - rejected_at).between(0, reach))
+        .where(roughly & (made_at - rejected_at <= reach))
         .select("correction_id", "run_id", "ingest_date", KEY, "made_at")
     )
-    return start_feed(answers, product.table(SILVER, REJECT_FIXES), product, REJECT_FIXES, interval)
+    return start_feed(answers, product, REJECT_FIXES, interval)
+
+
+def _distinct_rejects(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
+    columns = [KEY, "run_id", "ingest_date"]
+    rejects = quarantined_rows(tag(scoped_rows(bronze, spec=spec), spec), columns)
+    return first_seen(rejects.where(~is_missing(KEY)), columns)
+
+
+def _distinct_moves(corrections: DataFrame) -> DataFrame:
+    columns = ["correction_id", KEY, "made_at"]
+    moves_point = F.col("longitude").isNotNull() | F.col("latitude").isNotNull()
+    return first_seen(corrections.where(moves_point & ~is_missing(KEY)).select(*columns), columns)

@@ -1,15 +1,16 @@
-"""What the streams share: how they start, and how they drop repeats."""
+"""What the streams share: how they start, where they write, and how they drop repeats."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from refinery.sources.lakehouse import Product
-from refinery.sources.tables import Table, attach_table
+from refinery.scratch import cached
+from refinery.sources.lakehouse import SILVER, Product
+from refinery.sources.tables import attach_table
 
 # State without a watermark only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -21,41 +22,71 @@ _STATE_SETTINGS = {
 _REPEAT_SALTS = 32
 
 
-def start_stream(
-    writer: DataStreamWriter, product: Product, name: str, interval: str | None
+def start_batches(
+    rows: DataFrame,
+    handle: Callable[[DataFrame, int], None],
+    product: Product,
+    name: str,
+    interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream under the product's checkpoint folder.
+    """Hand each batch of new or changed rows, and its number, to ``handle``.
 
-    A stream copies the session's settings as it starts. Those for its state are lent to the session
-    for just that moment, and only where the session has no choice of its own.
+    The batch is computed once, however often ``handle`` reads it. After a stop the last batch may
+    come again, so handling it twice must do no harm.
     """
-    conf = product.spark.conf
-    lent = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    try:
-        for key in lent:
-            conf.set(key, _STATE_SETTINGS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=product.checkpoint(name))
-    finally:
-        for key in lent:
-            conf.unset(key)
+
+    def handle_once(batch: DataFrame, batch_no: int) -> None:
+        with cached(batch):
+            handle(batch, batch_no)
+
+    writer = rows.writeStream.outputMode("update").foreachBatch(handle_once)
+    return _start(writer, product, name, interval)
 
 
 def start_feed(
-    rows: DataFrame, feed: Table, product: Product, name: str, interval: str | None
+    rows: DataFrame, product: Product, name: str, interval: str | None
 ) -> StreamingQuery:
-    """Append a stream to a table exactly once. Readers see new batches after ``REFRESH TABLE``."""
+    """Append a stream to the product's silver table of that name, each row exactly once.
+
+    Readers see new batches after ``REFRESH TABLE``.
+    """
+    feed = product.table(SILVER, name)
     if not feed.exists():
         attach_table(feed, feed.folder, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", feed.folder)
-    return start_stream(writer, product, name, interval)
+    return _start(writer, product, name, interval)
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Pass each key's first row and drop its repeats, however much later they come.
+    """Pass each key's first row and drop its repeats.
 
     A stream cannot drop repeats before its shuffle. So a salted pass comes first, which shares a
     much repeated row between tasks and leaves the second pass only a few copies of it.
     """
     salted = rows.withColumn("_salt", F.spark_partition_id() % _REPEAT_SALTS)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
+
+
+def limit_lateness(rows: DataFrame, event_time: str, lateness: str | None) -> DataFrame:
+    """Let Spark forget state that is older than ``lateness``. With None, no row is too late."""
+    return rows.withWatermark(event_time, lateness) if lateness else rows
+
+
+def _start(
+    writer: DataStreamWriter, product: Product, name: str, interval: str | None
+) -> StreamingQuery:
+    """Start a stream under the product's checkpoint folder.
+
+    A stream copies the session's settings as it starts. Those for its state are lent to the session
+    for just that moment, and only where the session has no choice of its own.
+    """
+    conf = product.spark.conf
+    lent = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+    try:
+        for key in lent:
+            conf.set(key, _STATE_SETTINGS[key])
+        return writer.trigger(**trigger).start(checkpointLocation=product.checkpoint(name))
+    finally:
+        for key in lent:
+            conf.unset(key)

@@ -69,7 +69,10 @@ def _rows(table: pa.Table, as_json: Collection[str]) -> Counter:
 
 
 def _parsed(text: str | None) -> str | None:
-    return text and json.dumps(json.loads(text, parse_int=float), sort_keys=True)
+    def number(digits: str) -> float:
+        return float(digits) or 0.0
+
+    return text and json.dumps(json.loads(text, parse_int=number, parse_float=number), sort_keys=True)
 
 
 def _comparable(value: object) -> object:

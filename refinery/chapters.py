@@ -66,6 +66,8 @@ CHAPTERS = ProductSpec(
 
 # Gold keeps no point, only longitude divided by latitude, under this name.
 QUOTIENT = "longitude/latitude"
+# What it is called outside the layers, where a slash would need quoting.
+PLAIN_QUOTIENT = "longitude_latitude"
 
 # The columns of each layer, in stored order.
 BRONZE_COLUMNS = ("raw_payload", "source_url", "run_id", "ingest_date")

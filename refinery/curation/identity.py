@@ -10,7 +10,7 @@ from refinery.functions.geo import is_placed
 from refinery.functions.text import comparable_name, is_missing
 from refinery.operators.graph import connected_components, follow_chains
 from refinery.operators.joins import lookup_join
-from refinery.operators.spatial import similar_neighbours
+from refinery.operators.namesakes import similar_neighbours
 from refinery.operators.versions import latest_per_key
 from refinery.plans.refine import flatten
 from refinery.scratch import store
@@ -40,14 +40,14 @@ def tangled_ids(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """
     source_object = ["source_url", "source_object_id"]
     rows = flatten(bronze, KEY, "source_object_id", spec=spec).where(~is_missing(KEY))
-    uses = store(rows.select(*source_object, KEY).distinct(), "object-ids").rows
+    uses = store(rows.select(*source_object, KEY).distinct()).rows
     shared = (
         uses.where(F.col("source_object_id").isNotNull())
         .groupBy(*source_object)
         .agg(F.min(KEY).alias("b"), F.count("*").alias("ids"))
         .where("ids > 1")
     )
-    links = lookup_join(uses, store(shared, "shared-objects"), source_object)
+    links = lookup_join(uses, store(shared), source_object)
     members = connected_components(links.select(F.col(KEY).alias("a"), "b")).rows.selectExpr(
         f"node AS {KEY}", "component AS cluster_id"
     )
@@ -56,7 +56,7 @@ def tangled_ids(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     clustered = uses.select(KEY).distinct().join(members, KEY, "left")
     clustered = clustered.withColumn("cluster_id", F.coalesce("cluster_id", KEY))
     sized = lookup_join(
-        clustered, store(sizes, "cluster-sizes"), ["cluster_id"], "left", count_keys_in=members
+        clustered, store(sizes), ["cluster_id"], "left", count_keys_in=members
     )
     return sized.fillna(1, ["cluster_size"]).select(KEY, "cluster_id", "cluster_size")
 
@@ -70,7 +70,7 @@ def final_successors(gold: DataFrame, registry: DataFrame) -> DataFrame:
     """
     rows = registry.select("attrs.chapter_id", "edited_at", "object_id", "attrs.merged_into")
     entries = latest_per_key(rows.where(F.col(KEY).isNotNull()), [KEY], ["edited_at", "object_id"])
-    entries = store(entries.select(KEY, "merged_into"), "entries")
+    entries = store(entries.select(KEY, "merged_into"))
     links = entries.rows.where(~is_missing("merged_into"))
     chains = follow_chains(links.selectExpr(f"{KEY} AS node", "merged_into AS target")).rows
 

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS, INVALID_COORDINATES, KEY, MISSING_CITY
 from refinery.functions.geo import from_mercator, inside_outline, is_placed, on_globe
 from refinery.functions.text import is_missing
-from refinery.operators.quality import has_reason, passing_rows
+from refinery.operators.nearest import nearest_within
+from refinery.operators.quality import has_reason
 from refinery.operators.small import collect_small
-from refinery.operators.spatial import nearest_within
-from refinery.plans.refine import flatten, tag
+from refinery.plans.refine import screen
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
@@ -53,7 +53,8 @@ def locate_rows(bronze: DataFrame, settings: DataFrame, spec: ProductSpec = CHAP
         for code, outline in sorted(outlines, key=lambda state: state.state_code)
     )
     counts = (
-        passing_rows(tag(flatten(bronze, spec=spec), spec))
+        screen(bronze, KEY, spec=spec)
+        .where("NOT rejected")
         .groupBy(
             KEY,
             F.col("state_code").alias("stated_code"),
@@ -77,17 +78,9 @@ def suggest_cities(silver: DataFrame, radius_m: int = 5_000) -> DataFrame:
     The suggestion is null if there is none within the radius, or if the chapter's point is a
     placeholder.
     """
-    chapters = store(
-        silver.select(
-            F.col(KEY).alias("id"),
-            "city",
-            "state_code",
-            "longitude",
-            "latitude",
-            has_reason("dq_warnings", MISSING_CITY).alias("lacks_city"),
-        ),
-        "chapters",
-    ).rows
+    lacks_city = has_reason("dq_warnings", MISSING_CITY).alias("lacks_city")
+    place = ("city", "state_code", "longitude", "latitude")
+    chapters = store(silver.select(F.col(KEY).alias("id"), *place, lacks_city)).rows
     seekers, donors = chapters.where("lacks_city"), chapters.where("NOT lacks_city")
     placed = is_placed(F.col("latitude"))
     nearest = nearest_within(

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +25,12 @@ def is_missing(column: str) -> Column:
     return F.coalesce(F.col(column) == "", F.lit(True))
 
 
+def look_up(text: Column, table: Mapping[str, str]) -> Column:
+    """The entry that a small table has for the text, or null."""
+    entries = F.create_map(*(F.lit(part) for entry in table.items() for part in entry))
+    return F.try_element_at(entries.cast("map<string, string>"), text)
+
+
 def to_double(text: Column) -> Column:
     """Read a decimal number, ``NaN`` or ``Infinity``; anything else gives null.
 

@@ -1,5 +1,6 @@
 """The past that silver and gold overwrite, rebuilt from the raw log.
 
 A default id or a national service can hold a large share of the log. So the windows here never see
-raw rows: an aggregate first leaves each chapter one narrow row per load instant or per run.
+raw rows: an aggregate first leaves each chapter one narrow row per load instant or per run, and a
+``Timeline`` splits any sequence that is still too long for one task.
 """

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY, TRACKED_COLUMNS
@@ -13,7 +13,17 @@ from refinery.functions.calendar import MICROS_PER_HOUR, floor_div
 from refinery.functions.text import is_missing
 from refinery.operators.joins import lookup_join
 from refinery.operators.quality import QUARANTINED, has_status, passing_rows
-from refinery.plans.refine import latest_versions, newest, scoped_rows, tag, version
+from refinery.operators.timeline import Timeline
+from refinery.plans.refine import (
+    RANKING_FIELDS,
+    in_scope,
+    latest_versions,
+    newest,
+    scoped_rows,
+    screen,
+    tag,
+    version,
+)
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
@@ -21,68 +31,68 @@ from refinery.spec import ProductSpec
 VERSION_COLUMNS = (*TRACKED_COLUMNS, "run_id", "ingest_date", "dq_status")
 
 
-def sightings(
-    bronze: DataFrame, columns: Sequence[str], spec: ProductSpec = CHAPTERS
-) -> DataFrame:
-    """One row per chapter id and ``ingest_date``: the ``columns`` of its newest row at that instant."""
-    rows = tag(scoped_rows(bronze, spec=spec), spec).where(~is_missing(KEY))
-    return newest(rows, [KEY, "ingest_date"], columns).select(KEY, "ingest_date", *columns)
-
-
 def version_history(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """Every version of every chapter with its period of validity (a type 2 dimension).
 
     A version starts whenever a tracked value differs from the sighting before, and lasts until the
     next one starts. Rejected sightings count too.
     """
-    in_time = Window.partitionBy(KEY).orderBy("ingest_date")
-    values = F.struct(*TRACKED_COLUMNS)
-    return (
-        sightings(bronze, TRACKED_COLUMNS, spec)
-        .withColumns(
-            {
-                "starts": ~values.eqNullSafe(F.lag(values).over(in_time)),
-                "place": F.row_number().over(in_time),
-                "total": F.count("*").over(Window.partitionBy(KEY)),
-            }
-        )
-        .where("starts")
-        .select(
-            KEY,
-            F.row_number().over(in_time).alias("version_no"),
-            *TRACKED_COLUMNS,
-            F.col("ingest_date").alias("valid_from"),
-            F.lead("ingest_date").over(in_time).alias("valid_to"),
-            (F.coalesce(F.lead("place").over(in_time), F.col("total") + 1) - F.col("place")).alias(
-                "sighting_count"
-            ),
-        )
+    versions = _streaks(scoped_rows(bronze, spec=spec), TRACKED_COLUMNS, _sighting_order(bronze))
+    return versions.select(
+        KEY,
+        F.col("streak_no").cast("int").alias("version_no"),
+        "values.*",
+        F.col("started_at").alias("valid_from"),
+        F.col("ended_at").alias("valid_to"),
+        "sighting_count",
     )
 
 
 def rejected_episodes(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """Each unbroken series of a chapter's rejected sightings, and how long its repair took."""
-    in_time = Window.partitionBy(KEY).orderBy("ingest_date")
-    rejected = has_status(QUARANTINED)
-    # The number of passing sightings so far stays the same exactly as long as an episode lasts.
-    episodes = (
-        sightings(bronze, ["dq_status"], spec)
-        .withColumns(
-            {
-                "episode": F.count_if(~rejected).over(in_time),
-                "next_seen": F.lead("ingest_date").over(in_time),
-            }
-        )
-        .where(rejected)
-        .groupBy(KEY, "episode")
+    rows = screen(bronze, *RANKING_FIELDS, spec=spec).where(in_scope(spec))
+    episodes = _streaks(rows, ["rejected"], _sighting_order(bronze)).where("values.rejected")
+    waited = F.unix_micros("ended_at") - F.unix_micros("started_at")
+    return episodes.select(
+        KEY,
+        "started_at",
+        "sighting_count",
+        F.col("ended_at").alias("repaired_at"),
+        floor_div(waited, MICROS_PER_HOUR).alias("hours_to_repair"),
+    )
+
+
+def _sighting_order(bronze: DataFrame) -> Timeline:
+    """A chapter is sighted once per instant at most, and counting those reads no payload."""
+    return Timeline([KEY], ["ingest_date"], bronze.select("ingest_date").distinct().count())
+
+
+def _streaks(rows: DataFrame, columns: Sequence[str], timeline: Timeline) -> DataFrame:
+    """Each unbroken series of a chapter's sightings that have the same ``values`` in ``columns``.
+
+    A sighting is a chapter's newest row at one ``ingest_date``. A streak has ``ended_at`` the
+    sighting after its last.
+    """
+    values = F.struct(*columns)
+
+    def neighbours(in_time: WindowSpec) -> dict[str, Column]:
+        return {
+            "starts": ~values.eqNullSafe(F.lag(values).over(in_time)),
+            "next_seen": F.lead("ingest_date").over(in_time),
+        }
+
+    sightings = newest(rows.where(~is_missing(KEY)), [KEY, "ingest_date"], columns)
+    marked = timeline.look_around(sightings.select(KEY, "ingest_date", *columns), neighbours)
+    return (
+        timeline.count_so_far(marked, "streak_no", F.col("starts"))
+        .groupBy(KEY, "streak_no")
         .agg(
+            F.min_by(values, "ingest_date").alias("values"),
             F.min("ingest_date").alias("started_at"),
+            F.max_by("next_seen", "ingest_date").alias("ended_at"),
             F.count("*").alias("sighting_count"),
-            F.max_by("next_seen", "ingest_date").alias("repaired_at"),
         )
     )
-    waited = F.unix_micros("repaired_at") - F.unix_micros("started_at")
-    return episodes.drop("episode").withColumn("hours_to_repair", floor_div(waited, MICROS_PER_HOUR))
 
 
 def snapshots_as_of(
@@ -98,7 +108,9 @@ def snapshots_as_of(
     period = F.coalesce(*(F.when(landed < instant, n) for n, instant in enumerate(instants)))
     periods = bronze.where(landed < instants[-1]).withColumn("period", period)
     winners = tag(latest_versions(periods, by=["period"], spec=spec), spec)
-    next_period = F.lead("period", default=len(instants)).over(Window.partitionBy(KEY).orderBy("period"))
+    # By now a chapter has one row per instant asked for, at most.
+    in_time = Window.partitionBy(KEY).orderBy("period")
+    next_period = F.lead("period", default=len(instants)).over(in_time)
     standing = passing_rows(winners.withColumn("next_period", next_period))
     covered = F.slice(
         F.array(*map(F.lit, instants)), F.col("period") + 1, F.col("next_period") - F.col("period")
@@ -107,7 +119,7 @@ def snapshots_as_of(
 
 
 def last_valid(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """Each chapter's newest passing version, with the number of ``newer_rejects`` that silver lets hide it."""
+    """Each chapter's newest passing version, with the number of ``newer_rejects`` that hide it."""
     rejected = has_status(QUARANTINED)
     rows = tag(scoped_rows(bronze, spec=spec), spec).withColumn("version", version())
     # One pass leaves a row for each chapter's newest passing version and for each distinct reject.
@@ -115,8 +127,7 @@ def last_valid(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
         rows.groupBy(KEY, F.when(rejected, F.col("version")).alias("reject")).agg(
             F.max(F.when(~rejected, F.struct("version", *VERSION_COLUMNS))).alias("valid"),
             F.count("*").alias("copies"),
-        ),
-        "valid-and-rejected",
+        )
     )
     valid = reduced.where(F.col("reject").isNull())
     rejects = reduced.rows.where(F.col("reject").isNotNull()).select(KEY, "reject", "copies")

@@ -5,50 +5,62 @@ A run is a distinct ``source_url`` and ``run_id``. It took place at its earliest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY, TRACKED_COLUMNS
 from refinery.functions.text import is_missing
 from refinery.operators.joins import lookup_join
+from refinery.operators.timeline import Timeline
 from refinery.plans.refine import flatten, newest, scoped_rows
-from refinery.scratch import store
+from refinery.scratch import Stored, store
 from refinery.spec import ProductSpec
 
 RUN_KEY = ("source_url", "run_id")
 
 
-def service_runs() -> WindowSpec:
-    """A service's runs in time order, over a frame with one row per run and its ``run_at``."""
-    return Window.partitionBy("source_url").orderBy("run_at", "run_id")
+def service_timeline(runs: Stored, *also_by: str) -> Timeline:
+    """Each service's runs in time order. ``runs`` has one row per run, with its ``run_at``."""
+    return Timeline.measured(runs, ["source_url", *also_by], ["run_at", "run_id"])
 
 
-def chapter_runs() -> WindowSpec:
-    """The runs of one service that list a chapter, in time order."""
-    return Window.partitionBy("source_url", KEY).orderBy("run_no")
+@dataclass(frozen=True)
+class RunOrder:
+    """The place of every run in a log among the runs of its service.
 
+    Attributes:
+        runs: Each run's ``run_at`` and ``run_no``, and the ``next_run_id`` and ``next_run_at``.
+        of_service: The timeline of rows that stand for a run each.
+        of_chapter: The timeline of rows that stand for a chapter in a run each.
+    """
 
-def with_run_order(rows: DataFrame, bronze: DataFrame) -> DataFrame:
-    """Add each row's ``run_at`` and ``run_no``, and its service's ``next_run_id`` and ``next_run_at``.
+    runs: Stored
+    of_service: Timeline
+    of_chapter: Timeline
 
-    The order comes from the whole log, so runs with nothing to show in ``rows`` keep their place.
-    Reading it touches no payload.
-    """
-    runs = bronze.groupBy(*RUN_KEY).agg(F.min("ingest_date").alias("run_at"))
-    ordered = runs.withColumns(
-        {
-            "run_no": F.row_number().over(service_runs()),
-            "next_run_id": F.lead("run_id").over(service_runs()),
-            "next_run_at": F.lead("run_at").over(service_runs()),
-        }
-    )
-    return lookup_join(rows, store(ordered, "run-order"), RUN_KEY, count_keys_in=bronze)
+    @classmethod
+    def of(cls, bronze: DataFrame) -> RunOrder:
+        """Order all runs, whatever they hold. No payload is read."""
+        runs = store(bronze.groupBy(*RUN_KEY).agg(F.min("ingest_date").alias("run_at")))
+        timeline = service_timeline(runs)
 
+        def following(in_time: WindowSpec) -> dict[str, Column]:
+            return {f"next_{name}": F.lead(name).over(in_time) for name in ("run_id", "run_at")}
 
-def listed_in_adjacent_run(step: int) -> Column:
+        ordered = timeline.count_so_far(timeline.look_around(runs.rows, following), "run_no")
+        listings = Timeline([KEY, "source_url"], ["run_no"], timeline.longest)
+        return cls(store(ordered), timeline, listings)
+
+    def add_to(self, rows: DataFrame, bronze: DataFrame) -> DataFrame:
+        """Add the columns of ``runs`` to rows that were derived from ``bronze``."""
+        return lookup_join(rows, self.runs, RUN_KEY, count_keys_in=bronze)
+
+
+def listed_in_adjacent_run(step: int, listings: WindowSpec) -> Column:
     """Whether the service's previous (-1) or next (1) run lists the chapter too."""
-    adjacent = F.lead("run_no", step).over(chapter_runs())
-    return adjacent.eqNullSafe(F.col("run_no") + step)
+    return F.lead("run_no", step).over(listings).eqNullSafe(F.col("run_no") + step)
 
 
 def change_feed(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
@@ -57,21 +69,24 @@ def change_feed(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     A removed chapter comes with its last values. Snapshots are not joined with each other: every
     row compares itself with its neighbours in time, and reports its own removal.
     """
-    rows = scoped_rows(bronze, spec=spec).where(~is_missing(KEY))
-    snapshots = newest(rows, [KEY, *RUN_KEY], TRACKED_COLUMNS)
     values = F.struct(*TRACKED_COLUMNS)
-    arrival = F.when(~listed_in_adjacent_run(-1), "ADDED").when(
-        ~values.eqNullSafe(F.lag(values).over(chapter_runs())), "CHANGED"
-    )
-    departure = F.when(F.col("next_run_id").isNotNull() & ~listed_in_adjacent_run(1), "REMOVED")
-    events = F.array(
-        F.struct("run_id", arrival.alias("change_kind")),
-        F.struct(F.col("next_run_id").alias("run_id"), departure.alias("change_kind")),
-    )
+
+    def changes(listings: WindowSpec) -> dict[str, Column]:
+        is_new = ~listed_in_adjacent_run(-1, listings)
+        differs = ~values.eqNullSafe(F.lag(values).over(listings))
+        goes = F.col("next_run_id").isNotNull() & ~listed_in_adjacent_run(1, listings)
+        return {
+            "arrival": F.when(is_new, "ADDED").when(differs, "CHANGED"),
+            "departure": F.when(goes, "REMOVED"),
+        }
+
+    order = RunOrder.of(bronze)
+    rows = scoped_rows(bronze, spec=spec).where(~is_missing(KEY))
+    snapshots = order.add_to(newest(rows, [KEY, *RUN_KEY], TRACKED_COLUMNS), bronze)
+    events = F.stack(F.lit(2), "run_id", "arrival", "next_run_id", "departure")
     return (
-        with_run_order(snapshots, bronze)
-        .select("source_url", KEY, *TRACKED_COLUMNS, events.alias("events"))
-        .select("*", F.inline("events"))
+        order.of_chapter.look_around(snapshots, changes)
+        .select("source_url", KEY, *TRACKED_COLUMNS, events.alias("run_id", "change_kind"))
         .where(F.col("change_kind").isNotNull())
         .select(*RUN_KEY, KEY, "change_kind", *TRACKED_COLUMNS)
     )
@@ -80,19 +95,30 @@ def change_feed(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
 def listing_spells(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """Each unbroken series of a service's runs that list a chapter, in any state and valid or not.
 
-    ``ended_at`` is the time of the first run without the chapter, and null while it is still listed.
+    ``ended_at`` is the time of the first run without the chapter, and null while it is listed.
     """
-    listed = flatten(bronze, KEY, spec=spec).where(~is_missing(KEY)).select(*RUN_KEY, KEY).distinct()
-    spell_no = F.count_if("starts").over(chapter_runs()).cast("int")
+    order = RunOrder.of(bronze)
+    named = flatten(bronze, KEY, spec=spec).where(~is_missing(KEY))
+    marked = order.of_chapter.look_around(
+        order.add_to(named.select(*RUN_KEY, KEY).distinct(), bronze),
+        lambda listings: {"starts": ~listed_in_adjacent_run(-1, listings)},
+    )
     return (
-        with_run_order(listed, bronze)
-        .withColumn("starts", ~listed_in_adjacent_run(-1))
-        .withColumn("spell_no", spell_no)
-        .groupBy("source_url", KEY, "spell_no")
+        order.of_chapter.count_so_far(marked, "spell_no", F.col("starts"))
+        .groupBy(KEY, "source_url", "spell_no")
         .agg(
             F.min_by("run_id", "run_no").alias("first_run_id"),
             F.max_by("run_id", "run_no").alias("last_run_id"),
             F.count("*").alias("run_count"),
             F.max_by("next_run_at", "run_no").alias("ended_at"),
         )
+        .select(
+            "source_url",
+            KEY,
+            F.col("spell_no").cast("int"),
+            "first_run_id",
+            "last_run_id",
+            "run_count",
+            "ended_at",
+        )
     )

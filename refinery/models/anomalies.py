@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
-from refinery.history.runs import RUN_KEY, listed_in_adjacent_run, service_runs, with_run_order
+from refinery.history.runs import RUN_KEY, RunOrder, listed_in_adjacent_run
 from refinery.operators.quality import QUARANTINED, WARNING, has_status
 from refinery.plans.refine import flatten, in_scope, tag
 from refinery.spec import ProductSpec
@@ -39,11 +39,15 @@ def flag_unusual_runs(
     ``score`` is the largest departure in units of that spread, and ``reasons`` names the measures
     that reach the threshold. ``verdict`` is ``UNUSUAL``, ``NORMAL`` or, early on, ``LEARNING``.
     """
-    earlier = service_runs().rowsBetween(-HISTORY_RUNS, -1)
     measures = ("rows_landed", *_RATES)
-    runs = _run_measures(bronze, spec).withColumns(
-        {f"past_{name}": F.collect_list(F.col(name).cast("double")).over(earlier) for name in measures}
-    )
+
+    def past_values(in_time: WindowSpec) -> dict[str, Column]:
+        earlier = in_time.rowsBetween(-HISTORY_RUNS, -1)
+        return {f"past_{name}": F.collect_list(name).over(earlier) for name in measures}
+
+    order = RunOrder.of(bronze)
+    runs = _run_measures(bronze, order, spec)
+    runs = order.of_service.look_around(runs, past_values, reach=HISTORY_RUNS)
     runs = runs.withColumns({f"usual_{name}": _median(F.col(f"past_{name}")) for name in measures})
     runs = runs.withColumns({f"score_{name}": _departure(name) for name in measures})
 
@@ -62,7 +66,8 @@ def flag_unusual_runs(
     )
 
 
-def _run_measures(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
+def _run_measures(bronze: DataFrame, order: RunOrder, spec: ProductSpec) -> DataFrame:
+    """One row per run, with its ``run_at`` and the five measures."""
     kept = in_scope(spec)
     chapters = (
         tag(flatten(bronze, spec=spec), spec)
@@ -74,19 +79,25 @@ def _run_measures(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
             F.count_if(~kept).alias("dropped"),
         )
     )
-    runs = (
-        with_run_order(chapters, bronze)
-        .withColumn("stayed", F.col(KEY).isNotNull() & listed_in_adjacent_run(-1))
-        .groupBy(*RUN_KEY, "run_at")
-        .agg(
-            F.sum("rows").alias("rows_landed"),
-            F.count(KEY).alias("chapters"),
-            F.count_if("stayed").alias("stayed"),
-            *((F.sum(n) / F.sum("rows")).alias(f"{n}_rate") for n in ("reject", "warning", "dropped")),
-        )
+    followed = order.of_chapter.look_around(
+        order.add_to(chapters, bronze),
+        lambda listings: {"stayed": F.col(KEY).isNotNull() & listed_in_adjacent_run(-1, listings)},
+    )
+    runs = followed.groupBy(*RUN_KEY, "run_at").agg(
+        F.sum("rows").alias("rows_landed"),
+        F.count(KEY).alias("chapters"),
+        F.count_if("stayed").alias("stayed"),
+        *(
+            (F.sum(kind) / F.sum("rows")).alias(f"{kind}_rate")
+            for kind in ("reject", "warning", "dropped")
+        ),
     )
-    in_either = F.col("chapters") + F.lag("chapters").over(service_runs()) - F.col("stayed")
-    return runs.withColumn("churn", 1 - F.try_divide(F.col("stayed"), in_either))
+
+    def churn(in_time: WindowSpec) -> dict[str, Column]:
+        in_either = F.col("chapters") + F.lag("chapters").over(in_time) - F.col("stayed")
+        return {"churn": 1 - F.try_divide(F.col("stayed"), in_either)}
+
+    return order.of_service.look_around(runs, churn)
 
 
 def _departure(name: str) -> Column:

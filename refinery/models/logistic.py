@@ -11,6 +11,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from refinery.scratch import store
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -30,15 +32,22 @@ def fit_logistic(
 ) -> LogisticModel:
     """Fit a boolean ``label`` to features that are never null.
 
-    ``penalty`` shrinks the weights as much as about that many contrary examples would, so it matters
-    for small samples only. With one outcome or none, the model is just the smoothed base rate.
+    ``penalty`` shrinks the weights as much as about that many contrary examples would, so it
+    matters for small samples only. With one outcome or none, the model is the smoothed base rate.
+
+    Equal examples are fitted as one with a weight, which makes every pass of the optimizer shorter.
     """
-    total, positive = examples.agg(F.count("*"), F.count_if(label)).first()
-    if positive in (0, total):
-        return LogisticModel(math.log((positive + 1) / (total - positive + 1)), {})
-    vectors = examples.select(
-        array_to_vector(F.array(*(F.col(name).cast("double") for name in features))).alias("features"),
-        F.col(label).cast("double").alias("label"),
+    values = F.array(*(F.col(name).cast("double") for name in features))
+    outcome = F.col(label).cast("int")
+    cases = store(examples.groupBy(values.alias("values"), outcome.alias("label")).count()).rows
+    counts = dict(cases.groupBy("label").sum("count").collect())
+    positive, negative = counts.get(1, 0), counts.get(0, 0)
+    if not (positive and negative):
+        return LogisticModel(math.log((positive + 1) / (negative + 1)), {})
+
+    learner = LogisticRegression(
+        weightCol="count", regParam=penalty / (positive + negative), tol=1e-4, maxIter=50
     )
-    fitted = LogisticRegression(regParam=penalty / total, tol=1e-4, maxIter=50).fit(vectors)
-    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))
+    fitted = learner.fit(cases.withColumn("features", array_to_vector(F.col("values"))))
+    weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
+    return LogisticModel(fitted.intercept, weights)

@@ -24,19 +24,19 @@ def score_pairs(silver: DataFrame, reviews: DataFrame, cutoff: datetime) -> Data
     The score is a probability, and is the same in either order of the ids. Pairs of which silver
     lacks a chapter are left out.
     """
-    chapters = store(silver.select(KEY, _description().alias("chapter")), "chapters")
+    chapters = store(silver.select(KEY, _description().alias("chapter")))
     pairs = reviews
     for side in "ab":
-        described = chapters.select(F.col(KEY).alias(f"{KEY}_{side}"), F.col("chapter").alias(side))
-        pairs = lookup_join(pairs, described, [f"{KEY}_{side}"], count_keys_in=reviews)
+        key = f"{KEY}_{side}"
+        described = chapters.select(F.col(KEY).alias(key), F.col("chapter").alias(side))
+        pairs = lookup_join(pairs, described, [key], count_keys_in=reviews)
     features = _features(F.col("a"), F.col("b"))
-    pairs = store(pairs.withColumns(features).drop("a", "b"), "pairs").rows
+    pairs = store(pairs.withColumns(features).drop("a", "b")).rows
 
     decided_early = (F.col("queued_at") < cutoff) & F.col("same_chapter").isNotNull()
     model = fit_logistic(pairs.where(decided_early), list(features), "same_chapter")
-    return pairs.where(~decided_early).select(
-        "review_id", f"{KEY}_a", f"{KEY}_b", "same_chapter", model.probability().alias("match_score")
-    )
+    scored = pairs.where(~decided_early).withColumn("match_score", model.probability())
+    return scored.select("review_id", f"{KEY}_a", f"{KEY}_b", "same_chapter", "match_score")
 
 
 def _description() -> Column:
@@ -66,7 +66,8 @@ def _features(a: Column, b: Column) -> dict[str, Column]:
         return 1 - F.try_divide(F.levenshtein(a[field], b[field]), longer)
 
     placed = a["latitude"].isNotNull() & b["latitude"].isNotNull()
-    distance = F.when(placed, great_circle_m(a["longitude"], a["latitude"], b["longitude"], b["latitude"]))
+    metres = great_circle_m(a["longitude"], a["latitude"], b["longitude"], b["latitude"])
+    distance = F.when(placed, metres)
     compared = {
         "name_similarity": similarity("name"),
         "core_similarity": similarity("core"),

@@ -2,21 +2,23 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from refinery.chapters import KEY
-from refinery.operators.small import collect_small
 from refinery.scratch import store
 
 # The box in which a point is plausible for California, Oregon or Washington.
 LONGITUDES = (-125, -114)
 LATITUDES = (32, 50)
 
+_AXES = ("longitude", "latitude")
+# With this many, the box has about 20,000 cells.
 _CELLS_PER_DEGREE = 10
-_MAX_CELLS = (np.ptp(LONGITUDES) * _CELLS_PER_DEGREE + 1) * (np.ptp(LATITUDES) * _CELLS_PER_DEGREE + 1)
-_SEEDINGS = 8
 _MAX_PASSES = 100
 # The centres are final once moving them would save less than this share of the squared distances.
 _TOLERANCE = 0.005
@@ -27,92 +29,70 @@ Point = tuple[float, float]
 def assign_regions(silver: DataFrame, regions: int = 12, seed: int = 0) -> DataFrame:
     """Give each plausibly placed chapter the ``region_no`` and centre of its nearest region.
 
-    Starting centres come from a density grid, whose size the box fixes whatever the number of
-    chapters. Passes over all points then move them until they settle, which usually takes one. The
-    result does not depend on the order or partitioning of the rows.
+    The centres are first learned from a density grid, whose size the box fixes whatever the number
+    of chapters. Passes over all points then move them until they settle, which usually takes one.
+    The result does not depend on the order or partitioning of the rows.
     """
     plausible = F.col("longitude").between(*LONGITUDES) & F.col("latitude").between(*LATITUDES)
-    points = store(silver.where(plausible).select(KEY, "longitude", "latitude"), "points").rows
-    centres = _settle(points, _starting_centres(points, regions, seed), regions)
-    chosen = {
-        f"centre_{axis}": F.lit([centre[n] for centre in centres]).cast("array<double>")[F.col("region_no")]
-        for n, axis in enumerate(("longitude", "latitude"))
-    }
-    return _with_nearest(points, centres).drop("cost").withColumns(chosen)
-
-
-def _starting_centres(points: DataFrame, regions: int, seed: int) -> list[Point]:
-    cell = (F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in ("longitude", "latitude"))
-    grid = points.groupBy(*cell).agg(_mean("longitude"), _mean("latitude"), F.count("*").alias("n"))
-    cells = sorted(collect_small(grid.select("longitude", "latitude", "n"), "cells", int(_MAX_CELLS)))
-    if len(cells) <= regions:
-        return [(longitude, latitude) for longitude, latitude, _ in cells]
-    table, random = np.array(cells, dtype=float), np.random.default_rng(seed)
-    tries = (_weighted_k_means(table[:, :2], table[:, 2], regions, random) for _ in range(_SEEDINGS))
-    return min(tries)[1]
-
-
-def _weighted_k_means(
-    places: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> tuple[float, list[Point]]:
-    """The cost and centres that k-means++ finds for more than ``k`` different weighted places."""
-
-    def costs(centres: np.ndarray) -> np.ndarray:
-        return (places[:, :1] - centres[:, 0]) ** 2 + (places[:, 1:] - centres[:, 1]) ** 2
-
-    centres = places[[random.choice(len(places), p=weights / weights.sum())]]
-    while len(centres) < k:
-        odds = weights * costs(centres).min(axis=1)
-        centres = np.vstack([centres, places[random.choice(len(places), p=odds / odds.sum())]])
-    for _ in range(_MAX_PASSES):
-        nearest = costs(centres).argmin(axis=1)
-        mass = np.bincount(nearest, weights, k)[:, None]
-        sums = np.column_stack([np.bincount(nearest, weights * axis, k) for axis in places.T])
-        moved = np.divide(sums, mass, out=centres.copy(), where=mass > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
-    return float((weights * costs(centres).min(axis=1)).sum()), sorted(map(tuple, centres.tolist()))
+    points = store(silver.where(plausible).select(KEY, *_AXES)).rows
+    centres = _settle(points, _centres_of_grid(points, regions, seed), regions)
+    return _with_nearest(points, centres).drop("cost")
+
+
+def _centres_of_grid(points: DataFrame, regions: int, seed: int) -> list[Point]:
+    cell = (F.floor(F.col(axis) * _CELLS_PER_DEGREE) for axis in _AXES)
+    cells = points.groupBy(*cell).agg(*map(_mean, _AXES), F.count("*").alias("points"))
+    # The same cells in the same order make the seeded draws of k-means repeatable.
+    grid = store(cells.select(*_AXES, "points").repartition(1).sortWithinPartitions(*_AXES))
+    if grid.row_count <= regions:
+        return [(cell.longitude, cell.latitude) for cell in grid.rows.collect()]
+    vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(grid.rows)
+    learner = KMeans(k=regions, weightCol="points", seed=seed, tol=0.5 / _CELLS_PER_DEGREE)
+    return sorted(tuple(centre.tolist()) for centre in learner.fit(vectors).clusterCenters())
 
 
 def _settle(points: DataFrame, centres: list[Point], regions: int) -> list[Point]:
     """Move the centres to the means of their points, and fill up missing ones with far points."""
     for _ in range(_MAX_PASSES if centres else 0):
-        groups = sorted(
-            _with_nearest(points, centres)
-            .groupBy("region_no")
-            .agg(
-                _mean("longitude"),
-                _mean("latitude"),
-                F.count("*").alias("n"),
-                F.sum("cost").alias("cost"),
-                F.max(F.struct("cost", "longitude", "latitude")).alias("farthest"),
-            )
-            .collect()
-        )
+        groups = _summarise_regions(points, centres)
         occupied = [centres[group.region_no] for group in groups]
         means = [(group.longitude, group.latitude) for group in groups]
         outliers = sorted((g.farthest for g in groups if g.farthest.cost > 0), reverse=True)
         added = [(far.longitude, far.latitude) for far in outliers[: regions - len(groups)]]
-        saving = np.dot([g.n for g in groups], np.square(np.subtract(means, occupied)).sum(axis=1))
+        saving = sum(
+            group.points * math.dist(centre, mean) ** 2
+            for group, centre, mean in zip(groups, occupied, means, strict=True)
+        )
         if not added and saving <= _TOLERANCE * sum(group.cost for group in groups):
             return occupied
         centres = sorted({*means, *added})
     return centres
 
 
-def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
-    """Add the ``region_no`` of the nearest centre, and the squared distance to it as ``cost``."""
-    costs = ", ".join(
-        f"(longitude - {x!r}D) * (longitude - {x!r}D) + (latitude - {y!r}D) * (latitude - {y!r}D)"
-        for x, y in centres
+def _summarise_regions(points: DataFrame, centres: list[Point]) -> list[Row]:
+    """One row per centre that has points: their mean, number and cost, and the farthest of them."""
+    summaries = (
+        _with_nearest(points, centres)
+        .groupBy("region_no")
+        .agg(
+            *map(_mean, _AXES),
+            F.count("*").alias("points"),
+            F.sum("cost").alias("cost"),
+            F.max(F.struct("cost", *_AXES)).alias("farthest"),
+        )
     )
-    return (
-        points.withColumn("costs", F.expr(f"cast(array({costs}) AS array<double>)"))
-        .withColumn("cost", F.array_min("costs"))
-        .withColumn("region_no", (F.array_position("costs", F.col("cost")) - 1).cast("int"))
-        .drop("costs")
+    return sorted(summaries.collect())
+
+
+def _with_nearest(points: DataFrame, centres: list[Point]) -> DataFrame:
+    """Add the nearest centre's ``region_no`` and point, and the squared distance as ``cost``."""
+    offers = ", ".join(
+        f"struct(pow(longitude - {x!r}D, 2) + pow(latitude - {y!r}D, 2), {n}, {x!r}D, {y!r}D)"
+        for n, (x, y) in enumerate(centres)
     )
+    fields = "cost: double, region_no: int, centre_longitude: double, centre_latitude: double"
+    nearest = F.array_min(F.expr(f"array({offers})").cast(f"array<struct<{fields}>>"))
+    return points.withColumn("nearest", nearest).select(*points.columns, "nearest.*")
 
 
 def _mean(axis: str) -> Column:

@@ -11,8 +11,7 @@ from refinery.chapters import CHAPTERS, KEY
 from refinery.functions.calendar import MICROS_PER_DAY, floor_div
 from refinery.functions.text import is_missing
 from refinery.models.logistic import fit_logistic
-from refinery.operators.quality import QUARANTINED, has_status
-from refinery.plans.refine import scoped_rows, tag, version
+from refinery.plans.refine import RANKING_FIELDS, in_scope, screen, version
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
@@ -27,12 +26,12 @@ def reject_risk(bronze: DataFrame, cutoff: datetime, spec: ProductSpec = CHAPTER
     """The ``risk`` that each chapter seen before the cutoff has a reject in the two weeks after it.
 
     The model asks the same question at earlier cutoffs whose answers were known by this one, so no
-    later row influences it. For comparison, ``was_quarantined`` is the chapter's state at the cutoff
-    and ``later_quarantined`` what really happened, null if it was not seen.
+    later row influences it. For comparison, ``was_quarantined`` is the chapter's state at the
+    cutoff and ``later_quarantined`` what really happened, null if it was not seen.
     """
     past_cutoffs = range(-HORIZON_WEEKS, -HORIZON_WEEKS - _TRAINING_CUTOFFS, -1)
     weeks = _chapter_weeks(bronze, cutoff, spec)
-    cases = store(_cases(weeks, [0, *past_cutoffs]), "risk-cases").rows
+    cases = store(_cases(weeks, [0, *past_cutoffs])).rows
     examples = cases.where("cutoff < 0 AND later_quarantined IS NOT NULL")
     model = fit_logistic(examples, _FEATURES, "later_quarantined")
     return cases.where("cutoff = 0").select(
@@ -44,21 +43,20 @@ def _chapter_weeks(bronze: DataFrame, cutoff: datetime, spec: ProductSpec) -> Da
     """Each chapter's rows and rejects per ``week``, counted from the cutoff."""
     elapsed = F.unix_micros("ingest_date") - F.unix_micros(F.lit(cutoff))
     weekly = bronze.withColumn("week", floor_div(elapsed, 7 * MICROS_PER_DAY))
-    rows = tag(scoped_rows(weekly.where(F.col("week") < HORIZON_WEEKS), spec=spec), spec)
-    rejected = has_status(QUARANTINED)
+    rows = screen(weekly.where(F.col("week") < HORIZON_WEEKS), *RANKING_FIELDS, spec=spec)
     return (
-        rows.where(~is_missing(KEY))
+        rows.where(in_scope(spec) & ~is_missing(KEY))
         .groupBy(KEY, "week")
         .agg(
             F.count("*").alias("rows"),
-            F.count_if(rejected).alias("rejects"),
-            F.max_by(rejected, version()).alias("ends_rejected"),
+            F.count_if("rejected").alias("rejects"),
+            F.max_by("rejected", version()).alias("ends_rejected"),
         )
     )
 
 
 def _cases(weeks: DataFrame, cutoffs: list[int]) -> DataFrame:
-    """One row per chapter and ``cutoff`` week: features from before it, and the outcome after it."""
+    """One row per chapter and ``cutoff`` week: features from before it, the outcome after it."""
     offset = F.col("week") - F.col("cutoff")
     before, recent = offset < 0, offset.between(-_RECENT_WEEKS, -1)
 
@@ -66,7 +64,7 @@ def _cases(weeks: DataFrame, cutoffs: list[int]) -> DataFrame:
         return F.sum(F.when(weeks_counted, F.col(column)))
 
     def share(weeks_counted: Column) -> Column:
-        return F.coalesce(total("rejects", weeks_counted) / total("rows", weeks_counted), F.lit(0.0))
+        return F.zeroifnull(total("rejects", weeks_counted) / total("rows", weeks_counted))
 
     return (
         weeks.repartition(KEY)

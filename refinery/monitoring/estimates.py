@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
@@ -88,7 +88,6 @@ def heavy_ids(
         .groupBy(F.lit(ALL))
         .agg(F.sum("rows").alias("total_rows"), top_k("combine", "sketch").alias("sketch"))
     )
-    return (
-        merged.select(F.inline(top_k("estimate", "sketch")).alias(KEY, "approx_rows"), "total_rows")
-        .where(F.col("approx_rows") >= min_share * F.col("total_rows"))
-    )
+    counted = F.inline(top_k("estimate", "sketch")).alias(KEY, "approx_rows")
+    is_heavy = F.col("approx_rows") >= min_share * F.col("total_rows")
+    return merged.select(counted, "total_rows").where(is_heavy)

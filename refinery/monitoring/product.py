@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY, TRACKED_COLUMNS, UNKNOWN_CITY
@@ -21,12 +21,12 @@ _DEGREES_TOLERANCE = 1e-7
 
 
 def reasons_by_state(tagged: DataFrame) -> DataFrame:
-    """How many chapters have each failure or warning, per state and in all, and what share that is.
+    """How many chapters have each failure or warning, and what share, per state and in all.
 
     The chapters are counted once, per combination of tags. Everything else works on those counts.
     """
     combinations = tagged.groupBy("state_code", "dq_fail", "dq_warnings").count()
-    listed = F.concat(F.split("dq_fail", REASON_SEPARATOR), F.split("dq_warnings", REASON_SEPARATOR))
+    listed = F.split(F.concat_ws(REASON_SEPARATOR, "dq_fail", "dq_warnings"), REASON_SEPARATOR)
     reasons = F.array_distinct(F.array_remove(listed, ""))
     # Under the null reason, every chapter counts: that is the base of the shares.
     headings = F.concat(reasons, F.array(F.when(F.size(reasons) > 0, ALL), F.lit(None)))
@@ -49,9 +49,9 @@ def chapters_by_place(gold: DataFrame) -> DataFrame:
     city_key = F.coalesce(F.nullif(F.upper(F.trim("city")), F.lit("")), F.lit(UNKNOWN_CITY))
     cities = store(
         gold.groupBy("state_code", city_key.alias("city_key")).agg(
-            F.count("*").alias("chapter_count"), F.count_if(has_status(WARNING)).alias("warned_count")
-        ),
-        "cities",
+            F.count("*").alias("chapter_count"),
+            F.count_if(has_status(WARNING)).alias("warned_count"),
+        )
     ).rows
     counts = ("chapter_count", "warned_count")
     totals = cities.rollup("state_code").agg(
@@ -85,7 +85,7 @@ def reconcile(silver: DataFrame, registry: DataFrame, spec: ProductSpec = CHAPTE
         ["edited_at", "object_id"],
     )
 
-    def agrees(name: str):
+    def agrees(name: str) -> Column:
         theirs, ours = F.col("expected")[name], F.col("found")[name]
         if name in spec.types:
             return F.abs(theirs - ours) <= _DEGREES_TOLERANCE

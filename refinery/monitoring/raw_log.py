@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,25 +10,20 @@ from refinery.functions.calendar import utc_day
 from refinery.functions.text import is_missing
 from refinery.operators.quality import OK, QUARANTINED, WARNING
 from refinery.operators.reports import preview
-from refinery.operators.shape import parse_object
 from refinery.operators.small import small_frame
 from refinery.plans.refine import (
     RANKING_FIELDS,
     flatten,
     flatten_rest,
     in_scope,
-    scoped_rows,
     tag,
     version,
 )
 from refinery.spec import ProductSpec
 
-# The JSON type of a value by the first character of its text; every other value is a number.
-_JSON_TYPES = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def state_spellings(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """Each exact spelling of a state with its code, if any, and the rows and chapters that use it."""
+    """Each exact spelling of a state with its code, and the rows and chapters that use it."""
     return (
         flatten(bronze, KEY, "state", spec=spec)
         .groupBy("state", "state_code", in_scope(spec).alias("in_scope"))
@@ -43,7 +36,8 @@ def state_spellings(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFram
 
 def rows_without_id(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """Every row in scope whose id is null or empty, tagged. Deduplication would leave only two."""
-    return tag(scoped_rows(bronze, spec=spec).where(is_missing(KEY)), spec)
+    keyless = flatten(bronze, KEY, spec=spec).where(is_missing(KEY))
+    return tag(flatten_rest(keyless, spec).where(in_scope(spec)), spec)
 
 
 def account_for_rows(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
@@ -55,10 +49,11 @@ def account_for_rows(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFra
     """
     fate = F.when(~F.col("readable"), "unreadable").when(~in_scope(spec), "out_of_scope")
     tally = F.struct(utc_day("ingest_date").alias("day"), fate.alias("fate"))
+    entries = F.array(F.lit("tally"), F.when(in_scope(spec), "candidate"))
     candidate = F.col("entry") == "candidate"
     groups = (
         flatten(bronze, *RANKING_FIELDS, spec=spec, readable="readable")
-        .withColumn("entry", F.explode(F.array(F.lit("tally"), F.when(in_scope(spec), "candidate"))))
+        .withColumn("entry", F.explode(entries))
         .where(F.col("entry").isNotNull())
         .groupBy(F.when(~candidate, tally).alias("tally"), F.when(candidate, F.col(KEY)).alias(KEY))
         .agg(F.count("*").alias("rows"), F.max(F.when(candidate, version())).alias("winner"))
@@ -139,55 +134,6 @@ def profile_text_fields(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> Data
     )
 
 
-def payload_members(
-    bronze: DataFrame, parents: Sequence[str] = ("attributes", "geometry")
-) -> DataFrame:
-    """Every member name and JSON type that occurs directly under ``parents``, with where and when.
-
-    A service's rows mostly share one shape, so whole shapes are counted first, and only the few
-    different ones are then split into members.
-    """
-    schema = f"struct<{', '.join(f'{parent}: map<string, variant>' for parent in parents)}>"
-    shape = {
-        "names": F.array(*(F.map_keys(f"document.{parent}") for parent in parents)),
-        "marks": F.array(
-            *(
-                F.transform(F.map_values(f"document.{parent}"), lambda v: F.left(F.to_json(v), F.lit(1)))
-                for parent in parents
-            )
-        ),
-    }
-    shapes = (
-        parse_object(bronze, "raw_payload", schema, "document")
-        .withColumns(shape)
-        .withColumn("marks", F.expr("transform(marks, m -> translate(array_join(m, ''), '-123456789f', '0000000000t'))"))
-        .groupBy("source_url", *shape)
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("ingest_date").alias("first_seen"),
-            F.max("ingest_date").alias("last_seen"),
-        )
-    )
-    types = F.create_map(*(F.lit(text) for entry in _JSON_TYPES.items() for text in entry))
-    mark = F.substring(F.col("marks")[F.col("parent_no")], F.col("member_no") + 1, F.lit(1))
-    members = (
-        shapes.select("*", F.posexplode("names").alias("parent_no", "own_names"))
-        .select("*", F.posexplode("own_names").alias("member_no", "member_name"))
-        # Of two members with the same name, the first counts.
-        .where(F.array_position("own_names", F.col("member_name")) == F.col("member_no") + 1)
-    )
-    return members.groupBy(
-        F.array(*map(F.lit, parents))[F.col("parent_no")].alias("parent_name"),
-        "member_name",
-        F.coalesce(F.try_element_at(types, mark), F.lit("number")).alias("json_type"),
-    ).agg(
-        F.sum("rows").alias("row_count"),
-        F.count_distinct("source_url").alias("service_count"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
-    )
-
-
 def most_recent_rows(bronze: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` rows that landed last, numbered, and the same ones every time.
 

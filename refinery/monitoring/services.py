@@ -2,57 +2,23 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
 from refinery.functions.calendar import MICROS_PER_DAY
-from refinery.history.runs import RUN_KEY, service_runs
-from refinery.operators.joins import lookup_join
+from refinery.history.runs import RUN_KEY, service_timeline
 from refinery.operators.quality import QUARANTINED, WARNING, has_status
-from refinery.plans.refine import flatten, in_scope, tag, version
+from refinery.plans.refine import flatten, in_scope, screen, tag, version
 from refinery.scratch import store
-from refinery.sources.paged import TIMEOUT_SECONDS
-from refinery.sources.pages import PAGE_KEY, check_pages, judge_runs
 from refinery.spec import ProductSpec
 
 # A run's volumes are compared with the mean of this many runs before it.
 BASELINE_RUNS = 4
 
 
-def audit_paging(pages: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """One row per run: its outcome as in ``judge_runs``, and what the pages that were read held.
-
-    An ``object_count`` below the ``feature_count`` shows records that were served twice. A request
-    without a duration counts as a full timeout.
-    """
-    object_path = "$." + spec.fields["source_object_id"]
-    object_ids = F.transform("features", lambda feature: F.get_json_object(feature, object_path))
-    checked = check_pages(pages).withColumn("object_ids", object_ids).drop("body", "features")
-    checked = store(checked.dropDuplicates(list(PAGE_KEY)), "checked-pages").rows
-    runs = store(judge_runs(checked).select("run_id", "outcome", "last_offset"), "runs")
-
-    judged = lookup_join(checked, runs, ["run_id"])
-    was_read = F.col("result_offset") <= F.col("last_offset")
-    elapsed_ms = F.coalesce("elapsed_ms", F.lit(TIMEOUT_SECONDS * 1000))
-    totals = judged.groupBy("run_id", "outcome").agg(
-        F.count_if(was_read).alias("pages_read"),
-        F.count_if(~was_read).alias("pages_ignored"),
-        F.sum(F.when(was_read, F.col("feature_count"))).alias("feature_count"),
-        F.sum(F.when(was_read, elapsed_ms)).alias("total_ms"),
-    )
-    objects = (
-        judged.where(was_read)
-        .select("run_id", F.explode("object_ids").alias("object_id"))
-        .groupBy("run_id")
-        .agg(F.count_distinct("object_id").alias("object_count"))
-    )
-    counts = ["pages_read", "pages_ignored", "feature_count", "object_count", "total_ms"]
-    return totals.join(objects, "run_id", "left").fillna(0, counts).select("run_id", "outcome", *counts)
-
-
 def score_runs(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """Refine each run on its own, and give its reject rate beside that of the service's run before."""
+    """Refine each run on its own, and give its reject rate beside that of the run before."""
     kept = in_scope(spec)
     # A run's rows out of scope form one group without a version, so that the run still gets a row.
     chapters = (
@@ -71,8 +37,10 @@ def score_runs(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
         F.count_if(has_status(QUARANTINED)).alias("rows_quarantined"),
         F.count_if(has_status(WARNING)).alias("rows_warned"),
     )
-    rated = runs.withColumn("reject_rate", F.try_divide("rows_quarantined", "rows_in"))
-    return rated.withColumn("previous_rate", F.lag("reject_rate").over(service_runs()))
+    rated = store(runs.withColumn("reject_rate", F.try_divide("rows_quarantined", "rows_in")))
+    return service_timeline(rated).look_around(
+        rated.rows, lambda in_time: {"previous_rate": F.lag("reject_rate").over(in_time)}
+    )
 
 
 def check_run_volumes(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
@@ -81,46 +49,49 @@ def check_run_volumes(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFr
     ``verdict`` is ``FIRST`` without any, ``MISSING`` if a required state that the service once had
     is gone, ``DROP`` below half the ``baseline``, and otherwise ``OK``.
     """
-    counts = in_scope(spec) & ~has_status(QUARANTINED)
-    chapters = (
-        tag(flatten(bronze, spec=spec), spec)
-        .withColumn("counts", counts)
-        .groupBy(*RUN_KEY, *(F.when(F.col("counts"), F.col(c)).alias(c) for c in ("state_code", KEY)))
-        .agg(F.min("ingest_date").alias("first_landed"))
-    )
-    volumes = (
-        F.struct(
-            F.lit(code).alias("state_code"),
-            F.count_if(F.col("state_code") == code).alias("chapter_count"),
-        )
-        for code in spec.scope
-    )
-    runs = chapters.groupBy(*RUN_KEY).agg(
-        F.min("first_landed").alias("run_at"), F.array(*volumes).alias("volumes")
-    )
-
-    history = Window.partitionBy("source_url", "state_code").orderBy("run_at", "run_id")
     count, baseline = F.col("chapter_count"), F.col("baseline")
-    had_rows = F.max(count).over(history.rowsBetween(Window.unboundedPreceding, -1)) > 0
+
+    def recent_mean(in_time: WindowSpec) -> dict[str, Column]:
+        return {"baseline": F.avg(count).over(in_time.rowsBetween(-BASELINE_RUNS, -1))}
+
+    volumes = store(_run_volumes(bronze, spec))
+    timeline = service_timeline(volumes, "state_code")
+    compared = timeline.look_around(volumes.rows, recent_mean, reach=BASELINE_RUNS)
+    compared = timeline.count_so_far(compared, "runs_with_rows", count > 0)
+    is_gone = (count == 0) & (F.col("runs_with_rows") > 0)
     verdict = (
         F.when(baseline.isNull(), "FIRST")
-        .when(F.col("state_code").isin(*spec.required_states) & (count == 0) & had_rows, "MISSING")
+        .when(F.col("state_code").isin(*spec.required_states) & is_gone, "MISSING")
         .when(count < baseline / 2, "DROP")
         .otherwise("OK")
     )
+    return compared.select(*RUN_KEY, "state_code", count, baseline, verdict.alias("verdict"))
+
+
+def _run_volumes(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
+    """One row per run and state in scope, with ``run_at`` and the ``chapter_count``, even of 0."""
+    # The rows that do not count form one group of nulls, so that their run still gets its rows.
+    counts = in_scope(spec) & ~F.col("rejected")
+    chapter = (F.when(counts, F.col(name)).alias(name) for name in ("state_code", KEY))
+    chapters = (
+        screen(bronze, KEY, spec=spec)
+        .groupBy(*RUN_KEY, *chapter)
+        .agg(F.min("ingest_date").alias("first_landed"))
+    )
+    per_state = (F.count_if(F.col("state_code") == code) for code in spec.scope)
+    volumes = F.map_from_arrays(F.lit(list(spec.scope)), F.array(*per_state))
     return (
-        runs.select(*RUN_KEY, "run_at", F.inline("volumes"))
-        .withColumn("baseline", F.avg(count).over(history.rowsBetween(-BASELINE_RUNS, -1)))
-        .withColumn("verdict", verdict)
-        .drop("run_at")
+        chapters.groupBy(*RUN_KEY)
+        .agg(F.min("first_landed").alias("run_at"), volumes.alias("volumes"))
+        .select(*RUN_KEY, "run_at", F.explode("volumes").alias("state_code", "chapter_count"))
     )
 
 
 def check_freshness(bronze: DataFrame, services: DataFrame) -> DataFrame:
-    """Whether each service is ``UNLISTED``, has ``NEVER`` run, or is ``UNSCHEDULED``, ``STALE`` or ``FRESH``.
+    """Whether each service still delivers. No payload is read.
 
-    Stale means more than two planned intervals behind the newest row of the whole log, which stands
-    in for the clock. No payload is read.
+    ``verdict`` is ``UNLISTED``, ``NEVER``, ``UNSCHEDULED``, ``STALE`` or ``FRESH``. Stale means
+    more than two planned intervals behind the log's newest row, which stands in for the clock.
     """
     delivered = bronze.groupBy("source_url").agg(
         F.count_distinct("run_id").alias("run_count"), F.max("ingest_date").alias("last_ingest")

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
-from refinery.scratch import Stored, store
+from refinery.scratch import Stored, store_as_table
 
 
 def follow_chains(links: DataFrame) -> Stored:
@@ -21,10 +21,7 @@ def follow_chains(links: DataFrame) -> Stored:
     Every pass doubles how far each node has come. A pass in which no further node arrives proves
     that the rest never will.
     """
-    reach = store(
-        links.select("node", "target", F.lit(1).cast("bigint").alias("hops"), F.lit(False).alias("arrived")),
-        "chains",
-    )
+    reach = store_as_table(links.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
     under_way = reach.row_count
     while under_way:
         onward = reach.select(
@@ -38,8 +35,11 @@ def follow_chains(links: DataFrame) -> Stored:
         )
         progress = Observation()
         everyone = moved.unionByName(reach.rows.where("arrived"))
-        reach = store(everyone.observe(progress, F.count_if(~F.col("arrived")).alias("n")), "chains")
-        under_way = 0 if progress.get["n"] == under_way else progress.get["n"]
+        left = F.count_if(~F.col("arrived")).alias("under_way")
+        reach = store_as_table(everyone.observe(progress, left))
+        if progress.get["under_way"] == under_way:
+            break
+        under_way = progress.get["under_way"]
 
     arrived = F.col("arrived")
     return reach.select(
@@ -59,21 +59,21 @@ def connected_components(edges: DataFrame) -> Stored:
     roots, and only the edges between different trees go on. Any two phases halve the ids left.
     """
     phases: list[Stored] = []
-    remaining = store(_distinct_edges(edges), "edges")
+    remaining = store_as_table(_distinct_edges(edges))
     while remaining.row_count:
         roots = follow_chains(
             remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         ).select("node", F.col("final").alias("component"))
         phases.append(roots)
         shrunk = _relabel(_relabel(remaining.rows, "a", roots), "b", roots, remaining.rows)
-        remaining = store(_distinct_edges(shrunk), "edges")
+        remaining = store_as_table(_distinct_edges(shrunk))
 
     if not phases:
         return remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = phases.pop()
     for earlier in reversed(phases):
         merged = _relabel(earlier.rows, "component", labels).unionByName(labels.rows)
-        labels = store(merged, "components")
+        labels = store_as_table(merged)
     return labels
 
 

@@ -28,37 +28,42 @@ class Severity(StrEnum):
 
 @dataclass(frozen=True, eq=False)
 class Rule:
-    """A reason to reject or doubt the rows for which ``violated`` is true. Null is not true."""
+    """A reason to reject or doubt the rows for which ``violated`` is true. Null is not true.
+
+    ``reads`` may name the payload fields that ``violated`` needs, so that jobs can skip the others.
+    """
 
     severity: Severity
     reason: str
     violated: Column
+    reads: Sequence[str] | None = None
 
 
 def rule_required_key(column: str, reason: str) -> Rule:
     """Fail rows whose key is null or empty."""
-    return Rule(Severity.FAIL, reason, is_missing(column))
+    return Rule(Severity.FAIL, reason, is_missing(column), [column])
 
 
 def rule_coordinates(longitude: str, latitude: str, reason: str) -> Rule:
     """Fail rows whose point is missing, NaN or off the globe. The limits themselves pass."""
-    return Rule(Severity.FAIL, reason, ~on_globe(F.col(longitude), F.col(latitude)))
+    off_globe = ~on_globe(F.col(longitude), F.col(latitude))
+    return Rule(Severity.FAIL, reason, off_globe, [longitude, latitude])
 
 
 def rule_not_empty(column: str, reason: str) -> Rule:
     """Warn about null or empty text."""
-    return Rule(Severity.WARN, reason, is_missing(column))
+    return Rule(Severity.WARN, reason, is_missing(column), [column])
 
 
 def rule_not_null(column: str, reason: str) -> Rule:
     """Warn about null."""
-    return Rule(Severity.WARN, reason, F.col(column).isNull())
+    return Rule(Severity.WARN, reason, F.col(column).isNull(), [column])
 
 
 def rule_not_placeholder(column: str, placeholders: Sequence[str], reason: str) -> Rule:
     """Warn about null, and about text that is one of ``placeholders`` in any case."""
     stands_in = F.upper(column).isin([F.upper(F.lit(text)) for text in placeholders])
-    return Rule(Severity.WARN, reason, F.col(column).isNull() | stands_in)
+    return Rule(Severity.WARN, reason, F.col(column).isNull() | stands_in, [column])
 
 
 def collect_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -73,15 +78,19 @@ def collect_reasons(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     )
 
 
-def classify_status(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Add ``dq_status``: quarantined on any failure, else a warning on any warning, else OK."""
+def any_violated(rules: Sequence[Rule], severity: Severity) -> Column:
+    """Whether the row violates a rule of this severity; never null."""
+    tests = (rule.violated for rule in rules if rule.severity == severity)
+    return F.coalesce(functools.reduce(operator.or_, tests, F.lit(False)), F.lit(False))
 
-    def any_violated(severity: Severity) -> Column:
-        tests = [rule.violated for rule in rules if rule.severity == severity]
-        return functools.reduce(operator.or_, tests) if tests else F.lit(False)
 
-    status = F.when(any_violated(Severity.FAIL), QUARANTINED)
-    status = status.when(any_violated(Severity.WARN), WARNING).otherwise(OK)
+def classify_status(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
+    """Add ``dq_status``: quarantined on any failure, else a warning on any warning, else OK."""
+    status = (
+        F.when(any_violated(rules, Severity.FAIL), QUARANTINED)
+        .when(any_violated(rules, Severity.WARN), WARNING)
+        .otherwise(OK)
+    )
     return rows.withColumn("dq_status", status)
 
 

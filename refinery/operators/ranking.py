@@ -27,7 +27,7 @@ def stratified_sample(
     and rows are only ranked within a bucket.
     """
     drawn = rows.withColumn("_draw", F.xxhash64(F.lit(seed), key))
-    drawn = store(drawn.withColumn("_bucket", F.shiftright("_draw", _BUCKET_SHIFT)), "draws").rows
+    drawn = store(drawn.withColumn("_bucket", F.shiftright("_draw", _BUCKET_SHIFT))).rows
 
     stratum = Window.partitionBy(*strata)
     through = F.sum("count").over(stratum.orderBy("_bucket"))
@@ -42,7 +42,7 @@ def stratified_sample(
     )
     place = F.row_number().over(Window.partitionBy(*strata, "_bucket").orderBy("_draw", key))
     return (
-        lookup_join(drawn, store(last_buckets, "quotas"), strata)
+        lookup_join(drawn, store(last_buckets), strata)
         .where("_bucket <= _last")
         .withColumn("_place", place)
         .where("_bucket < _last OR _place <= _places")
@@ -53,13 +53,11 @@ def stratified_sample(
 def rank_by_count(rows: DataFrame, groups: Sequence[str], count: str, rank: str) -> DataFrame:
     """Add ``rank``: 1 plus the number of rows in the group with a greater ``count``.
 
-    Only the different counts are sorted. Counts that add up to n take at most the square root of 2n
-    different values, however many rows the group has. ``rows`` is read twice.
+    Only the different counts are sorted. Counts that add up to n take at most the square root of
+    2n different values, however many rows the group has. ``rows`` is read twice.
     """
     greater = Window.partitionBy(*groups).orderBy(F.desc(count))
-    ranks = (
-        rows.groupBy(*groups, count)
-        .agg(F.count("*").alias("_tied"))
-        .select(*groups, count, (F.sum("_tied").over(greater) - F.col("_tied") + 1).cast("int").alias(rank))
-    )
-    return lookup_join(rows, store(ranks, "ranks"), [*groups, count])
+    place = (F.sum("_tied").over(greater) - F.col("_tied") + 1).cast("int")
+    tied = rows.groupBy(*groups, count).agg(F.count("*").alias("_tied"))
+    ranks = tied.select(*groups, count, place.alias(rank))
+    return lookup_join(rows, store(ranks), [*groups, count])

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.functions.text import quoted, to_double
+from refinery.functions.text import look_up, quoted, to_double
 
 STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -90,10 +90,7 @@ def normalize_codes(
     rows: DataFrame, source: str, target: str, aliases: Mapping[str, str]
 ) -> DataFrame:
     """Add ``target``: the code of the upper-cased, untrimmed ``source``, null if it has none."""
-    if not aliases:
-        return rows.withColumn(target, F.lit(None).cast("string"))
-    codes = F.create_map(*(F.lit(text) for alias in aliases.items() for text in alias))
-    return rows.withColumn(target, F.try_element_at(codes, F.upper(source)))
+    return rows.withColumn(target, look_up(F.upper(source), aliases))
 
 
 def filter_scope(rows: DataFrame, column: str, values: Sequence[str]) -> DataFrame:

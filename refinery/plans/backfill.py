@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,8 +14,10 @@ from refinery.operators.small import collect_small, small_frame
 from refinery.plans.gold import project_product, serve
 from refinery.plans.layout import layout
 from refinery.plans.refine import latest_versions, tag
+from refinery.scratch import cached
 from refinery.sources.lakehouse import Product
-from refinery.sources.tables import declare_table, merge_rows
+from refinery.sources.merging import merge_rows
+from refinery.sources.tables import declare_table
 from refinery.spec import ProductSpec
 
 # The weeks in ten thousand years, which is all that a timestamp can name.
@@ -27,7 +31,8 @@ def backfill(product: Product, spec: ProductSpec = CHAPTERS) -> int:
     """
     declare_table(product.gold, layout(GOLD_COLUMNS))
     rows = last_weekly_publications(product.bronze.read(), spec)
-    merge_rows(rows, product.gold, [KEY], known_unique=True)
+    with cached(rows):
+        merge_rows(rows, product.gold, [KEY], known_unique=True)
     return serve(product)
 
 
@@ -41,9 +46,8 @@ def last_weekly_publications(bronze: DataFrame, spec: ProductSpec = CHAPTERS) ->
     weeks = sorted(
         week for (week,) in collect_small(weekly.select("week").distinct(), "weeks", _MAX_WEEKS)
     )
-    refreshes = small_frame(
-        bronze.sparkSession, zip(weeks, [*weeks[1:], None][: len(weeks)]), "last int, following int"
-    )
+    successive = pairwise([*weeks, None])
+    refreshes = small_frame(bronze.sparkSession, successive, "last int, following int")
 
     # By now a chapter has one row per week, however many it had in the log.
     in_order = Window.partitionBy(KEY).orderBy(F.desc("week"))

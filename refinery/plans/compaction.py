@@ -24,7 +24,7 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     Returns the number of live rows and of newly archived ones.
 
     The archive is written first, in a partition named after the snapshot that it came from. If the
-    job stops before bronze is replaced, running it again rewrites that partition and adds no copies.
+    job stops before bronze is replaced, the next try rewrites that partition and adds no copies.
     """
     # A row's place in its file tells identical copies apart, and is a join key without any skew.
     bronze = product.bronze.read().select(
@@ -35,7 +35,7 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     columns = [name for name in bronze.columns if name not in _PLACE]
     is_old = F.col("ingest_date") < before
     winners = newest(scoped_rows(bronze, *RANKING_FIELDS, spec=spec), [KEY], bronze.columns)
-    still_needed = store(winners.where(is_old).select(*bronze.columns), "old-winners").rows
+    still_needed = store(winners.where(is_old).select(*bronze.columns)).rows
 
     superseded = bronze.where(is_old).join(still_needed.select(*_PLACE), list(_PLACE), "anti")
     source = F.lit(len(product.bronze.snapshots())).alias("compaction_no")

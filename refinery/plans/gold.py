@@ -9,24 +9,21 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY, QUOTIENT, VIEW_COLUMNS
+from refinery.chapters import GOLD_COLUMNS, KEY, QUOTIENT, VIEW_COLUMNS
 from refinery.functions.text import quoted
-from refinery.operators.quality import QUARANTINED, has_status
 from refinery.plans.layout import layout
-from refinery.plans.refine import RANKING_FIELDS, flatten, flatten_rest, in_scope, tag, version
 from refinery.sources.lakehouse import Product
-from refinery.sources.tables import declare_table, merge_rows, publish_view
-from refinery.spec import Load, ProductSpec
+from refinery.sources.merging import merge_rows
+from refinery.sources.tables import declare_table, publish_view
+from refinery.spec import Load
 
 log = logging.getLogger(__name__)
 
-_QUOTIENT_TOLERANCE = 1e-9
-
 
 def project_product(
     chapters: DataFrame, at: Column | datetime, columns: Sequence[str] = GOLD_COLUMNS
 ) -> DataFrame:
-    """Shape chapters as gold rows published at ``at``. Add the coordinates to ``columns`` to keep them."""
+    """Shape chapters as gold rows published at ``at``. ``columns`` may add the coordinates."""
     published = {QUOTIENT: F.try_divide("longitude", "latitude"), "lastloaddate": F.lit(at)}
     return chapters.withColumns(published).select(*map(quoted, columns))
 
@@ -55,59 +52,3 @@ def retired_chapters(registry: DataFrame) -> DataFrame:
     listed = registry.select("attrs.chapter_id", "attrs.status").where(F.col(KEY).isNotNull())
     active = F.bool_or(F.col("status").eqNullSafe("ACTIVE"))
     return listed.groupBy(KEY).agg(active.alias("active")).where("NOT active").select(KEY)
-
-
-def preview_merge(bronze: DataFrame, gold: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """What publishing would do to each chapter, without writing anything.
-
-    ``merge_action`` is ``INSERT``, ``UPDATE`` (with its ``changed_columns``), ``RESTAMP`` or
-    ``KEEP``. A kept row goes stale, and ``keep_reason`` says why: its chapter is ``QUARANTINED``,
-    has only ever been ``OUT_OF_SCOPE``, or is ``NOT_IN_LOG``.
-    """
-    # Ids that were never in scope stay in, without a version, so that one scan answers everything.
-    logged = (
-        flatten(bronze, *RANKING_FIELDS, spec=spec)
-        .groupBy(KEY)
-        .agg(F.max(F.when(in_scope(spec), version())).alias("newest"))
-        .select(KEY, "newest.raw_payload")
-    )
-    standing = (
-        F.when(F.col("raw_payload").isNull(), "OUT_OF_SCOPE")
-        .when(has_status(QUARANTINED), QUARANTINED)
-        .otherwise("PASSING")
-    )
-    compared = [name for name in GOLD_COLUMNS if name not in (KEY, "lastloaddate")]
-    incoming = project_product(
-        tag(flatten_rest(logged, spec), spec).withColumn("standing", standing),
-        F.lit(None),
-        [KEY, "standing", *compared],
-    )
-    sides = incoming.select(KEY, "standing", F.struct(*compared).alias("new")).join(
-        gold.select(KEY, F.struct(*compared).alias("old")), KEY, "full"
-    )
-
-    def name_if_changed(name: str) -> Column:
-        new, old = F.col("new")[name], F.col("old")[name]
-        if name != QUOTIENT:
-            return F.when(~new.eqNullSafe(old), name)
-        close = F.coalesce(F.abs(new - old) <= _QUOTIENT_TOLERANCE, F.lit(False))
-        return F.when(~(close | new.eqNullSafe(old)), "longitude_latitude")
-
-    changed = F.concat_ws(",", *map(name_if_changed, compared))
-    passing, published = F.col("standing").eqNullSafe("PASSING"), F.col("old").isNotNull()
-    action = (
-        F.when(~passing, "KEEP")
-        .when(~published, "INSERT")
-        .when(changed != "", "UPDATE")
-        .otherwise("RESTAMP")
-    )
-    return (
-        sides.where(passing | published)
-        .withColumn("merge_action", action)
-        .select(
-            KEY,
-            "merge_action",
-            F.when(F.col("merge_action") == "UPDATE", changed).alias("changed_columns"),
-            F.when(~passing, F.coalesce("standing", F.lit("NOT_IN_LOG"))).alias("keep_reason"),
-        )
-    )

@@ -39,38 +39,37 @@ def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False)
     ``all_or_nothing`` asks for an error instead. A run that bronze already has is skipped, so the
     same pages can safely be given again.
     """
-    return land_runs(pages, check_pages(pages), product, all_or_nothing=all_or_nothing)
+    declare_bronze(product)
+    runs = unlanded_runs(check_pages(pages), product)
+    return land_runs(pages, runs, product, all_or_nothing=all_or_nothing)
 
 
-def land_runs(
-    pages: DataFrame,
-    checked: DataFrame,
-    product: Product,
-    *,
-    all_or_nothing: bool = False,
-    none_before: datetime | None = None,
-) -> IngestReport:
-    """Do the work of ``ingest`` for pages whose verdicts are already in ``checked``.
+def unlanded_runs(
+    checked: DataFrame, product: Product, none_before: datetime | None = None
+) -> Stored:
+    """The rows of ``judge_runs`` for those runs of the checked pages that bronze does not have.
 
-    ``none_before`` promises that no page has an earlier ``run_at``. The search for runs that have
-    landed already then skips the older partitions of bronze.
+    ``none_before`` promises that no page has an earlier ``run_at``, so that the older partitions of
+    bronze can be skipped.
     """
-    declare_bronze(product)
     bronze = product.bronze.read()
     if none_before is not None:
         bronze = bronze.where(F.col("ingest_date") >= none_before)
-    new_runs = store(
-        judge_runs(checked).join(bronze.select("run_id").distinct(), "run_id", "anti"), "runs"
-    )
+    return store(judge_runs(checked).join(bronze.select("run_id").distinct(), "run_id", "anti"))
 
-    failed_runs = _report_failures(new_runs, product)
+
+def land_runs(
+    pages: DataFrame, runs: Stored, product: Product, *, all_or_nothing: bool = False
+) -> IngestReport:
+    """Append the whole ones among the judged ``runs`` to bronze, and report the others."""
+    failed_runs = _report_failures(runs, product)
     if failed_runs.row_count and all_or_nothing:
         raise FailedRunError(f"Nothing was landed because of {failed_runs.rows.first().asDict()}")
 
     landed_rows = 0
-    if new_runs.row_count > failed_runs.row_count:
+    if runs.row_count > failed_runs.row_count:
         needed = pages.select("run_id", "result_offset", "source_url", "run_at", "body")
-        features = land_raw(pages_to_land(needed, new_runs))
+        features = land_raw(pages_to_land(needed, runs))
         rows = stamp_ingest(features, F.col("source_url"), F.col("run_id"), F.col("run_at"))
         landed_rows = append_history(rows.select(*BRONZE_COLUMNS), product.bronze, "ingest_date")
     log.info("%s: %d rows landed in bronze", product.name, landed_rows)

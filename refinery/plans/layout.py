@@ -12,9 +12,11 @@ from refinery.chapters import (
     COLUMN_CATALOG,
     DECLARED_SILVER_COLUMNS,
     GOLD_COLUMNS,
+    QUARANTINE_COLUMNS,
+    VIEW_COLUMNS,
 )
 from refinery.sources.lakehouse import GOLD, SILVER, Product, ensure_layers
-from refinery.sources.tables import declare_table
+from refinery.sources.tables import declare_table, publish_view
 
 _TYPES = {"string": StringType(), "double": DoubleType(), "timestamp": TimestampType()}
 
@@ -46,3 +48,16 @@ def set_up(product: Product, reset: bool = False) -> None:
 def declare_bronze(product: Product) -> None:
     """Create the bronze schema and log where they are absent."""
     declare_table(product.bronze, layout(BRONZE_COLUMNS), "ingest_date")
+
+
+def reopen(product: Product) -> Product:
+    """Enter the product's four tables and its view in a catalog that lacks them, and return it.
+
+    Each table takes up what its folder holds, and is empty if that is nothing.
+    """
+    declare_bronze(product)
+    set_up(product)
+    declare_table(product.quarantine, layout(QUARANTINE_COLUMNS))
+    if not product.view.exists():
+        publish_view(product.view, product.gold, VIEW_COLUMNS)
+    return product

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from refinery.chapters import BRONZE_COLUMNS, CHAPTERS, KEY
 from refinery.functions.text import to_whole_number
-from refinery.operators.quality import apply_rules, passing_rows
+from refinery.operators.quality import Severity, any_violated, apply_rules, passing_rows
 from refinery.operators.shape import (
     cast_columns,
     filter_scope,
@@ -65,6 +65,17 @@ def tag(rows: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     return apply_rules(rows, spec.rules())
 
 
+def screen(bronze: DataFrame, *fields: str, spec: ProductSpec = CHAPTERS) -> DataFrame:
+    """Flatten the named fields, and add ``rejected``: whether the rules would quarantine the row.
+
+    This costs less than ``tag``, because fields that can only cause a warning are not extracted.
+    """
+    failing = [rule for rule in spec.rules() if rule.severity == Severity.FAIL]
+    needed = {*fields, "state"}.union(*(rule.reads or spec.fields for rule in failing))
+    rows = flatten(bronze, *(name for name in spec.fields if name in needed), spec=spec)
+    return rows.withColumn("rejected", any_violated(failing, Severity.FAIL))
+
+
 def version() -> Column:
     """A struct of a flattened row's bronze columns that compares in ``VERSION_ORDER``."""
     return F.struct(*(_object_no() if name == "object_no" else name for name in VERSION_ORDER))

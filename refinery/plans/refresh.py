@@ -5,27 +5,14 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS
-from refinery.operators.joins import lookup_join
-from refinery.operators.shape import stamp_load
-from refinery.operators.small import collect_small, earliest
+from refinery.operators.small import earliest
 from refinery.plans.gold import publish
 from refinery.plans.incremental import load_increment
 from refinery.plans.ingest import IngestReport, ingest
-from refinery.plans.refine import latest_versions, tag
-from refinery.plans.silver import QualityReport, rebuild_silver, write_silver
-from refinery.scratch import store
-from refinery.sources.lakehouse import (
-    BRONZE,
-    GOLD,
-    LAYERS,
-    OBJECT_NAME_PATTERN,
-    SILVER,
-    Lakehouse,
-    Product,
-)
+from refinery.plans.silver import QualityReport, rebuild_silver
+from refinery.sources.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 from refinery.spec import Load, ProductSpec
 
 
@@ -75,34 +62,3 @@ def refresh(
     if stop_after == SILVER:
         return RefreshReport(ingested, quality)
     return RefreshReport(ingested, quality, publish(product, load, retired))
-
-
-def refresh_objects(
-    lakehouse: Lakehouse,
-    bronze: DataFrame,
-    services: DataFrame,
-    load: Load,
-    spec: ProductSpec = CHAPTERS,
-) -> list[Product]:
-    """Refine a shared log into separate tables and a view for each object that ``services`` names.
-
-    Rows of unlisted services are skipped, as are names that cannot be part of a table name. The log
-    is read and shuffled once, however many objects there are.
-    """
-    routes = store(
-        services.where(F.col("object_name").rlike(rf"^{OBJECT_NAME_PATTERN}\z")).select(
-            "source_url", F.lower("object_name").alias("object_name")
-        ),
-        "routes",
-    )
-    names = collect_small(routes.rows.select("object_name").distinct(), "object names")
-    products = [lakehouse.product(name) for (name,) in sorted(names)]
-
-    routed = lookup_join(bronze, routes, ["source_url"])
-    chapters = tag(latest_versions(routed, by=["object_name"], spec=spec), spec)
-    stored = store(stamp_load(chapters, load.run_id, load.at), "objects", "object_name").rows
-    for product in products:
-        own_rows = stored.where(F.col("object_name") == product.name).drop("object_name")
-        write_silver(own_rows, product, spec)
-        publish(product, load)
-    return products

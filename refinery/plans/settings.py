@@ -41,7 +41,7 @@ def with_state_settings(settings: DataFrame, spec: ProductSpec = CHAPTERS) -> Pr
 
 
 def state_verdicts(tagged: DataFrame, settings: DataFrame) -> DataFrame:
-    """Each configured state's counts by status, and ``FAIL`` if it must have passing rows but has none."""
+    """Each configured state's counts by status, and ``FAIL`` if a required one passes nothing."""
     statuses = {"rows_ok": OK, "rows_warned": WARNING, "rows_quarantined": QUARANTINED}
     counts = tagged.groupBy("state_code").agg(
         *(F.count_if(has_status(status)).alias(name) for name, status in statuses.items())
@@ -58,8 +58,8 @@ def with_rule_table(rules: DataFrame, spec: ProductSpec = CHAPTERS) -> ProductSp
 
     ``required`` fires on null, empty text and NaN, and is the only kind that fires on null or NaN.
     ``bounds`` limits a number, ``length`` the code points of a text, and ``banned`` lists texts in
-    any case. A missing limit is open. A rule that is switched off, or that names an unknown field or
-    a kind that does not fit its field, never fires.
+    any case. A missing limit is open. A rule that is switched off, or that names an unknown field
+    or a kind that does not fit its field, never fires.
     """
     entries = sorted(collect_small(rules, "quality rules"), key=lambda entry: entry.rule_no)
 

@@ -8,19 +8,18 @@ from refinery.chapters import KEY, TRACKED_COLUMNS
 from refinery.curation import identity, places, values
 from refinery.plans.refine import current_chapters, refine, valid_chapters
 from refinery.plans.silver import write_silver
-from refinery.queries.trial import LOAD, empty_product, read_bronze, read_gold
+from refinery.queries.trial import LOAD, empty_product, read_bronze, read_gold, stored_chapters
 from refinery.sources.datasets import read_dataset
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write silver and quarantine with the hand-made fixes applied, and read both back."""
     corrections = read_dataset(spark, data_dir, "chapter_corrections")
+    chapters = refine(read_bronze(spark, data_dir), LOAD)
     product = empty_product(spark)
-    write_silver(values.overlay_corrections(refine(read_bronze(spark, data_dir), LOAD), corrections), product)
-    stored = product.silver.read().unionByName(product.quarantine.read(), allowMissingColumns=True)
-    return stored.select(
-        KEY, *TRACKED_COLUMNS, "status_before", "dq_fail", "dq_warnings", "dq_status", "correction_count"
-    )
+    write_silver(values.overlay_corrections(chapters, corrections), product)
+    tags = ("status_before", "dq_fail", "dq_warnings", "dq_status")
+    return stored_chapters(product).select(KEY, *TRACKED_COLUMNS, *tags, "correction_count")
 
 
 def promote_attributes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,8 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.history.chapters import last_valid, rejected_episodes, snapshots_as_of, version_history
-from refinery.history.runs import change_feed, listing_spells
+from refinery.history import chapters, runs
 from refinery.queries.trial import empty_product, read_bronze
 from refinery.sources.lakehouse import GOLD
 from refinery.sources.tables import write_snapshot
@@ -17,31 +16,31 @@ MONTH_STARTS = [datetime(2026, month, 1, tzinfo=UTC) for month in (2, 3, 4)]
 
 def silver_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Silver as it stood at the start of February, March and April 2026."""
-    return snapshots_as_of(read_bronze(spark, data_dir), MONTH_STARTS)
+    return chapters.snapshots_as_of(read_bronze(spark, data_dir), MONTH_STARTS)
 
 
 def chapter_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every version of every chapter with its period of validity, and read that back."""
     history = empty_product(spark).table(GOLD, "history")
-    write_snapshot(version_history(read_bronze(spark, data_dir)), history)
+    write_snapshot(chapters.version_history(read_bronze(spark, data_dir)), history)
     return history.read()
 
 
 def last_valid_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A silver that falls back to a chapter's last valid version when its newest is rejected."""
-    return last_valid(read_bronze(spark, data_dir))
+    return chapters.last_valid(read_bronze(spark, data_dir))
 
 
 def quarantine_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long chapters stay rejected before their source repairs them."""
-    return rejected_episodes(read_bronze(spark, data_dir))
+    return chapters.rejected_episodes(read_bronze(spark, data_dir))
 
 
 def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service's full snapshots as a feed of added, changed and removed chapters."""
-    return change_feed(read_bronze(spark, data_dir))
+    return runs.change_feed(read_bronze(spark, data_dir))
 
 
 def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """When each service listed each chapter without a break; shows closures, pauses and flapping."""
-    return listing_spells(read_bronze(spark, data_dir))
+    """When each service listed each chapter without a break, to show closures and pauses."""
+    return runs.listing_spells(read_bronze(spark, data_dir))

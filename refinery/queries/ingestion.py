@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY, STATE_ATTRIBUTE
+from refinery.monitoring.fetches import audit_paging, rate_services
 from refinery.monitoring.raw_log import most_recent_rows
-from refinery.monitoring.services import audit_paging
 from refinery.plans.compaction import compact
 from refinery.plans.ingest import ingest
 from refinery.plans.refine import flatten
@@ -26,9 +26,8 @@ def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     services = read_dataset(spark, data_dir, "feature_services")
     fetched = pages.check_pages(LiveServices(STATES_IN_SCOPE).pages(services, LOAD))
-    return fetched.select(
-        "source_url", "result_offset", "page_size", "http_status", "verdict", "feature_count", "body"
-    )
+    request = ("source_url", "result_offset", "page_size")
+    return fetched.select(*request, "http_status", "verdict", "feature_count", "body")
 
 
 def replay_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +61,11 @@ def paging_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_paging(read_dataset(spark, data_dir, "api_pages"))
 
 
+def service_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each service answers, and the page size at which it stops cutting runs short."""
+    return rate_services(read_dataset(spark, data_dir, "api_pages"))
+
+
 def ingest_to_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the whole runs in a new bronze log, and read it back with each feature's two ids."""
     product = empty_product(spark)

@@ -28,7 +28,7 @@ def quarantine_risk(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_matcher(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How likely each new or undecided pair is one chapter, learned from verdicts before March 2026."""
+    """How likely each new or undecided pair is one chapter, by the verdicts before March 2026."""
     reviews = read_dataset(spark, data_dir, "duplicate_reviews")
     return score_pairs(valid_chapters(read_bronze(spark, data_dir)), reviews, CUTOFF)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.chapters import KEY
-from refinery.monitoring import estimates, product, raw_log, services
+from refinery.monitoring import drift, estimates, product, raw_log, services
 from refinery.operators.merge import upsert
 from refinery.operators.ranking import stratified_sample
 from refinery.plans.gold import project_product
@@ -53,7 +53,7 @@ def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payload members and JSON types that the services deliver, and when each appeared."""
-    return raw_log.payload_members(read_bronze(spark, data_dir))
+    return drift.payload_members(read_bronze(spark, data_dir))
 
 
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def chapter_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chapters that a publication leaves in gold, by city and state, with subtotals."""
     counted = [KEY, "city", "state_code", "dq_status"]
     incoming = project_product(valid_chapters(read_bronze(spark, data_dir)), LOAD.at, counted)
-    gold = upsert(read_gold(spark, data_dir).select(*counted), store(incoming, "incoming").rows, [KEY])
+    gold = upsert(read_gold(spark, data_dir).select(*counted), store(incoming).rows, [KEY])
     return product.chapters_by_place(gold)
 
 
@@ -81,7 +81,7 @@ def reconcile_registry(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A repeatable sample of one chapter in twenty from every state and status, to check by hand."""
+    """A repeatable sample of one chapter in twenty per state and status, to check by hand."""
     strata = ["state_code", "dq_status"]
     chapters = current_chapters(read_bronze(spark, data_dir)).select(KEY, "run_id", *strata)
     return stratified_sample(chapters, strata, KEY, one_in=20, seed=42)

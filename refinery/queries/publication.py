@@ -7,18 +7,16 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.chapters import (
-    BRONZE_COLUMNS,
-    QUARANTINE_COLUMNS,
-    VIEW_COLUMNS,
-)
+from refinery.chapters import BRONZE_COLUMNS, VIEW_COLUMNS
 from refinery.operators import reports
 from refinery.operators.small import small_frame
 from refinery.plans.backfill import backfill
-from refinery.plans.gold import preview_merge, project_product, publish, retired_chapters
-from refinery.plans.layout import in_layout, layout, set_up
+from refinery.plans.gold import project_product, publish, retired_chapters
+from refinery.plans.layout import in_layout, layout, reopen, set_up
+from refinery.plans.objects import refresh_objects
+from refinery.plans.preview import preview_merge
 from refinery.plans.refine import valid_chapters
-from refinery.plans.refresh import refresh, refresh_objects
+from refinery.plans.refresh import refresh
 from refinery.plans.silver import rebuild_silver
 from refinery.queries.trial import (
     LOAD,
@@ -33,11 +31,11 @@ from refinery.scratch import scratch_folder
 from refinery.sources.datasets import read_dataset
 from refinery.sources.feature_files import read_feature_files, write_feature_files
 from refinery.sources.lakehouse import GOLD, LAYERS, SILVER, Lakehouse, Product
-from refinery.sources.tables import append_history, declare_table
+from refinery.sources.tables import append_history
 
 
 def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The declared columns of silver and gold, with the rows that a repeated setup and a reset leave."""
+    """The declared columns of silver and gold, and the rows left by a second setup and a reset."""
     product = empty_product(spark)
     tables = {SILVER: product.silver, GOLD: product.gold}
 
@@ -80,8 +78,8 @@ def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine and publish, and give the number of rows that each table and the view then holds."""
     product = _ready_to_publish(spark, data_dir)
     publish(product, LOAD)
-    names = ("bronze", "silver", "quarantine", "gold", "view")
-    return reports.layer_counts({name: getattr(product, name).read() for name in names})
+    tables = product.tables() | {"view": product.view}
+    return reports.layer_counts({name: table.read() for name, table in tables.items()})
 
 
 def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,30 +105,24 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after bronze and again after silver, then finish; count the rows each time."""
-    product = _running_product(spark, data_dir)
-    set_up(product)
-    declare_table(product.quarantine, layout(QUARANTINE_COLUMNS))
+    product = reopen(_running_product(spark, data_dir))
     pages = read_dataset(spark, data_dir, "api_pages")
     attempts = []
     for attempt, last_layer in enumerate(LAYERS, 1):
         refresh(product.lakehouse, product.name, pages, LOAD, stop_after=last_layer)
-        gold = product.gold.read()
-        counted = {
-            "bronze_rows": product.bronze.read(),
-            "silver_rows": product.silver.read(),
-            "quarantine_rows": product.quarantine.read(),
-            "gold_rows": gold,
-            "gold_restamped": gold.where(F.col("lastloaddate") == LOAD.at),
-        }
+        counted = {f"{name}_rows": table.read() for name, table in product.tables().items()}
+        counted["gold_restamped"] = product.gold.read().where(F.col("lastloaddate") == LOAD.at)
         counts = dict(reports.layer_counts(counted).collect())
         attempts.append((attempt, *(counts[name] for name in counted)))
-    return small_frame(spark, attempts, ", ".join(["attempt int", *(f"{n} bigint" for n in counted)]))
+    columns = ", ".join(f"{name} bigint" for name in counted)
+    return small_frame(spark, attempts, f"attempt int, {columns}")
 
 
 def refresh_all_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine and publish each configured object into its own tables, and read all their views."""
     services = read_dataset(spark, data_dir, "feature_services")
-    products = refresh_objects(Lakehouse.scratch(spark), read_bronze(spark, data_dir), services, LOAD)
+    bronze = read_bronze(spark, data_dir)
+    products = refresh_objects(Lakehouse.scratch(spark), bronze, services, LOAD)
     views = {product.name: product.view.read() for product in products}
     views = views or {"": small_frame(spark, [], layout(VIEW_COLUMNS))}
     named = (view.select(F.lit(name).alias("object_name"), "*") for name, view in views.items())
@@ -166,8 +158,9 @@ def _ready_to_publish(spark: SparkSession, data_dir: str) -> Product:
 
 
 def _running_product(spark: SparkSession, data_dir: str) -> Product:
-    """A product with its own copy of the log, to which runs can be appended, and with the old gold."""
+    """A product with the old gold and its own copy of the log, to which runs can be appended."""
     product = empty_product(spark)
-    append_history(in_layout(read_bronze(spark, data_dir), BRONZE_COLUMNS), product.bronze, "ingest_date")
+    log = in_layout(read_bronze(spark, data_dir), BRONZE_COLUMNS)
+    append_history(log, product.bronze, "ingest_date")
     seed_gold(product, data_dir)
     return product

@@ -9,12 +9,19 @@ from refinery.chapters import CHAPTERS, KEY
 from refinery.history.chapters import VERSION_COLUMNS
 from refinery.monitoring.raw_log import state_spellings
 from refinery.operators import reports
-from refinery.operators.small import small_frame
 from refinery.plans import refine
 from refinery.plans.incremental import load_increment, silver_changes
 from refinery.plans.settings import state_verdicts, with_rule_table, with_state_settings
 from refinery.plans.silver import QualityReport, rebuild_silver
-from refinery.queries.trial import CUTOFF, LOAD, OBJECT_NAME, product_on_log, read_bronze
+from refinery.queries.trial import (
+    CUTOFF,
+    LOAD,
+    OBJECT_NAME,
+    product_on_log,
+    read_bronze,
+    stored_chapters,
+)
+from refinery.scratch import store
 from refinery.sources.datasets import read_dataset
 
 _ORIGIN = ("source_url", "run_id", "ingest_date")
@@ -33,7 +40,8 @@ def normalise_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def latest_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each chapter's newest version in scope, with the number of rows that it had."""
-    latest = refine.latest_versions(read_bronze(spark, data_dir), F.count("*").alias("version_count"))
+    version_count = F.count("*").alias("version_count")
+    latest = refine.latest_versions(read_bronze(spark, data_dir), version_count)
     return latest.select(*CHAPTERS.fields, "state_code", *_ORIGIN, "version_count")
 
 
@@ -44,12 +52,11 @@ def quality_tags(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many chapters a load takes in, rejects, warns about and passes. The full report is logged."""
+    """How many chapters a load takes in, rejects, warns about and passes; also logs the report."""
     tagged = refine.current_chapters(read_bronze(spark, data_dir))
-    measured = tagged.agg(*QualityReport.metrics())
-    figures = measured.first()
-    QualityReport(**figures.asDict()).log(OBJECT_NAME)
-    return small_frame(spark, [figures], measured.schema).drop("volumes")
+    figures = store(tagged.agg(*QualityReport.metrics())).rows
+    QualityReport(**figures.first().asDict()).log(OBJECT_NAME)
+    return figures.drop("volumes")
 
 
 def status_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,8 +98,7 @@ def refine_all_states(spark: SparkSession, data_dir: str) -> DataFrame:
     settings = read_dataset(spark, data_dir, "state_settings")
     product = product_on_log(spark, data_dir)
     rebuild_silver(product, LOAD, with_state_settings(settings))
-    stored = product.silver.read().unionByName(product.quarantine.read(), allowMissingColumns=True)
-    return state_verdicts(stored, settings)
+    return state_verdicts(stored_chapters(product), settings)
 
 
 def rule_table_checks(spark: SparkSession, data_dir: str) -> DataFrame:

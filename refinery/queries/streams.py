@@ -4,22 +4,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from refinery.chapters import GOLD_COLUMNS, KEY, TRACKED_COLUMNS
 from refinery.plans.layout import layout
 from refinery.plans.refine import flatten
-from refinery.queries.trial import LOAD, empty_product, plain_names, read_gold
+from refinery.queries.trial import LOAD, empty_product, plain_names, read_gold, stored_chapters
 from refinery.sources.datasets import stream_dataset
 from refinery.sources.lakehouse import SILVER, Product
-from refinery.sources.tables import declare_sharded, merge_rows
-from refinery.streaming import layers, monitors
+from refinery.sources.merging import declare_sharded, merge_rows
+from refinery.streaming import landing, layers, monitors
+from refinery.streaming.runner import StreamJob
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the pages as a stream, and count what bronze then holds of each run."""
     product = empty_product(spark)
-    layers.stream_to_bronze(stream_dataset(spark, data_dir, "api_pages"), product).awaitTermination()
+    landing.stream_to_bronze(stream_dataset(spark, data_dir, "api_pages"), product).catch_up()
     return (
         flatten(product.bronze.read(), KEY)
         .groupBy("run_id")
@@ -34,25 +34,24 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine the log as a stream, and give each chapter with the table that it ends up in."""
     product = empty_product(spark)
-    layers.stream_to_silver(_stream_log(spark, data_dir), product, LOAD).awaitTermination()
-    silver = product.silver.read().withColumn("stored_in", F.lit("silver"))
-    quarantine = product.quarantine.read().withColumn("stored_in", F.lit("quarantine"))
-    return silver.unionByName(quarantine).select(
-        KEY, "stored_in", *TRACKED_COLUMNS, "run_id", "ingest_date", "dq_fail", "dq_warnings", "dq_status"
+    layers.stream_to_silver(_stream_log(spark, data_dir), product, LOAD).catch_up()
+    tags = ("dq_fail", "dq_warnings", "dq_status")
+    return stored_chapters(product).select(
+        KEY, "stored_in", *TRACKED_COLUMNS, "run_id", "ingest_date", *tags
     )
 
 
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the log's passing versions as a stream into the existing gold table, and read it back."""
+    """Stream the log's passing versions into the existing gold table, and read it back."""
     product = empty_product(spark)
-    declare_sharded(product.gold, layout(GOLD_COLUMNS), layers.DEFAULT_SHARDS)
+    declare_sharded(product.gold, layout(GOLD_COLUMNS))
     merge_rows(read_gold(spark, data_dir), product.gold, [KEY], known_unique=True)
-    layers.stream_to_gold(_stream_log(spark, data_dir), product).awaitTermination()
+    layers.stream_to_gold(_stream_log(spark, data_dir), product).catch_up()
     return plain_names(product.gold.read())
 
 
 def stream_new_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed in which each service's bad records appear once, however often they are delivered."""
+    """The feed in which each service's bad records appear once, however often they come."""
     product = empty_product(spark)
     stream = monitors.stream_reject_feed(_stream_log(spark, data_dir), product)
     return _result(stream, product, monitors.REJECT_FEED)
@@ -66,7 +65,7 @@ def stream_quality_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_reject_fixes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that answer a reject of the preceding two weeks, with both sides as streams."""
+    """The corrections that answer a reject of the two weeks before, with both sides streamed."""
     product = empty_product(spark)
     corrections = stream_dataset(spark, data_dir, "chapter_corrections")
     stream = monitors.stream_answered_rejects(_stream_log(spark, data_dir), corrections, product)
@@ -77,6 +76,6 @@ def _stream_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return stream_dataset(spark, data_dir, "chapter_bronze")
 
 
-def _result(stream: StreamingQuery, product: Product, purpose: str) -> DataFrame:
-    stream.awaitTermination()
+def _result(stream: StreamJob, product: Product, purpose: str) -> DataFrame:
+    stream.catch_up()
     return product.table(SILVER, purpose).read()

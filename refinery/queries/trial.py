@@ -5,8 +5,9 @@ from __future__ import annotations
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from refinery.chapters import BRONZE_COLUMNS, GOLD_COLUMNS, QUOTIENT
+from refinery.chapters import BRONZE_COLUMNS, GOLD_COLUMNS, PLAIN_QUOTIENT, QUOTIENT
 from refinery.plans.layout import in_layout, layout
 from refinery.sources.datasets import dataset_path, read_dataset
 from refinery.sources.lakehouse import Lakehouse, Product
@@ -18,9 +19,6 @@ LOAD = Load("refine-1", datetime(2026, 5, 1, tzinfo=UTC))
 # Where the queries divide the log into an earlier and a later part.
 CUTOFF = datetime(2026, 3, 1, tzinfo=UTC)
 
-# What gold's quotient is called outside the layers, where a slash would need quoting.
-_PLAIN_QUOTIENT = "longitude_latitude"
-
 
 def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw log."""
@@ -29,12 +27,13 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published table as earlier loads left it, with the layers' column names."""
-    return read_dataset(spark, data_dir, "chapter_gold").withColumnRenamed(_PLAIN_QUOTIENT, QUOTIENT)
+    gold = read_dataset(spark, data_dir, "chapter_gold")
+    return gold.withColumnRenamed(PLAIN_QUOTIENT, QUOTIENT)
 
 
 def plain_names(gold: DataFrame) -> DataFrame:
     """Gold rows with the quotient named as in the input tables."""
-    return gold.withColumnRenamed(QUOTIENT, _PLAIN_QUOTIENT)
+    return gold.withColumnRenamed(QUOTIENT, PLAIN_QUOTIENT)
 
 
 def empty_product(spark: SparkSession) -> Product:
@@ -43,12 +42,19 @@ def empty_product(spark: SparkSession) -> Product:
 
 
 def product_on_log(spark: SparkSession, data_dir: str) -> Product:
-    """A product whose bronze table is the input log where it lies. Nothing may be appended to it."""
+    """A product whose bronze table is the input log where it lies, and so only for reading."""
     product = empty_product(spark)
     attach_table(product.bronze, dataset_path(data_dir, "chapter_bronze"), layout(BRONZE_COLUMNS))
     return product
 
 
+def stored_chapters(product: Product) -> DataFrame:
+    """The rows of silver and quarantine together, with the table that each is ``stored_in``."""
+    silver = product.silver.read().withColumn("stored_in", F.lit("silver"))
+    quarantine = product.quarantine.read().withColumn("stored_in", F.lit("quarantine"))
+    return silver.unionByName(quarantine, allowMissingColumns=True)
+
+
 def seed_gold(product: Product, data_dir: str) -> None:
     """Fill the product's gold table with what earlier loads published."""
     write_snapshot(in_layout(read_gold(product.spark, data_dir), GOLD_COLUMNS), product.gold)

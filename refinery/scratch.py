@@ -20,30 +20,9 @@ from refinery.functions.text import quoted
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """Name a new folder under the session's ``spark.checkpoint.dir``.
-
-    Only a local session may leave that setting out; it gets a temporary folder instead.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        root = _temporary_root()
-    return f"{root.rstrip('/')}/refinery-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
-
-
-@functools.cache
-def _temporary_root() -> str:
-    folder = tempfile.mkdtemp(prefix="refinery-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return f"file://{folder}"
-
-
 @dataclass(frozen=True)
 class Stored:
-    """Rows that were written to scratch storage, with their measured, uncompressed size."""
+    """Rows in shared storage, with their measured, uncompressed size."""
 
     rows: DataFrame
     row_count: int
@@ -58,13 +37,25 @@ class Stored:
         return replace(self, rows=self.rows.where(condition))
 
 
-def store(rows: DataFrame, purpose: str, partition_by: str | None = None) -> Stored:
-    """Compute ``rows`` once and read them back, which also cuts their lineage."""
-    folder = scratch_folder(rows.sparkSession, purpose)
+def store(rows: DataFrame) -> Stored:
+    """Compute and measure ``rows`` once, into a reliable checkpoint that cuts their lineage."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(shared_folder(rows.sparkSession))
     size = Observation()
-    measured = rows.observe(size, F.count("*").alias("rows"), _total_bytes(rows).alias("bytes"))
-    measured.write.parquet(folder, partitionBy=partition_by)
-    return Stored(rows.sparkSession.read.schema(rows.schema).parquet(folder), *size.get.values())
+    return Stored(_measured(rows, size).checkpoint(), **size.get)
+
+
+def store_as_table(rows: DataFrame, partition_by: str | None = None) -> Stored:
+    """Like ``store``, but into Parquet files, of which a reader can skip partitions.
+
+    Loops that join a result with itself need this. Files tell the optimizer their true size, while
+    a checkpoint inherits an estimate, which every pass would square.
+    """
+    spark, size = rows.sparkSession, Observation()
+    folder = scratch_folder(spark, "table")
+    _measured(rows, size).write.parquet(folder, partitionBy=partition_by)
+    return Stored(spark.read.schema(rows.schema).parquet(folder), **size.get)
 
 
 @contextmanager
@@ -77,11 +68,48 @@ def cached(rows: DataFrame) -> Iterator[None]:
         rows.unpersist()
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    """An aggregate for about how much memory ``rows`` take: 8 bytes a value, plus all text."""
-    sized = [
-        f"coalesce(octet_length(cast({quoted(field.name)} as string)), 0)"
-        for field in rows.schema
-        if not isinstance(field.dataType, T.NumericType | T.BooleanType | T.TimestampType)
-    ]
-    return F.expr(f"coalesce(sum({' + '.join([f'{8 * len(rows.schema)}L', *sized])}), 0)")
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """Name a new folder under the ``shared_folder``."""
+    own = f"refinery-{spark.sparkContext.applicationId}"
+    return f"{shared_folder(spark).rstrip('/')}/{own}/{purpose}-{uuid.uuid4().hex}"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the session names in ``spark.checkpoint.dir``.
+
+    Only a local session may leave that setting out; it gets a temporary folder instead.
+    """
+    context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return _temporary_folder()
+
+
+@functools.cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="refinery-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return f"file://{folder}"
+
+
+def _measured(rows: DataFrame, size: Observation) -> DataFrame:
+    row_bytes = " + ".join(_bytes_of(quoted(field.name), field.dataType) for field in rows.schema)
+    figures = ("count(*) AS row_count", f"coalesce(sum({row_bytes}), 0) AS byte_count")
+    return rows.observe(size, *map(F.expr, figures))
+
+
+def _bytes_of(value: str, kind: T.DataType) -> str:
+    """SQL for about how much memory a value takes: 8 bytes for each of its parts, plus all text."""
+    if isinstance(kind, T.NumericType | T.BooleanType | T.DateType | T.TimestampType):
+        return "8L"
+    if isinstance(kind, T.StructType):
+        parts = " + ".join(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    elif isinstance(kind, T.ArrayType):
+        item_bytes = _bytes_of("item", kind.elementType)
+        parts = f"aggregate({value}, 0L, (total, item) -> total + {item_bytes})"
+    else:
+        parts = f"octet_length(cast({value} AS string))"
+    return f"(8L + coalesce({parts}, 0))"

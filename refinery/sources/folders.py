@@ -12,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # The write option that leaves the marker, also on clusters that switch it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+# The option without which a stream skips files that are a week older than the newest one.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _PREFIX = "snapshot-"
 
@@ -25,15 +27,10 @@ def finished_snapshots(spark: SparkSession, folder: str) -> list[str]:
 def next_snapshot(spark: SparkSession, folder: str) -> str:
     """Where to write a snapshot that follows all others, finished or not."""
     taken = matching_paths(spark, folder, f"{_PREFIX}*")
-    number = snapshot_number(taken[-1]) + 1 if taken else 0
+    number = int(taken[-1].rpartition(_PREFIX)[2]) + 1 if taken else 0
     return f"{folder}/{_PREFIX}{number:09d}"
 
 
-def snapshot_number(snapshot: str) -> int:
-    """A snapshot's place among all that its folder ever had, from 0."""
-    return int(snapshot.rpartition(_PREFIX)[2])
-
-
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, in order."""
     file_system, path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")

@@ -6,7 +6,7 @@ import functools
 import re
 import uuid
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,6 +42,20 @@ class Lakehouse:
             raise ValueError(f"{object_name!r} may only hold ASCII letters, digits and underscores")
         return Product(self, object_name.lower())
 
+    def products(self, object_names: Iterable[str]) -> list[Product]:
+        """The tables of several objects, in order of name, with no table shared between two.
+
+        An object ``x_quarantine`` takes the name of the quarantine table of ``x``. That table is
+        then called ``tbl_x_quarantine_rows``.
+        """
+        names = {name.lower() for name in object_names}
+        products = []
+        for product in map(self.product, sorted(names)):
+            while f"{product.name}_{product.quarantine_suffix}" in names:
+                product = replace(product, quarantine_suffix=f"{product.quarantine_suffix}_rows")
+            products.append(product)
+        return products
+
 
 @dataclass(frozen=True)
 class Product:
@@ -49,6 +63,7 @@ class Product:
 
     lakehouse: Lakehouse
     name: str
+    quarantine_suffix: str = "quarantine"
 
     @property
     def spark(self) -> SparkSession:
@@ -70,7 +85,7 @@ class Product:
 
     @property
     def quarantine(self) -> Table:
-        return self.table(SILVER, "quarantine")
+        return self.table(SILVER, self.quarantine_suffix)
 
     @property
     def gold(self) -> Table:
@@ -81,6 +96,11 @@ class Product:
         """The consumers' view of gold."""
         return Table(self.spark, self.gold.schema_name, f"vw_tbl_{self.name}", self.gold.folder)
 
+    def tables(self) -> dict[str, Table]:
+        """The four tables that a refresh writes, by their role."""
+        quarantine = self.quarantine
+        return {BRONZE: self.bronze, SILVER: self.silver, "quarantine": quarantine, GOLD: self.gold}
+
     def checkpoint(self, stream: str) -> str:
         """The folder in which one of the object's streams keeps its progress and state."""
         return f"{self.lakehouse.folder}/checkpoints/{self.name}/{stream}"

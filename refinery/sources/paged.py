@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.operators.shape import filter_scope, flatten_json
-from refinery.scratch import store
+from refinery.scratch import scratch_folder, store
 from refinery.sources import http
 from refinery.sources.datasets import SCHEMAS
 from refinery.sources.pages import (
@@ -66,17 +66,19 @@ def read_paged(
         answer: Turns requests, which also have a ``result_offset``, into pages.
         pages_at_once: The width at which the waves stop growing.
     """
-    waves: list[DataFrame] = []
+    folder = scratch_folder(runs.sparkSession, "pages")
+    stored = runs.sparkSession.read.schema(SCHEMAS["api_pages"])
     first_page, width = 0, 1
     while True:
         page_no = F.explode(F.sequence(F.lit(first_page), F.lit(first_page + width - 1)))
         requests = runs.withColumn("_page", page_no).withColumn(
             "result_offset", F.col("_page").cast("bigint") * F.col("page_size")
         )
-        waves.append(store(answer(requests.select(*_REQUEST_COLUMNS)), "pages").rows)
-        still_open = store(_open_runs(waves[-1]), "open-runs")
+        wave = f"{folder}/from-page-{first_page}"
+        answer(requests.select(*_REQUEST_COLUMNS)).write.parquet(wave)
+        still_open = store(_open_runs(stored.parquet(wave)))
         if still_open.row_count == 0:
-            return functools.reduce(DataFrame.unionByName, waves)
+            return stored.parquet(folder, recursiveFileLookup=True)
         runs = still_open.rows
         first_page, width = first_page + width, min(2 * width, pages_at_once)
 
@@ -128,15 +130,16 @@ class LiveServices:
         """Fetch each ``source_url`` once, and return every request with its response.
 
         Each service's run id follows from the load's, so repeating a load never lands a run twice.
+        A service with a ``page_limit``, if there is such a column, is asked for no more than that.
         """
-        runs = services.select("source_url").distinct().withColumns(
-            {
-                "run_id": F.concat_ws("-", F.lit(load.run_id), F.md5("source_url")),
-                "page_size": F.lit(self.page_size),
-                "run_at": F.lit(load.at),
-            }
+        limit = F.col("page_limit") if "page_limit" in services.columns else F.lit(self.page_size)
+        page_size = F.least(F.min(F.when(limit > 0, limit)), F.lit(self.page_size)).cast("int")
+        runs = services.groupBy("source_url").agg(
+            F.concat_ws("-", F.lit(load.run_id), F.md5("source_url")).alias("run_id"),
+            page_size.alias("page_size"),
+            F.lit(load.at).alias("run_at"),
         )
-        return read_paged(runs, self.answer)
+        return read_paged(runs, self.answer, self.pages_at_once)
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Make the requests, spread evenly over the readers."""
@@ -178,7 +181,7 @@ class RecordedServices:
         judged by all the features that it holds.
         """
         pages = self.pages()
-        runs = store(judge_runs(check_pages(pages)), "runs")
+        runs = store(judge_runs(check_pages(pages)))
         features = land_raw(pages_to_land(pages, runs, self.readers))
         if self.scope is None:
             return features
@@ -190,7 +193,7 @@ class RecordedServices:
 
         A page that is asked for but was not recorded comes back without a response.
         """
-        recorded = store(self.pages().dropDuplicates(list(PAGE_KEY)), "recorded").rows
+        recorded = store(self.pages().dropDuplicates(list(PAGE_KEY))).rows
         first_page = F.min(F.struct("result_offset", *_RUN_COLUMNS[1:])).alias("first")
         runs = recorded.groupBy("run_id").agg(first_page).select("run_id", "first.*")
         responses = recorded.drop(*_RUN_COLUMNS[1:])

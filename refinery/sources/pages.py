@@ -19,6 +19,8 @@ PAGE_KEY = ("run_id", "result_offset")
 FULL, SHORT = "FULL", "SHORT"
 # The outcomes of runs that reached such a last page without a gap or a bad page.
 COMPLETE, CAPPED = "COMPLETE", "CAPPED"
+# The outcomes of runs that a late page could still make whole.
+GAP, UNFINISHED = "GAP", "UNFINISHED"
 
 _BODY = """struct<
     features: array<string>, error: struct<code: bigint>, exceededTransferLimit: boolean>"""
@@ -96,8 +98,8 @@ def judge_runs(checked: DataFrame) -> DataFrame:
     )
     last_offset = F.coalesce("stop.position", "greatest_offset")
     outcome = (
-        F.when(F.col("first_gap") <= last_offset, "GAP")
-        .when(F.col("stop").isNull(), "UNFINISHED")
+        F.when(F.col("first_gap") <= last_offset, GAP)
+        .when(F.col("stop").isNull(), UNFINISHED)
         .when(F.col("stop.verdict") != SHORT, "FAILED")
         .when(F.col("stop.more_available"), CAPPED)
         .otherwise(COMPLETE)
@@ -116,6 +118,11 @@ def is_whole_run() -> Column:
     return F.col("outcome").isin(COMPLETE, CAPPED)
 
 
+def lacks_pages() -> Column:
+    """Whether a row of ``judge_runs`` is a run that is neither whole nor has failed for good."""
+    return F.col("outcome").isin(GAP, UNFINISHED)
+
+
 def pages_to_land(pages: DataFrame, runs: Stored, readers: int | None = None) -> DataFrame:
     """One copy of each page of the whole runs among ``runs``, up to the run's last page.
 

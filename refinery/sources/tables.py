@@ -6,8 +6,6 @@ Parquet has no transactions, so each write is done in the way that is safe for i
   there. Readers never see half a write, a failed write changes nothing, and a table can be rebuilt
   from itself.
 * A **log** is partitioned, and an append adds files to its current snapshot.
-* A **sharded** table is partitioned by a hash of its key, and a merge rewrites only the shards
-  that it touches. This suits the many small merges of a stream.
 
 A table takes one writer at a time. Declaring a table adopts what its folder already holds, so a
 new session can carry on even if the catalog was not kept.
@@ -20,15 +18,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructType
+from pyspark.sql.types import StructType
 
 from refinery.functions.text import quoted, sql_text
-from refinery.operators.merge import require_unique, upsert
 from refinery.operators.small import small_frame
 from refinery.sources import folders
 
 # The shard column's name ends in the number of shards, so the files alone say how to find a key.
-_SHARD_PREFIX = "shard_of_"
+SHARD_PREFIX = "shard_of_"
 
 _WRITE_OPTIONS = {
     # The folder names of timestamp partitions must be the same for every session.
@@ -59,9 +56,13 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows, without its shard column if it has one."""
         rows = self.spark.table(self.name)
-        shard = _shard_column(rows)
+        shard = shard_column(rows)
         return rows.drop(shard) if shard else rows
 
+    def stream(self) -> DataFrame:
+        """The rows of a log as a stream of its files, present and future."""
+        return self.spark.readStream.options(**folders.FILES_OF_ANY_AGE).table(self.name)
+
     def snapshots(self) -> list[str]:
         """The folders of the finished snapshots, oldest first.
 
@@ -105,12 +106,6 @@ def declare_table(
         attach_table(table, location, *_stored_layout(table, location, columns, partition_by))
 
 
-def declare_sharded(table: Table, columns: StructType, shards: int) -> None:
-    """Create a sharded table if it is absent. Stored shards keep the number they were made with."""
-    shard = f"{_SHARD_PREFIX}{shards}"
-    declare_table(table, StructType(list(columns)).add(shard, IntegerType()), shard)
-
-
 def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = None) -> int:
     """Replace the table's rows and columns, even by no rows, and return the row count."""
     location = folders.next_snapshot(table.spark, table.folder)
@@ -135,52 +130,36 @@ def append_history(
     partitions that they fall in.
     """
     declare_table(table, rows.schema, partition_by)
-    known = {name.lower() for name in table.read().columns}
-    added = StructType([field for field in rows.schema if field.name.lower() not in known])
-    if added:
-        table.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({added.toNullable().toDDL()})")
-
+    add_columns(table, rows.schema)
     given = {name.lower() for name in rows.columns}
     aligned = rows.selectExpr(
         *(quoted(name) if name.lower() in given else "NULL" for name in table.read().columns)
     )
     written = Observation()
     counted = aligned.observe(written, F.count("*").alias("rows"))
-    counted.write.insertInto(table.name, overwrite=replace_partitions)
-    table.spark.catalog.refreshTable(table.name)
+    insert(counted, table, replace_partitions=replace_partitions)
     return written.get["rows"]
 
 
-def merge_rows(
-    rows: DataFrame,
-    table: Table,
-    keys: Sequence[str],
-    deletes: DataFrame | None = None,
-    *,
-    known_unique: bool = False,
-) -> None:
-    """Upsert ``rows`` into a stored table, and remove the keys in ``deletes``.
+def add_columns(table: Table, columns: StructType) -> None:
+    """Add those of the columns that the table lacks. Stored rows read them as null."""
+    known = {name.lower() for name in table.read().columns}
+    added = StructType([field for field in columns if field.name.lower() not in known])
+    if added:
+        table.spark.sql(f"ALTER TABLE {table.name} ADD COLUMNS ({added.toNullable().toDDL()})")
 
-    Rows that have a key twice are refused before anything is written, unless the caller knows
-    that there are none. Merging the same rows again changes nothing.
-    """
-    if not known_unique:
-        require_unique(rows, keys)
-    stored = table.spark.table(table.name)
-    shard = _shard_column(stored)
-    if shard is None:
-        write_snapshot(upsert(stored, rows, keys, deletes).to(stored.schema), table)
-        return
-
-    shard_no = F.pmod(F.hash(*keys), F.lit(int(shard.removeprefix(_SHARD_PREFIX))))
-    changed = rows.select(*keys)
-    if deletes is not None:
-        changed = changed.union(deletes.select(*keys))
-    touched = changed.agg(F.collect_set(shard_no)).first()[0]
-    if touched:
-        affected = stored.where(F.col(shard).isin(touched))
-        merged = upsert(affected, rows.withColumn(shard, shard_no), keys, deletes)
-        _overwrite_shards(merged.to(stored.schema), table, shard, touched)
+
+def insert(rows: DataFrame, table: Table, *, replace_partitions: bool) -> None:
+    """Write rows that have the table's columns, in order, into its current snapshot."""
+    # A stream's batch has a session of its own, and each session remembers a table's files.
+    rows.sparkSession.catalog.refreshTable(table.name)
+    rows.write.insertInto(table.name, overwrite=replace_partitions)
+    table.spark.catalog.refreshTable(table.name)
+
+
+def shard_column(stored: DataFrame) -> str | None:
+    """The column by which a table is sharded, if it is."""
+    return next((name for name in stored.columns if name.startswith(SHARD_PREFIX)), None)
 
 
 def publish_view(view: Table, table: Table, columns: Sequence[str]) -> None:
@@ -189,20 +168,6 @@ def publish_view(view: Table, table: Table, columns: Sequence[str]) -> None:
     table.spark.sql(f"CREATE OR REPLACE VIEW {view.name} AS SELECT {selected} FROM {table.name}")
 
 
-def _overwrite_shards(rows: DataFrame, table: Table, shard: str, shards: Sequence[int]) -> None:
-    written = Observation()
-    gathered = rows.hint("rebalance", shard).observe(written, F.collect_set(shard).alias("shards"))
-    gathered.write.insertInto(table.name, overwrite=True)
-    # An overwrite only replaces the partitions for which it has rows.
-    nothing = ", ".join("NULL" for name in rows.columns if name != shard)
-    for emptied in set(shards) - set(written.get["shards"]):
-        table.spark.sql(
-            f"INSERT OVERWRITE {table.name} PARTITION ({shard} = {emptied}) "
-            f"SELECT {nothing} WHERE false"
-        )
-    table.spark.catalog.refreshTable(table.name)
-
-
 def _stored_layout(
     table: Table, location: str, columns: StructType, partition_by: str | None
 ) -> tuple[StructType, str | None]:
@@ -229,7 +194,3 @@ def _drop(table: Table) -> None:
     """Take the table out of the catalog. Its files stay, because it names its own location."""
     if table.exists():
         table.spark.sql(f"DROP TABLE {table.name}")
-
-
-def _shard_column(rows: DataFrame) -> str | None:
-    return next((name for name in rows.columns if name.startswith(_SHARD_PREFIX)), None)

@@ -1,6 +1,6 @@
 """The stages and monitors as Structured Streaming jobs.
 
-No row is too late for them, unless a monitor is given a ``lateness``. Each function starts its
-stream and returns it. Without an ``interval`` the stream works off what has arrived and then stops;
-started again on the same product, it resumes from its checkpoint.
+No row is too late for them, unless a monitor is given a ``lateness``. Each function declares its
+tables and returns a ``StreamJob``: ``start`` keeps it running, and ``catch_up`` works off what has
+arrived. Either resumes from the checkpoint that the product keeps for the job.
 """

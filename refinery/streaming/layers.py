@@ -1,65 +1,35 @@
-"""Keep bronze, silver and gold current as rows arrive, late, repeated and out of order.
+"""Keep silver and gold current as raw rows arrive, late, repeated and out of order.
 
-For silver and gold, Spark's state holds each chapter's newest version. A batch therefore yields
-the current row of just the chapters that it touched, and merging those twice changes nothing.
+Spark's state holds each chapter's newest version. A batch therefore yields the current row of just
+the chapters that it touched, and merging those twice changes nothing.
+
+A merge rewrites only the ``shards`` that hold those chapters. Their number is fixed when a table is
+created, by default at one per core; aim at a few hundred megabytes each.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY, SILVER_COLUMNS, VIEW_COLUMNS
-from refinery.operators.joins import lookup_join
 from refinery.operators.quality import passing_rows, quarantined_rows
-from refinery.operators.small import earliest
 from refinery.plans.gold import project_product
-from refinery.plans.ingest import land_runs
-from refinery.plans.layout import declare_bronze, in_layout, layout
-from refinery.plans.refine import flatten_rest, newest, refine, scoped_rows, tag
-from refinery.scratch import store
-from refinery.sources.lakehouse import BRONZE, Product
-from refinery.sources.pages import check_pages
-from refinery.sources.tables import (
-    append_history,
-    declare_sharded,
-    declare_table,
-    merge_rows,
-    publish_view,
+from refinery.plans.layout import in_layout, layout
+from refinery.plans.refine import (
+    RANKING_FIELDS,
+    flatten_rest,
+    in_scope,
+    newest,
+    refine,
+    screen,
+    tag,
 )
+from refinery.sources.lakehouse import GOLD, SILVER, Product
+from refinery.sources.merging import declare_sharded, merge_rows
+from refinery.sources.tables import publish_view
 from refinery.spec import Load, ProductSpec
-from refinery.streaming.runner import start_batches
-
-# A merge rewrites whole shards, so choose enough of them to keep each at a few hundred megabytes.
-DEFAULT_SHARDS = 8
-
-
-def stream_to_bronze(
-    pages: DataFrame, product: Product, *, interval: str | None = None
-) -> StreamingQuery:
-    """Land each run in bronze as soon as all its pages have arrived and are good.
-
-    The pages of a run that cannot land yet wait in a table with their verdicts, not in state,
-    because a run can be of any size. A batch looks again only at the runs to which it added a page.
-    A replayed batch merely adds copies, which count once, and bronze shows which runs have landed.
-    """
-    checked = check_pages(pages).drop("features")
-    waiting = product.table(BRONZE, "waiting_pages")
-    declare_table(waiting, checked.withColumn("batch_no", F.lit(0)).schema, "batch_no")
-    declare_bronze(product)
-
-    def land_batch(batch: DataFrame, batch_no: int) -> None:
-        arrived = batch.withColumn("batch_no", F.lit(batch_no))
-        touched = store(arrived.select("run_id").distinct(), "touched-runs")
-        known = lookup_join(waiting.read(), touched, ["run_id"], "semi").unionByName(arrived)
-        report = land_runs(known, known, product, none_before=earliest(known, "run_at"))
-        if report.failed_runs.row_count:
-            unfinished = report.failed_runs.select("run_id")
-            held_back = lookup_join(arrived, unfinished, ["run_id"], "semi")
-            append_history(held_back, waiting, "batch_no")
-
-    return start_batches(checked, land_batch, product, "bronze", interval)
+from refinery.streaming.runner import StreamJob, for_each_batch
 
 
 def stream_to_silver(
@@ -68,9 +38,8 @@ def stream_to_silver(
     load: Load,
     spec: ProductSpec = CHAPTERS,
     *,
-    shards: int = DEFAULT_SHARDS,
-    interval: str | None = None,
-) -> StreamingQuery:
+    shards: int | None = None,
+) -> StreamJob:
     """Keep each chapter's newest version in silver or, if it is rejected, in quarantine.
 
     Both tables have all of silver's columns. The stream must start at the beginning of the log.
@@ -84,28 +53,23 @@ def stream_to_silver(
         merge_rows(passing, product.silver, [KEY], deletes=rejects, known_unique=True)
         merge_rows(rejects, product.quarantine, [KEY], deletes=passing, known_unique=True)
 
-    return start_batches(tagged, merge_batch, product, "silver", interval)
+    return for_each_batch(tagged, merge_batch, product.checkpoint(SILVER))
 
 
 def stream_to_gold(
-    bronze: DataFrame,
-    product: Product,
-    spec: ProductSpec = CHAPTERS,
-    *,
-    shards: int = DEFAULT_SHARDS,
-    interval: str | None = None,
-) -> StreamingQuery:
+    bronze: DataFrame, product: Product, spec: ProductSpec = CHAPTERS, *, shards: int | None = None
+) -> StreamJob:
     """Publish each chapter's newest passing version, stamped with the time at which it landed.
 
     Unlike in a batch refresh, a rejected version never hides a valid one.
     """
     declare_sharded(product.gold, layout(GOLD_COLUMNS), shards)
     publish_view(product.view, product.gold, VIEW_COLUMNS)
-    passing = passing_rows(tag(scoped_rows(bronze, spec=spec), spec))
+    passing = screen(bronze, *RANKING_FIELDS, spec=spec).where(in_scope(spec) & ~F.col("rejected"))
     winners = tag(flatten_rest(newest(passing, [KEY], ()), spec), spec)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge_rows(batch, product.gold, [KEY], known_unique=True)
 
     rows = project_product(winners, F.col("ingest_date"))
-    return start_batches(rows, merge_batch, product, "gold", interval)
+    return for_each_batch(rows, merge_batch, product.checkpoint(GOLD))

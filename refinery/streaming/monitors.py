@@ -6,17 +6,22 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from refinery.chapters import CHAPTERS, KEY
 from refinery.functions.calendar import MICROS_PER_DAY, floor_div
 from refinery.functions.text import is_missing
-from refinery.operators.quality import QUARANTINED, WARNING, has_status, quarantined_rows
-from refinery.plans.refine import flatten, in_scope, scoped_rows, tag
+from refinery.operators.quality import QUARANTINED, WARNING, has_status
+from refinery.plans.refine import flatten, flatten_rest, in_scope, screen, tag
 from refinery.sources.lakehouse import SILVER, Product
-from refinery.sources.tables import declare_sharded, merge_rows
+from refinery.sources.merging import declare_sharded, merge_rows
 from refinery.spec import ProductSpec
-from refinery.streaming.runner import first_seen, limit_lateness, start_batches, start_feed
+from refinery.streaming.runner import (
+    StreamJob,
+    first_seen,
+    for_each_batch,
+    into_feed,
+    limit_lateness,
+)
 
 # The purposes in the names of the tables that the streams keep.
 REJECT_FEED = "reject_feed"
@@ -25,22 +30,19 @@ REJECT_FIXES = "reject_fixes"
 
 
 def stream_reject_feed(
-    bronze: DataFrame,
-    product: Product,
-    spec: ProductSpec = CHAPTERS,
-    *,
-    interval: str | None = None,
-) -> StreamingQuery:
+    bronze: DataFrame, product: Product, spec: ProductSpec = CHAPTERS
+) -> StreamJob:
     """Append each service's rejected payloads to a feed, each only the first time that it is seen.
 
     The state remembers a payload by its SHA-256 digest, so its length does not matter.
     """
-    rejects = quarantined_rows(
-        tag(scoped_rows(bronze, spec=spec), spec),
-        ["source_url", "raw_payload", KEY, "state_code", "dq_fail"],
-    ).withColumn("digest", F.unhex(F.sha2("raw_payload", 256)))
+    rejects = (
+        tag(flatten_rest(_rejects(bronze, spec), spec), spec)
+        .select("source_url", "raw_payload", KEY, "state_code", "dq_fail")
+        .withColumn("digest", F.unhex(F.sha2("raw_payload", 256)))
+    )
     new_rejects = first_seen(rejects, ["source_url", "digest"]).drop("digest")
-    return start_feed(new_rejects, product, REJECT_FEED, interval)
+    return into_feed(new_rejects, product, REJECT_FEED)
 
 
 def stream_weekly_quality(
@@ -49,8 +51,7 @@ def stream_weekly_quality(
     spec: ProductSpec = CHAPTERS,
     *,
     lateness: str | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Keep the row counts and reject rate of every seven-day window, one starting each UTC day.
 
     Every raw row counts, under its state or under ``OTHER``. The table takes running totals from
@@ -83,7 +84,7 @@ def stream_weekly_quality(
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge_rows(batch, table, ["window_start", "state_code"], known_unique=True)
 
-    return start_batches(totals, merge_batch, product, QUALITY_WINDOWS, interval)
+    return for_each_batch(totals, merge_batch, product.checkpoint(QUALITY_WINDOWS))
 
 
 def stream_answered_rejects(
@@ -95,8 +96,7 @@ def stream_answered_rejects(
     within_days: int = 14,
     salts: int = 8,
     lateness: str | None = None,
-    interval: str | None = None,
-) -> StreamingQuery:
+) -> StreamJob:
     """Link each correction of a point to its chapter's rejects of the preceding ``within_days``.
 
     Either side may arrive first. Time is part of the join key, in periods of that length, so a
@@ -133,13 +133,16 @@ def stream_answered_rejects(
         .where(roughly & (made_at - rejected_at <= reach))
         .select("correction_id", "run_id", "ingest_date", KEY, "made_at")
     )
-    return start_feed(answers, product, REJECT_FIXES, interval)
+    return into_feed(answers, product, REJECT_FIXES)
+
+
+def _rejects(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
+    return screen(bronze, KEY, spec=spec).where(in_scope(spec) & F.col("rejected"))
 
 
 def _distinct_rejects(bronze: DataFrame, spec: ProductSpec) -> DataFrame:
     columns = [KEY, "run_id", "ingest_date"]
-    rejects = quarantined_rows(tag(scoped_rows(bronze, spec=spec), spec), columns)
-    return first_seen(rejects.where(~is_missing(KEY)), columns)
+    return first_seen(_rejects(bronze, spec).where(~is_missing(KEY)).select(*columns), columns)
 
 
 def _distinct_moves(corrections: DataFrame) -> DataFrame:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -22,13 +24,31 @@ _STATE_SETTINGS = {
 _REPEAT_SALTS = 32
 
 
-def start_batches(
-    rows: DataFrame,
-    handle: Callable[[DataFrame, int], None],
-    product: Product,
-    name: str,
-    interval: str | None,
-) -> StreamingQuery:
+@dataclass(frozen=True)
+class StreamJob:
+    """A stream that is ready to start. It always resumes from its ``checkpoint`` folder."""
+
+    spark: SparkSession
+    writer: DataStreamWriter
+    checkpoint: str
+
+    def start(self, interval: str | None = None) -> StreamingQuery:
+        """Take a batch every ``interval``, such as ``"5 minutes"``, in the background.
+
+        Without an interval, the stream works off what has arrived and then stops.
+        """
+        trigger = {"processingTime": interval} if interval else {"availableNow": True}
+        with _state_on_disk(self.spark):
+            return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
+
+    def catch_up(self) -> None:
+        """Work off what has arrived since the last stop, and wait until that is done."""
+        self.start().awaitTermination()
+
+
+def for_each_batch(
+    rows: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str
+) -> StreamJob:
     """Hand each batch of new or changed rows, and its number, to ``handle``.
 
     The batch is computed once, however often ``handle`` reads it. After a stop the last batch may
@@ -40,12 +60,10 @@ def start_batches(
             handle(batch, batch_no)
 
     writer = rows.writeStream.outputMode("update").foreachBatch(handle_once)
-    return _start(writer, product, name, interval)
+    return StreamJob(rows.sparkSession, writer, checkpoint)
 
 
-def start_feed(
-    rows: DataFrame, product: Product, name: str, interval: str | None
-) -> StreamingQuery:
+def into_feed(rows: DataFrame, product: Product, name: str) -> StreamJob:
     """Append a stream to the product's silver table of that name, each row exactly once.
 
     Readers see new batches after ``REFRESH TABLE``.
@@ -54,7 +72,7 @@ def start_feed(
     if not feed.exists():
         attach_table(feed, feed.folder, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", feed.folder)
-    return _start(writer, product, name, interval)
+    return StreamJob(rows.sparkSession, writer, product.checkpoint(name))
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -72,21 +90,14 @@ def limit_lateness(rows: DataFrame, event_time: str, lateness: str | None) -> Da
     return rows.withWatermark(event_time, lateness) if lateness else rows
 
 
-def _start(
-    writer: DataStreamWriter, product: Product, name: str, interval: str | None
-) -> StreamingQuery:
-    """Start a stream under the product's checkpoint folder.
-
-    A stream copies the session's settings as it starts. Those for its state are lent to the session
-    for just that moment, and only where the session has no choice of its own.
-    """
-    conf = product.spark.conf
-    lent = [key for key in _STATE_SETTINGS if conf.get(key, None) is None]
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Lend the state settings to a session that has none. A stream copies them as it starts."""
+    lent = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
     try:
         for key in lent:
-            conf.set(key, _STATE_SETTINGS[key])
-        return writer.trigger(**trigger).start(checkpointLocation=product.checkpoint(name))
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        yield
     finally:
         for key in lent:
-            conf.unset(key)
+            spark.conf.unset(key)

@@ -72,7 +72,9 @@ def _parsed(text: str | None) -> str | None:
     def number(digits: str) -> float:
         return float(digits) or 0.0
 
-    return text and json.dumps(json.loads(text, parse_int=number, parse_float=number), sort_keys=True)
+    if not text:
+        return text
+    return json.dumps(json.loads(text, parse_int=number, parse_float=number), sort_keys=True)
 
 
 def _comparable(value: object) -> object:

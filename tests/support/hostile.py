@@ -18,6 +18,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from refinery.chapters import CHAPTERS
 from refinery.sources.datasets import SCHEMAS, dataset_path
 
 ABSENT = object()
@@ -29,7 +30,8 @@ NAMES = [
     "\U0001f393 Birch", "x", " ", "", None, "UNKNOWN", 'The "North"\tCampus\\', "ÖSTER", "öster",
 ]
 CITIES = ["Fresno", " fresno", "FRESNO ", "Bend", "Río", "Río", " ", "", None, "unKnown"]
-STATES = [*["CA", "OR", "WA"] * 4, "ca", "California", "oregon", " CA", "NV", "Nev.", "NW", "", None]
+ODD_STATES = ["ca", "California", "oregon", " CA", "NV", "Nev.", "NW", "", None]
+STATES = [*["CA", "OR", "WA"] * 4, *ODD_STATES]
 POINTS = [
     (180, -90), (-180, 90), (0, 0), (-120.0, 0), (-120.0, -0.0), (179.9999, 10), (-179.9999, 10),
     (10, 89.9999), (-170, 89.9999), (-180.0001, 40), (38.5, -121.5), (-13358338.9, 4865942.3),
@@ -48,7 +50,6 @@ INSTANTS = [
     ),
 ]
 UNREADABLE = [None, "", "null", "[]", "7", '"text"', "upstream reset", "{'attributes': {}}"]
-FIELDS = ["chapter_id", "chapter_name", "city", "state", "source_object_id", "longitude", "latitude"]
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[Sequence]]) -> Path:
@@ -123,7 +124,8 @@ def _payload(random: Random) -> str | None:
     text = json.dumps(_feature(random), ensure_ascii=random.random() < 0.5)
     if random.random() > 0.08:
         return text
-    damaged = [text[:-1], text[: len(text) // 2], text + "}", text + text, f"[{text}]", f" {text}\n"]
+    cut_off = [text[:-1], text[: len(text) // 2]]
+    damaged = [*cut_off, text + "}", text + text, f"[{text}]", f" {text}\n"]
     return random.choice([*UNREADABLE, *damaged])
 
 
@@ -167,7 +169,8 @@ def _pages(random: Random) -> list[tuple]:
         offset, last_page = 0, random.randrange(4)
         for page_no in range(last_page + random.choice([0, 1, 1, 1, 1, 3])):
             size = random.choice([1, 2, 3])
-            count = size + (random.random() < 0.1) if page_no < last_page else random.randrange(size)
+            is_full = page_no < last_page
+            count = size + (random.random() < 0.1) if is_full else random.randrange(size)
             status, body = _response(random, count)
             elapsed_ms = random.choice([None, 5, 2**31 - 1])
             pages[run_id, offset] = (
@@ -217,7 +220,8 @@ def _registry(random: Random) -> list[tuple]:
             pick([None, "", "never-seen", *[pick(IDS)] * 12]), pick([None, 3]),
         )
         geom = pick([None, (None, 38.0), (math.nan, math.nan), *[_point(random)] * 5])
-        rows.append((object_id, pick(SERVICES), pick([None, *[attrs] * 20]), geom, pick(INSTANTS[:3])))
+        service, attrs = pick(SERVICES), pick([None, *[attrs] * 20])
+        rows.append((object_id, service, attrs, geom, pick(INSTANTS[:3])))
     return rows
 
 
@@ -244,7 +248,7 @@ def _rules(random: Random) -> list[tuple]:
         (
             number,
             pick(["FAIL", "WARN", "WARN", "WARN", "OFF", "fail"]),
-            pick([*FIELDS, "CITY", "state_code", "postcode"]),
+            pick([*CHAPTERS.fields, "CITY", "state_code", "postcode"]),
             pick(["required", "bounds", "length", "banned", "unique"]),
             pick([None, math.nan, -121.0, 1.5]),
             pick([None, math.nan, math.inf, 6.0, 45.0]),

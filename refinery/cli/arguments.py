@@ -30,6 +30,7 @@ def build_parser(description: str) -> ArgumentParser:
     add("stream", commands.run_stream, _product, _settings, _load, _stream)
     add("backfill", commands.run_backfill, _product, _settings)
     add("compact", commands.run_compact, _product, _settings, _compact)
+    add("restore", commands.run_restore, _product, _restore)
     add("export", commands.run_export, _product, _export)
     add("status", commands.run_status, _product)
     add("query", commands.run_query, _query)
@@ -91,6 +92,10 @@ def _compact(parser: ArgumentParser) -> None:
     parser.add_argument("--before", required=True, type=_instant, help="later rows all stay")
 
 
+def _restore(parser: ArgumentParser) -> None:
+    parser.add_argument("--snapshot", required=True, metavar="PATH", help="as status lists it")
+
+
 def _export(parser: ArgumentParser) -> None:
     parser.add_argument("--to", required=True, metavar="PATH", help="the folder for the exports")
 

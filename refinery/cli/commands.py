@@ -23,6 +23,7 @@ from refinery.sources.datasets import stream_dataset
 from refinery.sources.feature_files import write_feature_files
 from refinery.sources.lakehouse import Lakehouse, Product
 from refinery.sources.paged import LiveServices, RecordedServices, Scope
+from refinery.sources.tables import restore_snapshot
 from refinery.spec import Load, ProductSpec
 from refinery.streaming import landing, layers, monitors
 from refinery.streaming.runner import StreamJob
@@ -84,6 +85,12 @@ def run_compact(options: Namespace) -> None:
     print(f"Archived {archived} rows; {live} stay live")
 
 
+def run_restore(options: Namespace) -> None:
+    """Undo a bad publication by bringing back an earlier snapshot of gold."""
+    gold = reopen(_product(options)).gold
+    print(f"{gold.name} has {restore_snapshot(gold, options.snapshot)} rows")
+
+
 def run_export(options: Namespace) -> None:
     """Write silver as GeoJSON lines, one folder per state."""
     print(write_feature_files(reopen(_product(options)).silver.read(), options.to))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS, KEY
 from refinery.plans.refine import RANKING_FIELDS, newest, scoped_rows
 from refinery.scratch import store
-from refinery.sources.lakehouse import BRONZE, Product
+from refinery.sources.lakehouse import Product
 from refinery.sources.tables import append_history, write_snapshot
 from refinery.spec import ProductSpec
 
@@ -41,7 +41,7 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     source = F.lit(len(product.bronze.snapshots())).alias("compaction_no")
     archived = append_history(
         superseded.select(*columns, source),
-        product.table(BRONZE, "archive"),
+        product.archive,
         "compaction_no",
         replace_partitions=True,
     )

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from refinery.chapters import BRONZE_COLUMNS
 from refinery.operators.shape import stamp_ingest
-from refinery.plans.layout import declare_bronze
+from refinery.plans.layout import declare_bronze, layout
 from refinery.scratch import Stored, store
 from refinery.sources.lakehouse import Product
 from refinery.sources.pages import check_pages, is_whole_run, judge_runs, land_raw, pages_to_land
-from refinery.sources.tables import append_history
+from refinery.sources.tables import append_history, declare_table
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +36,8 @@ def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False)
     """Append the features of every whole run in ``pages`` to bronze.
 
     A run with a bad or missing page lands nothing and is reported; the others still land, unless
-    ``all_or_nothing`` asks for an error instead. A run that bronze already has is skipped, so the
-    same pages can safely be given again.
+    ``all_or_nothing`` asks for an error instead. A run that bronze or its archive already has is
+    skipped, so the same pages can safely be given again.
     """
     declare_bronze(product)
     runs = unlanded_runs(check_pages(pages), product)
@@ -47,15 +47,15 @@ def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False)
 def unlanded_runs(
     checked: DataFrame, product: Product, none_before: datetime | None = None
 ) -> Stored:
-    """The rows of ``judge_runs`` for those runs of the checked pages that bronze does not have.
+    """The rows of ``judge_runs`` for those runs of the checked pages that have never landed.
 
     ``none_before`` promises that no page has an earlier ``run_at``, so that the older partitions of
     bronze can be skipped.
     """
-    bronze = product.bronze.read()
+    landed = _landed_rows(product)
     if none_before is not None:
-        bronze = bronze.where(F.col("ingest_date") >= none_before)
-    return store(judge_runs(checked).join(bronze.select("run_id").distinct(), "run_id", "anti"))
+        landed = landed.where(F.col("ingest_date") >= none_before)
+    return store(judge_runs(checked).join(landed.select("run_id").distinct(), "run_id", "anti"))
 
 
 def land_runs(
@@ -76,6 +76,15 @@ def land_runs(
     return IngestReport(landed_rows, failed_runs)
 
 
+def _landed_rows(product: Product) -> DataFrame:
+    """Every row that ever landed, whether it is still live or has been archived."""
+    rows = product.bronze.read().select(*BRONZE_COLUMNS)
+    if not product.archive.snapshots():
+        return rows
+    declare_table(product.archive, layout(BRONZE_COLUMNS))
+    return rows.union(product.archive.read().select(*BRONZE_COLUMNS))
+
+
 def _report_failures(runs: Stored, product: Product) -> Stored:
     """The runs that cannot land. How many there are for each cause is logged."""
     failed = runs.where(~is_whole_run())

@@ -10,6 +10,8 @@ _SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A stream checkpoints in every batch, so Spark must let go of the ones that nothing reads.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Compressed JSON costs far more to parse than to open, so small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
     # Recording the Python call site of every expression takes longer than building the plans.

@@ -79,6 +79,11 @@ class Product:
     def bronze(self) -> Table:
         return self.table(BRONZE)
 
+    @property
+    def archive(self) -> Table:
+        """The raw rows that compaction took out of bronze."""
+        return self.table(BRONZE, "archive")
+
     @property
     def silver(self) -> Table:
         return self.table(SILVER)

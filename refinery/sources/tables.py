@@ -66,7 +66,7 @@ class Table:
     def snapshots(self) -> list[str]:
         """The folders of the finished snapshots, oldest first.
 
-        The last is current. The library never deletes the others: keep them to roll back to, or
+        The last is current. The library never deletes the others: keep them to restore, or
         expire them once nothing reads them.
         """
         return folders.finished_snapshots(self.spark, self.folder)
@@ -120,6 +120,18 @@ def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = Non
     return written.get["rows"]
 
 
+def restore_snapshot(table: Table, snapshot: str) -> int:
+    """Bring back the rows of one of the table's ``snapshots``, and return their number.
+
+    They are written as the next snapshot, so a restore can itself be undone.
+    """
+    location = folders.absolute(table.spark, snapshot)
+    if location not in table.snapshots():
+        raise ValueError(f"{snapshot} is not a finished snapshot of {table.name}")
+    columns, partition_by = _stored_layout(table, location, table.read().schema, None)
+    return write_snapshot(table.spark.read.schema(columns).parquet(location), table, partition_by)
+
+
 def append_history(
     rows: DataFrame, table: Table, partition_by: str, *, replace_partitions: bool = False
 ) -> int:

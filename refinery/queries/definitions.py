@@ -20,5 +20,13 @@ def defined_queries() -> list[str]:
 
 def sql_definition(name: str) -> str:
     """One statement that gives the named query's rows."""
-    shared, own = ((_FOLDER / f"{part}.sql").read_text("utf-8") for part in (_SHARED, name))
-    return f"{shared}\nSELECT * FROM (\n{own})"
+    return with_shared_steps(_text_of(name))
+
+
+def with_shared_steps(statement: str) -> str:
+    """The statement, after the shared steps that it may use."""
+    return f"{_text_of(_SHARED)}\nSELECT * FROM (\n{statement})"
+
+
+def _text_of(name: str) -> str:
+    return (_FOLDER / f"{name}.sql").read_text("utf-8")

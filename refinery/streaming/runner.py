@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from refinery.scratch import cached
 from refinery.sources.lakehouse import SILVER, Product
-from refinery.sources.tables import attach_table
+from refinery.sources.tables import Table, attach_table
 
 # State without a watermark only grows, so it belongs on disk and not on the executors' heaps.
 _STATE_SETTINGS = {
@@ -26,11 +26,15 @@ _REPEAT_SALTS = 32
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream that is ready to start. It always resumes from its ``checkpoint`` folder."""
+    """A stream that is ready to start. It always resumes from its ``checkpoint`` folder.
+
+    ``feed`` is the table to whose folder the stream adds files behind the catalog's back, if any.
+    """
 
     spark: SparkSession
     writer: DataStreamWriter
     checkpoint: str
+    feed: Table | None = None
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Take a batch every ``interval``, such as ``"5 minutes"``, in the background.
@@ -42,8 +46,10 @@ class StreamJob:
             return self.writer.trigger(**trigger).start(checkpointLocation=self.checkpoint)
 
     def catch_up(self) -> None:
-        """Work off what has arrived since the last stop, and wait until that is done."""
+        """Work off what has arrived since the last stop, and wait until it can be read."""
         self.start().awaitTermination()
+        if self.feed:
+            self.spark.catalog.refreshTable(self.feed.name)
 
 
 def for_each_batch(
@@ -66,13 +72,13 @@ def for_each_batch(
 def into_feed(rows: DataFrame, product: Product, name: str) -> StreamJob:
     """Append a stream to the product's silver table of that name, each row exactly once.
 
-    Readers see new batches after ``REFRESH TABLE``.
+    While the stream runs, readers see its new batches after ``REFRESH TABLE``.
     """
     feed = product.table(SILVER, name)
     if not feed.exists():
         attach_table(feed, feed.folder, rows.schema)
     writer = rows.writeStream.format("parquet").option("path", feed.folder)
-    return StreamJob(rows.sparkSession, writer, product.checkpoint(name))
+    return StreamJob(rows.sparkSession, writer, product.checkpoint(name), feed)
 
 
 def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

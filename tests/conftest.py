@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
@@ -11,11 +11,12 @@ from pyspark.sql import SparkSession
 
 from refinery import Lakehouse, build_session
 from refinery.sources.lakehouse import Product
+from tests.support.hostile import hostile_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support.compare")
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving, on which no result may depend."""
     folder = tmp_path_factory.mktemp("spark")
@@ -34,10 +35,42 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, str]], None]]:
+    """Changes session settings until the test ends."""
+    before: dict[str, str] = {}
+
+    def change(values: Mapping[str, str]) -> None:
+        for key, value in values.items():
+            before.setdefault(key, spark.conf.get(key))
+            spark.conf.set(key, value)
+
+    yield change
+    change(dict(before))
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> Path:
+    """The folder of the medium-sized sample tables."""
+    return Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+
+
 @pytest.fixture(scope="session")
-def sample_tables() -> Path:
-    """The folder that holds the sample tables, one subfolder per size."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def hostile_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of small, very dirty input tables."""
+    return write_tables(tmp_path_factory.mktemp("hostile"), hostile_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> Path:
+    """A folder of input tables without any rows."""
+    return write_tables(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "hostile", "empty"])
+def data_dir(request: pytest.FixtureRequest) -> Path:
+    """Each of the three folders of input tables in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")
 
 
 @pytest.fixture

@@ -10,10 +10,25 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
+from refinery.queries import registered_queries
+from refinery.queries.definitions import sql_definition
 from refinery.sources.datasets import SCHEMAS, dataset_path
 
+# Landing a feature keeps its value but not its spacing.
+_REFORMATTED = {"ingest_to_bronze": ["raw_payload"]}
+
+
+def run_query(name: str, data_dir: Path) -> DataFrame:
+    """Run one of the library's queries."""
+    return registered_queries()[name](SparkSession.active(), str(data_dir))
+
+
+def assert_as_defined(found: DataFrame, name: str, data_dir: Path) -> None:
+    """The rows are those that the named query's definition gives."""
+    assert_same_rows(found, run_sql(sql_definition(name), data_dir), _REFORMATTED.get(name, ()))
+
 
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a statement in DuckDB, with each input table as a view."""

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from pathlib import Path
-
 import pytest
 
-from refinery.queries import registered_queries
-from refinery.queries.definitions import defined_queries, sql_definition
-from tests.support.compare import assert_same_rows, run_sql
-from tests.support.hostile import hostile_tables, write_tables
+from refinery.operators import joins, namesakes, timeline
+from refinery.queries.definitions import defined_queries
+from tests.support.compare import assert_as_defined, run_query
 
-# Landing a feature keeps its value but not its spacing.
-REFORMATTED = {"ingest_to_bronze": ["raw_payload"]}
+# The queries that choose another plan once their data is large or uneven.
+SIZE_DEPENDENT = [
+    "chapter_history", "chapter_rollup", "fill_missing_city", "identity_clusters",
+    "ingest_to_bronze", "last_valid_versions", "near_duplicates", "paging_audit", "presence_spells",
+    "resolve_successors", "run_changes", "run_quality", "volume_alerts",
+]
 
 
-@pytest.fixture(scope="module", params=["sample", "hostile", "empty"])
-def data_dir(request, spark, tmp_path_factory) -> Path:
-    if request.param == "sample":
-        return request.getfixturevalue("sample_tables") / "sf0.01"
-    tables = hostile_tables(seed=1) if request.param == "hostile" else {}
-    return write_tables(tmp_path_factory.mktemp(request.param), tables)
+@pytest.mark.parametrize("name", defined_queries())
+def test_query_matches_its_definition(data_dir, name):
+    assert_as_defined(run_query(name, data_dir), name, data_dir)
 
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
-    found = registered_queries()[name](spark, str(data_dir))
-    assert_same_rows(found, run_sql(sql_definition(name), data_dir), REFORMATTED.get(name, ()))
+@pytest.mark.parametrize("name", SIZE_DEPENDENT)
+def test_plan_for_large_data_gives_the_same_rows(hostile_dir, monkeypatch, name):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 3)
+    monkeypatch.setattr(timeline, "MAX_WINDOW_ROWS", 3)
+    monkeypatch.setattr(namesakes, "CROWDED_CELL", 2)
+    assert_as_defined(run_query(name, hostile_dir), name, hostile_dir)

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS, INVALID_COORDINATES, KEY, MISSING_CITY
 from refinery.functions.geo import from_mercator, inside_outline, is_placed, on_globe
 from refinery.functions.text import is_missing
+from refinery.operators.joins import lookup_join
 from refinery.operators.nearest import nearest_within
 from refinery.operators.quality import has_reason
 from refinery.operators.small import collect_small
-from refinery.plans.refine import screen
+from refinery.plans.refine import flatten, screen
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
@@ -72,6 +73,32 @@ def locate_rows(bronze: DataFrame, settings: DataFrame, spec: ProductSpec = CHAP
     return counts.withColumn("finding", finding)
 
 
+def suggest_aliases(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
+    """For each upper-cased ``spelling`` of a state that the spec lacks, the code it probably means.
+
+    Each chapter that used the spelling votes for the code of its other rows, if those agree on one.
+    A code is suggested if its ``votes`` are more than half of all those chapters. So a state that
+    is really out of scope gets no suggestion from the few chapters that once named it by mistake.
+    """
+    rows = flatten(bronze, KEY, "state", spec=spec).where(~is_missing(KEY) & ~is_missing("state"))
+    uses = store(rows.groupBy(KEY, F.upper("state").alias("spelling"), "state_code").count()).rows
+    code = F.col("state_code")
+    homes = uses.groupBy(KEY).agg(F.when(F.min(code) == F.max(code), F.min(code)).alias("home"))
+    tallies = (
+        lookup_join(uses.where(code.isNull()), store(homes), [KEY])
+        .groupBy("spelling", "home")
+        .agg(F.sum("count").alias("rows"), F.count("*").alias("chapters"))
+        .withColumn("votes", F.nvl2("home", "chapters", F.lit(0)))
+    )
+    has_majority = F.max("votes") > F.sum("chapters") / 2
+    return tallies.groupBy("spelling").agg(
+        F.sum("rows").alias("row_count"),
+        F.sum("chapters").alias("chapter_count"),
+        F.max("votes").alias("votes"),
+        F.when(has_majority, F.max_by("home", "votes")).alias("suggested_code"),
+    )
+
+
 def suggest_cities(silver: DataFrame, radius_m: int = 5_000) -> DataFrame:
     """For each chapter without a city, that of the nearest chapter in its state that has one.
 

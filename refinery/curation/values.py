@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
-from refinery.functions.text import is_missing, to_whole_number
+from refinery.functions.text import is_missing, to_instant, to_whole_number
 from refinery.operators.shape import parse_object
 from refinery.plans.refine import tag
 from refinery.spec import ProductSpec
@@ -57,7 +57,7 @@ def with_further_attributes(chapters: DataFrame) -> DataFrame:
     found = F.col("_payload.attributes")
     further = {
         "members": to_whole_number(found["Members"], 9).cast("int"),
-        "edited_at": F.timestamp_millis(to_whole_number(found["EditDate"], 13)),
+        "edited_at": to_instant(found["EditDate"]),
         "tags": found["Tags"],
         "mailing_city": found["Mailing"]["City"],
         "notes_length": F.length(found["Notes"]),

@@ -44,6 +44,11 @@ def to_whole_number(text: Column, max_digits: int) -> Column:
     return F.when(text.rlike(rf"^\d{{1,{max_digits}}}\z"), text.try_cast("bigint"))
 
 
+def to_instant(text: Column) -> Column:
+    """Read up to 13 digits as milliseconds since the epoch; anything else gives null."""
+    return F.timestamp_millis(to_whole_number(text, 13))
+
+
 def comparable_name(name: Column) -> Column:
     """The form in which names are compared: lower case, without surrounding spaces."""
     return F.lower(F.trim(name))

@@ -10,17 +10,14 @@ from pyspark.sql import functions as F
 from refinery.functions.text import look_up
 from refinery.operators.shape import parse_object
 
-# The JSON type of a value by the first character of its text.
+# The JSON type by the name that Spark gives a value's type. All other names stand for numbers.
 _JSON_TYPES = {
-    '"': "string",
-    "0": "number",
-    "t": "boolean",
-    "n": "null",
-    "[": "array",
-    "{": "object",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
-# The other first characters of numbers and booleans, and the ones above that stand for them.
-_OTHER_MARKS, _SAME_AS = "-123456789f", "0000000000t"
 
 
 def payload_members(
@@ -43,12 +40,13 @@ def payload_members(
         )
     )
     name, place = F.col("member_name"), F.col("member_no") + 1
+    json_type = F.coalesce(look_up(F.element_at("types", place), _JSON_TYPES), F.lit("number"))
     members = (
         shapes.select("*", F.inline("shape"))
         .select("*", F.posexplode("names").alias("member_no", "member_name"))
         # Of two members with the same name, the first counts.
         .where(F.array_position("names", name) == place)
-        .withColumn("json_type", look_up(F.substring("marks", place, 1), _JSON_TYPES))
+        .withColumn("json_type", json_type)
     )
     return members.groupBy("parent_name", "member_name", "json_type").agg(
         F.sum("rows").alias("row_count"),
@@ -59,11 +57,14 @@ def payload_members(
 
 
 def _shape_of(parent: str) -> Column:
-    """The ``names`` of a parent's members, and their types as one character each in ``marks``."""
+    """The ``names`` of a parent's members and their ``types``, without what is nested in them."""
+
+    def outer_type(value: Column) -> Column:
+        return F.substring_index(F.schema_of_variant(value), "<", 1)
+
     members = F.col("document")[parent]
-    initials = F.transform(F.map_values(members), lambda value: F.substring(F.to_json(value), 1, 1))
     return F.struct(
         F.lit(parent).alias("parent_name"),
         F.map_keys(members).alias("names"),
-        F.translate(F.array_join(initials, ""), _OTHER_MARKS, _SAME_AS).alias("marks"),
+        F.transform(F.map_values(members), outer_type).alias("types"),
     )

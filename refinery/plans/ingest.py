@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.chapters import BRONZE_COLUMNS
 from refinery.operators.shape import stamp_ingest
-from refinery.plans.layout import declare_bronze, layout
+from refinery.plans.layout import declare_bronze, in_layout, layout
 from refinery.scratch import Stored, store
 from refinery.sources.lakehouse import Product
 from refinery.sources.pages import check_pages, is_whole_run, judge_runs, land_raw, pages_to_land
@@ -71,11 +71,21 @@ def land_runs(
         needed = pages.select("run_id", "result_offset", "source_url", "run_at", "body")
         features = land_raw(pages_to_land(needed, runs))
         rows = stamp_ingest(features, F.col("source_url"), F.col("run_id"), F.col("run_at"))
-        landed_rows = append_history(rows.select(*BRONZE_COLUMNS), product.bronze, "ingest_date")
+        landed_rows = append_raw(rows.select(*BRONZE_COLUMNS), product)
     log.info("%s: %d rows landed in bronze", product.name, landed_rows)
     return IngestReport(landed_rows, failed_runs)
 
 
+def append_raw(rows: DataFrame, product: Product) -> int:
+    """Append raw rows to bronze, with any further columns that they have, and return their number.
+
+    The rows are regrouped first, or every task would write a small file into every partition. An
+    instant with many rows is still shared between tasks.
+    """
+    regrouped = in_layout(rows, BRONZE_COLUMNS).hint("rebalance", "ingest_date")
+    return append_history(regrouped, product.bronze, "ingest_date")
+
+
 def _landed_rows(product: Product) -> DataFrame:
     """Every row that ever landed, whether it is still live or has been archived."""
     rows = product.bronze.read().select(*BRONZE_COLUMNS)

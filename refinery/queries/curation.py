@@ -39,6 +39,11 @@ def locate_in_states(spark: SparkSession, data_dir: str) -> DataFrame:
     return places.locate_rows(read_bronze(spark, data_dir), settings)
 
 
+def suggest_state_aliases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The state that each dropped spelling stands for, by what its chapters say at other times."""
+    return places.suggest_aliases(read_bronze(spark, data_dir))
+
+
 def fill_missing_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """A city for each chapter that lacks one, from the nearest chapter within 5 km."""
     return places.suggest_cities(valid_chapters(read_bronze(spark, data_dir)))

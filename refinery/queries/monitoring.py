@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.chapters import KEY
-from refinery.monitoring import drift, estimates, product, raw_log, services
+from refinery.monitoring import drift, estimates, product, raw_log, services, staleness
 from refinery.operators.merge import upsert
 from refinery.operators.ranking import stratified_sample
 from refinery.plans.gold import project_product
@@ -33,6 +33,16 @@ def service_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     return services.check_freshness(read_bronze(spark, data_dir), configured)
 
 
+def repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs that deliver an earlier run's content again, with rollbacks told from standstill."""
+    return staleness.repeated_snapshots(read_bronze(spark, data_dir))
+
+
+def reverted_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The chapters whose latest edit was undone by a later run with older content."""
+    return staleness.undone_edits(read_bronze(spark, data_dir))
+
+
 def row_fates(spark: SparkSession, data_dir: str) -> DataFrame:
     """What became of each day's raw rows, including those that vanish without being quarantined."""
     return raw_log.account_for_rows(read_bronze(spark, data_dir))

@@ -7,12 +7,13 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.chapters import BRONZE_COLUMNS, VIEW_COLUMNS
+from refinery.chapters import VIEW_COLUMNS
 from refinery.operators import reports
 from refinery.operators.small import small_frame
 from refinery.plans.backfill import backfill
 from refinery.plans.gold import project_product, publish, retired_chapters
-from refinery.plans.layout import in_layout, layout, reopen, set_up
+from refinery.plans.ingest import append_raw
+from refinery.plans.layout import layout, reopen, set_up
 from refinery.plans.objects import refresh_objects
 from refinery.plans.preview import preview_merge
 from refinery.plans.refine import valid_chapters
@@ -31,7 +32,6 @@ from refinery.scratch import scratch_folder
 from refinery.sources.datasets import read_dataset
 from refinery.sources.feature_files import read_feature_files, write_feature_files
 from refinery.sources.lakehouse import GOLD, LAYERS, SILVER, Lakehouse, Product
-from refinery.sources.tables import append_history
 
 
 def setup_layers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,7 +160,6 @@ def _ready_to_publish(spark: SparkSession, data_dir: str) -> Product:
 def _running_product(spark: SparkSession, data_dir: str) -> Product:
     """A product with the old gold and its own copy of the log, to which runs can be appended."""
     product = empty_product(spark)
-    log = in_layout(read_bronze(spark, data_dir), BRONZE_COLUMNS)
-    append_history(log, product.bronze, "ingest_date")
+    append_raw(read_bronze(spark, data_dir), product)
     seed_gold(product, data_dir)
     return product

@@ -13,6 +13,7 @@ new session can carry on even if the catalog was not kept.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -35,6 +36,10 @@ _WRITE_OPTIONS = {
 }
 
 
+class ForeignTableError(RuntimeError):
+    """A table of another kind has the name, and replacing it could destroy its data."""
+
+
 @dataclass(frozen=True)
 class Table:
     """A catalog table, whether or not it exists yet, and the folder that holds its snapshots."""
@@ -98,7 +103,8 @@ def declare_table(
 ) -> None:
     """Create the table if it is absent. With ``replace``, empty and redeclare it in any case."""
     if replace:
-        _drop(table)
+        if _entry_to_replace(table):
+            _drop(table)
         write_snapshot(small_frame(table.spark, [], columns), table, partition_by)
     elif not table.exists():
         finished = table.snapshots()
@@ -108,14 +114,17 @@ def declare_table(
 
 def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = None) -> int:
     """Replace the table's rows and columns, even by no rows, and return the row count."""
+    entry = _entry_to_replace(table)
     location = folders.next_snapshot(table.spark, table.folder)
     written = Observation()
     writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
     writer.parquet(location, partitionBy=partition_by)
-    if not partition_by and _is_flat_with_columns(table, rows):
+    stays_flat = entry and not partition_by and not entry.get("partition_columns")
+    if stays_flat and table.read().dtypes == rows.dtypes:
         table.spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(location)}")
     else:
-        _drop(table)
+        if entry:
+            _drop(table)
         attach_table(table, location, rows.schema, partition_by)
     return written.get["rows"]
 
@@ -195,14 +204,16 @@ def _stored_layout(
     )
 
 
-def _is_flat_with_columns(table: Table, rows: DataFrame) -> bool:
-    if not table.exists() or table.spark.table(table.name).dtypes != rows.dtypes:
-        return False
-    described = table.spark.sql(f"DESCRIBE TABLE {table.name}").collect()
-    return all(line.col_name != "# Partition Information" for line in described)
+def _entry_to_replace(table: Table) -> dict | None:
+    """The table's catalog entry, if it has one. It must be of the kind that is made here."""
+    if not table.exists():
+        return None
+    entry = json.loads(table.spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").first()[0])
+    if (entry["type"], entry.get("provider")) != ("EXTERNAL", "parquet"):
+        raise ForeignTableError(f"{table.name} is no external Parquet table; use another prefix")
+    return entry
 
 
 def _drop(table: Table) -> None:
     """Take the table out of the catalog. Its files stay, because it names its own location."""
-    if table.exists():
-        table.spark.sql(f"DROP TABLE {table.name}")
+    table.spark.sql(f"DROP TABLE {table.name}")

@@ -50,12 +50,12 @@ def test_a_product_is_set_up_refreshed_and_looked_after(spark, product, command,
 
 
 def test_states_and_rules_can_come_from_tables(product, command, tmp_path):
-    features = [feature("kept", state="Nevada"), feature("banned", state="NV", city="Reno"), feature()]
+    nevadan = [feature("kept", state="Nevada"), feature("banned", state="NV", city="Reno")]
     states = frame("state_settings", [("NV", ["Nevada"], True, None)])
     rules = frame("quality_rules", [(1, "FAIL", "city", "banned", None, None, ["reno"], "CITY")])
     command(
         "refresh",
-        *("--pages", saved(pages(whole_run(0, *features)), tmp_path / "pages")),
+        *("--pages", saved(pages(whole_run(0, feature(), *nevadan)), tmp_path / "pages")),
         *("--states", saved(states, tmp_path / "states")),
         *("--rules", saved(rules, tmp_path / "rules")),
     )

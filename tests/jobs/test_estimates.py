@@ -76,7 +76,8 @@ def test_quantiles_are_values_within_a_thousandth_of_their_rank(data_dir):
 def test_heavy_ids_are_all_found_and_light_ones_never(data_dir):
     rows = exact_rows("tagged WHERE chapter_id IS NOT NULL", data_dir)
     counts, total = Counter(row.chapter_id for row in rows), len(rows)
-    found = keyed(run_query("approx_heavy_ids", data_dir), "chapter_id", "approx_rows", "total_rows")
+    reported = run_query("approx_heavy_ids", data_dir)
+    found = keyed(reported, "chapter_id", "approx_rows", "total_rows")
     assert {key for key, count in counts.items() if count >= 0.002 * total} <= set(found)
     for key, (estimate, total_rows) in found.items():
         assert total_rows == total and counts[key] >= 0.001 * total

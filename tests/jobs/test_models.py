@@ -133,9 +133,10 @@ def test_each_kind_of_bad_run_is_flagged_and_no_ordinary_one():
         for each in run
     ]
     judged = flag_unusual_runs(bronze(*rows)).collect()
-    unusual = {(run.source_url, run.run_id, run.reasons) for run in judged if run.verdict == "UNUSUAL"}
+    unusual = {(*run[:2], run.reasons) for run in judged if run.verdict == "UNUSUAL"}
+    learning = {run.run_id for run in judged if run.verdict == "LEARNING"}
     assert unusual == {(reasons, "run-7", reasons) for reasons in last_runs if reasons}
-    assert {run.run_id for run in judged if run.verdict == "LEARNING"} == {"run-0", "run-1", "run-2"}
+    assert learning == {"run-0", "run-1", "run-2"}
 
 
 def test_every_run_is_judged_once_however_dirty(spark, hostile_dir):

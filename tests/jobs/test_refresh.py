@@ -10,13 +10,12 @@ import pytest
 from refinery import CHAPTERS, Load, refresh, set_up
 from refinery.chapters import BRONZE_COLUMNS, QUARANTINE_COLUMNS, VIEW_COLUMNS
 from refinery.plans import compaction, incremental
-from refinery.plans.ingest import FailedRunError, ingest
+from refinery.plans.ingest import FailedRunError, append_raw, ingest
 from refinery.plans.layout import reopen
 from refinery.plans.silver import rebuild_silver
 from refinery.sources.datasets import read_dataset
-from refinery.sources.tables import append_history
 from tests.support.compare import bag, keyed
-from tests.support.rows import LOAD, day, feature, page, pages, whole_run
+from tests.support.rows import LOAD, bronze, day, feature, page, pages, raw, whole_run
 
 # Between the two runs one chapter breaks, one is repaired, one moves and one is no longer listed.
 FIRST = whole_run(0, feature("breaks"), feature("heals", x=None), feature("moves"), feature("goes"))
@@ -44,7 +43,8 @@ def test_two_refreshes_move_chapters_through_the_layers(product):
 
     assert (report.ingested.landed_rows, report.view_rows) == (3, 4)
     assert report.quality.by_status == [("OK", 2), ("QUARANTINED", 1), ("WARNING", 1)]
-    assert (ids(product.silver), ids(product.quarantine)) == (["goes", "heals", "moves"], ["breaks"])
+    assert ids(product.silver) == ["goes", "heals", "moves"]
+    assert ids(product.quarantine) == ["breaks"]
     view = product.view.read()
     assert tuple(view.columns) == VIEW_COLUMNS
     assert keyed(view, "chapter_id", "city", "`longitude/latitude`", "lastloaddate") == {
@@ -77,6 +77,12 @@ def test_a_bad_run_holds_back_the_others_only_on_request(product):
     assert keyed(report.failed_runs.rows, "run_id", "outcome") == {"broken": "FAILED"}
 
 
+def test_a_small_append_adds_one_file_per_instant(product):
+    log = bronze(*(raw(feature(str(number)), on=number % 3) for number in range(60)))
+    assert append_raw(log.repartition(5), product) == 60
+    assert len(product.bronze.read().inputFiles()) == 3
+
+
 def test_a_load_without_rejects_empties_the_quarantine_unless_told_not_to(product):
     run(product, FIRST, stop_after="silver")
     ingest(pages(whole_run(7, feature("heals"))), product)
@@ -112,7 +118,7 @@ def test_compaction_loses_nothing_even_if_it_is_interrupted(
     spark, product, hostile_dir, monkeypatch
 ):
     log = read_dataset(spark, hostile_dir, "chapter_bronze")
-    append_history(log, product.bronze, "ingest_date")
+    append_raw(log, product)
     report = rebuild_silver(product, LOAD)
     refined = bag(product.silver.read()), bag(product.quarantine.read())
 

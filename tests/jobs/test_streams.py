@@ -45,7 +45,7 @@ def forget_last_commit(product) -> None:
         "stream_reject_fixes",
     ],
 )
-def test_restarts_and_a_replayed_batch_do_not_show(hostile_dir, tmp_path, product, monkeypatch, name):
+def test_restarts_and_replays_do_not_show(hostile_dir, tmp_path, product, monkeypatch, name):
     monkeypatch.setattr(streams, "empty_product", lambda _: product)
     for number in range(DELIVERIES):
         deliver(hostile_dir, tmp_path, number)

@@ -66,10 +66,11 @@ def test_a_split_timeline_equals_the_plain_window(nothing_is_small, facts, reach
 
     split = timeline.Timeline.measured(store(facts), ["key"], ["number"])
     assert split.longest == max(bag(facts, "key").values())
-    found = split.count_so_far(split.look_around(facts, around, reach), "zeros", F.expr("value = 0"))
+    is_zero = F.col("value") == 0
+    found = split.count_so_far(split.look_around(facts, around, reach), "zeros", is_zero)
 
     plain = Window.partitionBy("key").orderBy("number")
-    zeros = F.count_if(F.expr("value = 0")).over(plain)
+    zeros = F.count_if(is_zero).over(plain)
     assert bag(found) == bag(facts.withColumns(around(plain) | {"zeros": zeros}))
 
 

@@ -15,8 +15,10 @@ from refinery.sources.feature_files import read_feature_files, write_feature_fil
 from refinery.sources.lakehouse import scan_layer
 from refinery.sources.merging import declare_sharded, merge_rows
 from refinery.sources.tables import (
+    ForeignTableError,
     append_history,
     declare_table,
+    ensure_schema,
     publish_view,
     restore_snapshot,
     write_snapshot,
@@ -59,6 +61,16 @@ def test_a_failed_write_changes_nothing(table):
     assert contents(table) == contents(elsewhere) == {"a": 1, "b": 1}
 
 
+def test_a_managed_table_of_the_same_name_is_left_alone(product):
+    ensure_schema(product.silver)
+    pairs(a=1).write.saveAsTable(product.silver.name)
+    with pytest.raises(ForeignTableError):
+        write_snapshot(pairs(b=2), product.silver)
+    with pytest.raises(ForeignTableError):
+        set_up(product, reset=True)
+    assert contents(product.silver) == {"a": 1}
+
+
 def test_a_merge_updates_inserts_and_deletes_and_the_view_follows(product, table):
     publish_view(product.view, table, ["key", "value"])
     for _ in range(2):

@@ -30,14 +30,16 @@ def feature(
     object_id: object = 1,
     x: object = -120.0,
     y: object = 40.0,
+    **further: object,
 ) -> dict:
-    """A feature as a service delivers it."""
+    """A feature as a service delivers it, with any ``further`` attributes."""
     attributes = {
         "OBJECTID": object_id,
         "ChapterID": chapter_id,
         "University_Chapter": name,
         "City": city,
         "State": state,
+        **further,
     }
     return {"attributes": attributes, "geometry": {"x": x, "y": y}}
 

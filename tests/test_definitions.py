@@ -12,7 +12,7 @@ from tests.support.compare import assert_as_defined, run_query
 SIZE_DEPENDENT = [
     "chapter_history", "chapter_rollup", "fill_missing_city", "identity_clusters",
     "ingest_to_bronze", "last_valid_versions", "near_duplicates", "paging_audit", "presence_spells",
-    "resolve_successors", "run_changes", "run_quality", "volume_alerts",
+    "repeated_runs", "resolve_successors", "run_changes", "run_quality", "volume_alerts",
 ]
 
 

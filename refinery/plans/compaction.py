@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
+from refinery.operators.joins import lookup_join
 from refinery.plans.refine import RANKING_FIELDS, newest, scoped_rows
 from refinery.scratch import store
 from refinery.sources.lakehouse import Product
@@ -35,17 +36,18 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     columns = [name for name in bronze.columns if name not in _PLACE]
     is_old = F.col("ingest_date") < before
     winners = newest(scoped_rows(bronze, *RANKING_FIELDS, spec=spec), [KEY], bronze.columns)
-    still_needed = store(winners.where(is_old).select(*bronze.columns)).rows
+    still_needed = store(winners.where(is_old).select(*bronze.columns))
 
-    superseded = bronze.where(is_old).join(still_needed.select(*_PLACE), list(_PLACE), "anti")
+    spared = still_needed.select(*_PLACE)
+    moved = lookup_join(bronze.where(is_old), spared, _PLACE, "anti", count_keys_in=spared.rows)
     source = F.lit(len(product.bronze.snapshots())).alias("compaction_no")
     archived = append_history(
-        superseded.select(*columns, source),
+        moved.select(*columns, source),
         product.archive,
         "compaction_no",
         replace_partitions=True,
     )
     # The old winners come from a shuffle and span every partition; regrouped, they make few files.
-    kept = still_needed.select(*columns).hint("rebalance", "ingest_date")
+    kept = still_needed.rows.select(*columns).hint("rebalance", "ingest_date")
     live = bronze.where(~is_old).select(*columns).unionByName(kept)
     return write_snapshot(live, product.bronze, "ingest_date"), archived

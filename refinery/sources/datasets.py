@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.sources.folders import FILES_OF_ANY_AGE, literal_pattern
+from refinery.sources.folders import file_stream, literal_pattern
 
 # Declared schemas spare every job a pass over file footers, and streams cannot do without them.
 SCHEMAS = {
@@ -49,16 +49,8 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(dataset_path(data_dir, name))
 
 
-def stream_dataset(
-    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
-    """Read one input table as a stream of its files, present and future.
-
-    A batch takes all files that are new, unless ``files_per_batch`` leaves some to later batches.
-    """
+def stream_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one input table as a stream of its files, present and future."""
     # A file stream refuses a plain path to a single file, but takes a pattern that matches it.
     pattern = dataset_path(literal_pattern(str(data_dir)), f"{{{name}}}")
-    reader = spark.readStream.schema(SCHEMAS[name]).options(**FILES_OF_ANY_AGE)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    return file_stream(spark).schema(SCHEMAS[name]).parquet(pattern)

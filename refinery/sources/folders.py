@@ -9,15 +9,25 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # The write option that leaves the marker, also on clusters that switch it off.
 MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-# The option without which a stream skips files that are a week older than the newest one.
-FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+# How much of a backlog a stream takes per batch. The rest follows in later batches.
+BATCH_BYTES_PER_CORE = 1024**3
 
 _PREFIX = "snapshot-"
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they arrive, in batches of a size that the cluster can hold.
+
+    It takes files of any age; by default, Spark skips those a week older than the newest.
+    """
+    batch_bytes = BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=batch_bytes)
+
+
 def finished_snapshots(spark: SparkSession, folder: str) -> list[str]:
     """The complete snapshots in a folder, oldest first."""
     markers = matching_paths(spark, folder, f"{_PREFIX}*/_SUCCESS")

@@ -66,7 +66,7 @@ class Table:
 
     def stream(self) -> DataFrame:
         """The rows of a log as a stream of its files, present and future."""
-        return self.spark.readStream.options(**folders.FILES_OF_ANY_AGE).table(self.name)
+        return folders.file_stream(self.spark).table(self.name)
 
     def snapshots(self) -> list[str]:
         """The folders of the finished snapshots, oldest first.

@@ -32,9 +32,10 @@ def spread_around_means(points, groups):
     return ((points - points.groupby(groups).transform("mean")) ** 2).to_numpy().sum()
 
 
-def test_regions_are_compact_settled_and_repeatable(spark, sample_dir):
-    found = run_query("chapter_regions", sample_dir)
-    silver = valid_chapters(read_bronze(spark, sample_dir))
+@pytest.mark.parametrize("data_dir", ["sample", "hostile"], indirect=True)
+def test_regions_are_compact_settled_and_repeatable(spark, data_dir):
+    found = run_query("chapter_regions", data_dir)
+    silver = valid_chapters(read_bronze(spark, data_dir))
     assert bag(assign_regions(silver.repartition(7))) == bag(found)
 
     rows = found.join(silver.select("chapter_id", "state_code"), "chapter_id").toArrow().to_pandas()
@@ -97,6 +98,28 @@ def test_the_matcher_tells_later_duplicates_apart(sample_dir):
     assert area_under_roc(scored.same_chapter, scored.match_score) >= 0.85
 
 
+def test_the_matcher_learns_that_a_duplicate_needs_both_name_and_place():
+    random, features, reviews = Random(23), [], []
+    for number in range(300):
+        name, other_name = ("".join(random.choices("aeilmnorst", k=9)) for _ in range(2))
+        first = {"name": f"{name} College", "x": random.uniform(-124, -118)}
+        same, differences = random.choice(
+            [
+                (True, {"name": f"{name} Coll.", "x": first["x"] + 0.0003}),
+                (False, {"name": f"{other_name} College"}),
+                (False, {"x": first["x"] + 1}),
+            ]
+        )
+        second = first | differences | {"city": random.choice(["Fresno", "Unknown", None])}
+        features += [feature(f"a{number}", **first), feature(f"b{number}", **second)]
+        reviews.append((number, f"a{number}", f"b{number}", same, day(number)))
+
+    silver = valid_chapters(bronze(*map(raw, features)))
+    scored = score_pairs(silver, frame("duplicate_reviews", reviews), day(200)).collect()
+    assert sorted(pair.review_id for pair in scored) == list(range(200, 300))
+    assert sum((pair.match_score > 0.5) == pair.same_chapter for pair in scored) >= 95
+
+
 def test_match_scores_ignore_the_order_of_ids_and_later_verdicts(spark, hostile_dir):
     scores = keyed(run_query("duplicate_matcher", hostile_dir), "review_id", "match_score")
     altered = read_dataset(spark, hostile_dir, "duplicate_reviews").withColumns(

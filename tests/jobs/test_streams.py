@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from refinery.queries import streams
+from refinery.sources import folders
 from refinery.sources.datasets import dataset_path, stream_dataset
 from refinery.sources.lakehouse import BRONZE, SILVER
 from refinery.streaming import landing, layers, monitors
@@ -27,12 +29,16 @@ def deliver(source: Path, target: Path, number: int) -> None:
         pq.write_table(rows[number::DELIVERIES], folder / f"{number}.parquet")
 
 
+def commits_of(product) -> list[Path]:
+    """The file that marks each finished batch of the product's only stream, in order."""
+    return sorted(Path(product.lakehouse.root).glob("checkpoints/*/*/commits/[0-9]"))
+
+
 def forget_last_commit(product) -> None:
     """Leave the checkpoint as if the stream had died right after writing its last batch."""
-    (commits,) = Path(product.lakehouse.root).glob("checkpoints/*/*/commits")
-    last = max(int(entry.name) for entry in commits.glob("[0-9]*"))
-    for name in (str(last), f".{last}.crc"):
-        (commits / name).unlink(missing_ok=True)
+    last = commits_of(product)[-1]
+    last.unlink()
+    last.with_name(f".{last.name}.crc").unlink(missing_ok=True)
 
 
 @pytest.mark.parametrize(
@@ -55,6 +61,16 @@ def test_restarts_and_replays_do_not_show(hostile_dir, tmp_path, product, monkey
     assert_as_defined(result, name, hostile_dir)
 
 
+def test_a_backlog_is_worked_off_in_several_batches(hostile_dir, tmp_path, product, monkeypatch):
+    monkeypatch.setattr(streams, "empty_product", lambda _: product)
+    monkeypatch.setattr(folders, "BATCH_BYTES_PER_CORE", 1)
+    for number in range(DELIVERIES):
+        deliver(hostile_dir, tmp_path, number)
+    shutil.copy(dataset_path(hostile_dir, "chapter_gold"), tmp_path)
+    assert_as_defined(run_query("stream_gold", tmp_path), "stream_gold", hostile_dir)
+    assert len(commits_of(product)) == DELIVERIES
+
+
 def test_gold_never_goes_back_to_an_older_version(spark, tmp_path, product):
     def published_after(*rows):
         bronze(*rows).write.parquet(dataset_path(tmp_path, "chapter_bronze"), mode="append")

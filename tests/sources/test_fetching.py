@@ -10,7 +10,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from refinery import LiveServices, Scope
+from refinery import LiveServices, RecordedServices, Scope
 from refinery.monitoring.fetches import rate_services
 from refinery.plans.ingest import ingest
 from refinery.plans.refine import flatten
@@ -78,6 +78,14 @@ def test_a_service_that_cannot_be_reached_has_one_row(hostile_dir):
     assert bag(fetched, "result_offset", "page_size", "verdict") == {(0, 1000, "NO_RESPONSE"): 6}
 
 
+def test_replaying_a_recorded_fetch_gives_exactly_its_pages(spark, tmp_path):
+    quirks = [{}, {"cap": 3}, {"fails_at": 10}, {"stuck": 1}]
+    services = listed(service_url(0), *(service_url(17, **quirk) for quirk in quirks))
+    fetched = LiveServices(page_size=5, get=answer).pages(services, LOAD)
+    fetched.union(fetched).write.parquet(str(tmp_path / "pages"))
+    assert bag(RecordedServices(spark, str(tmp_path / "pages")).replay()) == bag(fetched)
+
+
 def test_a_replay_asks_for_pages_in_doubling_waves(tmp_path):
     def full(offset):
         return [feature(object_id=offset), feature(object_id=offset + 1)]

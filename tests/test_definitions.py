@@ -8,11 +8,12 @@ from refinery.operators import joins, namesakes, timeline
 from refinery.queries.definitions import defined_queries
 from tests.support.compare import assert_as_defined, run_query
 
-# The queries that choose another plan once their data is large or uneven.
+# Queries that choose another plan once their data is large or uneven.
 SIZE_DEPENDENT = [
-    "chapter_history", "chapter_rollup", "fill_missing_city", "identity_clusters",
-    "ingest_to_bronze", "last_valid_versions", "near_duplicates", "paging_audit", "presence_spells",
-    "repeated_runs", "resolve_successors", "run_changes", "run_quality", "volume_alerts",
+    "chapter_history", "chapter_rollup", "compact_bronze", "fill_missing_city",
+    "identity_clusters", "ingest_to_bronze", "last_valid_versions", "near_duplicates",
+    "paging_audit", "presence_spells", "repeated_runs", "resolve_successors", "run_changes",
+    "run_quality", "volume_alerts",
 ]
 
 

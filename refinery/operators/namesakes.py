@@ -23,7 +23,8 @@ _SHORT_NAME = 64
 _MAX_EDITS = 2
 # The points that share a name and a crowded cell are spread over this many tasks.
 _NAMESAKE_SALTS = 16
-
+# Names are compared within districts whose edge is this many times the search radius.
+_DISTRICT_REACHES = 64
 
 _POINT = ("id", "name", "longitude", "latitude")
 
@@ -48,7 +49,7 @@ def similar_neighbours(points: DataFrame, radius_m: int) -> DataFrame:
     ordinary = lookup_join(placed, crowded, ["cell"], "anti")
     candidates = _side(ordinary.where("home"), "a").join(_side(ordinary, "b"), "cell")
     if crowded.row_count:
-        namesakes = _namesakes(lookup_join(placed, crowded, ["cell"], "semi"))
+        namesakes = _namesakes(lookup_join(placed, crowded, ["cell"], "semi"), reach)
         candidates = candidates.unionByName(namesakes)
 
     distance = great_circle_m(
@@ -61,21 +62,10 @@ def similar_neighbours(points: DataFrame, radius_m: int) -> DataFrame:
     )
 
 
-def _namesakes(placed: DataFrame) -> DataFrame:
+def _namesakes(placed: DataFrame, reach: float) -> DataFrame:
     """The pairs of points in one cell, the first at home there, whose names are alike."""
-    names = store(placed.groupBy("cell", "name").count()).rows
-    keyed = names.select("cell", "name", F.explode(_name_keys(F.col("name"))).alias("key"))
-    alike = (
-        keyed.withColumnRenamed("name", "name_a")
-        .join(keyed.withColumnRenamed("name", "name_b").hint("merge"), ["cell", "key"])
-        .where((F.col("name_a") != F.col("name_b")) & (_edits() >= 0))
-        .select("cell", "name_a", "name_b")
-        .distinct()
-    )
-    shared = names.where("count > 1").selectExpr("cell", "name AS name_a", "name AS name_b")
-
     salts = F.explode(F.sequence(F.lit(0), F.lit(_NAMESAKE_SALTS - 1)))
-    seconds = alike.unionByName(shared).join(_side(placed, "b"), ["cell", "name_b"])
+    seconds = lookup_join(_side(placed, "b"), store(_alike_names(placed, reach)), ["name_b"])
     firsts = _side(placed.where("home"), "a")
     return (
         firsts.withColumn("salt", F.pmod(F.hash("id_a"), F.lit(_NAMESAKE_SALTS)))
@@ -84,6 +74,29 @@ def _namesakes(placed: DataFrame) -> DataFrame:
     )
 
 
+def _alike_names(placed: DataFrame, reach: float) -> DataFrame:
+    """Each ``name_a`` with itself and with every ``name_b`` that is alike and used in its district.
+
+    A name has hundreds of keys. Districts are far wider than cells, so that a point is seldom in
+    reach of a second one and its keys are made only once.
+    """
+    districts = cells_in_reach(with_cartesian(placed), reach, _DISTRICT_REACHES * reach)
+    names = store(districts.select("cell", "name").distinct())
+    keyed = (
+        names.spread("cell", "name")
+        .withColumn("key", F.explode(_name_keys(F.col("name"))))
+        .select("name", F.xxhash64("cell", "key").alias("key"))
+    )
+    return (
+        keyed.withColumnRenamed("name", "name_a")
+        .join(keyed.withColumnRenamed("name", "name_b").hint("merge"), "key")
+        .where((F.col("name_a") != F.col("name_b")) & (_edits() >= 0))
+        .select("name_a", "name_b")
+        .union(names.rows.select("name", "name"))
+        .distinct()
+    )
+
+
 def _name_keys(name: Column) -> Column:
     """Hashes of which two names within two edits of each other always share one.
 

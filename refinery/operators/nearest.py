@@ -57,10 +57,12 @@ def nearest_within(
         progress = Observation()
         compared = _compare(searching, store(cells), group_by, radius_m)
         compared = compared.observe(progress, F.count_if(F.size("open") > 0).alias("searching"))
-        steps.append(store(compared).rows)
+        step = store(compared)
+        steps.append(step.rows)
         if not progress.get["searching"]:
             break
-        searching = steps[-1].withColumn("parent", F.explode("open")).drop("open")
+        unsettled = step.where(F.size("open") > 0).spread("id")
+        searching = unsettled.withColumn("parent", F.explode("open")).drop("open")
         size /= _ZOOM
 
     settled = functools.reduce(DataFrame.unionByName, steps).where(F.size("open") == 0)

@@ -19,6 +19,8 @@ from refinery.functions.text import quoted
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SPREAD_ROWS_PER_TASK = 20_000
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -36,6 +38,14 @@ class Stored:
         """Keep some rows; the measured size remains an upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
+    def spread(self, *keys: str) -> DataFrame:
+        """The rows, shared by ``keys`` between enough tasks for a step that multiplies them.
+
+        Spark sizes tasks by their input, and would leave such a step to far too few.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return self.rows.repartition(max(cores, self.row_count // _SPREAD_ROWS_PER_TASK), *keys)
+
 
 def store(rows: DataFrame) -> Stored:
     """Compute and measure ``rows`` once, into a reliable checkpoint that cuts their lineage."""

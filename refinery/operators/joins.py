@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from refinery.scratch import Stored
 
-# The largest lookup, uncompressed, that is copied to every executor.
-BROADCAST_BYTES = 64 * 1024 * 1024
+# The largest lookup, uncompressed, that is copied to every executor. As a hash table, one with
+# narrow rows takes several times as much.
+BROADCAST_BYTES = 16 * 1024 * 1024
 # A key with more rows than this is split into parts of about this size.
 HOT_KEY_ROWS = 1_000_000
 # How many of the hottest keys are split. Any other key holds under 1/10,000 of the rows.
@@ -24,6 +25,7 @@ def lookup_join(
     how: str = "inner",
     *,
     count_keys_in: DataFrame | None = None,
+    key_counts: str | None = None,
 ) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, with a lookup that has few rows per key.
 
@@ -33,6 +35,7 @@ def lookup_join(
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         count_keys_in: Rows with about the same keys as ``facts`` that are cheaper to count.
+        key_counts: A column of the lookup that already says how many facts each key has.
     """
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
@@ -40,10 +43,13 @@ def lookup_join(
     if lookup.byte_count <= BROADCAST_BYTES:
         return facts.join(F.broadcast(lookup.rows), keys, how)
 
-    counted = facts if count_keys_in is None else count_keys_in
+    if key_counts is None:
+        counted = facts if count_keys_in is None else count_keys_in
+        counts = counted.groupBy(*keys).agg(F.count("*").alias("_facts"))
+    else:
+        counts = lookup.rows.select(*keys, F.col(key_counts).alias("_facts"))
     hot_keys = F.broadcast(
-        counted.groupBy(*keys)
-        .agg(F.ceil(F.count("*") / HOT_KEY_ROWS).cast("int").alias("_parts"))
+        counts.select(*keys, F.ceil(F.col("_facts") / HOT_KEY_ROWS).cast("int").alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), *keys)
         .limit(HOT_KEYS)

@@ -16,10 +16,14 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from refinery.functions.text import quoted
+from refinery.sources.folders import resolve
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPREAD_ROWS_PER_TASK = 20_000
+# The tables that this process has written. Nothing else is ever removed.
+_own_tables: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -29,6 +33,7 @@ class Stored:
     rows: DataFrame
     row_count: int
     byte_count: int
+    folder: str | None = None
 
     def select(self, *columns: str | Column) -> Stored:
         """Pick or rename columns; the measured size remains an upper bound."""
@@ -64,8 +69,19 @@ def store_as_table(rows: DataFrame, partition_by: str | None = None) -> Stored:
     """
     spark, size = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "table")
-    _measured(rows, size).write.parquet(folder, partitionBy=partition_by)
-    return Stored(spark.read.schema(rows.schema).parquet(folder), **size.get)
+    with _without_lasting_shuffles(spark):
+        _measured(rows, size).write.parquet(folder, partitionBy=partition_by)
+    _own_tables.add(folder)
+    return Stored(spark.read.schema(rows.schema).parquet(folder), **size.get, folder=folder)
+
+
+def release(*tables: Stored) -> None:
+    """Remove the files of results of ``store_as_table`` that nothing is going to read again."""
+    for table in tables:
+        if table.folder in _own_tables:
+            _own_tables.remove(table.folder)
+            file_system, path = resolve(table.rows.sparkSession, table.folder)
+            file_system.delete(path, True)
 
 
 @contextmanager
@@ -98,6 +114,17 @@ def shared_folder(spark: SparkSession) -> str:
     return _temporary_folder()
 
 
+@contextmanager
+def _without_lasting_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop a write's shuffle files at its end, not at some later garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+
+
 @functools.cache
 def _temporary_folder() -> str:
     folder = tempfile.mkdtemp(prefix="refinery-")
@@ -117,6 +144,8 @@ def _bytes_of(value: str, kind: T.DataType) -> str:
         return "8L"
     if isinstance(kind, T.StructType):
         parts = " + ".join(_bytes_of(f"{value}.{quoted(f.name)}", f.dataType) for f in kind)
+    elif isinstance(kind, T.ArrayType) and isinstance(kind.elementType, T.NumericType):
+        parts = f"8L * array_size({value})"
     elif isinstance(kind, T.ArrayType):
         item_bytes = _bytes_of("item", kind.elementType)
         parts = f"aggregate({value}, 0L, (total, item) -> total + {item_bytes})"

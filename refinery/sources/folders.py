@@ -43,7 +43,7 @@ def next_snapshot(spark: SparkSession, folder: str) -> str:
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The paths under a folder that match a glob pattern, in order."""
-    file_system, path = _resolve(spark, f"{literal_pattern(folder)}/{pattern}")
+    file_system, path = resolve(spark, f"{literal_pattern(folder)}/{pattern}")
     return sorted(match.getPath().toString() for match in file_system.globStatus(path) or [])
 
 
@@ -54,25 +54,25 @@ def literal_pattern(location: str) -> str:
 
 def holds_data(spark: SparkSession, folder: str) -> bool:
     """Whether any file under the folder has content. The marker file has none."""
-    file_system, path = _resolve(spark, folder)
+    file_system, path = resolve(spark, folder)
     return file_system.getContentSummary(path).getLength() > 0
 
 
 def absolute(spark: SparkSession, location: str) -> str:
     """The full address of a location. The catalog would read a relative one in its own way."""
-    file_system, path = _resolve(spark, location)
+    file_system, path = resolve(spark, location)
     return file_system.makeQualified(path).toString()
 
 
 def start_snapshot(spark: SparkSession, folder: str) -> str:
     """Add a finished snapshot without any data, to be filled in place, and return it."""
     snapshot = next_snapshot(spark, folder)
-    file_system, marker = _resolve(spark, f"{snapshot}/_SUCCESS")
+    file_system, marker = resolve(spark, f"{snapshot}/_SUCCESS")
     file_system.createNewFile(marker)
     return snapshot
 
 
-def _resolve(spark: SparkSession, location: str) -> tuple:
+def resolve(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path for a location. PySpark has no API of its own for folders."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -1,6 +1,7 @@
 """Follow links over any number of steps, in a number of passes that is only their logarithm.
 
-Each pass is stored, which keeps the plans short and lets the job outlive its executors.
+Each pass is stored until the next one is, which keeps the plans short and lets the job outlive its
+executors.
 """
 
 from __future__ import annotations
@@ -9,7 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
-from refinery.scratch import Stored, store_as_table
+from refinery.scratch import Stored, release, store_as_table
 
 
 def follow_chains(links: DataFrame) -> Stored:
@@ -37,6 +38,7 @@ def follow_chains(links: DataFrame) -> Stored:
         everyone = moved.unionByName(reach.rows.where("arrived"))
         left = F.count_if(~F.col("arrived")).alias("under_way")
         reach = store_as_table(everyone.observe(progress, left))
+        release(onward)
         if progress.get["under_way"] == under_way:
             break
         under_way = progress.get["under_way"]
@@ -65,28 +67,31 @@ def connected_components(edges: DataFrame) -> Stored:
             remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
         ).select("node", F.col("final").alias("component"))
         phases.append(roots)
-        shrunk = _relabel(_relabel(remaining.rows, "a", roots), "b", roots, remaining.rows)
-        remaining = store_as_table(_distinct_edges(shrunk))
+        shrunk = relabel(relabel(remaining.rows, "a", roots), "b", roots, remaining.rows)
+        before, remaining = remaining, store_as_table(_distinct_edges(shrunk))
+        release(before)
 
     if not phases:
         return remaining.select(F.col("a").alias("node"), F.col("b").alias("component"))
     labels = phases.pop()
     for earlier in reversed(phases):
-        merged = _relabel(earlier.rows, "component", labels).unionByName(labels.rows)
-        labels = store_as_table(merged)
+        merged = relabel(earlier.rows, "component", labels).unionByName(labels.rows)
+        later, labels = labels, store_as_table(merged)
+        release(earlier, later)
+    release(remaining)
     return labels
 
 
-def _distinct_edges(edges: DataFrame) -> DataFrame:
-    """Each edge once, from its greater id ``a`` to its lesser id ``b``."""
-    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    return ordered.where("a != b").distinct()
-
-
-def _relabel(
+def relabel(
     rows: DataFrame, column: str, labels: Stored, count_keys_in: DataFrame | None = None
 ) -> DataFrame:
     """Replace the ids in ``column`` that have a label by that label."""
     lookup = labels.select(F.col("node").alias(column), F.col("component").alias("_label"))
     joined = lookup_join(rows, lookup, [column], "left", count_keys_in=count_keys_in)
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")
+
+
+def _distinct_edges(edges: DataFrame) -> DataFrame:
+    """Each edge once, from its greater id ``a`` to its lesser id ``b``."""
+    ordered = edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    return ordered.where("a != b").distinct()

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from refinery.operators.joins import lookup_join
 from refinery.scratch import store_as_table
 
+TILE = ("group", "left_block", "right_block")
+
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns into the struct ``row``, out of the way of the ``working`` ones."""
@@ -42,6 +44,28 @@ def with_sum_before(rows: DataFrame, key: str, order: Sequence[str], weight: str
     return placed.withColumn("before", F.col("before") + F.col("_start")).drop("_range", "_start")
 
 
+def tiled(
+    left: DataFrame, right: DataFrame, weight: Column, block_weight: int
+) -> tuple[DataFrame, DataFrame]:
+    """Deal out two sides so that each left and right ``node`` of a ``group`` share one ``TILE``.
+
+    Each side of a group is hashed into blocks of about ``block_weight``, and every block is copied
+    once for each block of the other side. However large a group is, no tile is.
+    """
+
+    def counted(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("group").agg(F.ceil(F.sum(weight) / block_weight).alias(name))
+
+    def dealt(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = lookup_join(side, blocks, ["group"])
+        placed = placed.withColumn(own, F.pmod(F.xxhash64("node"), own))
+        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+
+    sides = TILE[1:]
+    blocks = store_as_table(counted(left, sides[0]).join(counted(right, sides[1]), "group"))
+    return dealt(left, *sides), dealt(right, *reversed(sides))
+
+
 def _sum_before(weight: str, keys: Sequence[str], order: Sequence[str]) -> Column:
     so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return F.sum(weight).over(so_far) - F.col(weight)

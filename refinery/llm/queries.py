@@ -10,10 +10,15 @@ from pyspark.sql import functions as F
 
 from refinery.llm import bpe
 from refinery.llm.chat import format_chats
+from refinery.llm.lines import remove_similar_lines
+from refinery.llm.minhash import MinMaxHashing, near_duplicate_groups
 from refinery.llm.mixing import mix_sources
+from refinery.llm.nn_descent import near_duplicate_vectors
 from refinery.llm.quality import fit_quality, score_quality
+from refinery.llm.search import top_k
 from refinery.llm.substrings import remove_repeated_passages
 from refinery.llm.toxicity import fit_chain, score_toxicity
+from refinery.llm.vectors import is_finite
 from refinery.sources.datasets import dataset_path
 
 VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -32,6 +37,30 @@ def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.read(Path(folder or os.environ["TOKENIZER_DIR"]) / VOCABULARY_FILE)
 
 
+def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
+    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.95).vectors
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are like an earlier line, and how many those were."""
+    return remove_similar_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
+def inner_product_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best matches of every hundredth vector, with components in whole 1024ths."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    steps = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = vectors.withColumn("embedding", F.when(is_finite(), steps))
+    return top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def document_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by four-word shingles, and whether it is kept."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, 0.8, MinMaxHashing(shingle_words=4))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the passages that occurred before, and what was cut."""
     documents = read_table(spark, data_dir, "documents")

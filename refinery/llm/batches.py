@@ -19,14 +19,20 @@ def utf8(text: str) -> Column:
     return F.coalesce(F.col(text).cast("binary"), F.lit(b""))
 
 
-def in_pieces(convert: Callable[[pa.Array], pa.Array], values: Column, result_type: str) -> Column:
-    """Apply ``convert`` to a binary or array column without nulls, ``PIECE_SIZE`` at a time."""
+def in_pieces(
+    convert: Callable[..., pa.Array], values: Column, result_type: str, *further: Column
+) -> Column:
+    """Apply ``convert`` to a binary or array column without nulls, ``PIECE_SIZE`` at a time.
 
-    def convert_batch(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([convert(piece) for piece in _pieces(batch)])
+    The same rows of any ``further`` columns are passed along.
+    """
+
+    def convert_batch(*columns: pa.Array) -> pa.Array:
+        pieces = ([column[rows] for column in columns] for rows in _pieces(columns[0]))
+        return pa.concat_arrays([convert(*piece) for piece in pieces])
 
     # Without this mark, Spark would run the function once more for a filter on its result.
-    return F.arrow_udf(convert_batch, result_type).asNondeterministic()(values)
+    return F.arrow_udf(convert_batch, result_type).asNondeterministic()(values, *further)
 
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
@@ -61,12 +67,12 @@ def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
 
 
-def _pieces(batch: pa.Array) -> Iterator[pa.Array]:
+def _pieces(batch: pa.Array) -> Iterator[slice]:
     size_of = pc.list_value_length if pa.types.is_list(batch.type) else pc.binary_length
     # Every row counts for a little, so that many empty values are cut into pieces as well.
     offsets = offsets_of(size_of(batch).to_numpy() + 64)
     start = 0
     while start < len(batch):
         end = max(start + 1, np.searchsorted(offsets, offsets[start] + PIECE_SIZE, "right") - 1)
-        yield batch.slice(start, end - start)
+        yield slice(start, end)
         start = end

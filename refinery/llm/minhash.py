@@ -9,21 +9,21 @@ agree in a band of the signature are confirmed on their full sets.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest, xxh3_128_digest
+from xxhash import xxh3_128_digest
 
-from refinery.llm.batches import in_pieces, lists_of, struct_array, utf8
+from refinery.llm.batches import in_pieces, lists_of, offsets_of, struct_array, utf8
 from refinery.llm.frames import packed, unpacked
 from refinery.llm.linking import Jaccard, document_key, later_members
+from refinery.llm.words import Words, mixed
 from refinery.operators.joins import lookup_join
 from refinery.scratch import Stored, release, store_as_table
 
-_SHINGLES_AT_ONCE = 1024
-
 
 @dataclass(frozen=True)
 class MinMaxHashing:
@@ -42,34 +42,37 @@ class MinMaxHashing:
         if self.permutations % self.rows_per_band:
             raise ValueError("The permutations must fill whole bands")
 
-    def shingles(self, text: bytes) -> np.ndarray:
-        """The sorted, distinct 64-bit hashes of a text's shingles.
+    def shingle_sets(self, texts: list[bytes]) -> list[np.ndarray]:
+        """For each text, the sorted, distinct 64-bit hashes of its shingles.
 
         Words lie between ASCII white space, and A to Z count as lower case. A text with too few
         words is a single shingle, and one without words has none.
         """
-        words = text.lower().split()
-        hashes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
-        if not words:
-            return hashes.view(np.int64)
-        windows = np.lib.stride_tricks.sliding_window_view(hashes, min(len(words), self.shingle_words))
-        ordered = np.sort(_combined(windows))
-        return ordered[np.append(True, ordered[1:] != ordered[:-1])]
+        words, width = Words.of([text.lower() for text in texts]), self.shingle_words
+        hashes = np.append(words.hashes(), np.zeros(width, np.uint64))
+        starting_at = _combined(np.lib.stride_tricks.sliding_window_view(hashes, width))
+
+        def set_of(first: int, end: int) -> np.ndarray:
+            if end - first < width:
+                return _combined(hashes[None, first:end])[: end - first]
+            ordered = np.sort(starting_at[first : end - width + 1])
+            return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
+
+        return [set_of(*span) for span in pairwise(words.offsets.tolist())]
 
     def signatures(self, sets: list[np.ndarray]) -> np.ndarray:
-        """For each set, the minima under all permutations followed by the maxima."""
+        """For each set, the minima under all permutations followed by the maxima; 0 if empty."""
         random = np.random.default_rng(self.seed)
-        factors, shifts = random.integers(1 << 32, size=(2, self.permutations, 1), dtype=np.uint32)
-        factors |= 1
-        least = np.full((len(sets), self.permutations), np.iinfo(np.uint32).max, np.uint32)
-        greatest = np.zeros_like(least)
-        for shingles, low, high in zip(sets, least, greatest, strict=True):
-            for start in range(0, len(shingles), _SHINGLES_AT_ONCE):
-                permuted = factors * shingles[start : start + _SHINGLES_AT_ONCE].astype(np.uint32)
-                permuted += shifts
-                np.minimum(low, permuted.min(axis=1), out=low)
-                np.maximum(high, permuted.max(axis=1), out=high)
-        return np.hstack([least, greatest])
+        permutations = random.integers(1 << 32, size=(self.permutations, 2), dtype=np.uint32)
+        shingles, offsets = np.concatenate(sets).astype(np.uint32), offsets_of([*map(len, sets)])
+        filled = np.flatnonzero(np.diff(offsets))
+        extremes = np.zeros((2, self.permutations, len(sets)), np.uint32)
+        for (factor, shift), least, greatest in zip(permutations, *extremes, strict=True):
+            permuted = shingles * (factor | 1)
+            permuted += shift
+            least[filled] = np.minimum.reduceat(permuted, offsets[filled])
+            greatest[filled] = np.maximum.reduceat(permuted, offsets[filled])
+        return extremes.reshape(-1, len(sets)).T
 
     def buckets(self, signatures: np.ndarray) -> np.ndarray:
         """For each signature, a bucket for each band."""
@@ -109,7 +112,7 @@ def _sign_and_link(
     """Each row's ``digest`` of its set, and the ``keeper`` id of every digest that is not alone."""
 
     def sign(texts: pa.Array) -> pa.Array:
-        sets = [hashing.shingles(text) for text in texts.to_pylist()]
+        sets = hashing.shingle_sets(texts.to_pylist())
         return struct_array(
             n_shingles=np.array([len(shingles) for shingles in sets]),
             digest=pa.array([xxh3_128_digest(shingles.tobytes()) for shingles in sets]),
@@ -117,7 +120,7 @@ def _sign_and_link(
         )
 
     def shingle(texts: pa.Array) -> pa.Array:
-        return lists_of([hashing.shingles(text) for text in texts.to_pylist()])
+        return lists_of(hashing.shingle_sets(texts.to_pylist()))
 
     def contents_of(wanted: Stored) -> DataFrame:
         nodes = wanted.select("node", F.col("first").alias("document"))
@@ -160,6 +163,5 @@ def _combined(hashes: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each sequence along the last axis."""
     combined = np.zeros(hashes.shape[:-1], np.uint64)
     for place in range(hashes.shape[-1]):
-        combined = (combined ^ hashes[..., place]) * np.uint64(0x9E3779B97F4A7C15)
-        combined ^= combined >> np.uint64(32)
+        combined = mixed(combined ^ hashes[..., place])
     return combined.view(np.int64)

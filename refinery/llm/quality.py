@@ -8,7 +8,6 @@ The model is fitted on a bounded sample; scoring is one pass over the documents
 from __future__ import annotations
 
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +24,7 @@ from refinery.llm.batches import (
 )
 from refinery.llm.frames import packed, unpacked
 from refinery.llm.training import Parameters, SampleSize, labelled_sample, minimise, sigmoid
+from refinery.llm.words import NOT_SPACE, Words, mixed
 from refinery.scratch import release
 
 # A text is cut into equal passages of at most this many words.
@@ -195,38 +195,36 @@ def initial_weights(random: np.random.Generator) -> Parameters:
 
 def describe_passages(texts: list[bytes]) -> Bags:
     """Describe every passage by its bytes, word lengths and repetition, in no language's terms."""
-    split = [text.split() for text in texts]
-    words = [word for of_text in split for word in of_text]
-    word_counts = np.array([len(of_text) for of_text in split])
+    words = Words.of(texts)
+    word_counts = np.diff(words.offsets)
     passage_counts = np.maximum(1, -(-word_counts // PASSAGE_WORDS))
     offsets = offsets_of(passage_counts)
-
-    text = np.repeat(np.arange(len(texts)), word_counts)
-    place = np.arange(len(words)) - offsets_of(word_counts)[text]
+    text, hashes = words.owners(), words.hashes()
+    place = np.arange(len(text)) - words.offsets[text]
     passage = offsets[text] + place * passage_counts[text] // word_counts[text]
-    lengths = np.fromiter(map(len, words), np.int64, len(words))
-    hashes = np.fromiter(map(crc32, words), np.int64, len(words))
     phrases = hashes
     for back in (1, 2, 3):
-        phrases = phrases * 1_000_003 + np.roll(hashes, back) * (place >= back)
+        phrases = mixed(phrases) ^ np.roll(hashes, back) * (place >= back)
 
     def shares(passages: np.ndarray, kinds: np.ndarray, kind_count: int) -> np.ndarray:
         counts = np.bincount(passages * kind_count + kinds, minlength=offsets[-1] * kind_count)
         counts = counts.reshape(-1, kind_count)
         return np.sqrt(counts / np.maximum(1, counts.sum(axis=1, keepdims=True)))
 
-    byte_kinds = _kind_of_byte()[np.frombuffer(b"".join(words), np.uint8)]
-    word_flags = (
-        (hashes == np.roll(hashes, 1)) & (place > 0),
-        _recurs(passage << 32 | hashes),
-        _recurs(phrases * len(texts) + text) & (place >= 3),
-        byte_kinds[offsets_of(lengths)[:-1]] == 1,
-        byte_kinds[offsets_of(lengths)[1:] - 1] == 0,
-    )
+    byte_kinds = _kind_of_byte()[words.units]
+    length_kinds = np.searchsorted(_WORD_LENGTHS, np.arange(_WORD_LENGTHS[-1] + 2))
+    word_flags = {
+        "same as the word before": (hashes == np.roll(hashes, 1)) & (place > 0),
+        "recurs in its passage": _recurs(hashes ^ mixed(passage.view(np.uint64))),
+        "ends a recurring phrase": _recurs(phrases ^ mixed(text.view(np.uint64))),
+        "starts in upper case": byte_kinds[words.starts] == 1,
+        "ends in lower case": byte_kinds[words.starts + words.lengths - 1] == 0,
+    }
+    in_words = byte_kinds[NOT_SPACE[words.units]]
     features = [
-        shares(np.repeat(passage, lengths), byte_kinds, len(_BYTE_KINDS) + 1),
-        shares(passage, np.searchsorted(_WORD_LENGTHS, lengths), len(_WORD_LENGTHS) + 1),
-        *(shares(passage, flag, 2)[:, 1] for flag in word_flags),
+        shares(np.repeat(passage, words.lengths), in_words, len(_BYTE_KINDS) + 1),
+        shares(passage, length_kinds.take(words.lengths, mode="clip"), len(_WORD_LENGTHS) + 1),
+        *(shares(passage, flag, 2)[:, 1] for flag in word_flags.values()),
         np.log1p(np.bincount(passage, minlength=offsets[-1])),
         np.repeat(1 / passage_counts, passage_counts),
     ]

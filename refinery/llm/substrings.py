@@ -9,55 +9,69 @@ digest, and long enough runs of later occurrences are cut out.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from refinery.llm.batches import in_pieces, list_array, lists_of, offsets_of, struct_array, utf8
+from refinery.llm.batches import in_pieces, list_array, offsets_of, run_indices, struct_array, utf8
 from refinery.llm.frames import packed, unpacked
+from refinery.llm.words import NOT_SPACE, hash_spans, mixed
 from refinery.operators.joins import lookup_join
 from refinery.scratch import Stored, release, store_as_table
 
-_GEAR = np.array([xxh3_64_intdigest(bytes([byte])) >> 48 for byte in range(256)], np.uint16)
-_IS_SPACE = np.array([bytes([byte]).isspace() for byte in range(256)])
+_GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
+_GEAR_BYTES = 16
 _CLEANED_TYPE = "text binary, repeated_bytes long, spans array<struct<start: long, end: long>>"
 
 
+@dataclass(frozen=True)
+class Chunks:
+    """The chunks of several texts in order, each with its text's number and its bytes in that."""
+
+    text_count: int
+    owners: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    digests: np.ndarray
+
+    def by_text(self, values: np.ndarray | pa.Array, chunks: np.ndarray) -> pa.ListArray:
+        """List values that belong to some of the chunks, in order, by the chunks' texts."""
+        return list_array(values, np.searchsorted(self.owners[chunks], np.arange(self.text_count + 1)))
+
+    def long_runs(self, marked: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last chunk of each run of marked ones that has at least ``min_bytes``."""
+        continues = marked & np.roll(marked, 1) & (self.starts > 0)
+        first, last = (np.flatnonzero(marked & ~np.roll(continues, step)) for step in (0, -1))
+        long = self.ends[last] - self.starts[first] >= min_bytes
+        return first[long], last[long]
+
+
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts text into chunks of about twice ``reach`` bytes, and only at its ends into fewer."""
+    """Cuts text into chunks of about twice ``reach`` bytes, and of fewer only at its ends."""
 
     reach: int = 16
 
-    def boundaries(self, text: bytes) -> np.ndarray:
-        """The offsets at which the chunks start, followed by the length of the text.
-
-        The start of a word wins over any other place, and no cut falls inside a character.
-        """
-        data = np.frombuffer(text, np.uint8)
-        rolled = _GEAR.take(data)
-        # Four doublings give what ``hash = (hash << 1) + gear[byte]`` gives byte by byte.
-        for span in (1, 2, 4, 8):
-            rolled[span:] += rolled[:-span] << span
-        merit = np.zeros(len(data) + 2 * self.reach + 1, np.int32)
-        own = merit[self.reach : self.reach + len(data)]
-        own[1:] = rolled[:-1] + (_IS_SPACE.take(data[:-1]).astype(np.int32) << 16)
-        own[data >> 6 == 2] = 0
-
-        nearby = _sliding_maximum(merit, self.reach)
-        before, after = nearby[: len(data)], nearby[self.reach + 1 :][: len(data)]
-        cuts = np.flatnonzero((own > before) & (own >= after))
-        return np.concatenate([[0], cuts, [len(data)]]) if text else np.zeros(1, np.int64)
-
-    def chunks(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The ``boundaries``, and a digest of each chunk."""
-        boundaries = self.boundaries(text)
-        digests = [xxh3_64_intdigest(text[a:b]) for a, b in pairwise(boundaries.tolist())]
-        return boundaries, np.array(digests, np.uint64).view(np.int64)
+    def chunks(self, texts: list[bytes]) -> Chunks:
+        """Cut all texts in one pass, with enough filler between them to keep them independent."""
+        gap = max(self.reach + 1, _GEAR_BYTES)
+        data = np.frombuffer(bytes(gap).join([b"", *texts, b""]), np.uint8)
+        lengths = np.array([len(text) for text in texts])
+        gaps = offsets_of(lengths + gap)
+        merit = _merit(data)
+        merit[run_indices(gaps, np.full(len(gaps), gap))] = 0
+
+        own, nearby = merit[self.reach : -self.reach], _sliding_maximum(merit, self.reach)
+        wins = (own > nearby[: len(own)]) & (own >= nearby[self.reach + 1 :])
+        wins[gaps[:-1][lengths > 0] + gap - self.reach] = True
+        cuts = np.flatnonzero(wins) + self.reach
+        owners = np.searchsorted(gaps, cuts) - 1
+        sizes = np.minimum(np.append(cuts[1:], len(data)), gaps[owners + 1]) - cuts
+        starts = cuts - gaps[owners] - gap
+        digests = hash_spans(data, cuts, sizes).view(np.int64)
+        return Chunks(len(texts), owners, starts, starts + sizes, digests)
 
 
 def remove_repeated_passages(
@@ -78,24 +92,14 @@ def remove_repeated_passages(
     """
 
     def clean_texts(texts: pa.Array, earlier: pa.Array, later: pa.Array) -> pa.Array:
-        cleaned = [
-            _clean(text.as_py(), before.values, after.values, chunker, min_bytes)
-            for text, before, after in zip(texts, earlier, later, strict=True)
-        ]
-        remains, repeated_bytes, spans = zip(*cleaned, strict=True)
-        starts, ends = np.concatenate(spans).T
-        return struct_array(
-            text=pa.array(remains, pa.binary()),
-            repeated_bytes=np.array(repeated_bytes),
-            spans=list_array(struct_array(start=starts, end=ends), offsets_of([*map(len, spans)])),
-        )
+        return _clean(texts.to_pylist(), earlier, later, chunker, min_bytes)
 
     rows = packed(documents, doc_id=F.col("doc_id"))
     known = lookup_join(rows, _shared_chunks(documents, chunker), ["doc_id"], "left")
     shared = (F.coalesce(side, F.array().cast("array<long>")) for side in ("earlier", "later"))
-    clean = F.arrow_udf(clean_texts, _CLEANED_TYPE).asNondeterministic()
+    cleaned = in_pieces(clean_texts, utf8("row.text"), _CLEANED_TYPE, *shared)
     return unpacked(
-        known.select("row", clean(utf8("row.text"), *shared).alias("cleaned")),
+        known.select("row", cleaned.alias("cleaned")),
         text=F.coalesce(F.col("cleaned.text").cast("string"), "row.text"),
         removed_bytes=F.expr("aggregate(cleaned.spans, 0L, (sum, s) -> sum + s.end - s.start)"),
         removed_spans=F.col("cleaned.spans"),
@@ -107,7 +111,9 @@ def _shared_chunks(documents: DataFrame, chunker: Chunker) -> Stored:
     """By ``doc_id``, the digests that ``earlier`` documents have too, or only ``later`` ones."""
 
     def distinct_digests(texts: pa.Array) -> pa.Array:
-        return lists_of([np.unique(chunker.chunks(text)[1]) for text in texts.to_pylist()])
+        chunks = chunker.chunks(texts.to_pylist())
+        first = np.sort(np.unique(_in_text(chunks.digests, chunks.owners), return_index=True)[1])
+        return chunks.by_text(chunks.digests[first], first)
 
     digests = in_pieces(distinct_digests, utf8("text"), "array<long>").alias("digests")
     chunked = store_as_table(documents.where("doc_id IS NOT NULL").select("doc_id", digests))
@@ -130,31 +136,49 @@ def _shared_chunks(documents: DataFrame, chunker: Chunker) -> Stored:
 
 
 def _clean(
-    text: bytes, earlier: pa.Array, later: pa.Array, chunker: Chunker, min_bytes: int
-) -> tuple[bytes | None, int, np.ndarray]:
-    """What remains of a text (None if all of it), its repeated bytes and the spans removed."""
-    boundaries, digests = chunker.chunks(text)
-    distinct, first, kind, uses = np.unique(digests, True, True, True)
-    seen = _among(distinct, earlier)[kind] | (first[kind] < np.arange(len(digests)))
-    recurring = seen | (_among(distinct, later) | (uses > 1))[kind]
-    removed = _long_runs(seen, boundaries, min_bytes)
-    repeated_bytes = int(np.diff(_long_runs(recurring, boundaries, min_bytes)).sum())
-    if not len(removed):
-        return None, repeated_bytes, removed
-    edges = [0, *removed.ravel().tolist(), len(text)]
-    remains = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
-    return remains, repeated_bytes, removed
-
-
-def _among(digests: np.ndarray, listed: pa.Array) -> np.ndarray:
-    return np.isin(digests, listed.to_numpy(), assume_unique=True, kind="sort")
-
-
-def _long_runs(marked: np.ndarray, boundaries: np.ndarray, min_bytes: int) -> np.ndarray:
-    """The start and end of each run of marked chunks that has at least ``min_bytes``."""
-    fenced = np.concatenate([[False], marked, [False]])
-    runs = boundaries[fenced[1:] != fenced[:-1]].reshape(-1, 2)
-    return runs[runs[:, 1] - runs[:, 0] >= min_bytes]
+    texts: list[bytes], earlier: pa.Array, later: pa.Array, chunker: Chunker, min_bytes: int
+) -> pa.StructArray:
+    """What remains of each text (null if all of it), its repeated bytes and the spans removed."""
+    chunks = chunker.chunks(texts)
+    distinct, first_use, kind, uses = np.unique(
+        _in_text(chunks.digests, chunks.owners), return_index=True, return_inverse=True, return_counts=True
+    )
+
+    def listed_in(digests: pa.ListArray) -> np.ndarray:
+        owners = np.repeat(np.arange(len(texts)), digests.value_lengths().to_numpy())
+        return np.isin(distinct, _in_text(digests.flatten().to_numpy(), owners), assume_unique=True)
+
+    seen = listed_in(earlier)[kind] | (first_use[kind] < np.arange(len(kind)))
+    first, last = chunks.long_runs(seen | (listed_in(later) | (uses > 1))[kind], min_bytes)
+    sizes = chunks.ends[last] - chunks.starts[first]
+    repeated_bytes = np.bincount(chunks.owners[first], sizes, len(texts)).astype(np.int64)
+    first, last = chunks.long_runs(seen, min_bytes)
+    spans = chunks.by_text(struct_array(start=chunks.starts[first], end=chunks.ends[last]), first)
+    remains = [_without(text, cut) if cut else None for text, cut in zip(texts, spans.to_pylist(), strict=True)]
+    return struct_array(text=pa.array(remains, pa.binary()), repeated_bytes=repeated_bytes, spans=spans)
+
+
+def _in_text(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Keys that are equal for equal chunks of the same text."""
+    return digests + owners
+
+
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+    edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+    return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
+
+
+def _merit(data: np.ndarray) -> np.ndarray:
+    """How good a cut before each byte is: the gear hash of the bytes that lead up to it.
+
+    The start of a word beats any other place, and the inside of a character has no merit.
+    """
+    rolled = _GEAR[data]
+    # Four doublings give what ``hash = (hash << 1) + gear[byte]`` gives byte by byte.
+    for span in (1, 2, 4, 8):
+        rolled[span:] += rolled[:-span] << span
+    after_space = (~NOT_SPACE).astype(np.uint16) << 15
+    return np.roll(rolled >> 1 | after_space[data], 1) * (data >> 6 != 2)
 
 
 def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:

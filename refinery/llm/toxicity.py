@@ -8,20 +8,19 @@ fitted on a bounded sample; scoring is one pass over the documents without a shu
 
 from __future__ import annotations
 
-from collections import Counter
+import unicodedata
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.batches import in_pieces, list_array, lists_of, struct_array, utf8
+from refinery.llm.batches import in_pieces, list_array, struct_array, utf8
 from refinery.llm.frames import packed, unpacked
 from refinery.llm.training import Parameters, SampleSize, labelled_sample, minimise, sigmoid
+from refinery.llm.words import Words, hash_spans
 from refinery.scratch import release
 
 # Everyday English words of abuse, by the kind of toxicity that they point to.
@@ -34,7 +33,7 @@ CUE_WORDS = {
 MAX_TERMS = 20_000
 MIN_EVIDENCE = 12.0
 
-_WORD = regex.compile(r"[\p{L}\p{M}]+")
+_IS_LETTER = np.array([unicodedata.category(chr(unit))[0] in "LM" for unit in range(1 << 16)])
 _STEM_LETTERS = 5
 _RIDGE = 0.1
 
@@ -161,22 +160,24 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float
 
 def _count_terms(texts: pa.Array) -> pa.StructArray:
     """The distinct words and stems of each text, each with one plus the logarithm of its count."""
-    terms, values = [], []
-    for text in texts.to_pylist():
-        words = _WORD.findall(text.decode(errors="replace").casefold())
-        counts = Counter(words)
-        counts.update([word[:_STEM_LETTERS] + "-" for word in words if len(word) > _STEM_LETTERS])
-        terms.append(_hashes(counts))
-        values.append(1 + np.log(np.fromiter(counts.values(), np.float32, len(counts))))
-    return struct_array(terms=lists_of(terms), values=lists_of(values))
+    words = _words_of([text.decode(errors="replace") for text in texts.to_pylist()])
+    owners, long = words.owners(), words.lengths > _STEM_LETTERS
+    stems = ~hash_spans(words.units, words.starts[long], np.full(long.sum(), _STEM_LETTERS))
+    uses = np.append(owners, owners[long]) << 32 | np.append(words.hashes(), stems).astype(np.uint32)
+    uses, counts = np.unique(uses, return_counts=True)
+    offsets = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
+    return struct_array(
+        terms=list_array(uses.astype(np.int32), offsets),
+        values=list_array(1 + np.log(counts.astype(np.float32)), offsets),
+    )
 
 
-def _hashes(terms: Sequence[str] | Counter[str]) -> np.ndarray:
-    return np.fromiter(map(crc32, map(str.encode, terms)), np.uint32, len(terms)).view(np.int32)
+def _words_of(texts: Sequence[str]) -> Words:
+    return Words.of([text.lower().encode("utf-16-le") for text in texts], _IS_LETTER)
 
 
 def _uses_any(texts: _Terms, words: Sequence[str]) -> np.ndarray:
-    cues = np.unique(_hashes([word.casefold() for word in words]))
+    cues = np.unique(_words_of(words).hashes().astype(np.int32))
     return texts.numbered(cues).times(np.ones(len(cues))) > 0
 
 

@@ -7,12 +7,14 @@ from collections.abc import Callable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # How many bytes or list items are worked on at once. A longer single value is a piece of its own.
 PIECE_SIZE = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def utf8(text: str) -> Column:
     """The bytes of a text column; null counts as empty."""
@@ -24,8 +26,13 @@ def in_pieces(
 ) -> Column:
     """Apply ``convert`` to a binary or array column without nulls, ``PIECE_SIZE`` at a time.
 
-    The same rows of any ``further`` columns are passed along.
+    The same rows of any ``further`` columns are passed along. A session that has not chosen a size
+    for Arrow batches gets one of a few pieces, because both the JVM and Python hold several
+    copies of a batch, and Spark's 64 MB crowd small executors.
     """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, 4 * PIECE_SIZE)
 
     def convert_batch(*columns: pa.Array) -> pa.Array:
         pieces = ([column[rows] for column in columns] for rows in _pieces(columns[0]))
@@ -64,7 +71,7 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
 
 def struct_array(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """A struct of equally long, named arrays."""
-    return pa.StructArray.from_arrays([pa.array(field) for field in fields.values()], list(fields))
+    return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 
 
 def _pieces(batch: pa.Array) -> Iterator[slice]:

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import base64
 import heapq
+from collections import defaultdict
 from collections.abc import Mapping
-from itertools import chain
+from functools import partial
+from itertools import chain, count, repeat
 from pathlib import Path
 
 import numpy as np
@@ -98,11 +100,10 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
-        split = [regex.findall(self._pattern, text) for text in texts]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.large_string()).dictionary_encode()
-        distinct = pieces.dictionary.cast(pa.large_binary()).to_pylist()
-        ids, starts, counts = self._encode_pieces(distinct)
-        uses = pieces.indices.to_numpy()
+        split = list(map(regex.compile(self._pattern).findall, texts))
+        numbers: defaultdict[str, int] = defaultdict(count().__next__)
+        uses = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
+        ids, starts, counts = self._encode_pieces(list(map(str.encode, numbers)))
         text_starts = offsets_of([len(of_text) for of_text in split])
         return ids[run_indices(starts[uses], counts[uses])], offsets_of(counts[uses])[text_starts]
 
@@ -122,7 +123,7 @@ class Vocabulary:
         buckets = np.searchsorted(MATRIX_WIDTHS, counts)
 
         # A piece that is a token is taken as it is, even if no series of merges leads to it.
-        tokens = np.fromiter((self._ranks.get(piece, -1) for piece in pieces), np.int32)
+        tokens = np.fromiter(map(self._ranks.get, pieces, repeat(-1)), np.int32, len(pieces))
         whole = tokens >= 0
         ids[starts[whole]], counts[whole], buckets[whole] = tokens[whole], 1, -1
 
@@ -202,15 +203,8 @@ def encode(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False
         packed: Give the ids as binary, in little-endian unsigned 32-bit integers as training
             shards hold them, instead of as an array.
     """
-
-    def encode_texts(texts: pa.Array) -> pa.Array:
-        ids, offsets = vocabulary.encode([t.decode(errors="replace") for t in texts.to_pylist()])
-        if packed:
-            return binary_array(ids.astype(_PACKED_ID), offsets * _PACKED_ID.itemsize)
-        return list_array(ids, offsets)
-
-    ids_type = "binary" if packed else "array<int>"
-    return documents.withColumn("token_ids", in_pieces(encode_texts, utf8("text"), ids_type))
+    ids = in_pieces(partial(_encoded, vocabulary, packed), utf8("text"), _ids_type(packed))
+    return documents.withColumn("token_ids", ids)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -220,14 +214,37 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     ``decoded`` is replaced.
     """
     packed = dict(encoded.dtypes)["token_ids"] == "binary"
+    ids = F.coalesce("token_ids", F.lit(b"") if packed else F.array().cast("array<int>"))
+    return encoded.withColumn("decoded", in_pieces(partial(_decoded, vocabulary), ids, "binary"))
 
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        if packed:
-            ids = np.frombuffer(b"".join(lists.to_pylist()), _PACKED_ID)
-            counts = pc.binary_length(lists).to_numpy() // _PACKED_ID.itemsize
-        else:
-            ids, counts = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().to_numpy()
-        return binary_array(*vocabulary.decode(ids, offsets_of(counts)))
 
-    ids = F.coalesce("token_ids", F.lit(b"") if packed else F.array().cast("array<int>"))
-    return encoded.withColumn("decoded", in_pieces(decode_ids, ids, "binary"))
+def round_trip(documents: DataFrame, vocabulary: Vocabulary, *, packed: bool = False) -> DataFrame:
+    """``encode`` followed by ``decode``, in one Python worker per task instead of two."""
+
+    def both_ways(texts: pa.Array) -> pa.Array:
+        ids = _encoded(vocabulary, packed, texts)
+        return struct_array(token_ids=ids, decoded=_decoded(vocabulary, ids))
+
+    both = in_pieces(both_ways, utf8("text"), f"token_ids {_ids_type(packed)}, decoded binary")
+    results = {name: F.col("decoded")[name] for name in ("token_ids", "decoded")}
+    return documents.withColumn("decoded", both).withColumns(results)
+
+
+def _ids_type(packed: bool) -> str:
+    return "binary" if packed else "array<int>"
+
+
+def _encoded(vocabulary: Vocabulary, packed: bool, texts: pa.Array) -> pa.Array:
+    ids, offsets = vocabulary.encode([text.decode(errors="replace") for text in texts.to_pylist()])
+    if packed:
+        return binary_array(ids.astype(_PACKED_ID), offsets * _PACKED_ID.itemsize)
+    return list_array(ids, offsets)
+
+
+def _decoded(vocabulary: Vocabulary, lists: pa.Array) -> pa.Array:
+    if pa.types.is_list(lists.type):
+        ids, counts = lists.flatten().fill_null(-1).to_numpy(), lists.value_lengths().to_numpy()
+    else:
+        ids = np.frombuffer(b"".join(lists.to_pylist()), _PACKED_ID)
+        counts = pc.binary_length(lists).to_numpy() // _PACKED_ID.itemsize
+    return binary_array(*vocabulary.decode(ids, offsets_of(counts)))

@@ -102,9 +102,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
-    vocabulary = multilingual_vocabulary()
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary, packed=True)
-    return bpe.decode(encoded.select("doc_id", "token_ids"), vocabulary).select(
+    documents = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(documents, multilingual_vocabulary(), packed=True).select(
         "doc_id",
         F.expr("octet_length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),

@@ -139,7 +139,7 @@ def fit_chain(
     return ToxicityChain((*cue_words, *categories), tuple(links))
 
 
-def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.5) -> DataFrame:
+def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float = 0.3) -> DataFrame:
     """Add ``category_scores`` (a struct), the overall ``toxicity`` and the verdict ``toxic``.
 
     Every row is scored on its own from its whole ``text``, repeated rows too. A null text counts

@@ -62,8 +62,7 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, and check that its ids decode to its text. A null text has no tokens."""
-    vocabulary = multilingual_vocabulary()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, multilingual_vocabulary()).select(
         "doc_id",
         "lang",
         "source",

@@ -9,35 +9,44 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import is_small, lookup_join
 from refinery.scratch import Stored, release, store_as_table
 
+# Steps through a broadcast table need no shuffle, so one pass takes several.
+_BROADCAST_STEPS = 4
 
-def follow_chains(links: DataFrame) -> Stored:
+
+def follow_chains(links: DataFrame, like: Stored | None = None) -> Stored:
     """Follow each ``node`` along ``target`` to the first id that has no link of its own.
 
     A node has one link at most. The result has ``node``, that ``final`` id and the ``hops`` to it;
     both are null for a node whose chain runs into a loop.
 
-    Every pass doubles how far each node has come. A pass in which no further node arrives proves
-    that the rest never will.
+    Every pass at least doubles how far each node has come. A pass in which no further node arrives
+    proves that the rest never will.
+
+    Args:
+        like: A table that is no smaller than the links, by which their first write is sized.
     """
-    reach = store_as_table(links.selectExpr("node", "target", "1L AS hops", "false AS arrived"))
+    start = links.selectExpr("node", "target", "1L AS hops", "false AS arrived")
+    reach = like.derive(start) if like else store_as_table(start)
     under_way = reach.row_count
     while under_way:
         onward = reach.select(
             F.col("node").alias("target"), F.struct("target", "hops", "arrived").alias("onward")
         )
-        moved = lookup_join(reach.rows.where("NOT arrived"), onward, ["target"], "left").select(
-            "node",
-            F.coalesce("onward.target", "target").alias("target"),
-            (F.col("hops") + F.coalesce("onward.hops", F.lit(0))).alias("hops"),
-            F.coalesce("onward.arrived", F.lit(True)).alias("arrived"),
-        )
+        moved = reach.rows.where("NOT arrived")
+        for _ in range(_BROADCAST_STEPS if is_small(onward) else 1):
+            moved = lookup_join(moved, onward, ["target"], "left").selectExpr(
+                "node",
+                "coalesce(onward.target, target) AS target",
+                "hops + coalesce(onward.hops, 0) AS hops",
+                "coalesce(onward.arrived, true) AS arrived",
+            )
         progress = Observation()
         everyone = moved.unionByName(reach.rows.where("arrived"))
         left = F.count_if(~F.col("arrived")).alias("under_way")
-        reach = store_as_table(everyone.observe(progress, left))
+        reach = reach.derive(everyone.observe(progress, left))
         release(onward)
         if progress.get["under_way"] == under_way:
             break
@@ -51,7 +60,7 @@ def follow_chains(links: DataFrame) -> Stored:
     )
 
 
-def connected_components(edges: DataFrame) -> Stored:
+def connected_components(edges: DataFrame, like: Stored | None = None) -> Stored:
     """Label ids with the least id that they are connected to, over edges between ``a`` and ``b``.
 
     The result has ``node`` and ``component``. It leaves out the least id of each component, which
@@ -59,16 +68,18 @@ def connected_components(edges: DataFrame) -> Stored:
 
     In each phase every id points at its least neighbour, the trees that this forms shrink to their
     roots, and only the edges between different trees go on. Any two phases halve the ids left.
+
+    Args:
+        like: A table that is no smaller than the edges, by which their first write is sized.
     """
     phases: list[Stored] = []
-    remaining = store_as_table(_distinct_edges(edges))
+    remaining = (like.derive if like else store_as_table)(_distinct_edges(edges))
     while remaining.row_count:
-        roots = follow_chains(
-            remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
-        ).select("node", F.col("final").alias("component"))
+        least = remaining.rows.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("target"))
+        roots = follow_chains(least, remaining).select("node", F.col("final").alias("component"))
         phases.append(roots)
         shrunk = relabel(relabel(remaining.rows, "a", roots), "b", roots, remaining.rows)
-        before, remaining = remaining, store_as_table(_distinct_edges(shrunk))
+        before, remaining = remaining, remaining.derive(_distinct_edges(shrunk))
         release(before)
 
     if not phases:
@@ -76,7 +87,7 @@ def connected_components(edges: DataFrame) -> Stored:
     labels = phases.pop()
     for earlier in reversed(phases):
         merged = relabel(earlier.rows, "component", labels).unionByName(labels.rows)
-        later, labels = labels, store_as_table(merged)
+        later, labels = labels, earlier.derive(merged)
         release(earlier, later)
     release(remaining)
     return labels

@@ -1,10 +1,10 @@
-"""A join that holds up when one key has a large share of the rows."""
+"""Joins that hold up when one key has a large share of the rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.scratch import Stored
@@ -16,6 +16,13 @@ BROADCAST_BYTES = 16 * 1024 * 1024
 HOT_KEY_ROWS = 1_000_000
 # How many of the hottest keys are split. Any other key holds under 1/10,000 of the rows.
 HOT_KEYS = 10_000
+# In a join of many rows with many, so many left rows of a key are paired in one place.
+PAIRED_ROWS = 64
+
+
+def is_small(lookup: Stored) -> bool:
+    """Whether a table's measured size allows it to be broadcast."""
+    return lookup.byte_count <= BROADCAST_BYTES
 
 
 def lookup_join(
@@ -40,7 +47,7 @@ def lookup_join(
     if how not in ("inner", "left", "semi", "anti"):
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
-    if lookup.byte_count <= BROADCAST_BYTES:
+    if is_small(lookup):
         return facts.join(F.broadcast(lookup.rows), keys, how)
 
     if key_counts is None:
@@ -62,3 +69,24 @@ def lookup_join(
     copied = lookup.rows.join(hot_keys, keys, "left")
     copied = copied.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))).drop("_parts")
     return salted.join(copied.hint("merge"), [*keys, "_salt"], how).drop("_salt")
+
+
+def pair_join(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    A key's left rows are hashed by ``left_id`` into as many parts as their number calls for, and
+    its right rows are copied to each part. No task so produces all the pairs of a large key.
+    """
+    keys, parts = list(keys), F.coalesce("_pieces", F.lit(1))
+    counted = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    large = store(
+        counted.withColumn("_pieces", F.ceil(F.col("_rows") / PAIRED_ROWS)).where("_pieces > 1")
+    )
+
+    def with_piece(side: DataFrame, piece: Column) -> DataFrame:
+        sized = lookup_join(side, large, keys, "left", key_counts="_rows")
+        return sized.withColumn("_piece", piece).drop("_rows", "_pieces")
+
+    hashed = with_piece(left, F.pmod(F.xxhash64(left_id), parts))
+    copied = with_piece(right, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return hashed.join(copied.hint("merge"), [*keys, "_piece"]).drop("_piece")

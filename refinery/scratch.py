@@ -22,6 +22,9 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _SPREAD_ROWS_PER_TASK = 20_000
+# A small table is written by one task for each least size, and a large one for each usual size.
+_LEAST_BYTES_PER_TASK = 512 * 1024
+_USUAL_BYTES_PER_TASK = 8 * 1024 * 1024
 # The tables that this process has written. Nothing else is ever removed.
 _own_tables: set[str] = set()
 
@@ -43,6 +46,15 @@ class Stored:
         """Keep some rows; the measured size remains an upper bound."""
         return replace(self, rows=self.rows.where(condition))
 
+    def derive(self, rows: DataFrame) -> Stored:
+        """``store_as_table`` for ``rows`` that take about as much work as these, or less.
+
+        Whatever the number of shuffle partitions, a small table is then written as a few files.
+        """
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        few = min(cores, 1 + self.byte_count // _LEAST_BYTES_PER_TASK)
+        return store_as_table(rows.coalesce(max(few, self.byte_count // _USUAL_BYTES_PER_TASK)))
+
     def spread(self, *keys: str) -> DataFrame:
         """The rows, shared by ``keys`` between enough tasks for a step that multiplies them.
 

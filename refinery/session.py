@@ -14,6 +14,8 @@ _SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Compressed JSON costs far more to parse than to open, so small inputs are worth splitting.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job of many steps has more generated classes than Spark remembers by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression takes longer than building the plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

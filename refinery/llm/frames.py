@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
-from refinery.scratch import store_as_table
+from refinery.scratch import Stored, store_as_table
 
 TILE = ("group", "left_block", "right_block")
 
@@ -36,18 +36,18 @@ def with_sum_before(rows: DataFrame, key: str, order: Sequence[str], weight: str
     """
     ranges = store_as_table(
         rows.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
-    ).rows
-    totals = ranges.groupBy(key, "_range").agg(F.sum(weight).alias(weight))
+    )
+    totals = ranges.rows.groupBy(key, "_range").agg(F.sum(weight).alias(weight))
     starts = totals.select(key, "_range", _sum_before(weight, [key], ["_range"]).alias("_start"))
-    within = ranges.withColumn("before", _sum_before(weight, [key, "_range"], order))
-    placed = lookup_join(within, store_as_table(starts), [key, "_range"], count_keys_in=ranges)
+    within = ranges.rows.withColumn("before", _sum_before(weight, [key, "_range"], order))
+    placed = lookup_join(within, ranges.derive(starts), [key, "_range"], count_keys_in=ranges.rows)
     return placed.withColumn("before", F.col("before") + F.col("_start")).drop("_range", "_start")
 
 
 def tiled(
-    left: DataFrame, right: DataFrame, weight: Column, block_weight: int
+    left: DataFrame, right: DataFrame, weight: Column, block_weight: int, source: Stored
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal out two sides so that each left and right ``node`` of a ``group`` share one ``TILE``.
+    """Deal out rows of a ``source`` so that a ``group``'s each left and right ``node`` share a tile.
 
     Each side of a group is hashed into blocks of about ``block_weight``, and every block is copied
     once for each block of the other side. However large a group is, no tile is.
@@ -62,7 +62,7 @@ def tiled(
         return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
 
     sides = TILE[1:]
-    blocks = store_as_table(counted(left, sides[0]).join(counted(right, sides[1]), "group"))
+    blocks = source.derive(counted(left, sides[0]).join(counted(right, sides[1]), "group"))
     return dealt(left, *sides), dealt(right, *reversed(sides))
 
 

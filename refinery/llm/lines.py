@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import random
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +22,7 @@ from refinery.operators.joins import lookup_join
 from refinery.scratch import Stored, release, store_as_table
 
 # In a fixed-width encoding, a shingle can be cut out without walking the line up to it.
-_ENCODING, _CHARACTER_BYTES = "UTF-32", 4
+_ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 # Handing the aggregate several shingles per row halves the cost of a signature.
 _SHINGLES_PER_ROW = 16
 _PADDING = " \t\r\f\v"
@@ -30,7 +32,7 @@ _PADDING = " \t\r\f\v"
 class LineHashing:
     """How lines are shingled and banded.
 
-    With the defaults, 99% of the pairs with a similarity of 0.8 share a band, and 99.99% at 0.9.
+    A character outside Unicode's basic plane, such as an emoji, counts as two. With the defaults, 99% of the pairs with a similarity of 0.8 share a band, and 99.99% at 0.9.
     """
 
     shingle_chars: int = 8
@@ -43,10 +45,10 @@ class LineHashing:
 
         def of_encoded(encoded: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(encoded), F.lit(_CHARACTER_BYTES))
-            return F.array_distinct(F.transform(starts, lambda at: self._hashed(encoded, at)))
+            return F.transform(starts, lambda at: self._hashed(encoded, at))
 
         # As the argument of a function, the line is encoded once and not for each shingle.
-        return F.transform(F.array(F.encode(line, _ENCODING)), of_encoded)[0]
+        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), of_encoded)[0])
 
     def banded(self, lines: DataFrame, keys: list[str]) -> DataFrame:
         """The ``keys`` of each ``line`` with its ``buckets``, one for each band."""
@@ -102,7 +104,7 @@ def remove_similar_lines(
     distinct = _distinct_lines(keyed, hashing)
 
     def contents_of(wanted: Stored) -> DataFrame:
-        places = store_as_table(
+        places = wanted.derive(
             wanted.rows.groupBy("first.document").agg(
                 F.collect_list(F.struct("node", "first.position")).alias("places")
             )
@@ -112,14 +114,14 @@ def remove_similar_lines(
         return picked.select("node", _trimmed(F.get("lines", "position")).alias("content"))
 
     later = later_members(distinct, contents_of, Jaccard(threshold, hashing.shingles))
-    staying = store_as_table(
-        distinct.rows.join(later.rows, "node", "anti")
+    staying = distinct.derive(
+        lookup_join(distinct.rows, later, ["node"], "anti", count_keys_in=later.rows)
         .groupBy("first.document")
         .agg(F.collect_list("first.position").alias("staying"))
     )
     release(distinct, later)
     rows = packed(documents, document=document_key())
-    return _rewritten(lookup_join(rows, staying, ["document"], "left"))
+    return _rewritten(rows.join(staying.rows, "document", "left"))
 
 
 def _split(text: str) -> Column:
@@ -127,7 +129,9 @@ def _split(text: str) -> Column:
 
 
 def _trimmed(line: Column) -> Column:
-    return F.btrim(line, F.lit(_PADDING))
+    """``btrim`` indexes every character first, so it is spared the lines that need none."""
+    padded = (test(space) for space in _PADDING for test in (line.startswith, line.endswith))
+    return F.when(reduce(or_, padded), F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
 def _distinct_lines(keyed: DataFrame, hashing: LineHashing) -> Stored:

@@ -3,10 +3,10 @@
 1. Every member of a bucket is compared with the bucket's most central member, its leader. That
    joins up a group of near copies of any size with one comparison each.
 2. Union-find turns the confirmed links into components.
-3. Where a leader's followers still lie in several components, more links may hide among them. A
-   member that shares too few shingles with the other components is ruled out by counting, which
-   disposes of texts that have only boilerplate in common. The rest meet in bounded tiles, where a
-   bitmap bound spares nearly all pairs the full comparison.
+3. Where a leader's followers still lie in several components, more links may hide among them. They
+   meet in bounded tiles, where a bitmap bound spares nearly all pairs the full comparison. In a
+   group that needs many tiles, members that share too few shingles with the other components are
+   first ruled out by counting, which disposes of texts that have only boilerplate in common.
 
 Both bounds are exact, so any two sets that share a bucket and reach the threshold end up in one
 component. Only built-in expressions are used.
@@ -24,10 +24,12 @@ from pyspark.sql import functions as F
 from refinery.llm.frames import TILE, tiled
 from refinery.operators.graph import connected_components, relabel
 from refinery.operators.joins import lookup_join
-from refinery.scratch import Stored, release, store_as_table
+from refinery.scratch import Stored, release
 
 # How many shingles each side of a tile holds. A small set counts as a thousandth of that.
 TILE_SHINGLES = 1 << 19
+# Beyond this many members, counting a group's shingles costs less than testing all its bitmaps.
+LARGE_GROUP = 4096
 
 _BITMAP_WORDS = 16
 
@@ -75,11 +77,13 @@ def later_members(
             asked only for the sets that share a bucket.
     """
     candidates = _sharing_buckets(sets)
+    if not candidates.row_count:
+        return candidates.select("node", F.col("first").alias("keeper"))
     spokes = _spokes(candidates)
-    contents = store_as_table(
+    contents = sets.derive(
         contents_of(candidates.select("node", "first")).dropDuplicates(["node"])
     )
-    around_leaders = connected_components(_confirmed_spokes(spokes, contents, similarity))
+    around_leaders = connected_components(_confirmed_spokes(spokes, contents, similarity), spokes)
     labellings = [around_leaders]
     doubtful = _doubtful_followers(spokes, around_leaders)
     if doubtful.row_count:
@@ -88,13 +92,13 @@ def later_members(
     labelled = candidates.rows.select("node", "first", F.col("node").alias("component"))
     for labels in labellings:
         labelled = relabel(labelled, "component", labels)
-    keepers = store_as_table(
+    keepers = candidates.derive(
         labelled.groupBy("component")
         .agg(F.min("first").alias("keeper"), F.count("*").alias("members"))
         .where("members > 1")
     )
     linked = lookup_join(labelled, keepers, ["component"], key_counts="members")
-    later = store_as_table(linked.where("first != keeper").select("node", "keeper"))
+    later = candidates.derive(linked.where("first != keeper").select("node", "keeper"))
     release(candidates, spokes, contents, doubtful, keepers, *labellings)
     return later
 
@@ -102,8 +106,8 @@ def later_members(
 def _sharing_buckets(sets: Stored) -> Stored:
     """The sets that are not alone in all buckets, with the shared ones and their total size."""
     members = sets.rows.select("node", "first", F.explode("buckets").alias("bucket"))
-    shared = store_as_table(members.groupBy("bucket").count().where("count > 1"))
-    candidates = store_as_table(
+    shared = sets.derive(members.groupBy("bucket").count().where("count > 1"))
+    candidates = sets.derive(
         lookup_join(members, shared, ["bucket"], key_counts="count")
         .groupBy("node", "first")
         .agg(F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality"))
@@ -115,14 +119,14 @@ def _sharing_buckets(sets: Stored) -> Stored:
 def _spokes(candidates: Stored) -> Stored:
     """Each ``node`` with each different ``leader`` of its buckets."""
     members = candidates.rows.withColumn("bucket", F.explode("buckets"))
-    leaders = store_as_table(
+    leaders = candidates.derive(
         members.groupBy("bucket").agg(
             F.max_by("node", F.struct("centrality", "first")).alias("leader"),
             F.count("*").alias("count"),
         )
     )
     led = lookup_join(members.select("node", "bucket"), leaders, ["bucket"], key_counts="count")
-    spokes = store_as_table(led.where("node != leader").select("node", "leader").distinct())
+    spokes = candidates.derive(led.where("node != leader").select("node", "leader").distinct())
     release(leaders)
     return spokes
 
@@ -153,9 +157,9 @@ def _doubtful_followers(spokes: Stored, labels: Stored) -> Stored:
         .where("divided")
         .selectExpr("leader", "count", "leader AS group")
     )
-    leaders = store_as_table(relabel(divided, "group", labels))
+    leaders = spokes.derive(relabel(divided, "group", labels))
     grouped = lookup_join(followers, leaders, ["leader"], key_counts="count")
-    doubtful = store_as_table(grouped.select("group", "node", "component").distinct())
+    doubtful = spokes.derive(grouped.select("group", "node", "component").distinct())
     release(leaders)
     return doubtful
 
@@ -169,6 +173,7 @@ def _across_components(doubtful: Stored, contents: Stored, similarity: Jaccard)
         members,
         F.greatest("size", F.lit(TILE_SHINGLES // 1000)),
         TILE_SHINGLES,
+        hopeful,
     )
 
     # Each differing bit, and each shingle that no other component has, is in just one of the sets.
@@ -181,41 +186,52 @@ def _across_components(doubtful: Stored, contents: Stored, similarity: Jaccard)
         similarity.links("a.shingles", "b.shingles"),
     ]
     links = left.alias("a").join(right.alias("b").hint("merge"), linked)
-    labels = connected_components(links.selectExpr("a.component AS a", "b.component AS b"))
+    labels = connected_components(links.selectExpr("a.component AS a", "b.component AS b"), doubtful)
     release(hopeful)
     return labels
 
 
 def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) -> Stored:
-    """The members that share enough shingles with their group's other components for a link.
+    """The members that may share enough shingles with their group's other components for a link.
 
-    Each has its ``size``, the number of ``shared`` shingles, and a parity ``bitmap`` of those.
+    Each has its ``size``, how many shingles may be ``shared``, and a parity ``bitmap`` of those.
     """
-    members = store_as_table(doubtful.rows.join(contents.rows, "node"))
-    sized = F.array(F.struct(similarity.shingles(F.col("content")).alias("shingles")))
-    uses = (
-        members.spread("node")
-        .select("group", "node", "component", F.inline_outer(sized))
-        .withColumn("size", F.size("shingles"))
-        .select("group", "node", "component", "size", F.explode("shingles").alias("shingle"))
-        .withColumn("shingle", F.xxhash64("group", "shingle"))
-    )
-    shared = store_as_table(
-        uses.groupBy("shingle")
-        .agg(F.count("*").alias("count"), F.expr("min(component) < max(component) AS shared"))
-        .where("shared")
-        .drop("shared")
+    large = doubtful.derive(doubtful.rows.groupBy("group").count().where(F.col("count") > LARGE_GROUP))
+    members = contents.derive(
+        lookup_join(doubtful.rows, large, ["group"], "left", key_counts="count").join(contents.rows, "node")
     )
+
+    def uses_of(some: Stored) -> DataFrame:
+        once = F.array(F.struct(similarity.shingles(F.col("content")).alias("shingles")))
+        return (
+            some.spread("node")
+            .select("group", "node", "component", F.inline_outer(once))
+            .withColumn("size", F.size("shingles"))
+            .select("group", "node", "component", "size", F.explode("shingles").alias("shingle"))
+            .withColumn("shingle", F.xxhash64("group", "shingle"))
+        )
+
+    uses, used = uses_of(members.where(F.isnull("count"))), [large, members]
+    if large.row_count:
+        counted = uses_of(members.where(F.isnotnull("count")))
+        shared = members.derive(
+            counted.groupBy("shingle")
+            .agg(F.count("*").alias("count"), F.expr("min(component) < max(component) AS shared"))
+            .where("shared")
+            .drop("shared")
+        )
+        uses = uses.unionByName(lookup_join(counted, shared, ["shingle"], "semi", key_counts="count"))
+        used.append(shared)
+
     words = (
-        F.expr(f"bit_xor(if(pmod(shingle >> 6, {_BITMAP_WORDS}) = {i}, 1L << (shingle & 63), 0))")
+        F.expr(f"bit_xor(if((shingle >> 6) & {_BITMAP_WORDS - 1} = {i}, 1L << (shingle & 63), 0))")
         for i in range(_BITMAP_WORDS)
     )
     sketches = (
-        lookup_join(uses, shared, ["shingle"], "semi", key_counts="count")
-        .groupBy("group", "node", "size")
+        uses.groupBy("group", "node", "size")
         .agg(F.count("*").alias("shared"), F.array(*words).alias("bitmap"))
         .where(similarity.reached(F.col("shared"), F.col("size") + F.col("shared")))
     )
-    hopeful = store_as_table(members.rows.join(sketches, ["group", "node"]))
-    release(members, shared)
+    hopeful = members.derive(members.rows.drop("count").join(sketches, ["group", "node"]))
+    release(*used)
     return hopeful

@@ -100,7 +100,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with their columns unchanged."""
     signed, keepers = _sign_and_link(documents, threshold, hashing)
-    dropped = store_as_table(_verdicts(signed, keepers).where("NOT kept").select("document").distinct())
+    dropped = signed.derive(_verdicts(signed, keepers).where("NOT kept").select("document").distinct())
     release(signed, keepers)
     rows = packed(documents, document=document_key())
     return unpacked(lookup_join(rows, dropped, ["document"], "anti"))
@@ -131,14 +131,14 @@ def _sign_and_link(
     keyed = documents.select(document_key().alias("document"), "text")
     signature = in_pieces(sign, utf8("text"), "n_shingles long, digest binary, buckets array<long>")
     signed = store_as_table(keyed.withColumn("signed", signature).select("document", "signed.*"))
-    sets = store_as_table(
+    sets = signed.derive(
         signed.rows.where("n_shingles > 0 AND document.doc_id IS NOT NULL")
         .groupBy("digest")
         .agg(F.min("document").alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
     later = later_members(sets, contents_of, similarity)
-    keepers = store_as_table(
+    keepers = sets.derive(
         sets.rows.join(later.rows, "node", "left")
         .where("copies > 1 OR keeper IS NOT NULL")
         .select("digest", "copies", F.coalesce("keeper", "first")["doc_id"].alias("keeper"))

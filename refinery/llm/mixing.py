@@ -118,10 +118,10 @@ def mix_sources(
     budget = int(min(budget, max_epochs * available)) if available else 0
     exponent = sizes.exponent(target_entropy, max_epochs, budget)
     weight = F.try_divide(F.pow("total", F.lit(exponent)), F.lit(sizes.normaliser(exponent)))
-    budgets = store_as_table(
+    budgets = draws.derive(
         totals.withColumns({"weight": weight, "budget": F.round(weight * budget).cast("long")})
     )
-    plan = store_as_table(budgets.rows.join(_last_drawn(draws, budgets), "origin", "left"))
+    plan = draws.derive(budgets.rows.join(_last_drawn(draws, budgets), "origin", "left"))
     release(draws, budgets)
 
     sources = plan.rows.select("origin.source", F.col("total").alias("tokens"), "weight", "budget")

@@ -91,7 +91,7 @@ def near_duplicate_vectors(
     digested = usable.rows.where(
         (F.size("embedding") == dimension) & F.exists("embedding", lambda x: x != 0)
     ).withColumn("digest", F.array(*(F.xxhash64(F.lit(half), "embedding") for half in range(2))))
-    points = store_as_table(
+    points = usable.derive(
         digested.groupBy("digest").agg(
             F.min("node").alias("node"),
             F.first("embedding").alias("embedding"),
@@ -147,9 +147,9 @@ class _Graph:
         tied = edges
         for seeding in self._seedings:
             tied = tied.union(seeding.rows.where("cosine IS NULL").select("node", "neighbour"))
-        labels = connected_components(tied.toDF("a", "b"))
+        labels = connected_components(tied.toDF("a", "b"), self._lists)
         points = relabel(self._points.rows.withColumn("component", F.col("node")), "component", labels)
-        crowded = store_as_table(points.join(self._saturated(), "node", "semi"))
+        crowded = self._points.derive(points.join(self._saturated(), "node", "semi"))
 
         # A link counts for both ends if either lists it. Those within a crowd are counted apart.
         listed = edges.union(edges.select("neighbour", "node")).distinct()
@@ -163,7 +163,7 @@ class _Graph:
             links = links.union(_crowd_links(crowded, self._comparer))
 
         totals = links.groupBy("node").agg(F.sum("links").alias("links"))
-        verdicts = store_as_table(
+        verdicts = self._points.derive(
             points.join(totals, "node", "left")
             .selectExpr("digest", "copies", "component", "nvl(links, 0) + copies - 1 AS n_links")
             .where("n_links > 0")
@@ -187,7 +187,7 @@ class _Graph:
         order = ("ordering", "code", F.xxhash64("node", "ordering"))
         placed = coded.rows.select("node", "embedding", F.posexplode("codes").alias(*order[:2]))
         runs = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._seedings.append(store_as_table(runs.mapInArrow(self._comparer.along_runs, PROPOSAL_TYPE)))
+        self._seedings.append(coded.derive(runs.mapInArrow(self._comparer.along_runs, PROPOSAL_TYPE)))
         release(coded)
         self._absorb(self._seedings[-1].rows.where("cosine IS NOT NULL"))
 
@@ -237,7 +237,7 @@ class _Graph:
             F.count_if(counted & (F.col("found_in") == self._passes)).alias("new"),
         )
         lists = observed.selectExpr("node", "neighbour", "cosine", "found_in", "rank = length AS last")
-        before, self._lists = self._lists, store_as_table(lists)
+        before, self._lists = self._lists, self._points.derive(lists)
         if before:
             release(before)
         return progress.get["new"] / max(1, progress.get["links"])
@@ -281,7 +281,7 @@ def _crowd_links(crowded: Stored, comparer: Comparer) -> DataFrame:
     inequality. Only the fringe is compared with the others, in tiles.
     """
     members = crowded.rows.selectExpr("component AS group", "node", "copies", "embedding")
-    centres = store_as_table(
+    centres = crowded.derive(
         members.select("group", F.posexplode("embedding"))
         .groupBy("group", "pos")
         .agg(F.avg("col").alias("mean"))
@@ -290,15 +290,15 @@ def _crowd_links(crowded: Stored, comparer: Comparer) -> DataFrame:
     )
     lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
     near = _dot("embedding", "centre") > lengths * (math.cos(math.acos(comparer.threshold) / 2) + 1e-9)
-    placed = store_as_table(
+    placed = crowded.derive(
         lookup_join(members, centres, ["group"]).withColumn("core", near).drop("centre")
     ).rows
     release(centres)
 
     core = placed.where("core")
-    cores = store_as_table(core.groupBy("group").agg(F.sum("copies").alias("total")))
+    cores = crowded.derive(core.groupBy("group").agg(F.sum("copies").alias("total")))
     within = lookup_join(core, cores, ["group"]).selectExpr("node", "total - copies AS links")
-    fringe, crowd = tiled(placed.where("NOT core"), placed, F.lit(1), TILE_ROWS)
+    fringe, crowd = tiled(placed.where("NOT core"), placed, F.lit(1), TILE_ROWS, crowded)
     # Spark cannot cogroup two views of one table unless one has columns of its own.
     tiles = fringe.toDF(*fringe.columns).groupBy(*TILE).cogroup(crowd.groupBy(*TILE))
     return within.union(

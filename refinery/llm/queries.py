@@ -26,6 +26,24 @@ VOCABULARY_FILE = "byte_bpe_multi_50k.tiktoken"
 TARGET_ENTROPY = 0.999
 MAX_EPOCHS = 4
 
+# What ``inner_product_search`` returns, for DuckDB. The tests hold the query to it.
+INNER_PRODUCT_SEARCH_SQL = """
+WITH steps AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(1024 * x::DOUBLE)) AS vector
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scores AS (
+    SELECT asking.vec_id AS query_id, other.vec_id,
+           list_dot_product(asking.vector, other.vector)::BIGINT AS score
+    FROM steps AS asking JOIN steps AS other ON asking.vec_id <> other.vec_id
+    WHERE asking.vec_id % 100 = 0
+)
+SELECT query_id,
+       row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank,
+       vec_id, score
+FROM scores QUALIFY rank <= 10
+"""
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``documents``, ``labels``, ``embeddings`` or ``conversations``."""

@@ -23,7 +23,15 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.llm.batches import binary_array, in_pieces, list_array, offsets_of, run_indices, utf8
+from refinery.llm.batches import (
+    binary_array,
+    in_pieces,
+    list_array,
+    offsets_of,
+    run_indices,
+    struct_array,
+    utf8,
+)
 
 # The pattern that splits text for the common 50,000-token byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -128,12 +128,13 @@ def fit_chain(
     fold_of = np.arange(texts.text_count) % folds
     links, out_of_fold = [], np.empty((texts.text_count, 0))
     for target in [*targets, *given.T]:
-        candidates = _frequent_terms(texts, target)
+        candidates = _candidate_terms(texts, target)
         numbered, predicted = texts.numbered(candidates), np.empty(texts.text_count)
+        relevant = replace(numbered, term=candidates[numbered.term])
         for fold in range(folds):
             unseen = fold_of == fold
             link = _fit_link(numbered, candidates, out_of_fold, np.where(unseen, np.nan, target))
-            predicted[unseen] = link.probabilities(texts, out_of_fold)[unseen]
+            predicted[unseen] = link.probabilities(relevant, out_of_fold)[unseen]
         links.append(_fit_link(numbered, candidates, out_of_fold, target))
         out_of_fold = np.column_stack([out_of_fold, predicted])
     return ToxicityChain((*cue_words, *categories), tuple(links))
@@ -181,10 +182,14 @@ def _uses_any(texts: _Terms, words: Sequence[str]) -> np.ndarray:
     return texts.numbered(cues).times(np.ones(len(cues))) > 0
 
 
-def _frequent_terms(texts: _Terms, target: np.ndarray) -> np.ndarray:
-    """The terms that more than one positive text has, in order."""
-    terms, counts = np.unique(texts.term[(target > 0)[texts.text]], return_counts=True)
-    return terms[counts > 1]
+def _candidate_terms(texts: _Terms, target: np.ndarray) -> np.ndarray:
+    """In order, the terms of several positive texts that are at least twice as common there."""
+    terms, positive = np.unique(texts.term[(target > 0)[texts.text]], return_counts=True)
+    terms, positive = terms[positive > 1], positive[positive > 1]
+    others = texts.term[(target == 0)[texts.text]]
+    others.sort()
+    negative = np.searchsorted(others, terms, "right") - np.searchsorted(others, terms)
+    return terms[positive * np.sum(target == 0) >= 2 * negative * np.sum(target > 0)]
 
 
 def _telling_terms(

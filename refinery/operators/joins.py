@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.scratch import Stored
+from refinery.scratch import Stored, store
 
 # The largest lookup, uncompressed, that is copied to every executor. As a hash table, one with
 # narrow rows takes several times as much.
@@ -19,6 +19,8 @@ HOT_KEYS = 10_000
 # In a join of many rows with many, so many left rows of a key are paired in one place.
 PAIRED_ROWS = 64
 
+_LOOKUP_KINDS = ("inner", "left", "semi", "anti")
+
 
 def is_small(lookup: Stored) -> bool:
     """Whether a table's measured size allows it to be broadcast."""
@@ -36,20 +38,32 @@ def lookup_join(
 ) -> DataFrame:
     """Join ``facts``, whose keys may be very uneven, with a lookup that has few rows per key.
 
-    A lookup whose measured size is small is broadcast. Beyond that size, each hot key's facts are
-    salted over several tasks and its lookup rows are copied to each of them.
+    A lookup whose measured size is small is broadcast. Beyond that size, this is a ``salted_join``.
+    """
+    if is_small(lookup) and how in _LOOKUP_KINDS:
+        return facts.join(F.broadcast(lookup.rows), list(keys), how)
+    return salted_join(facts, lookup, keys, how, count_keys_in=count_keys_in, key_counts=key_counts)
+
+
+def salted_join(
+    facts: DataFrame,
+    lookup: Stored,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    count_keys_in: DataFrame | None = None,
+    key_counts: str | None = None,
+) -> DataFrame:
+    """Salt each hot key's facts over several tasks, and copy its lookup rows to each of them.
 
     Args:
         how: ``inner``, ``left``, ``semi`` or ``anti``.
         count_keys_in: Rows with about the same keys as ``facts`` that are cheaper to count.
         key_counts: A column of the lookup that already says how many facts each key has.
     """
-    if how not in ("inner", "left", "semi", "anti"):
+    if how not in _LOOKUP_KINDS:
         raise ValueError(f"A {how} join would repeat the copied lookup rows")
     keys = list(keys)
-    if is_small(lookup):
-        return facts.join(F.broadcast(lookup.rows), keys, how)
-
     if key_counts is None:
         counted = facts if count_keys_in is None else count_keys_in
         counts = counted.groupBy(*keys).agg(F.count("*").alias("_facts"))

@@ -47,7 +47,7 @@ def with_sum_before(rows: DataFrame, key: str, order: Sequence[str], weight: str
 def tiled(
     left: DataFrame, right: DataFrame, weight: Column, block_weight: int, source: Stored
 ) -> tuple[DataFrame, DataFrame]:
-    """Deal out rows of a ``source`` so that a ``group``'s each left and right ``node`` share a tile.
+    """Deal out two parts of a ``source`` so that any two ``node``s of a ``group`` share a tile.
 
     Each side of a group is hashed into blocks of about ``block_weight``, and every block is copied
     once for each block of the other side. However large a group is, no tile is.

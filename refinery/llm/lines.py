@@ -32,7 +32,8 @@ _PADDING = " \t\r\f\v"
 class LineHashing:
     """How lines are shingled and banded.
 
-    A character outside Unicode's basic plane, such as an emoji, counts as two. With the defaults, 99% of the pairs with a similarity of 0.8 share a band, and 99.99% at 0.9.
+    A character outside Unicode's basic plane, such as an emoji, counts as two. With the defaults,
+    99% of the pairs with a similarity of 0.8 share a band, and 99.99% at 0.9.
     """
 
     shingle_chars: int = 8

@@ -50,7 +50,7 @@ class Jaccard:
             raise ValueError("The threshold must lie above 0 and be at most 1")
 
     def reached(self, common: Column, sizes: Column) -> Column:
-        """Whether sets whose ``sizes`` add up to this much are linked by so many ``common`` items."""
+        """Whether so many ``common`` items link two sets whose ``sizes`` add up to this much."""
         over, under = Fraction(self.threshold).limit_denominator(100_000).as_integer_ratio()
         return common.cast("long") * (over + under) >= sizes.cast("long") * over
 
@@ -177,7 +177,8 @@ def _across_components(doubtful: Stored, contents: Stored, similarity: Jaccard)
     )
 
     # Each differing bit, and each shingle that no other component has, is in just one of the sets.
-    differing = " + ".join(f"bit_count(a.bitmap[{i}] ^ b.bitmap[{i}])" for i in range(_BITMAP_WORDS))
+    words = range(_BITMAP_WORDS)
+    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in words)
     most_common = F.expr(f"least(a.shared, b.shared, (a.shared + b.shared - ({differing})) DIV 2)")
     linked = [
         *(F.col(f"a.{key}") == F.col(f"b.{key}") for key in TILE),
@@ -186,7 +187,8 @@ def _across_components(doubtful: Stored, contents: Stored, similarity: Jaccard)
         similarity.links("a.shingles", "b.shingles"),
     ]
     links = left.alias("a").join(right.alias("b").hint("merge"), linked)
-    labels = connected_components(links.selectExpr("a.component AS a", "b.component AS b"), doubtful)
+    edges = links.selectExpr("a.component AS a", "b.component AS b")
+    labels = connected_components(edges, doubtful)
     release(hopeful)
     return labels
 
@@ -196,10 +198,10 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
 
     Each has its ``size``, how many shingles may be ``shared``, and a parity ``bitmap`` of those.
     """
-    large = doubtful.derive(doubtful.rows.groupBy("group").count().where(F.col("count") > LARGE_GROUP))
-    members = contents.derive(
-        lookup_join(doubtful.rows, large, ["group"], "left", key_counts="count").join(contents.rows, "node")
-    )
+    sizes = doubtful.rows.groupBy("group").count()
+    large = doubtful.derive(sizes.where(F.col("count") > LARGE_GROUP))
+    marked = lookup_join(doubtful.rows, large, ["group"], "left", key_counts="count")
+    members = contents.derive(marked.join(contents.rows, "node"))
 
     def uses_of(some: Stored) -> DataFrame:
         once = F.array(F.struct(similarity.shingles(F.col("content")).alias("shingles")))
@@ -220,7 +222,8 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
             .where("shared")
             .drop("shared")
         )
-        uses = uses.unionByName(lookup_join(counted, shared, ["shingle"], "semi", key_counts="count"))
+        in_common = lookup_join(counted, shared, ["shingle"], "semi", key_counts="count")
+        uses = uses.unionByName(in_common)
         used.append(shared)
 
     words = (

@@ -100,7 +100,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with their columns unchanged."""
     signed, keepers = _sign_and_link(documents, threshold, hashing)
-    dropped = signed.derive(_verdicts(signed, keepers).where("NOT kept").select("document").distinct())
+    copies = _verdicts(signed, keepers).where("NOT kept")
+    dropped = signed.derive(copies.select("document").distinct())
     release(signed, keepers)
     rows = packed(documents, document=document_key())
     return unpacked(lookup_join(rows, dropped, ["document"], "anti"))
@@ -134,7 +135,11 @@ def _sign_and_link(
     sets = signed.derive(
         signed.rows.where("n_shingles > 0 AND document.doc_id IS NOT NULL")
         .groupBy("digest")
-        .agg(F.min("document").alias("first"), F.first("buckets").alias("buckets"), F.count("*").alias("copies"))
+        .agg(
+            F.min("document").alias("first"),
+            F.first("buckets").alias("buckets"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     later = later_members(sets, contents_of, similarity)

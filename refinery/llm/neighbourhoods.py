@@ -65,9 +65,12 @@ class Comparer:
             return pa.schema({"node": pa.int64(), "links": pa.int64()}).empty_table()
         left, right = fringe["node"].to_numpy(), crowd["node"].to_numpy()
         cosines = directions(fringe["embedding"]) @ directions(crowd["embedding"]).T
-        linked, core = (cosines >= self.threshold) & (left[:, None] != right), crowd["core"].to_numpy()
-        counts = (linked @ crowd["copies"].to_numpy(), fringe["copies"].to_numpy() @ linked[:, core])
-        return pa.table({"node": np.append(left, right[core]), "links": np.concatenate(counts)})
+        linked = (cosines >= self.threshold) & (left[:, None] != right)
+        core = crowd["core"].to_numpy()
+        of_fringe = linked @ crowd["copies"].to_numpy()
+        of_core = fringe["copies"].to_numpy() @ linked[:, core]
+        nodes = np.append(left, right[core])
+        return pa.table({"node": nodes, "links": np.append(of_fringe, of_core)})
 
     def _introduce(self, lists: pa.ListArray, width: int) -> pa.RecordBatch:
         members = lists.flatten()
@@ -84,7 +87,7 @@ class Comparer:
         )
         vectors = padded(directions(members.field("embedding")))
         cosines = vectors @ vectors.transpose(0, 2, 1)
-        meeting = present[:, :, None] & present[:, None, :] & (fresh[:, :, None] | fresh[:, None, :])
+        meeting = present[:, :, None] & present[:, None] & (fresh[:, :, None] | fresh[:, None])
         cosines[~meeting | np.eye(width, dtype=bool) | (cosines <= floors[:, :, None])] = -np.inf
         pivot, row, column = np.nonzero(self._worth_proposing(cosines))
         return _proposals(nodes[pivot, row], nodes[pivot, column], cosines[pivot, row, column])

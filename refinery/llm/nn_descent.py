@@ -102,7 +102,8 @@ def near_duplicate_vectors(
     recall = graph.build()
 
     verdicts = graph.verdicts().select("digest", "copies", "n_links", "component")
-    linked = lookup_join(digested.select("node", "digest"), verdicts, ["digest"], key_counts="copies")
+    members = digested.select("node", "digest")
+    linked = lookup_join(members, verdicts, ["digest"], key_counts="copies")
     everyone = embeddings.select(F.col("vec_id").cast("long").alias("node")).dropna().distinct()
     component = F.coalesce("component", "node")
     vectors = everyone.join(linked, "node", "left").select(
@@ -138,7 +139,7 @@ class _Graph:
             if (recall := self._audit()) >= self._descent.target_recall:
                 return recall
             if seeding >= self._descent.max_seedings:
-                warnings.warn(f"NN-descent found only {recall:.1%} of the audited links", stacklevel=3)
+                warnings.warn(f"Found only {recall:.1%} of the audited links", stacklevel=3)
                 return recall
 
     def verdicts(self) -> Stored:
@@ -148,7 +149,8 @@ class _Graph:
         for seeding in self._seedings:
             tied = tied.union(seeding.rows.where("cosine IS NULL").select("node", "neighbour"))
         labels = connected_components(tied.toDF("a", "b"), self._lists)
-        points = relabel(self._points.rows.withColumn("component", F.col("node")), "component", labels)
+        unlabelled = self._points.rows.withColumn("component", F.col("node"))
+        points = relabel(unlabelled, "component", labels)
         crowded = self._points.derive(points.join(self._saturated(), "node", "semi"))
 
         # A link counts for both ends if either lists it. Those within a crowd are counted apart.
@@ -179,17 +181,18 @@ class _Graph:
         def codes(embeddings: pa.Array) -> pa.Array:
             random, vectors = np.random.default_rng(seed), directions(embeddings)
             sides = (vectors @ random.standard_normal(shape) > 0 for _ in range(orderings))
-            return lists_of(np.column_stack([side @ (1 << np.arange(_CODE_BITS)) for side in sides]))
+            bits = 1 << np.arange(_CODE_BITS)
+            return lists_of(np.column_stack([side @ bits for side in sides]))
 
-        coded = store_as_table(
-            self._points.rows.withColumn("codes", in_pieces(codes, F.col("embedding"), "array<long>"))
-        )
+        all_codes = in_pieces(codes, F.col("embedding"), "array<long>")
+        coded = store_as_table(self._points.rows.withColumn("codes", all_codes))
         order = ("ordering", "code", F.xxhash64("node", "ordering"))
         placed = coded.rows.select("node", "embedding", F.posexplode("codes").alias(*order[:2]))
         runs = placed.repartitionByRange(*order).sortWithinPartitions(*order)
-        self._seedings.append(coded.derive(runs.mapInArrow(self._comparer.along_runs, PROPOSAL_TYPE)))
+        proposals = coded.derive(runs.mapInArrow(self._comparer.along_runs, PROPOSAL_TYPE))
+        self._seedings.append(proposals)
         release(coded)
-        self._absorb(self._seedings[-1].rows.where("cosine IS NOT NULL"))
+        self._absorb(proposals.rows.where("cosine IS NOT NULL"))
 
     def _neighbours_of_neighbours(self) -> DataFrame:
         """Proposals from a bounded sample of the points that each pivot lists or is listed by."""
@@ -236,14 +239,14 @@ class _Graph:
             F.count_if(counted).alias("links"),
             F.count_if(counted & (F.col("found_in") == self._passes)).alias("new"),
         )
-        lists = observed.selectExpr("node", "neighbour", "cosine", "found_in", "rank = length AS last")
+        lists = observed.withColumn("last", F.expr("rank = length")).drop("rank", "links", "length")
         before, self._lists = self._lists, self._points.derive(lists)
         if before:
             release(before)
         return progress.get["new"] / max(1, progress.get["links"])
 
     def _audit(self) -> float:
-        """The share of a sample's true links, by comparison with all points, that its lists hold."""
+        """The share of a sample's true links to all points that its lists hold."""
         listing = self._points.rows.join(self._saturated(), "node", "anti")
         found = self._lists.rows.groupBy("node").agg(F.count_if(self._is_link).alias("found"))
         sample = (
@@ -289,7 +292,8 @@ def _crowd_links(crowded: Stored, comparer: Comparer) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
     )
     lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
-    near = _dot("embedding", "centre") > lengths * (math.cos(math.acos(comparer.threshold) / 2) + 1e-9)
+    least_cosine = math.cos(math.acos(comparer.threshold) / 2) + 1e-9
+    near = _dot("embedding", "centre") > lengths * least_cosine
     placed = crowded.derive(
         lookup_join(members, centres, ["group"]).withColumn("core", near).drop("centre")
     ).rows

@@ -177,7 +177,8 @@ def top_k(
         every_block = F.explode(F.sequence(F.lit(0), F.lit(blocks - 1).cast("long")))
         own_block = F.pmod(F.xxhash64("node", "shard"), F.lit(blocks))
         tiles = sharded.withColumn("block", every_block).groupBy("shard", "block")
-        return tiles.cogroup(sent.withColumn("block", own_block).groupBy("shard", "block")).applyInArrow(
+        visitors = sent.withColumn("block", own_block).groupBy("shard", "block")
+        return tiles.cogroup(visitors).applyInArrow(
             lambda held, asking: _search_tile(held, asking, k, metric, whole),
             f"query_id long, vec_id long, score {score_type}",
         )
@@ -206,7 +207,7 @@ def _search_tile(held: pa.Table, asking: pa.Table, k: int, metric: Metric, whole
     points, queries = matrix(held["embedding"]), matrix(asking["embedding"])
     number = _exact_type(points, queries) if whole else np.dtype(np.float64)
     points, queries = points.astype(number), queries.astype(number)
-    floors = np.array([_lowest(number) if f is None else f for f in asking["floor"].to_pylist()], number)
+    floors = asking["floor"].cast(pa.from_numpy_dtype(number)).fill_null(_lowest(number)).to_numpy()
 
     shard = Shard(held["node"].to_numpy(), points, KdNode.build(points, LEAF_ROWS))
     query_ids = asking["node"].to_numpy()

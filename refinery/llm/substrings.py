@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from refinery.llm.batches import in_pieces, list_array, offsets_of, run_indices, struct_array, utf8
 from refinery.llm.frames import packed, unpacked
 from refinery.llm.words import NOT_SPACE, hash_spans, mixed
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import salted_join
 from refinery.scratch import Stored, release, store_as_table
 
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
@@ -38,7 +38,8 @@ class Chunks:
 
     def by_text(self, values: np.ndarray | pa.Array, chunks: np.ndarray) -> pa.ListArray:
         """List values that belong to some of the chunks, in order, by the chunks' texts."""
-        return list_array(values, np.searchsorted(self.owners[chunks], np.arange(self.text_count + 1)))
+        offsets = np.searchsorted(self.owners[chunks], np.arange(self.text_count + 1))
+        return list_array(values, offsets)
 
     def long_runs(self, marked: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
         """The first and last chunk of each run of marked ones that has at least ``min_bytes``."""
@@ -95,7 +96,7 @@ def remove_repeated_passages(
         return _clean(texts.to_pylist(), earlier, later, chunker, min_bytes)
 
     rows = packed(documents, doc_id=F.col("doc_id"))
-    known = lookup_join(rows, _shared_chunks(documents, chunker), ["doc_id"], "left")
+    known = rows.join(_shared_chunks(documents, chunker).rows, "doc_id", "left")
     shared = (F.coalesce(side, F.array().cast("array<long>")) for side in ("earlier", "later"))
     cleaned = in_pieces(clean_texts, utf8("row.text"), _CLEANED_TYPE, *shared)
     return unpacked(
@@ -118,13 +119,13 @@ def _shared_chunks(documents: DataFrame, chunker: Chunker) -> Stored:
     digests = in_pieces(distinct_digests, utf8("text"), "array<long>").alias("digests")
     chunked = store_as_table(documents.where("doc_id IS NOT NULL").select("doc_id", digests))
     uses = chunked.rows.select("doc_id", F.explode("digests").alias("digest"))
-    repeated = store_as_table(
+    repeated = chunked.derive(
         uses.groupBy("digest")
         .agg(F.min("doc_id").alias("owner"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
-    shared = store_as_table(
-        lookup_join(uses, repeated, ["digest"], key_counts="uses")
+    shared = chunked.derive(
+        salted_join(uses, repeated, ["digest"], key_counts="uses")
         .groupBy("doc_id")
         .agg(
             F.expr("collect_set(digest) FILTER (WHERE owner < doc_id) AS earlier"),
@@ -140,9 +141,7 @@ def _clean(
 ) -> pa.StructArray:
     """What remains of each text (null if all of it), its repeated bytes and the spans removed."""
     chunks = chunker.chunks(texts)
-    distinct, first_use, kind, uses = np.unique(
-        _in_text(chunks.digests, chunks.owners), return_index=True, return_inverse=True, return_counts=True
-    )
+    distinct, first_use, kind, uses = np.unique_all(_in_text(chunks.digests, chunks.owners))
 
     def listed_in(digests: pa.ListArray) -> np.ndarray:
         owners = np.repeat(np.arange(len(texts)), digests.value_lengths().to_numpy())
@@ -154,8 +153,8 @@ def _clean(
     repeated_bytes = np.bincount(chunks.owners[first], sizes, len(texts)).astype(np.int64)
     first, last = chunks.long_runs(seen, min_bytes)
     spans = chunks.by_text(struct_array(start=chunks.starts[first], end=chunks.ends[last]), first)
-    remains = [_without(text, cut) if cut else None for text, cut in zip(texts, spans.to_pylist(), strict=True)]
-    return struct_array(text=pa.array(remains, pa.binary()), repeated_bytes=repeated_bytes, spans=spans)
+    remains = pa.array(map(_without, texts, spans.to_pylist()), pa.binary())
+    return struct_array(text=remains, repeated_bytes=repeated_bytes, spans=spans)
 
 
 def _in_text(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
@@ -163,7 +162,9 @@ def _in_text(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
     return digests + owners
 
 
-def _without(text: bytes, spans: list[dict[str, int]]) -> bytes:
+def _without(text: bytes, spans: list[dict[str, int]]) -> bytes | None:
+    if not spans:
+        return None
     edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2], strict=True))
 

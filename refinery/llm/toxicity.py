@@ -164,8 +164,8 @@ def _count_terms(texts: pa.Array) -> pa.StructArray:
     words = _words_of([text.decode(errors="replace") for text in texts.to_pylist()])
     owners, long = words.owners(), words.lengths > _STEM_LETTERS
     stems = ~hash_spans(words.units, words.starts[long], np.full(long.sum(), _STEM_LETTERS))
-    uses = np.append(owners, owners[long]) << 32 | np.append(words.hashes(), stems).astype(np.uint32)
-    uses, counts = np.unique(uses, return_counts=True)
+    terms = np.append(words.hashes(), stems).astype(np.uint32)
+    uses, counts = np.unique(np.append(owners, owners[long]) << 32 | terms, return_counts=True)
     offsets = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
     return struct_array(
         terms=list_array(uses.astype(np.int32), offsets),

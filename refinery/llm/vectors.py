@@ -19,7 +19,7 @@ def is_finite(embedding: str = "embedding") -> Column:
 
 
 def usable_vectors(vectors: DataFrame) -> Stored:
-    """One finite ``embedding`` for each ``vec_id`` that has any, as ``node``; of several, the least."""
+    """Each ``vec_id``, as ``node``, with the least of its finite ``embedding``s, if it has any."""
     finite = vectors.select("vec_id", "embedding").where(is_finite() & F.col("vec_id").isNotNull())
     by_id = finite.groupBy(F.col("vec_id").cast("long").alias("node"))
     return store_as_table(by_id.agg(F.min("embedding").alias("embedding")))

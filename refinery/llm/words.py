@@ -57,7 +57,8 @@ class Words:
 
 def hash_spans(units: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """An unsigned 64-bit hash of the whole content of each span of an array."""
-    data, starts, lengths = units.tobytes() + bytes(8), starts * units.itemsize, lengths * units.itemsize
+    data = units.tobytes() + bytes(8)
+    starts, lengths = starts * units.itemsize, lengths * units.itemsize
     eight_from = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     first_bytes = np.array([256**count - 1 for count in range(9)], np.uint64)
     hashes = mixed(eight_from[starts] & first_bytes.take(lengths, mode="clip"))

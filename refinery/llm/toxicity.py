@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ MIN_EVIDENCE = 12.0
 _IS_LETTER = np.array([unicodedata.category(chr(unit))[0] in "LM" for unit in range(1 << 16)])
 _STEM_LETTERS = 5
 _RIDGE = 0.1
+_COUNTED_TYPE = "terms array<int>, values array<float>"
 
 
 @dataclass(frozen=True)
@@ -117,24 +119,24 @@ def fit_chain(
             apart. A sampled document is in one if it is toxic and uses any of its words.
     """
     sample = labelled_sample(documents, labels, categories, sample_size)
-    counted = in_pieces(_count_terms, F.col("text"), "terms array<int>, values array<float>")
+    cues = [np.unique(_words_of(words).hashes().astype(np.int32)) for words in cue_words.values()]
+    candidates = np.unique(np.concatenate([_candidate_terms(sample.rows), *cues]))
+    counted = in_pieces(partial(_count_terms, only=candidates), F.col("text"), _COUNTED_TYPE)
     table = sample.rows.select("draw", "targets", counted.alias("counted")).toArrow()
     release(sample)
     table = table.sort_by("draw")
     given = np.array(table["targets"].to_pylist()).reshape(-1, len(categories))
     texts = _Terms.of(table["counted"].combine_chunks())
-    targets = [given[:, -1] * _uses_any(texts, words) for words in cue_words.values()]
+    cued = [given[:, -1] * (texts.numbered(terms).times(np.ones(len(terms))) > 0) for terms in cues]
 
-    fold_of = np.arange(texts.text_count) % folds
+    numbered, fold_of = texts.numbered(candidates), np.arange(texts.text_count) % folds
     links, out_of_fold = [], np.empty((texts.text_count, 0))
-    for target in [*targets, *given.T]:
-        candidates = _candidate_terms(texts, target)
-        numbered, predicted = texts.numbered(candidates), np.empty(texts.text_count)
-        relevant = replace(numbered, term=candidates[numbered.term])
+    for target in [*cued, *given.T]:
+        predicted = np.empty(texts.text_count)
         for fold in range(folds):
             unseen = fold_of == fold
             link = _fit_link(numbered, candidates, out_of_fold, np.where(unseen, np.nan, target))
-            predicted[unseen] = link.probabilities(relevant, out_of_fold)[unseen]
+            predicted[unseen] = link.probabilities(texts, out_of_fold)[unseen]
         links.append(_fit_link(numbered, candidates, out_of_fold, target))
         out_of_fold = np.column_stack([out_of_fold, predicted])
     return ToxicityChain((*cue_words, *categories), tuple(links))
@@ -159,13 +161,16 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float
     )
 
 
-def _count_terms(texts: pa.Array) -> pa.StructArray:
+def _count_terms(texts: pa.Array, only: np.ndarray | None = None) -> pa.StructArray:
     """The distinct words and stems of each text, each with one plus the logarithm of its count."""
     words = _words_of([text.decode(errors="replace") for text in texts.to_pylist()])
     owners, long = words.owners(), words.lengths > _STEM_LETTERS
     stems = ~hash_spans(words.units, words.starts[long], np.full(long.sum(), _STEM_LETTERS))
     terms = np.append(words.hashes(), stems).astype(np.uint32)
     uses, counts = np.unique(np.append(owners, owners[long]) << 32 | terms, return_counts=True)
+    if only is not None:
+        wanted = np.isin(uses.astype(np.int32), only)
+        uses, counts = uses[wanted], counts[wanted]
     offsets = np.searchsorted(uses, np.arange(len(texts) + 1) << 32)
     return struct_array(
         terms=list_array(uses.astype(np.int32), offsets),
@@ -177,19 +182,23 @@ def _words_of(texts: Sequence[str]) -> Words:
     return Words.of([text.lower().encode("utf-16-le") for text in texts], _IS_LETTER)
 
 
-def _uses_any(texts: _Terms, words: Sequence[str]) -> np.ndarray:
-    cues = np.unique(_words_of(words).hashes().astype(np.int32))
-    return texts.numbered(cues).times(np.ones(len(cues))) > 0
+def _candidate_terms(sample: DataFrame) -> np.ndarray:
+    """The terms of several harmful texts that are at least twice as common there as in others.
 
-
-def _candidate_terms(texts: _Terms, target: np.ndarray) -> np.ndarray:
-    """In order, the terms of several positive texts that are at least twice as common there."""
-    terms, positive = np.unique(texts.term[(target > 0)[texts.text]], return_counts=True)
-    terms, positive = terms[positive > 1], positive[positive > 1]
-    others = texts.term[(target == 0)[texts.text]]
-    others.sort()
-    negative = np.searchsorted(others, terms, "right") - np.searchsorted(others, terms)
-    return terms[positive * np.sum(target == 0) >= 2 * negative * np.sum(target > 0)]
+    Only these, a small share of all, are brought together for fitting.
+    """
+    harmful = F.exists("targets", lambda target: F.nanvl(target, F.lit(0.0)) > 0).alias("harmful")
+    sides = (F.count_if("harmful").alias("bad"), F.count_if(~F.col("harmful")).alias("good"))
+    bad, good = sample.select(harmful).agg(*sides).first()
+    terms = in_pieces(lambda texts: _count_terms(texts).field("terms"), F.col("text"), "array<int>")
+    counts = (
+        sample.select(harmful, terms.alias("terms"))
+        .select("harmful", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*sides)
+        .where(f"bad > 1 AND bad * {good} >= 2 * good * {bad}")
+    )
+    return counts.select("term").toArrow()["term"].to_numpy()
 
 
 def _telling_terms(

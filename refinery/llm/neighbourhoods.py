@@ -88,7 +88,8 @@ class Comparer:
         vectors = padded(directions(members.field("embedding")))
         cosines = vectors @ vectors.transpose(0, 2, 1)
         meeting = present[:, :, None] & present[:, None] & (fresh[:, :, None] | fresh[:, None])
-        cosines[~meeting | np.eye(width, dtype=bool) | (cosines <= floors[:, :, None])] = -np.inf
+        meeting &= nodes[:, :, None] != nodes[:, None]
+        cosines[~meeting | (cosines <= floors[:, :, None])] = -np.inf
         pivot, row, column = np.nonzero(self._worth_proposing(cosines))
         return _proposals(nodes[pivot, row], nodes[pivot, column], cosines[pivot, row, column])
 

@@ -203,7 +203,8 @@ class _Graph:
         drawn = Window.partitionBy("pivot").orderBy(
             F.desc("fresh"), F.xxhash64("pivot", "node", F.lit(self._passes))
         )
-        sampled = both_ways.withColumn("draw", F.row_number().over(drawn))
+        once = both_ways.groupBy("pivot", "node").agg(F.max("fresh").alias("fresh"))
+        sampled = once.withColumn("draw", F.row_number().over(drawn))
         sampled = sampled.where(F.col("draw") <= 2 * self._descent.neighbours)
         floors = entries.where("last").selectExpr("node", "cosine AS floor")
         members = self._points.rows.join(floors, "node", "left").fillna({"floor": -2.0})

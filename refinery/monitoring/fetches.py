@@ -45,9 +45,9 @@ def audit_paging(pages: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
 def rate_services(pages: DataFrame) -> DataFrame:
     """One row per service: how many of its runs landed, and how well and how fast it answered.
 
-    A service that serves fewer records than it is asked for ends a run early without any error.
-    ``page_limit`` is the fewest that it served on such a page, and null if there was none. Give
-    that column to ``LiveServices.pages``, and the next fetch gets all of the service's records.
+    A recorded run may have ended early, without any error, at a service that served fewer records
+    than it was asked for. ``page_limit`` is the fewest on such a page, and null if there was none.
+    Give that column to ``LiveServices.pages``, and it asks for that size from the start.
     """
     ends_run = F.col("result_offset") == F.col("last_offset")
     capped = ends_run & (F.col("outcome") == CAPPED)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import secrets
 from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 
@@ -16,6 +17,9 @@ STRICT_JSON = {
     "columnNameOfCorruptRecord": "problem",
 }
 
+# A member name that no parsed text can know.
+_FRAME = f"f{secrets.token_hex(6)}"
+
 
 def parse_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFrame:
     """Add ``into``: the text parsed as a ``schema`` struct, or null unless it is one JSON object.
@@ -23,18 +27,22 @@ def parse_object(rows: DataFrame, text: str, schema: str, into: str) -> DataFram
     A member of the wrong type is null and leaves the others alone.
 
     On its own, ``from_json`` keeps what it read before a syntax error and ignores trailing text.
-    So the text is parsed inside a frame whose end only well-formed JSON reaches. Rows that met a
-    problem on the way, and only those, are skimmed once more to tell bad syntax from a wrong type.
+    So the text is parsed inside a frame whose end only well-formed JSON reaches, and is followed
+    there by a seal that a text which closes the frame early cannot supply. Rows that met a problem
+    on the way, and only those, are skimmed once more to tell bad syntax from a wrong type.
     """
-    framed = F.concat(F.lit('{"value":['), F.col(text), F.lit('],"closed":true}'))
+    framed = F.concat(
+        F.lit(f'{{"{_FRAME}":['), F.col(text), F.lit(f',{{"{_FRAME}":true}}],"closed":true}}')
+    )
+    sealed = f"{schema.strip().removesuffix('>')}, {_FRAME}: boolean>"
     attempt = F.from_json(
-        framed, f"value array<{schema}>, closed boolean, problem string", STRICT_JSON
+        framed, f"{_FRAME} array<{sealed}>, closed boolean, problem string", STRICT_JSON
     )
 
     def document(frame: Column) -> Column:
         skimmed = F.from_json(frame["problem"], "closed boolean", STRICT_JSON)
         closed = F.when(frame["problem"].isNull(), frame["closed"]).otherwise(skimmed["closed"])
-        return F.when(closed & (F.size(frame["value"]) == 1), F.get(frame["value"], 0))
+        return F.when(closed & F.get(frame[_FRAME], 1)[_FRAME], F.get(frame[_FRAME], 0))
 
     return rows.withColumn(into, evaluated_once(attempt, document))
 

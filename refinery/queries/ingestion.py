@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY, STATE_ATTRIBUTE
 from refinery.monitoring.fetches import audit_paging, rate_services
@@ -30,14 +29,6 @@ def fetch_live_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return fetched.select(*request, "http_status", "verdict", "feature_count", "body")
 
 
-def replay_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page through the recorded runs as a live fetch would, and give what each cost and yielded."""
-    recorded = RecordedServices(spark, dataset_path(data_dir, "api_pages"))
-    checked = pages.check_pages(recorded.replay())
-    requests = checked.groupBy("run_id").agg(F.count("*").alias("requests"))
-    return pages.judge_runs(checked).join(requests, "run_id").drop("error_code")
-
-
 def read_pages_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features in scope of all whole runs, read in parallel with the filter at the source."""
     source = RecordedServices(
@@ -46,8 +37,8 @@ def read_pages_scoped(spark: SparkSession, data_dir: str) -> DataFrame:
         scope=STATES_IN_SCOPE,
         readers=spark.sparkContext.defaultParallelism,
     )
-    fields = (KEY, "state", "source_object_id")
-    return flatten(source.features(), *fields).select(*pages.PAGE_KEY, "feature_no", *fields)
+    fields = {name: CHAPTERS.fields[name] for name in (KEY, "state", "source_object_id")}
+    return source.features(fields).select(*pages.PAGE_KEY, "feature_no", *fields)
 
 
 def check_pages(spark: SparkSession, data_dir: str) -> DataFrame:

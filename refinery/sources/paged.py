@@ -10,13 +10,15 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from refinery.operators.joins import lookup_join
 from refinery.operators.shape import filter_scope, flatten_json
-from refinery.scratch import scratch_folder, store
+from refinery.scratch import Stored, release, store, store_as_table
 from refinery.sources import http
 from refinery.sources.datasets import SCHEMAS
 from refinery.sources.pages import (
     FULL,
     PAGE_KEY,
+    SHORT,
     check_pages,
     judge_runs,
     land_raw,
@@ -34,7 +36,6 @@ PAGES_AT_ONCE = 256
 # The request parameters that ask a service for every field and the point, as JSON.
 _EVERYTHING = {"f": "json", "outFields": "*", "returnGeometry": "true"}
 
-_RUN_COLUMNS = ("run_id", "page_size", "source_url", "run_at")
 _REQUEST_COLUMNS = ("run_id", "result_offset", "page_size", "source_url", "run_at")
 
 
@@ -54,46 +55,75 @@ class Scope:
 def read_paged(
     runs: DataFrame, answer: Callable[[DataFrame], DataFrame], pages_at_once: int = PAGES_AT_ONCE
 ) -> DataFrame:
-    """Ask for the pages of every run until one is not full, and return all pages asked for.
+    """Ask for the pages of every run until its service has no more, and return them.
 
     A service does not say how many pages it has. So the pages are asked for in waves, each twice
     as wide as the one before, for the runs that are still open. A small service costs one request,
     a large one spreads over all readers, and fewer pages lie past a run's end than before it.
     Each wave is stored, so no later step or lost executor fetches it again.
 
+    A service may serve fewer records than it is asked for, and say that it has more. Such a page
+    is recorded with the size that was served, and the run goes on behind it in pages of that size.
+
     Args:
         runs: One row per fetch, with ``run_id``, ``page_size``, ``source_url`` and ``run_at``.
         answer: Turns requests, which also have a ``result_offset``, into pages.
         pages_at_once: The width at which the waves stop growing.
     """
-    folder = scratch_folder(runs.sparkSession, "pages")
-    stored = runs.sparkSession.read.schema(SCHEMAS["api_pages"])
-    first_page, width = 0, 1
+    runs, width, folders = runs.withColumn("next_offset", F.lit(0).cast("bigint")), 1, []
     while True:
-        page_no = F.explode(F.sequence(F.lit(first_page), F.lit(first_page + width - 1)))
+        page_no = F.explode(F.sequence(F.lit(0), F.lit(width - 1).cast("bigint")))
         requests = runs.withColumn("_page", page_no).withColumn(
-            "result_offset", F.col("_page").cast("bigint") * F.col("page_size")
+            "result_offset", F.expr("next_offset + _page * page_size")
+        )
+        wave = store_as_table(answer(requests.select(*_REQUEST_COLUMNS)))
+        progress = store(_progress(wave.rows))
+        if progress.row_count and not progress.rows.where("cut_short").isEmpty():
+            wave = _up_to_cuts(wave, progress.where(F.col("cut_short")))
+        folders.append(wave.folder)
+        if not progress.row_count:
+            return runs.sparkSession.read.schema(SCHEMAS["api_pages"]).parquet(*folders)
+        runs, width = progress.rows, min(2 * width, pages_at_once)
+
+
+def _progress(wave: DataFrame) -> DataFrame:
+    """The runs that go on after a wave, with their ``next_offset`` and ``page_size``.
+
+    A run goes on if all its pages were full, or if the first other one was merely ``cut_short``. A
+    service that ignores the offset gives the same page for ever. Its run is given up, and is then
+    reported as unfinished.
+    """
+    content, served = F.xxhash64("features"), F.col("feature_count")
+    cut_short = (F.col("verdict") == SHORT) & F.col("more_available") & (served > 0)
+    size = F.when(cut_short, served).otherwise(F.col("page_size"))
+    page = F.struct("result_offset", size.alias("page_size"), cut_short.alias("cut_short"))
+    runs = (
+        check_pages(wave)
+        .groupBy("run_id", "source_url", "run_at")
+        .agg(
+            F.min(F.when(F.col("verdict") != FULL, page)).alias("stop"),
+            F.max(page).alias("last"),
+            ((F.count("*") == 1) | (F.min(content) != F.max(content))).alias("advances"),
         )
-        wave = f"{folder}/from-page-{first_page}"
-        answer(requests.select(*_REQUEST_COLUMNS)).write.parquet(wave)
-        still_open = store(_open_runs(stored.parquet(wave)))
-        if still_open.row_count == 0:
-            return stored.parquet(folder, recursiveFileLookup=True)
-        runs = still_open.rows
-        first_page, width = first_page + width, min(2 * width, pages_at_once)
+        .where(F.coalesce("stop.cut_short", "advances"))
+        .withColumn("last", F.coalesce("stop", "last"))
+        .select("run_id", "source_url", "run_at", "last.*")
+    )
+    return runs.withColumn("next_offset", F.expr("result_offset + page_size"))
 
 
-def _open_runs(wave: DataFrame) -> DataFrame:
-    """The runs whose pages were all full.
+def _up_to_cuts(wave: Stored, cuts: Stored) -> Stored:
+    """Give each cut page the size that was served, and drop its run's pages that lie beyond it.
 
-    A service that ignores the offset gives the same full page for ever. Its run is given up, and
-    is then reported as unfinished.
+    Those start at the wrong offsets; their records are asked for again.
     """
-    content = F.xxhash64("features")
-    advances = (F.count("*") == 1) | (F.min(content) != F.max(content))
-    is_open = F.bool_and(F.col("verdict") == FULL) & advances
-    runs = check_pages(wave).groupBy(*_RUN_COLUMNS).agg(is_open.alias("is_open"))
-    return runs.where("is_open").drop("is_open")
+    cuts = cuts.select("run_id", F.struct("result_offset", "page_size").alias("cut"))
+    size = F.expr("if(result_offset = cut.result_offset, cut.page_size, page_size)")
+    pages = lookup_join(wave.rows, cuts, ["run_id"], "left").withColumn("page_size", size)
+    in_place = pages.where("cut IS NULL OR result_offset <= cut.result_offset")
+    kept = store_as_table(in_place.drop("cut"))
+    release(wave)
+    return kept
 
 
 @dataclass(frozen=True)
@@ -174,30 +204,18 @@ class RecordedServices:
         """Every recorded row."""
         return self.spark.read.schema(SCHEMAS["api_pages"]).parquet(self.location)
 
-    def features(self) -> DataFrame:
+    def features(self, fields: Mapping[str, str] | None = None) -> DataFrame:
         """One row per feature in scope of every whole run, with its page's columns.
 
         Services have been seen to ignore the filter, so it is applied here, after each page was
-        judged by all the features that it holds.
+        judged by all the features that it holds. The parse that this takes also gives the
+        ``fields``, as in ``flatten_json``.
         """
-        pages = self.pages()
+        pages, paths = self.pages(), dict(fields or {})
         runs = store(judge_runs(check_pages(pages)))
         features = land_raw(pages_to_land(pages, runs, self.readers))
         if self.scope is None:
-            return features
-        valued = flatten_json(features, "raw_payload", {"_scope": f"attributes.{self.scope.field}"})
+            return flatten_json(features, "raw_payload", paths) if paths else features
+        paths["_scope"] = f"attributes.{self.scope.field}"
+        valued = flatten_json(features, "raw_payload", paths)
         return filter_scope(valued, "_scope", self.scope.values).drop("_scope")
-
-    def replay(self) -> DataFrame:
-        """Fetch the recorded runs again as ``read_paged`` would, without touching the network.
-
-        A page that is asked for but was not recorded comes back without a response.
-        """
-        recorded = store(self.pages().dropDuplicates(list(PAGE_KEY))).rows
-        first_page = F.min(F.struct("result_offset", *_RUN_COLUMNS[1:])).alias("first")
-        runs = recorded.groupBy("run_id").agg(first_page).select("run_id", "first.*")
-        responses = recorded.drop(*_RUN_COLUMNS[1:])
-        return read_paged(
-            runs.select(*_RUN_COLUMNS),
-            lambda requests: requests.join(responses, list(PAGE_KEY), "left"),
-        )

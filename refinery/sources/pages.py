@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
 from refinery.operators.shape import STRICT_JSON, evaluated_once, parse_object
-from refinery.scratch import Stored
+from refinery.scratch import Stored, store
 
 PAGE_KEY = ("run_id", "result_offset")
 
@@ -48,10 +48,12 @@ def check_pages(pages: DataFrame) -> DataFrame:
         .otherwise(FULL)
     )
     usable = F.col("verdict").isin(FULL, SHORT)
+    # Only the member names tell an absent member from a null one. A page with features needs them
+    # only if it might name an error, in plain or escaped letters.
+    unclear = body["features"].isNull() | F.col("body").rlike(r'"error"|\\u00[67]')
     return (
         parse_object(pages, "body", _BODY, "_body")
-        # Only the member names tell an absent member from a null one.
-        .withColumn("_members", evaluated_once(F.json_object_keys("body")))
+        .withColumn("_members", evaluated_once(F.when(unclear, F.json_object_keys("body"))))
         .withColumn("verdict", verdict)
         .withColumns(
             {
@@ -126,13 +128,21 @@ def lacks_pages() -> Column:
 def pages_to_land(pages: DataFrame, runs: Stored, readers: int | None = None) -> DataFrame:
     """One copy of each page of the whole runs among ``runs``, up to the run's last page.
 
-    The pages are spread over the tasks one by one, not run by run. ``readers`` fixes the number of
-    those tasks; by default Spark sizes it to the data.
+    Only pages that have copies are shuffled, unless ``readers`` asks for all to be spread one by
+    one over that many tasks.
     """
     wanted = runs.where(is_whole_run()).select("run_id", "last_offset")
     kept = lookup_join(pages, wanted, ["run_id"]).where("result_offset <= last_offset")
-    distinct = kept.drop("last_offset").dropDuplicates(list(PAGE_KEY))
-    return distinct.repartition(readers, *PAGE_KEY) if readers else distinct
+    kept = kept.drop("last_offset")
+    if readers:
+        return kept.repartition(readers, *PAGE_KEY).dropDuplicates(list(PAGE_KEY))
+    repeated = store(pages.groupBy(*PAGE_KEY).count().where("count > 1"))
+    if not repeated.row_count:
+        return kept
+    single, copies = (
+        lookup_join(kept, repeated, PAGE_KEY, how, key_counts="count") for how in ("anti", "semi")
+    )
+    return single.unionByName(copies.dropDuplicates(list(PAGE_KEY)))
 
 
 def land_raw(pages: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ def test_text_is_unescaped_but_otherwise_unchanged():
 def test_anything_but_one_json_object_gives_only_nulls():
     damaged = [None, "", "null", "7", VALID[:-1], VALID + "}", VALID + VALID, f"[{VALID}]"]
     damaged += [f"{VALID},{VALID}", VALID.replace('"', "'"), VALID.replace("40.0", "NaN")]
+    damaged += [VALID + tail for tail in ('],"x":[1', '],"closed":true}', ',{}],"closed":true}')]
     rows = flatten(bronze(*map(raw, damaged)), readable="readable")
     assert bag(rows, "readable", *CHAPTERS.fields) == {(False, *[None] * 7): len(damaged)}
 

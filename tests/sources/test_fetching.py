@@ -9,15 +9,17 @@ import urllib.response
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
-from refinery import LiveServices, RecordedServices, Scope
+from refinery import LiveServices, Scope
 from refinery.monitoring.fetches import rate_services
 from refinery.plans.ingest import ingest
 from refinery.plans.refine import flatten
-from refinery.sources.http import HttpClient, Retrying
+from refinery.sources.http import HttpClient, Retrying, page_url
+from refinery.sources.paged import read_paged
+from refinery.sources.pages import PAGE_KEY, check_pages, judge_runs
 from tests.support.compare import bag, keyed, run_query
-from tests.support.hostile import write_tables
-from tests.support.rows import LOAD, feature, frame, page
+from tests.support.rows import LOAD, feature, frame, page, pages
 from tests.support.services import answer, service_url
 
 URL = "https://made-up.invalid/query"
@@ -27,6 +29,13 @@ def listed(*urls):
     return frame("source_url string", zip(urls))
 
 
+def replay(recorded):
+    """Page through recorded runs. A page that was not recorded comes back without a response."""
+    of_run = ("page_size", "source_url", "run_at")
+    runs, responses = recorded.select("run_id", *of_run).distinct(), recorded.drop(*of_run)
+    return read_paged(runs, lambda requests: requests.join(responses, list(PAGE_KEY), "left"))
+
+
 def client_that_gets(outcome):
     client = HttpClient()
     client.opener = Mock(**{"open.side_effect": [outcome]})
@@ -66,11 +75,24 @@ def test_broken_services_land_nothing_and_do_not_hold_up_the_others(product):
     assert causes == {"FAILED": "HTTP_ERROR", "UNFINISHED": "FULL"}
 
 
-def test_a_capped_service_is_fetched_whole_with_the_limit_that_it_showed(product):
-    source = LiveServices(page_size=5, get=answer)
-    ratings = rate_services(source.pages(listed(service_url(7, cap=3)), LOAD))
+def test_one_fetch_lands_all_records_of_services_that_cap_their_pages(product):
+    sizes = {service_url(2500, cap=500): 2500, service_url(4100, cap=700, capped_from=1000): 4100}
+    fetched = LiveServices(get=answer).pages(listed(*sizes, service_url(9, cap=4, stuck=1)), LOAD)
+    assert bag(ingest(fetched, product).failed_runs.rows, "outcome") == {("UNFINISHED",): 1}
+    landed = bag(flatten(product.bronze.read()), "source_url", "source_object_id")
+    assert landed == {(url, str(n)): 1 for url, records in sizes.items() for n in range(records)}
+
+
+def test_a_capped_service_is_asked_for_the_limit_that_it_showed(product):
+    url = service_url(7, cap=3)
+    _, body = answer(page_url(url, {}, offset=0, page_size=5), timeout=1)
+    recorded = pages(page("capped", 0, body, size=5)).withColumn("source_url", F.lit(url))
+    ratings = rate_services(recorded)
     assert bag(ratings, "runs_capped", "page_limit") == {(1, 3): 1}
-    assert ingest(source.pages(ratings, LOAD), product).landed_rows == 7
+    fetched = LiveServices(page_size=5, get=answer).pages(ratings, LOAD)
+    requests = [json.loads(body)["asked"] for (body,) in bag(fetched, "body")]
+    assert {asked["resultRecordCount"] for asked in requests} == {"3"}
+    assert ingest(fetched, product).landed_rows == 7
 
 
 def test_a_service_that_cannot_be_reached_has_one_row(hostile_dir):
@@ -78,23 +100,16 @@ def test_a_service_that_cannot_be_reached_has_one_row(hostile_dir):
     assert bag(fetched, "result_offset", "page_size", "verdict") == {(0, 1000, "NO_RESPONSE"): 6}
 
 
-def test_replaying_a_recorded_fetch_gives_exactly_its_pages(spark, tmp_path):
-    quirks = [{}, {"cap": 3}, {"fails_at": 10}, {"stuck": 1}]
-    services = listed(service_url(0), *(service_url(17, **quirk) for quirk in quirks))
-    fetched = LiveServices(page_size=5, get=answer).pages(services, LOAD)
-    fetched.union(fetched).write.parquet(str(tmp_path / "pages"))
-    assert bag(RecordedServices(spark, str(tmp_path / "pages")).replay()) == bag(fetched)
-
-
-def test_a_replay_asks_for_pages_in_doubling_waves(tmp_path):
+def test_pages_are_asked_for_in_doubling_waves():
     def full(offset):
         return [feature(object_id=offset), feature(object_id=offset + 1)]
 
     recorded = [page("one", 0, []), page("lost", 0, full(0)), page("late start", 2, [])]
     recorded += [*(page("long", n, full(n)) for n in (0, 2, 4, 6)), page("long", 8, [])]
     recorded += [page("stuck", n, full(0)) for n in (0, 2, 4, 6)]
-    replayed = run_query("replay_fetches", write_tables(tmp_path, {"api_pages": recorded * 2}))
-    assert keyed(replayed, "run_id", "outcome", "last_offset", "last_verdict", "requests") == {
+    checked = check_pages(replay(pages(*recorded)))
+    runs = judge_runs(checked).join(checked.groupBy("run_id").count(), "run_id")
+    assert keyed(runs, "run_id", "outcome", "last_offset", "last_verdict", "count") == {
         "one": ("COMPLETE", 0, "SHORT", 1),
         "lost": ("FAILED", 2, "NO_RESPONSE", 1 + 2),
         "late start": ("FAILED", 0, "NO_RESPONSE", 1),
@@ -103,9 +118,8 @@ def test_a_replay_asks_for_pages_in_doubling_waves(tmp_path):
     }
 
 
-@pytest.mark.parametrize("name", ["fetch_live_pages", "replay_fetches"])
-def test_no_services_need_no_requests(empty_dir, name):
-    assert run_query(name, empty_dir).isEmpty()
+def test_no_services_need_no_requests(empty_dir):
+    assert run_query("fetch_live_pages", empty_dir).isEmpty()
 
 
 def test_the_client_answers_for_every_outcome_without_raising():

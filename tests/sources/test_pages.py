@@ -20,6 +20,9 @@ def test_each_page_gets_the_first_verdict_that_applies():
         (400, "{}"): ("HTTP_ERROR", None, None),
         (200, None): ("NOT_JSON", None, None),
         (200, '{"features": ['): ("NOT_JSON", None, None),
+        (200, '{"features":[]}],"x":[1'): ("NOT_JSON", None, None),
+        (200, '{"features": [], "error": null}'): ("API_ERROR", None, None),
+        (200, '{"features": [], "err\\u006Fr": null}'): ("API_ERROR", None, None),
         (200, '{"error": null, "features": 1}'): ("API_ERROR", None, None),
         (200, '{"error": {"code": 498}}'): ("API_ERROR", None, 498),
         (200, '{"features": null}'): ("BAD_FEATURES", None, None),

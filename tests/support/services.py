@@ -14,8 +14,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 def service_url(records: int, **quirks: int) -> str:
     """The address of a service with this many records.
 
-    Its quirks may be a ``cap`` on the page size, an offset that it ``fails_at``, or being ``stuck``
-    on its first page.
+    Its quirks may be a ``cap`` on the page size, which may apply only when ``capped_from`` some
+    offset on, an offset that it ``fails_at``, or being ``stuck`` on its first page.
     """
     return f"made-up://service?{urlencode({'records': records, **quirks})}"
 
@@ -26,7 +26,9 @@ def answer(url: str, timeout: float) -> tuple[int, str]:
     if asked.get("fails_at") == asked["resultOffset"]:
         return 503, "busy"
     start = 0 if "stuck" in asked else int(asked["resultOffset"])
-    size = min(int(asked["resultRecordCount"]), int(asked.get("cap", sys.maxsize)))
+    size = int(asked["resultRecordCount"])
+    if start >= int(asked.get("capped_from", 0)):
+        size = min(size, int(asked.get("cap", size)))
     features = [
         {
             "attributes": {"OBJECTID": number, "ChapterID": f"CA-{number}", "State": "CA"},

@@ -6,6 +6,7 @@ metres along the great circle.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,16 +14,17 @@ from pyspark.sql import functions as F
 
 from refinery.functions.geo import great_circle_m
 from refinery.functions.grid import cells_in_reach, grid_cell, with_cartesian
-from refinery.operators.joins import lookup_join
-from refinery.scratch import store
+from refinery.operators.joins import lookup_join, pair_join
+from refinery.scratch import Stored, release, store, store_as_table
 
 # A cell with more points than this is searched by name instead of point by point.
 CROWDED_CELL = 256
+# A third that more names than this share is split again on the rest of those names.
+CROWDED_KEY = 32
+
 # Names up to this length are matched by their deletions, and longer ones by their thirds.
-_SHORT_NAME = 64
+_SHORT_NAME = 18
 _MAX_EDITS = 2
-# The points that share a name and a crowded cell are spread over this many tasks.
-_NAMESAKE_SALTS = 16
 # Names are compared within districts whose edge is this many times the search radius.
 _DISTRICT_REACHES = 64
 
@@ -64,50 +66,72 @@ def similar_neighbours(points: DataFrame, radius_m: int) -> DataFrame:
 
 def _namesakes(placed: DataFrame, reach: float) -> DataFrame:
     """The pairs of points in one cell, the first at home there, whose names are alike."""
-    salts = F.explode(F.sequence(F.lit(0), F.lit(_NAMESAKE_SALTS - 1)))
     seconds = lookup_join(_side(placed, "b"), store(_alike_names(placed, reach)), ["name_b"])
-    firsts = _side(placed.where("home"), "a")
-    return (
-        firsts.withColumn("salt", F.pmod(F.hash("id_a"), F.lit(_NAMESAKE_SALTS)))
-        .join(seconds.withColumn("salt", salts).hint("merge"), ["cell", "name_a", "salt"])
-        .drop("salt")
-    )
+    return pair_join(_side(placed.where("home"), "a"), seconds, ["cell", "name_a"], "id_a")
 
 
 def _alike_names(placed: DataFrame, reach: float) -> DataFrame:
     """Each ``name_a`` with itself and with every ``name_b`` that is alike and used in its district.
 
-    A name has hundreds of keys. Districts are far wider than cells, so that a point is seldom in
-    reach of a second one and its keys are made only once.
+    A name has many keys. Districts are far wider than cells, so that a point is seldom in reach of
+    a second one and its keys are made only once.
     """
     districts = cells_in_reach(with_cartesian(placed), reach, _DISTRICT_REACHES * reach)
-    names = store(districts.select("cell", "name").distinct())
-    keyed = (
-        names.spread("cell", "name")
-        .withColumn("key", F.explode(_name_keys(F.col("name"))))
-        .select("name", F.xxhash64("cell", "key").alias("key"))
-    )
+    alike = candidate_names(districts.select(F.xxhash64("cell").alias("group"), "name")).rows
+    both_ways = F.stack(F.lit(2), "name_a", "name_b", "name_b", "name_a")
     return (
-        keyed.withColumnRenamed("name", "name_a")
-        .join(keyed.withColumnRenamed("name", "name_b").hint("merge"), "key")
-        .where((F.col("name_a") != F.col("name_b")) & (_edits() >= 0))
-        .select("name_a", "name_b")
-        .union(names.rows.select("name", "name"))
-        .distinct()
+        alike.where(_edits() >= 0)
+        .select(both_ways.alias("name_a", "name_b"))
+        .union(placed.select("name").distinct().select("name", "name"))
     )
 
 
-def _name_keys(name: Column) -> Column:
-    """Hashes of which two names within two edits of each other always share one.
+def candidate_names(names: DataFrame) -> Stored:
+    """Distinct pairs of a ``group``'s names, among which are all that are two edits apart at most.
 
-    Two short names become equal once up to two characters are deleted from each, and few other
-    names do. A long name has too many such deletions. But two edits leave one third of the shorter
-    name whole, and move it by two places at most.
+    Names that share a key are a pair, unless the key is a third that very many names have. Those
+    names become a group of their own instead. Without that third, and without whatever else they
+    all start or end with, they are just as far apart, and are keyed again.
+    """
+    texts, levels = store_as_table(names.selectExpr("group", "name", "name AS rest").distinct()), []
+    used = [texts]
+    while not levels or texts.row_count:
+        keyed = texts.spread("group", "name").select("*", F.inline(_keys(F.col("rest"))))
+        keyed = keyed.withColumn("group", F.xxhash64("group", "key"))
+        counts = keyed.groupBy("group").agg(F.count("*").alias("uses"), F.max("own").alias("own"))
+        shared = store_as_table(counts.where("own AND uses > 1").drop("own"))
+        sharing = store_as_table(lookup_join(keyed, shared, ["group"], key_counts="uses"))
+        crowded = (F.col("uses") > CROWDED_KEY) & F.col("start").isNotNull()
+        firsts = sharing.rows.where(~crowded & F.col("own")).selectExpr("group", "name AS name_a")
+        seconds = sharing.rows.where(~crowded).selectExpr("group", "name AS name_b")
+        levels.append(pair_join(firsts, seconds, ["group"], "name_a"))
+        texts = store_as_table(_without_common_parts(sharing.rows.where(crowded)))
+        used += [shared, sharing, texts]
+
+    pairs = reduce(DataFrame.union, levels).where("name_a != name_b")
+    both = ("name_a", "name_b")
+    ordered = pairs.select(F.least(*both), F.greatest(*both)).toDF(*both)
+    candidates = store_as_table(ordered.distinct())
+    release(*used)
+    return candidates
+
+
+def _keys(text: Column) -> Column:
+    """Keys of which two texts within two edits always share one that is the shorter one's ``own``.
+
+    Two short texts become equal once up to two characters are deleted from each, and few others
+    do. A long text has too many such deletions. But two edits leave one third of the shorter text
+    whole, and move it by two places at most; the key then says where it has its ``start`` and
+    ``end``.
     """
-    length = F.length(name)
+    length = F.length(text)
 
     def part(start: Column, end: Column) -> Column:
-        return F.substring(name, start + 1, end - start)
+        return F.substring(text, start + 1, end - start)
+
+    def entry(key: Column, own: Column, start: Column | None, end: Column | None) -> Column:
+        span = (F.lit(start).cast("int").alias("start"), F.lit(end).cast("int").alias("end"))
+        return F.struct(key.alias("key"), own.alias("own"), *span)
 
     def deletions_from(first: Column) -> Column:
         def without(second: Column) -> Column:
@@ -119,18 +143,41 @@ def _name_keys(name: Column) -> Column:
     def thirds_of(shorter: Column) -> Column:
         def moved(shift: Column) -> Column:
             cuts = [(shorter * third / 3).cast("int") + shift for third in range(4)]
-            return F.array(*(F.xxhash64(shorter, part(*ends)) for ends in pairwise(cuts)))
+            own = (shorter == length) & (shift == 0)
+            entries = (
+                entry(F.xxhash64(shorter, F.lit(number), part(*span)), own, *span)
+                for number, span in enumerate(pairwise(cuts))
+            )
+            return F.array(*entries)
 
         return F.flatten(F.transform(F.sequence(F.lit(-_MAX_EDITS), F.lit(_MAX_EDITS)), moved))
 
-    deletions = F.flatten(F.transform(F.sequence(F.lit(0), length), deletions_from))
-    thirds = F.flatten(F.transform(F.sequence(length - _MAX_EDITS, length), thirds_of))
-    return F.array_distinct(
-        F.concat(
-            F.when(length <= _SHORT_NAME + _MAX_EDITS, deletions).otherwise(F.array()),
-            F.when(length > _SHORT_NAME, thirds).otherwise(F.array()),
-        )
+    deleted = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(0), length), deletions_from)))
+    deletions = F.transform(deleted, lambda key: entry(key, F.lit(True), None, None))
+    thirds = F.filter(
+        F.flatten(F.transform(F.sequence(length - _MAX_EDITS, length), thirds_of)),
+        lambda third: (third["start"] >= 0) & (third["end"] <= length),
     )
+    return F.concat(
+        F.when(length <= _SHORT_NAME + _MAX_EDITS, deletions).otherwise(F.array()),
+        F.when(length > _SHORT_NAME, thirds).otherwise(F.array()),
+    )
+
+
+def _without_common_parts(crowded: DataFrame) -> DataFrame:
+    """Take the shared third out of each ``rest``, and what its whole group starts and ends with."""
+
+    def common_start(texts: Column) -> Column:
+        agree = F.zip_with(F.split(F.min(texts), ""), F.split(F.max(texts), ""), F.equal_null)
+        return F.array_position(F.array_append(agree, False), False).cast("int") - 1
+
+    rest = F.col("rest")
+    texts = crowded.withColumn("rest", F.expr("left(rest, start) || substr(rest, `end` + 1)"))
+    head = F.least(common_start(rest), F.min(F.length(rest)))
+    tail = F.least(common_start(F.reverse(rest)), F.min(F.length(rest)) - head)
+    common = store(texts.groupBy("group").agg(head.alias("head"), tail.alias("tail")))
+    middle = "substr(rest, head + 1, length(rest) - head - tail) AS rest"
+    return lookup_join(texts, common, ["group"]).selectExpr("group", "name", middle).distinct()
 
 
 def _edits() -> Column:

@@ -5,10 +5,11 @@ from __future__ import annotations
 import math
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
 
 import pytest
 
-from refinery.operators import namesakes
+from refinery.operators import joins, namesakes
 from refinery.operators.nearest import nearest_within
 from tests.support.compare import bag, keyed
 from tests.support.rows import frame
@@ -51,9 +52,11 @@ def misspell(random: Random, name: str) -> str:
     return name
 
 
-@pytest.mark.parametrize("crowded_cell", [1, 1_000])
-def test_every_similar_pair_is_found_once(monkeypatch, crowded_cell):
+@pytest.mark.parametrize(("crowded_cell", "crowded_key"), [(1, 1_000), (1, 6), (1_000, 1_000)])
+def test_every_similar_pair_is_found_once(monkeypatch, crowded_cell, crowded_key):
     monkeypatch.setattr(namesakes, "CROWDED_CELL", crowded_cell)
+    monkeypatch.setattr(namesakes, "CROWDED_KEY", crowded_key)
+    monkeypatch.setattr(joins, "PAIRED_ROWS", 3)
     random = Random(7)
     stems = ["".join(random.choices("abcé", k=length)) for length in (0, 2, 12, 64, 66, 90)]
     names = [misspell(random, random.choice(stems)) for _ in range(200)]
@@ -66,6 +69,17 @@ def test_every_similar_pair_is_found_once(monkeypatch, crowded_cell):
     assert bag(namesakes.similar_neighbours(frame(POINTS, points), 100)) == expected
 
 
+def test_long_names_with_a_common_start_make_few_candidates():
+    start = "the western regional association of campus wetland volunteers, branch "
+    random = Random(3)
+    names = [start + "".join(random.choices(ascii_lowercase, k=9)) for _ in range(3_000)]
+    twin = names[0].replace("western", "eastern")
+    rows = frame("group int, name string", ((0, name) for name in [*names, twin]))
+    found = namesakes.candidate_names(rows)
+    assert (twin, names[0]) in bag(found.rows)
+    assert found.row_count < 100
+
+
 def test_the_nearest_donor_of_the_group_wins_and_then_the_least_id():
     random = Random(11)
     points = scatter(random, random.choices("ab", k=900), [0, 1e-6, 1e-4, 0.01, 0.5])

@@ -63,8 +63,24 @@ def _shape_of(parent: str) -> Column:
         return F.substring_index(F.schema_of_variant(value), "<", 1)
 
     members = F.col("document")[parent]
+    untyped = members.isNull() & F.col("document").isNotNull()
+    as_texts = F.from_json("raw_payload", f"{parent} map<string, string>")[parent]
+    values = F.when(untyped, _values_without_names(parent)).otherwise(F.map_values(members))
     return F.struct(
         F.lit(parent).alias("parent_name"),
-        F.map_keys(members).alias("names"),
-        F.transform(F.map_values(members), outer_type).alias("types"),
+        F.when(untyped, F.map_keys(as_texts)).otherwise(F.map_keys(members)).alias("names"),
+        F.transform(values, outer_type).alias("types"),
     )
+
+
+def _values_without_names(parent: str) -> Column:
+    """Stand-ins of the same type for a parent's values, if Spark will not type the real ones.
+
+    It refuses any value in which an object has a name twice. So all strings are emptied, and every
+    object gets one member that lists its names and values in turn.
+    """
+    text = F.get_json_object("raw_payload", f"$.{parent}")
+    text = F.regexp_replace(text, r'"[^"\\]*+(?:\\.[^"\\]*+)*+"', '""')
+    for old, new in ((":", ","), ("{", '{"all":['), ("}", "]}")):
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return F.filter(F.from_json(text, "all array<variant>")["all"], lambda _, at: at % 2 == 1)

@@ -54,14 +54,13 @@ def chapters_by_place(gold: DataFrame) -> DataFrame:
         )
     ).rows
     counts = ("chapter_count", "warned_count")
-    totals = cities.rollup("state_code").agg(
-        F.when(F.grouping("state_code") == 1, ALL).otherwise("STATE").alias("grain"),
-        *(F.sum(name).alias(name) for name in counts),
-    )
+    sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts]
+    states = cities.groupBy("state_code").agg(F.lit("STATE").alias("grain"), *sums)
     ranked = rank_by_count(cities, ["state_code"], "chapter_count", "city_rank")
     return (
         ranked.withColumn("grain", F.lit("CITY"))
-        .unionByName(totals, allowMissingColumns=True)
+        .unionByName(states, allowMissingColumns=True)
+        .unionByName(cities.agg(F.lit(ALL).alias("grain"), *sums), allowMissingColumns=True)
         .select("grain", "state_code", "city_key", *counts, "city_rank")
     )
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from refinery.curation.places import suggest_aliases
 from refinery.monitoring.drift import payload_members
 from refinery.monitoring.staleness import repeated_snapshots, undone_edits
-from tests.support.compare import keyed
+from tests.support.compare import bag, keyed, run_query
 from tests.support.rows import bronze, feature, raw
 
 
@@ -62,3 +62,17 @@ def test_every_json_value_has_its_type():
     found = payload_members(bronze(raw(f'{{"attributes": {{{listed}}}}}')))
     expected = {name: name.partition("<")[0] for name in members}
     assert keyed(found, "member_name", "json_type") == expected
+
+
+def test_a_name_that_repeats_inside_a_member_hides_no_member():
+    repeats = '"M": {"c": 1, "c": 2}, "L": [{"c": 1, "c": 2}]'
+    attributes = f'{{"A": 1, {repeats}, "Z": "1", "Q": "\\":{{", "N": null, "B": true}}'
+    payload = f'{{"attributes": {attributes}, "geometry": "{{\\"x\\": 1}}"}}'
+    assert keyed(payload_members(bronze(raw(payload))), "member_name", "json_type") == {
+        "A": "number", "M": "object", "L": "array", "Z": "string", "Q": "string", "N": "null",
+        "B": "boolean",
+    }
+
+
+def test_an_empty_product_still_has_its_total(empty_dir):
+    assert bag(run_query("chapter_rollup", empty_dir)) == {("ALL", None, None, 0, 0, None): 1}

@@ -90,6 +90,12 @@ VIEW_COLUMNS = (
     "chapter_id", "chapter_name", "city", "state", QUOTIENT, "lastloaddate", "state_code",
 )
 GOLD_COLUMNS = (*VIEW_COLUMNS, "dq_warnings", "dq_status")
+# What gold gains once its coordinates have been restored.
+POINT_COLUMNS = ("longitude", "latitude", "point_source")
+# The columns that only say which load wrote a silver row.
+LOAD_STAMPS = ("lastloaddate", "ingest_run_id")
+# What tells one run from another.
+RUN_KEY = ("source_url", "run_id")
 
 # The values whose change makes a new version of a chapter.
 TRACKED_COLUMNS = ("chapter_name", "city", "state_code", "longitude", "latitude")
@@ -107,6 +113,7 @@ COLUMN_CATALOG = {
     "source_object_id": ("string", "The service's own row id"),
     "longitude": ("double", "Degrees east"),
     "latitude": ("double", "Degrees north"),
+    "point_source": ("string", "Where the point was found: SILVER, BRONZE, REGISTRY or NONE"),
     QUOTIENT: ("double", "Longitude divided by latitude; null where latitude is 0"),
     "lastloaddate": ("timestamp", "When a load last wrote this row"),
     "ingest_run_id": ("string", "The refinement that wrote this row"),

@@ -31,6 +31,8 @@ def build_parser(description: str) -> ArgumentParser:
     add("backfill", commands.run_backfill, _product, _settings)
     add("compact", commands.run_compact, _product, _settings, _compact)
     add("restore", commands.run_restore, _product, _restore)
+    add("withdraw", commands.run_withdraw, _product, _settings, _load, _withdraw)
+    add("add-points", commands.run_add_points, _product, _add_points)
     add("export", commands.run_export, _product, _export)
     add("status", commands.run_status, _product)
     add("query", commands.run_query, _query)
@@ -41,6 +43,9 @@ def build_parser(description: str) -> ArgumentParser:
 def _layers(parser: ArgumentParser) -> None:
     parser.add_argument("--root", required=True, help="the folder that holds the layers")
     parser.add_argument("--prefix", default="", help="put before each layer's schema name")
+    parser.add_argument(
+        "--user-owned", action="store_true", help="write into the tables that the catalog has"
+    )
 
 
 def _product(parser: ArgumentParser) -> None:
@@ -96,6 +101,16 @@ def _restore(parser: ArgumentParser) -> None:
     parser.add_argument("--snapshot", required=True, metavar="PATH", help="as status lists it")
 
 
+def _withdraw(parser: ArgumentParser) -> None:
+    add = parser.add_argument
+    add("--runs", required=True, metavar="PATH", help="a table of source_url and run_id")
+    add("--baseline", required=True, metavar="PATH", help="a snapshot of gold from before them")
+
+
+def _add_points(parser: ArgumentParser) -> None:
+    parser.add_argument("--registry", required=True, metavar="PATH", help="the source's own export")
+
+
 def _export(parser: ArgumentParser) -> None:
     parser.add_argument("--to", required=True, metavar="PATH", help="the folder for the exports")
 

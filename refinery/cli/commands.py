@@ -14,9 +14,12 @@ from refinery.plans.backfill import backfill
 from refinery.plans.compaction import compact
 from refinery.plans.gold import retired_chapters
 from refinery.plans.layout import declare_bronze, reopen, set_up
+from refinery.plans.ledger import without_withdrawn
+from refinery.plans.migration import add_points
 from refinery.plans.objects import refresh_objects
 from refinery.plans.refresh import refresh
 from refinery.plans.settings import with_rule_table, with_state_settings
+from refinery.plans.withdrawal import withdraw
 from refinery.queries import registered_queries
 from refinery.session import build_session
 from refinery.sources.datasets import stream_dataset
@@ -91,6 +94,20 @@ def run_restore(options: Namespace) -> None:
     print(f"{gold.name} has {restore_snapshot(gold, options.snapshot)} rows")
 
 
+def run_withdraw(options: Namespace) -> None:
+    """Take published runs out of silver and gold, and keep later loads from using them."""
+    product = reopen(_product(options))
+    runs, baseline = _read(options.runs), _read(options.baseline)
+    print(f"Withdrew {withdraw(product, runs, baseline, _load(options), _spec(options))} runs")
+
+
+def run_add_points(options: Namespace) -> None:
+    """Give gold the real coordinates beside its quotient."""
+    product = reopen(_product(options))
+    added = add_points(product, _read(options.registry))
+    print(f"{product.gold.name} {'now' if added else 'already'} has coordinates")
+
+
 def run_export(options: Namespace) -> None:
     """Write silver as GeoJSON lines, one folder per state."""
     print(write_feature_files(reopen(_product(options)).silver.read(), options.to))
@@ -129,7 +146,7 @@ def _read(path: str) -> DataFrame:
 
 
 def _layers(options: Namespace) -> Lakehouse:
-    return Lakehouse(_session(), options.root, options.prefix)
+    return Lakehouse(_session(), options.root, options.prefix, options.user_owned)
 
 
 def _product(options: Namespace) -> Product:
@@ -166,7 +183,7 @@ def _stream_job(options: Namespace, product: Product, spec: ProductSpec) -> Stre
     if options.job == "bronze":
         return landing.stream_to_bronze(arriving("api_pages"), product)
     declare_bronze(product)
-    bronze = product.bronze.stream()
+    bronze = without_withdrawn(product.bronze.stream(), product)
     match options.job:
         case "silver":
             return layers.stream_to_silver(bronze, product, _load(options), spec)

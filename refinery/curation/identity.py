@@ -16,19 +16,25 @@ from refinery.plans.refine import flatten
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
+DUPLICATE_RADIUS_M = 100
 
-def probable_duplicates(silver: DataFrame, radius_m: int = 100) -> DataFrame:
-    """Every pair of chapters within the radius whose names are at most two edits apart.
 
-    Case and surrounding spaces are ignored. Chapters without a name or a real point take no part.
-    """
-    points = silver.where(~is_missing("chapter_name") & is_placed(F.col("latitude"))).select(
+def named_points(silver: DataFrame) -> DataFrame:
+    """The chapters that have a name and a real point, with names as they are compared."""
+    return silver.where(~is_missing("chapter_name") & is_placed(F.col("latitude"))).select(
         F.col(KEY).alias("id"),
         comparable_name(F.col("chapter_name")).alias("name"),
         "longitude",
         "latitude",
     )
-    pairs = similar_neighbours(points, radius_m)
+
+
+def probable_duplicates(silver: DataFrame, radius_m: int = DUPLICATE_RADIUS_M) -> DataFrame:
+    """Every pair of chapters within the radius whose names are at most two edits apart.
+
+    Case and surrounding spaces are ignored. Chapters without a name or a real point take no part.
+    """
+    pairs = similar_neighbours(named_points(silver), radius_m)
     return pairs.withColumnsRenamed({"id_a": "chapter_id_a", "id_b": "chapter_id_b"})
 
 

@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, KEY, TRACKED_COLUMNS
+from refinery.chapters import CHAPTERS, KEY, RUN_KEY, TRACKED_COLUMNS
 from refinery.functions.text import is_missing
 from refinery.operators.joins import lookup_join
 from refinery.operators.timeline import Timeline
@@ -18,8 +18,6 @@ from refinery.plans.refine import flatten, newest, scoped_rows
 from refinery.scratch import Stored, store
 from refinery.spec import ProductSpec
 
-RUN_KEY = ("source_url", "run_id")
-
 
 def service_timeline(runs: Stored, *also_by: str) -> Timeline:
     """Each service's runs in time order. ``runs`` has one row per run, with its ``run_at``."""

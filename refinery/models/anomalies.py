@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, KEY
-from refinery.history.runs import RUN_KEY, RunOrder, listed_in_adjacent_run
+from refinery.chapters import CHAPTERS, KEY, RUN_KEY
+from refinery.history.runs import RunOrder, listed_in_adjacent_run
 from refinery.operators.quality import QUARANTINED, WARNING, has_status
 from refinery.plans.refine import flatten, in_scope, tag
 from refinery.spec import ProductSpec
@@ -24,9 +24,12 @@ _RATE_NOISE = 0.01
 
 
 def flag_unusual_runs(
-    bronze: DataFrame, threshold: float = 4.0, spec: ProductSpec = CHAPTERS
+    bronze: DataFrame,
+    threshold: float = 4.0,
+    spec: ProductSpec = CHAPTERS,
+    history_runs: int = HISTORY_RUNS,
 ) -> DataFrame:
-    """Score every run by how far it lies from its service's earlier runs.
+    """Score every run by how far it lies from its service's last ``history_runs`` runs.
 
     Five measures are compared: ``rows_landed``; ``churn``, the share of chapters that only one of
     this run and the one before lists; and the shares of rows that are rejected, warned about, or
@@ -42,12 +45,12 @@ def flag_unusual_runs(
     measures = ("rows_landed", *_RATES)
 
     def past_values(in_time: WindowSpec) -> dict[str, Column]:
-        earlier = in_time.rowsBetween(-HISTORY_RUNS, -1)
+        earlier = in_time.rowsBetween(-history_runs, -1)
         return {f"past_{name}": F.collect_list(name).over(earlier) for name in measures}
 
     order = RunOrder.of(bronze)
     runs = _run_measures(bronze, order, spec)
-    runs = order.of_service.look_around(runs, past_values, reach=HISTORY_RUNS)
+    runs = order.of_service.look_around(runs, past_values, reach=history_runs)
     runs = runs.withColumns({f"usual_{name}": _median(F.col(f"past_{name}")) for name in measures})
     runs = runs.withColumns({f"score_{name}": _departure(name) for name in measures})
 

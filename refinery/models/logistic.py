@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from refinery.scratch import store
 
+log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class LogisticModel:
@@ -28,7 +31,11 @@ class LogisticModel:
 
 
 def fit_logistic(
-    examples: DataFrame, features: Sequence[str], label: str, penalty: float = 1.0
+    examples: DataFrame,
+    features: Sequence[str],
+    label: str,
+    penalty: float = 1.0,
+    max_passes: int = 500,
 ) -> LogisticModel:
     """Fit a boolean ``label`` to features that are never null.
 
@@ -36,6 +43,7 @@ def fit_logistic(
     matters for small samples only. With one outcome or none, the model is the smoothed base rate.
 
     Equal examples are fitted as one with a weight, which makes every pass of the optimizer shorter.
+    A fit that has not converged after ``max_passes`` is logged as a warning.
     """
     values = F.array(*(F.col(name).cast("double") for name in features))
     outcome = F.col(label).cast("int")
@@ -46,8 +54,10 @@ def fit_logistic(
         return LogisticModel(math.log((positive + 1) / (negative + 1)), {})
 
     learner = LogisticRegression(
-        weightCol="count", regParam=penalty / (positive + negative), tol=1e-4, maxIter=50
+        weightCol="count", regParam=penalty / (positive + negative), tol=1e-4, maxIter=max_passes
     )
     fitted = learner.fit(cases.withColumn("features", array_to_vector(F.col("values"))))
+    if fitted.summary.totalIterations >= max_passes:
+        log.warning("The model of %s has not converged after %d passes", label, max_passes)
     weights = dict(zip(features, map(float, fitted.coefficients), strict=True))
     return LogisticModel(fitted.intercept, weights)

@@ -19,7 +19,6 @@ LATITUDES = (32, 50)
 _AXES = ("longitude", "latitude")
 # With this many, the box has about 20,000 cells.
 _CELLS_PER_DEGREE = 10
-_MAX_PASSES = 100
 # The centres are final once moving them would save less than this share of the squared distances.
 _TOLERANCE = 0.005
 
@@ -52,8 +51,13 @@ def _centres_of_grid(points: DataFrame, regions: int, seed: int) -> list[Point]:
 
 
 def _settle(points: DataFrame, centres: list[Point], regions: int) -> list[Point]:
-    """Move the centres to the means of their points, and fill up missing ones with far points."""
-    for _ in range(_MAX_PASSES if centres else 0):
+    """Move the centres to the means of their points, and fill up missing ones with far points.
+
+    Every pass lowers the cost, so centres can only recur once nothing but rounding moves them.
+    """
+    tried = [[]]
+    while centres not in tried:
+        tried.append(centres)
         groups = _summarise_regions(points, centres)
         occupied = [centres[group.region_no] for group in groups]
         means = [(group.longitude, group.latitude) for group in groups]

@@ -11,13 +11,12 @@ from refinery.chapters import CHAPTERS, KEY
 from refinery.functions.calendar import MICROS_PER_DAY, floor_div
 from refinery.functions.text import is_missing
 from refinery.models.logistic import fit_logistic
+from refinery.operators.small import distinct_weeks
 from refinery.plans.refine import RANKING_FIELDS, in_scope, screen, version
 from refinery.scratch import store
 from refinery.spec import ProductSpec
 
 HORIZON_WEEKS = 2
-# The model learns from this many earlier cutoffs, a week apart.
-_TRAINING_CUTOFFS = 6
 _RECENT_WEEKS = 3
 _FEATURES = ("was_quarantined", "reject_share", "recent_share", "ever_rejected", "rows_per_week")
 
@@ -25,12 +24,16 @@ _FEATURES = ("was_quarantined", "reject_share", "recent_share", "ever_rejected",
 def reject_risk(bronze: DataFrame, cutoff: datetime, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """The ``risk`` that each chapter seen before the cutoff has a reject in the two weeks after it.
 
-    The model asks the same question at earlier cutoffs whose answers were known by this one, so no
+    The model asks the same question in every earlier week whose answer was known by then, so no
     later row influences it. For comparison, ``was_quarantined`` is the chapter's state at the
     cutoff and ``later_quarantined`` what really happened, null if it was not seen.
     """
-    past_cutoffs = range(-HORIZON_WEEKS, -HORIZON_WEEKS - _TRAINING_CUTOFFS, -1)
-    weeks = _chapter_weeks(bronze, cutoff, spec)
+    elapsed = F.unix_micros("ingest_date") - F.unix_micros(F.lit(cutoff))
+    week = floor_div(elapsed, 7 * MICROS_PER_DAY)
+    with_rows = distinct_weeks(bronze, week)
+    answered = {seen - lead for seen in with_rows for lead in range(HORIZON_WEEKS)}
+    past_cutoffs = sorted(past for past in answered if past <= -HORIZON_WEEKS)
+    weeks = _chapter_weeks(bronze.withColumn("week", week), spec)
     cases = store(_cases(weeks, [0, *past_cutoffs])).rows
     examples = cases.where("cutoff < 0 AND later_quarantined IS NOT NULL")
     model = fit_logistic(examples, _FEATURES, "later_quarantined")
@@ -39,10 +42,8 @@ def reject_risk(bronze: DataFrame, cutoff: datetime, spec: ProductSpec = CHAPTER
     )
 
 
-def _chapter_weeks(bronze: DataFrame, cutoff: datetime, spec: ProductSpec) -> DataFrame:
+def _chapter_weeks(weekly: DataFrame, spec: ProductSpec) -> DataFrame:
     """Each chapter's rows and rejects per ``week``, counted from the cutoff."""
-    elapsed = F.unix_micros("ingest_date") - F.unix_micros(F.lit(cutoff))
-    weekly = bronze.withColumn("week", floor_div(elapsed, 7 * MICROS_PER_DAY))
     rows = screen(weekly.where(F.col("week") < HORIZON_WEEKS), *RANKING_FIELDS, spec=spec)
     return (
         rows.where(in_scope(spec) & ~is_missing(KEY))

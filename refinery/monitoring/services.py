@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, KEY
+from refinery.chapters import CHAPTERS, KEY, RUN_KEY
 from refinery.functions.calendar import MICROS_PER_DAY
-from refinery.history.runs import RUN_KEY, service_timeline
+from refinery.history.runs import service_timeline
 from refinery.operators.quality import QUARANTINED, WARNING, has_status
 from refinery.plans.refine import flatten, in_scope, screen, tag, version
 from refinery.scratch import store

@@ -11,9 +11,9 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, KEY
+from refinery.chapters import CHAPTERS, KEY, RUN_KEY
 from refinery.functions.text import is_missing, to_instant
-from refinery.history.runs import RUN_KEY, service_timeline
+from refinery.history.runs import service_timeline
 from refinery.plans.refine import RANKING_FIELDS, newest, scoped_rows
 from refinery.scratch import store
 from refinery.spec import ProductSpec

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from refinery.functions.text import quoted
+
 
 class DuplicateKeyError(ValueError):
     """A merge source has a key twice, so it is unclear which row should win."""
@@ -22,8 +24,12 @@ def require_unique(rows: DataFrame, keys: Sequence[str]) -> None:
 
 def without_keys(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key is not in ``unwanted``. A null key matches a null key."""
-    gone = unwanted.select(*(F.col(key).alias(f"_gone_{key}") for key in keys))
-    return rows.join(gone, [F.col(key).eqNullSafe(F.col(f"_gone_{key}")) for key in keys], "anti")
+    return _join_on_keys(rows, unwanted.select(*keys), keys, "anti")
+
+
+def with_keys(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is in ``wanted``. A null key matches a null key."""
+    return _join_on_keys(rows, wanted.select(*keys), keys, "semi")
 
 
 def upsert(
@@ -32,7 +38,19 @@ def upsert(
     """Replace the matched target rows by the source's, add its new keys and keep the rest.
 
     The source's keys must be unique; see ``require_unique``. Keys in ``deletes`` are left out,
-    whichever side has them. Only the source's keys take part in the join, never its values.
+    whichever side has them. Columns that only the target has keep their values, and are null for
+    new keys; without any such, only the source's keys take part in a join.
     """
-    merged = without_keys(target, source, keys).unionByName(source)
+    given = {name.lower() for name in source.columns}
+    if own := [quoted(name) for name in target.columns if name.lower() not in given]:
+        completed = _join_on_keys(source, target.select(*keys, *own), keys, "left")
+    else:
+        completed = source
+    merged = without_keys(target, source, keys).unionByName(completed)
     return merged if deletes is None else without_keys(merged, deletes, keys)
+
+
+def _join_on_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    renamed = {key: f"_other_{key}" for key in keys}
+    same = [F.col(key).eqNullSafe(F.col(theirs)) for key, theirs in renamed.items()]
+    return rows.join(other.withColumnsRenamed(renamed), same, how).drop(*renamed.values())

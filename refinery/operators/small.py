@@ -15,6 +15,9 @@ from refinery.functions.calendar import from_micros
 
 MAX_SETTINGS_ROWS = 2_000
 
+# The weeks in ten thousand years, which is all that a timestamp can name.
+_MAX_WEEKS = 522_000
+
 
 def collect_small(rows: DataFrame, what: str, at_most: int = MAX_SETTINGS_ROWS) -> list[Row]:
     """Collect all of a table that must be small, and fail rather than cut it off if it is not."""
@@ -24,6 +27,12 @@ def collect_small(rows: DataFrame, what: str, at_most: int = MAX_SETTINGS_ROWS)
     return collected
 
 
+def distinct_weeks(rows: DataFrame, week: Column) -> list[int]:
+    """The values that a week number takes, in order."""
+    found = collect_small(rows.select(week).distinct(), "weeks", _MAX_WEEKS)
+    return sorted(number for (number,) in found)
+
+
 def small_frame(
     spark: SparkSession, rows: Iterable[Sequence[object]], schema: str | StructType
 ) -> DataFrame:
@@ -34,16 +43,9 @@ def small_frame(
 
 
 def earliest(rows: DataFrame, instant: str) -> datetime | None:
-    """The least value of a timestamp column in UTC, or None without any."""
-    return _collect_instant(rows, F.min(instant))
-
-
-def latest(rows: DataFrame, instant: str) -> datetime | None:
-    """The greatest value of a timestamp column in UTC, or None without any."""
-    return _collect_instant(rows, F.max(instant))
-
+    """The least value of a timestamp column in UTC, or None without any.
 
-def _collect_instant(rows: DataFrame, aggregate: Column) -> datetime | None:
-    """A timestamp that is collected as such would come in the machine's zone, without saying so."""
-    micros = rows.agg(F.unix_micros(aggregate)).first()[0]
+    A timestamp that is collected as such would come in the machine's zone, without saying so.
+    """
+    micros = rows.agg(F.unix_micros(F.min(instant))).first()[0]
     return None if micros is None else from_micros(micros)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
@@ -10,9 +11,10 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY
 from refinery.functions.calendar import midnight, monday_number
 from refinery.operators.quality import passing_rows
-from refinery.operators.small import collect_small, small_frame
-from refinery.plans.gold import project_product, serve
+from refinery.operators.small import distinct_weeks, small_frame
+from refinery.plans.gold import project_product, published_columns, serve
 from refinery.plans.layout import layout
+from refinery.plans.ledger import counted_rows
 from refinery.plans.refine import latest_versions, tag
 from refinery.scratch import cached
 from refinery.sources.lakehouse import Product
@@ -20,9 +22,6 @@ from refinery.sources.merging import merge_rows
 from refinery.sources.tables import declare_table
 from refinery.spec import ProductSpec
 
-# The weeks in ten thousand years, which is all that a timestamp can name.
-_MAX_WEEKS = 522_000
-
 
 def backfill(product: Product, spec: ProductSpec = CHAPTERS) -> int:
     """Leave gold as if it had been refreshed at the end of each UTC week that has bronze rows.
@@ -30,22 +29,22 @@ def backfill(product: Product, spec: ProductSpec = CHAPTERS) -> int:
     Returns the row count of the consumer view.
     """
     declare_table(product.gold, layout(GOLD_COLUMNS))
-    rows = last_weekly_publications(product.bronze.read(), spec)
+    rows = last_weekly_publications(counted_rows(product), spec, published_columns(product))
     with cached(rows):
         merge_rows(rows, product.gold, [KEY], known_unique=True)
     return serve(product)
 
 
-def last_weekly_publications(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
+def last_weekly_publications(
+    bronze: DataFrame, spec: ProductSpec = CHAPTERS, columns: Sequence[str] = GOLD_COLUMNS
+) -> DataFrame:
     """Each chapter's gold row as the last weekly refresh that published it would have written it.
 
     The weeks are not replayed one by one. A chapter keeps the version of the last week in which it
     passed, and is restamped by every refresh until the week in which it was next seen and rejected.
     """
     weekly = bronze.withColumn("week", monday_number("ingest_date"))
-    weeks = sorted(
-        week for (week,) in collect_small(weekly.select("week").distinct(), "weeks", _MAX_WEEKS)
-    )
+    weeks = distinct_weeks(weekly, F.col("week"))
     successive = pairwise([*weeks, None])
     refreshes = small_frame(bronze.sparkSession, successive, "last int, following int")
 
@@ -60,4 +59,4 @@ def last_weekly_publications(bronze: DataFrame, spec: ProductSpec = CHAPTERS) ->
     stamped = last_passing.join(
         F.broadcast(refreshes), F.col("rejected_in").eqNullSafe(F.col("following"))
     )
-    return project_product(stamped, midnight(F.col("last") + 7))
+    return project_product(stamped, midnight(F.col("last") + 7), columns)

@@ -10,8 +10,9 @@ from refinery.chapters import CHAPTERS, KEY
 from refinery.operators.joins import lookup_join
 from refinery.plans.refine import RANKING_FIELDS, newest, scoped_rows
 from refinery.scratch import store
+from refinery.sources.folders import number_after
 from refinery.sources.lakehouse import Product
-from refinery.sources.tables import append_history, write_snapshot
+from refinery.sources.tables import ForeignTableError, append_history, rewrite_log
 from refinery.spec import ProductSpec
 
 _PLACE = ("_file", "_row")
@@ -26,7 +27,10 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
 
     The archive is written first, in a partition named after the snapshot that it came from. If the
     job stops before bronze is replaced, the next try rewrites that partition and adds no copies.
+    The streams that read bronze take no row for new that was merely moved.
     """
+    if product.bronze.user_owned:
+        raise ForeignTableError(f"{product.bronze.name} is the user's own, and is only appended to")
     # A row's place in its file tells identical copies apart, and is a join key without any skew.
     bronze = product.bronze.read().select(
         "*",
@@ -40,7 +44,7 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
 
     spared = still_needed.select(*_PLACE)
     moved = lookup_join(bronze.where(is_old), spared, _PLACE, "anti", count_keys_in=spared.rows)
-    source = F.lit(len(product.bronze.snapshots())).alias("compaction_no")
+    source = F.lit(number_after(product.bronze.snapshots())).alias("compaction_no")
     archived = append_history(
         moved.select(*columns, source),
         product.archive,
@@ -50,4 +54,4 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     # The old winners come from a shuffle and span every partition; regrouped, they make few files.
     kept = still_needed.rows.select(*columns).hint("rebalance", "ingest_date")
     live = bronze.where(~is_old).select(*columns).unionByName(kept)
-    return write_snapshot(live, product.bronze, "ingest_date"), archived
+    return rewrite_log(live, product.bronze, "ingest_date"), archived

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from refinery.chapters import GOLD_COLUMNS, KEY, QUOTIENT, VIEW_COLUMNS
+from refinery.chapters import GOLD_COLUMNS, KEY, POINT_COLUMNS, QUOTIENT, VIEW_COLUMNS
 from refinery.functions.text import quoted
 from refinery.plans.layout import layout
 from refinery.sources.lakehouse import Product
@@ -24,10 +24,20 @@ def project_product(
     chapters: DataFrame, at: Column | datetime, columns: Sequence[str] = GOLD_COLUMNS
 ) -> DataFrame:
     """Shape chapters as gold rows published at ``at``. ``columns`` may add the coordinates."""
-    published = {QUOTIENT: F.try_divide("longitude", "latitude"), "lastloaddate": F.lit(at)}
+    published = {
+        QUOTIENT: F.try_divide("longitude", "latitude"),
+        "lastloaddate": F.lit(at),
+        "point_source": F.lit("SILVER"),
+    }
     return chapters.withColumns(published).select(*map(quoted, columns))
 
 
+def published_columns(product: Product) -> Sequence[str]:
+    """The columns of gold that a publication sets. Any others are the user's, and stay."""
+    has_points = set(POINT_COLUMNS) <= set(product.gold.read().columns)
+    return (*GOLD_COLUMNS, *POINT_COLUMNS) if has_points else GOLD_COLUMNS
+
+
 def publish(product: Product, load: Load, retired: DataFrame | None = None) -> int:
     """Upsert the stored silver table into gold, and return the row count of the consumer view.
 
@@ -35,7 +45,8 @@ def publish(product: Product, load: Load, retired: DataFrame | None = None) -> i
     except for the ids in ``retired``. If silver has an id twice, gold stays as it was.
     """
     declare_table(product.gold, layout(GOLD_COLUMNS))
-    merge_rows(project_product(product.silver.read(), load.at), product.gold, [KEY], retired)
+    rows = project_product(product.silver.read(), load.at, published_columns(product))
+    merge_rows(rows, product.gold, [KEY], retired)
     return serve(product)
 
 

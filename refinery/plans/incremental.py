@@ -3,70 +3,66 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType, TimestampType
+from pyspark.sql.types import StringType, StructType, TimestampType
 
-from refinery.chapters import BRONZE_COLUMNS, CHAPTERS, KEY, SILVER_COLUMNS
-from refinery.operators.small import latest, small_frame
-from refinery.plans.layout import layout
-from refinery.plans.refine import refine
+from refinery.chapters import BRONZE_COLUMNS, CHAPTERS, KEY, LOAD_STAMPS, SILVER_COLUMNS
+from refinery.functions.calendar import from_micros
+from refinery.operators.quality import passing_rows, quarantined_rows
+from refinery.plans.layout import in_layout, layout
+from refinery.plans.ledger import counted_rows, in_files, landed_runs, without_withdrawn
+from refinery.plans.refine import refine, version
 from refinery.plans.silver import QualityReport, write_silver
+from refinery.scratch import store
 from refinery.sources.lakehouse import SILVER, Product
+from refinery.sources.merging import merge_rows
 from refinery.sources.tables import declare_table, write_snapshot
 from refinery.spec import Load, ProductSpec
 
-_PROGRESS = StructType().add("loaded_through", TimestampType())
+# The progress lists what has been loaded: the rows of a file of bronze that landed at one instant.
+_PROGRESS = StructType().add("file", StringType()).add("ingest_date", TimestampType())
 
 
 def load_increment(
-    product: Product,
-    load: Load,
-    spec: ProductSpec = CHAPTERS,
-    *,
-    before: datetime | None = None,
-    since: datetime | None = None,
+    product: Product, load: Load, spec: ProductSpec = CHAPTERS, *, before: datetime | None = None
 ) -> QualityReport | None:
-    """Refine the bronze rows that are newer than the last load; return None if there are none.
+    """Refine the bronze rows that no load has read yet; return None if there are none.
 
-    Silver and quarantine together hold every chapter's newest raw row, so they stand in for all the
-    history already read. For that, this job's quarantine table keeps all of silver's columns.
+    New rows are known by their files, so it does not matter which time they are stamped with. Only
+    they are parsed. Silver and quarantine together hold every chapter's newest version so far, and
+    take in the new winners that are not older; the other rows keep their stamps. For that, this
+    job's quarantine table has all of silver's columns.
 
     The progress is stored last. A load that stopped part of the way is simply run again.
 
     Args:
         before: Leave rows from this instant on to a later load.
-        since: Also read again from this instant on. This takes in a run that landed late
-            under an earlier time; its versions win only where they are the newest.
     """
     progress = product.table(SILVER, "progress")
     declare_table(progress, _PROGRESS)
-    stored = [product.silver, product.quarantine]
-    for table in stored:
+    for table in (product.silver, product.quarantine):
         declare_table(table, layout(SILVER_COLUMNS))
-    # A full rebuild or a reset leaves tables that cannot stand in for the history.
-    resumable = all(set(BRONZE_COLUMNS) <= set(table.read().columns) for table in stored)
-    loaded_through = latest(progress.read(), "loaded_through") if resumable else None
-
-    fresh, landed = product.bronze.read().select(*BRONZE_COLUMNS), F.col("ingest_date")
-    if loaded_through is not None:
-        unread = landed > loaded_through
-        fresh = fresh.where(unread if since is None else unread | (landed >= since))
-    if before is not None:
-        fresh = fresh.where(landed < before)
-    newest_fresh = latest(fresh, "ingest_date")
-    if newest_fresh is None:
-        return None
-
-    candidates = fresh.where(landed <= newest_fresh)
-    if loaded_through is not None:
-        for table in stored:
-            candidates = candidates.unionByName(table.read().select(*BRONZE_COLUMNS))
-    tagged = refine(candidates, load, spec)
-    report = write_silver(tagged, product, spec, quarantine_columns=SILVER_COLUMNS)
-    reached = max(newest_fresh, loaded_through or newest_fresh)
-    write_snapshot(small_frame(product.spark, [(reached,)], _PROGRESS), progress)
+    due = F.lit(True) if before is None else F.col("ingest_date") < before
+    wanted = landed_runs(product).where(due).select(*_PROGRESS.names).distinct()
+
+    if _can_resume(product, progress.read()):
+        unread = wanted.join(progress.read(), _PROGRESS.names, "anti")
+        extent = unread.agg(F.collect_set("file"), F.unix_micros(F.min("ingest_date")))
+        files, start = extent.first()
+        if not files:
+            return None
+        recent = F.col("ingest_date") >= from_micros(start)
+        fresh = product.bronze.read().where(in_files(files) & recent & due)
+        winners = refine(without_withdrawn(fresh, product), load, spec)
+        report = _merge_winners(winners, recent, product, spec)
+        wanted = progress.read().unionByName(unread)
+    else:
+        tagged = refine(counted_rows(product).where(due), load, spec)
+        report = write_silver(tagged, product, spec, quarantine_columns=SILVER_COLUMNS)
+    write_snapshot(wanted, progress)
     return report
 
 
@@ -87,3 +83,32 @@ def silver_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     earlier = before.select(KEY, origin.alias("_old"))
     sides = after.withColumn("_new", origin).join(earlier, KEY, "full")
     return sides.withColumn("change_kind", kind).drop("_old", "_new")
+
+
+def _can_resume(product: Product, progress: DataFrame) -> bool:
+    """A full rebuild or a reset leaves tables that cannot stand in for the history."""
+    tables = (product.silver, product.quarantine)
+    has_versions = all(set(BRONZE_COLUMNS) <= set(table.read().columns) for table in tables)
+    return has_versions and progress.columns == _PROGRESS.names and bool(progress.inputFiles())
+
+
+def _stored(product: Product) -> DataFrame:
+    return product.silver.read().unionByName(product.quarantine.read(), allowMissingColumns=True)
+
+
+def _merge_winners(
+    winners: DataFrame, recent: Column, product: Product, spec: ProductSpec
+) -> QualityReport:
+    """Store the winners that no stored row beats. Only one that is ``recent`` like them can."""
+    rival = (F.col(KEY).alias("rival_id"), version().alias("rival_version"))
+    rivals = _stored(product).where(recent).select(*rival)
+    beaten = F.col(KEY).eqNullSafe(F.col("rival_id")) & (F.col("rival_version") > version())
+    changed = store(in_layout(winners.join(rivals, beaten, "anti"), SILVER_COLUMNS))
+    if changed.row_count:
+        passing, rejects = passing_rows(changed.rows), quarantined_rows(changed.rows)
+        merge = partial(merge_rows, keys=[KEY], known_unique=True, stamps=LOAD_STAMPS)
+        merge(passing, product.silver, deletes=rejects)
+        merge(rejects, product.quarantine, deletes=passing)
+    report = QualityReport(**_stored(product).agg(*QualityReport.metrics(spec)).first().asDict())
+    report.log(product.name)
+    return report

@@ -4,18 +4,18 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, replace
-from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.chapters import BRONZE_COLUMNS
 from refinery.operators.shape import stamp_ingest
-from refinery.plans.layout import declare_bronze, in_layout, layout
+from refinery.plans.layout import declare_bronze, in_layout
+from refinery.plans.ledger import landed_runs
 from refinery.scratch import Stored, store
 from refinery.sources.lakehouse import Product
 from refinery.sources.pages import check_pages, is_whole_run, judge_runs, land_raw, pages_to_land
-from refinery.sources.tables import append_history, declare_table
+from refinery.sources.tables import append_history
 
 log = logging.getLogger(__name__)
 
@@ -36,26 +36,18 @@ def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False)
     """Append the features of every whole run in ``pages`` to bronze.
 
     A run with a bad or missing page lands nothing and is reported; the others still land, unless
-    ``all_or_nothing`` asks for an error instead. A run that bronze or its archive already has is
-    skipped, so the same pages can safely be given again.
+    ``all_or_nothing`` asks for an error instead. A run that has landed before is skipped, so the
+    same pages can safely be given again. The ledger tells which have; no earlier file is opened.
     """
     declare_bronze(product)
     runs = unlanded_runs(check_pages(pages), product)
     return land_runs(pages, runs, product, all_or_nothing=all_or_nothing)
 
 
-def unlanded_runs(
-    checked: DataFrame, product: Product, none_before: datetime | None = None
-) -> Stored:
-    """The rows of ``judge_runs`` for those runs of the checked pages that have never landed.
-
-    ``none_before`` promises that no page has an earlier ``run_at``, so that the older partitions of
-    bronze can be skipped.
-    """
-    landed = _landed_rows(product)
-    if none_before is not None:
-        landed = landed.where(F.col("ingest_date") >= none_before)
-    return store(judge_runs(checked).join(landed.select("run_id").distinct(), "run_id", "anti"))
+def unlanded_runs(checked: DataFrame, product: Product) -> Stored:
+    """The rows of ``judge_runs`` for those runs of the checked pages that have never landed."""
+    landed = landed_runs(product).select("run_id").distinct()
+    return store(judge_runs(checked).join(landed, "run_id", "anti"))
 
 
 def land_runs(
@@ -72,6 +64,7 @@ def land_runs(
         features = land_raw(pages_to_land(needed, runs))
         rows = stamp_ingest(features, F.col("source_url"), F.col("run_id"), F.col("run_at"))
         landed_rows = append_raw(rows.select(*BRONZE_COLUMNS), product)
+        landed_runs(product)
     log.info("%s: %d rows landed in bronze", product.name, landed_rows)
     return IngestReport(landed_rows, failed_runs)
 
@@ -86,15 +79,6 @@ def append_raw(rows: DataFrame, product: Product) -> int:
     return append_history(regrouped, product.bronze, "ingest_date")
 
 
-def _landed_rows(product: Product) -> DataFrame:
-    """Every row that ever landed, whether it is still live or has been archived."""
-    rows = product.bronze.read().select(*BRONZE_COLUMNS)
-    if not product.archive.snapshots():
-        return rows
-    declare_table(product.archive, layout(BRONZE_COLUMNS))
-    return rows.union(product.archive.read().select(*BRONZE_COLUMNS))
-
-
 def _report_failures(runs: Stored, product: Product) -> Stored:
     """The runs that cannot land. How many there are for each cause is logged."""
     failed = runs.where(~is_whole_run())

@@ -38,9 +38,13 @@ def in_layout(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def set_up(product: Product, reset: bool = False) -> None:
     """Create the silver and gold schemas and tables where they are absent.
 
-    With ``reset``, both tables are emptied and declared anew. Bronze is never reset.
+    With ``reset``, both tables are emptied and declared anew, and their streams start again from
+    the beginning of the log. Bronze is never reset.
     """
     ensure_layers(product, (SILVER, GOLD))
+    if reset:
+        for stream in (SILVER, GOLD):
+            product.restart_stream(stream)
     declare_table(product.silver, layout(DECLARED_SILVER_COLUMNS), replace=reset)
     declare_table(product.gold, layout(GOLD_COLUMNS), replace=reset)
 

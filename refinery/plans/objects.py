@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from refinery.chapters import BRONZE_COLUMNS, CHAPTERS
 from refinery.operators.joins import lookup_join
 from refinery.operators.shape import stamp_load
-from refinery.operators.small import collect_small
 from refinery.plans.gold import publish
 from refinery.plans.refine import latest_versions, tag
 from refinery.plans.silver import write_silver
@@ -44,7 +43,7 @@ def refresh_objects(
     """
     named = services.where(F.col("object_name").rlike(rf"^{OBJECT_NAME_PATTERN}\z"))
     routes = store(named.select("source_url", F.lower("object_name").alias("object_name")))
-    names = collect_small(routes.rows.select("object_name").distinct(), "object names")
+    names = routes.rows.select("object_name").distinct().collect()
     products = lakehouse.products(name for (name,) in names)
     if not products:
         return []

@@ -7,7 +7,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from refinery.chapters import CHAPTERS
-from refinery.operators.small import earliest
 from refinery.plans.gold import publish
 from refinery.plans.incremental import load_increment
 from refinery.plans.ingest import IngestReport, ingest
@@ -46,7 +45,7 @@ def refresh(
         stop_after: The last layer to bring up to date.
         all_or_nothing: Fail if any run in ``pages`` cannot land, instead of going on without it.
         incremental: Build on the last load and read only the new runs, with the same result. Leave
-            it off for one load after the spec's scope has changed.
+            it off for one load after the spec has changed.
         retired: The ids of chapters to delete from gold; see ``retired_chapters``.
     """
     if stop_after not in LAYERS:
@@ -56,7 +55,7 @@ def refresh(
     if stop_after == BRONZE:
         return RefreshReport(ingested)
     if incremental:
-        quality = load_increment(product, load, spec, since=earliest(pages, "run_at"))
+        quality = load_increment(product, load, spec)
     else:
         quality = rebuild_silver(product, load, spec)
     if stop_after == SILVER:

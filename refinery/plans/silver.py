@@ -12,6 +12,7 @@ from refinery.chapters import CHAPTERS, QUARANTINE_COLUMNS, SILVER_COLUMNS
 from refinery.operators.quality import OK, QUARANTINED, WARNING, passing_rows, quarantined_rows
 from refinery.operators.reports import group_volumes, summary_metrics
 from refinery.plans.layout import in_layout
+from refinery.plans.ledger import counted_rows
 from refinery.plans.refine import refine
 from refinery.scratch import cached
 from refinery.sources.lakehouse import Product
@@ -63,8 +64,8 @@ class QualityReport:
 def rebuild_silver(
     product: Product, load: Load, spec: ProductSpec = CHAPTERS, *, keep_old_rejects: bool = False
 ) -> QualityReport:
-    """Replace silver and quarantine by what the whole bronze log refines to."""
-    tagged = refine(product.bronze.read(), load, spec)
+    """Replace silver and quarantine by what all runs of the log that count refine to."""
+    tagged = refine(counted_rows(product), load, spec)
     return write_silver(tagged, product, spec, keep_old_rejects=keep_old_rejects)
 
 

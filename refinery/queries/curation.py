@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.chapters import KEY, TRACKED_COLUMNS
-from refinery.curation import identity, places, values
+from refinery.curation import identity, masters, places, recovery, values
+from refinery.operators.joins import lookup_join
 from refinery.plans.refine import current_chapters, refine, valid_chapters
 from refinery.plans.silver import write_silver
 from refinery.queries.trial import LOAD, empty_product, read_bronze, read_gold, stored_chapters
 from refinery.sources.datasets import read_dataset
+from refinery.sources.lakehouse import GOLD
+from refinery.sources.tables import write_snapshot
 
 
 def apply_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,6 +59,24 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.probable_duplicates(valid_chapters(read_bronze(spark, data_dir)))
 
 
+def master_chapters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write a master record for each group of duplicates and the crosswalk, and read both back."""
+    silver, product = valid_chapters(read_bronze(spark, data_dir)), empty_product(spark)
+    found = masters.consolidate(silver, read_gold(spark, data_dir))
+    master, crosswalk = product.table(GOLD, "master"), product.table(GOLD, "crosswalk")
+    write_snapshot(found.records.rows, master)
+    write_snapshot(found.crosswalk, crosswalk)
+    records = replace(found.records, rows=master.read())
+    joined = lookup_join(crosswalk.read(), records, ["master_id"], key_counts="group_size")
+    return joined.select(KEY, *master.read().columns)
+
+
+def recover_missing_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each row that lacks a chapter id, with the one that its source object had at other times."""
+    registry = read_dataset(spark, data_dir, "chapter_registry")
+    return recovery.recover_ids(read_bronze(spark, data_dir), registry)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of ids that shared source objects, which show where the key was not stable."""
     return identity.tangled_ids(read_bronze(spark, data_dir))

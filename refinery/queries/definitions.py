@@ -1,11 +1,12 @@
 """What the queries return, stated in plain SQL for DuckDB over the same tables.
 
 The tests hold each query to its definition, which favours clarity over speed. A definition may use
-the steps in ``shared_steps.sql``.
+the steps in ``shared_steps.sql``, and another definition by its name in braces.
 """
 
 from __future__ import annotations
 
+import re
 from importlib.resources import files
 
 _FOLDER = files(__package__) / "sql"
@@ -29,4 +30,5 @@ def with_shared_steps(statement: str) -> str:
 
 
 def _text_of(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text("utf-8")
+    text = (_FOLDER / f"{name}.sql").read_text("utf-8")
+    return re.sub(r"\{([a-z_]+)\}", lambda other: f"(\n{_text_of(other[1])})", text)

@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from refinery.history import chapters, runs
+from refinery.history import chapters, membership, runs
 from refinery.queries.trial import empty_product, read_bronze
 from refinery.sources.lakehouse import GOLD
 from refinery.sources.tables import write_snapshot
@@ -44,3 +44,10 @@ def run_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def presence_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each service listed each chapter without a break, to show closures and pauses."""
     return runs.listing_spells(read_bronze(spark, data_dir))
+
+
+def weekly_membership(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write each state's chapters and members per week with their changes, and read that back."""
+    weekly = empty_product(spark).table(GOLD, "weekly_membership")
+    write_snapshot(membership.weekly_totals(read_bronze(spark, data_dir)), weekly)
+    return weekly.read()

@@ -7,21 +7,24 @@ import functools
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.chapters import VIEW_COLUMNS
+from refinery.chapters import GOLD_COLUMNS, VIEW_COLUMNS
 from refinery.operators import reports
 from refinery.operators.small import small_frame
 from refinery.plans.backfill import backfill
 from refinery.plans.gold import project_product, publish, retired_chapters
 from refinery.plans.ingest import append_raw
 from refinery.plans.layout import layout, reopen, set_up
+from refinery.plans.migration import add_points
 from refinery.plans.objects import refresh_objects
 from refinery.plans.preview import preview_merge
 from refinery.plans.refine import valid_chapters
 from refinery.plans.refresh import refresh
 from refinery.plans.silver import rebuild_silver
+from refinery.plans.withdrawal import gold_with_origins, suspect_runs, withdraw, withdrawal_effects
 from refinery.queries.trial import (
     LOAD,
     empty_product,
+    managed_product,
     plain_names,
     product_on_log,
     read_bronze,
@@ -103,6 +106,32 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return plain_names(product.view.read())
 
 
+def refresh_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh managed tables that a user owns, and read gold with its own column and its kind."""
+    product = managed_product(spark, data_dir)
+    refresh(product.lakehouse, product.name, read_dataset(spark, data_dir, "api_pages"), LOAD)
+    kind = F.lit(product.gold.entry()["type"]).alias("table_kind")
+    return plain_names(product.gold.read().select(*GOLD_COLUMNS, "legacy_loaddate", kind))
+
+
+def withdraw_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, withdraw the unconfigured and shrunken runs, and give the effect on each chapter."""
+    product = _ready_to_publish(spark, data_dir)
+    publish(product, LOAD)
+    before = gold_with_origins(product)
+    runs = suspect_runs(product.bronze.read(), read_dataset(spark, data_dir, "feature_services"))
+    withdraw(product, runs, read_gold(spark, data_dir), LOAD)
+    return plain_names(withdrawal_effects(before, gold_with_origins(product)))
+
+
+def migrate_gold_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish, give every gold row its real coordinates where any source has them, and read it."""
+    product = _ready_to_publish(spark, data_dir)
+    publish(product, LOAD)
+    add_points(product, read_dataset(spark, data_dir, "chapter_registry"))
+    return plain_names(product.gold.read())
+
+
 def restart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop a refresh after bronze and again after silver, then finish; count the rows each time."""
     product = reopen(_running_product(spark, data_dir))

@@ -44,7 +44,7 @@ def stream_silver(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the log's passing versions into the existing gold table, and read it back."""
     product = empty_product(spark)
-    declare_sharded(product.gold, layout(GOLD_COLUMNS))
+    declare_sharded(product.gold, layout(GOLD_COLUMNS), [KEY])
     merge_rows(read_gold(spark, data_dir), product.gold, [KEY], known_unique=True)
     layers.stream_to_gold(_stream_log(spark, data_dir), product).catch_up()
     return plain_names(product.gold.read())

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.chapters import BRONZE_COLUMNS, GOLD_COLUMNS, PLAIN_QUOTIENT, QUOTIENT
+from refinery.chapters import (
+    BRONZE_COLUMNS,
+    DECLARED_SILVER_COLUMNS,
+    GOLD_COLUMNS,
+    KEY,
+    PLAIN_QUOTIENT,
+    QUARANTINE_COLUMNS,
+    QUOTIENT,
+)
+from refinery.functions.text import quoted, sql_text
 from refinery.plans.layout import in_layout, layout
+from refinery.scratch import scratch_folder
 from refinery.sources.datasets import dataset_path, read_dataset
-from refinery.sources.lakehouse import Lakehouse, Product
-from refinery.sources.tables import attach_table, write_snapshot
+from refinery.sources.lakehouse import GOLD, LAYERS, Lakehouse, Product
+from refinery.sources.tables import attach_table, publish_view, write_snapshot
 from refinery.spec import Load
 
 OBJECT_NAME = "chapters"
@@ -48,6 +59,29 @@ def product_on_log(spark: SparkSession, data_dir: str) -> Product:
     return product
 
 
+def managed_product(spark: SparkSession, data_dir: str) -> Product:
+    """A product on managed tables as a user would own them, filled from the input tables.
+
+    Its gold table has a comment, a property, a view and the column ``legacy_loaddate`` of its own.
+    """
+    product = replace(Lakehouse.scratch(spark), user_owned=True).product(OBJECT_NAME)
+    for layer in LAYERS:
+        schema, folder = quoted(product.table(layer).schema_name), scratch_folder(spark, layer)
+        spark.sql(f"CREATE SCHEMA {schema} LOCATION {sql_text(folder)}")
+
+    log = read_bronze(spark, data_dir).hint("rebalance", "ingest_date")
+    log.write.saveAsTable(product.bronze.name, partitionBy="ingest_date", timeZone="UTC")
+    spark.catalog.createTable(product.silver.name, schema=layout(DECLARED_SILVER_COLUMNS))
+    spark.catalog.createTable(product.quarantine.name, schema=layout(QUARANTINE_COLUMNS))
+    gold = in_layout(read_gold(spark, data_dir), GOLD_COLUMNS)
+    gold.selectExpr("lastloaddate AS legacy_loaddate", "*").write.saveAsTable(product.gold.name)
+    spark.sql(f"COMMENT ON TABLE {product.gold.name} IS 'The published chapters'")
+    spark.sql(f"ALTER TABLE {product.gold.name} SET TBLPROPERTIES ('steward' = 'directory team')")
+    ages = [KEY, "legacy_loaddate", "lastloaddate"]
+    publish_view(product.table(GOLD, "ages"), product.gold, ages)
+    return product
+
+
 def stored_chapters(product: Product) -> DataFrame:
     """The rows of silver and quarantine together, with the table that each is ``stored_in``."""
     silver = product.silver.read().withColumn("stored_in", F.lit("silver"))

@@ -37,8 +37,17 @@ def finished_snapshots(spark: SparkSession, folder: str) -> list[str]:
 def next_snapshot(spark: SparkSession, folder: str) -> str:
     """Where to write a snapshot that follows all others, finished or not."""
     taken = matching_paths(spark, folder, f"{_PREFIX}*")
-    number = int(taken[-1].rpartition(_PREFIX)[2]) + 1 if taken else 0
-    return f"{folder}/{_PREFIX}{number:09d}"
+    return f"{folder}/{_PREFIX}{number_after(taken):09d}"
+
+
+def number_after(snapshots: list[str]) -> int:
+    """The number that follows the last of these snapshots, however many before it are gone."""
+    return int(snapshots[-1].rpartition(_PREFIX)[2]) + 1 if snapshots else 0
+
+
+def all_snapshots(folder: str) -> str:
+    """A glob pattern that matches every snapshot in a folder."""
+    return f"{literal_pattern(folder)}/{_PREFIX}*"
 
 
 def matching_paths(spark: SparkSession, folder: str, pattern: str) -> list[str]:
@@ -67,11 +76,16 @@ def absolute(spark: SparkSession, location: str) -> str:
 def start_snapshot(spark: SparkSession, folder: str) -> str:
     """Add a finished snapshot without any data, to be filled in place, and return it."""
     snapshot = next_snapshot(spark, folder)
-    file_system, marker = resolve(spark, f"{snapshot}/_SUCCESS")
-    file_system.createNewFile(marker)
+    leave_marker(spark, f"{snapshot}/_SUCCESS")
     return snapshot
 
 
+def leave_marker(spark: SparkSession, location: str) -> None:
+    """Create an empty file, and the folders above it."""
+    file_system, marker = resolve(spark, location)
+    file_system.createNewFile(marker)
+
+
 def resolve(spark: SparkSession, location: str) -> tuple:
     """Hadoop's file system and path for a location. PySpark has no API of its own for folders."""
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)

@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.scratch import scratch_folder
-from refinery.sources.folders import absolute
+from refinery.sources.folders import absolute, leave_marker, matching_paths
 from refinery.sources.tables import Table, ensure_schema
 
 BRONZE, SILVER, GOLD = LAYERS = ("bronze", "silver", "gold")
@@ -20,11 +20,16 @@ OBJECT_NAME_PATTERN = "[A-Za-z0-9_]+"
 
 @dataclass(frozen=True)
 class Lakehouse:
-    """One schema per layer, named ``<prefix><layer>`` and stored under ``<root>/<layer>``."""
+    """One schema per layer, named ``<prefix><layer>`` and stored under ``<root>/<layer>``.
+
+    With ``user_owned``, the bronze, silver, quarantine and gold tables are those that the catalog
+    already has under these names, of any kind and format. The root then holds only bookkeeping.
+    """
 
     spark: SparkSession
     root: str
     prefix: str = ""
+    user_owned: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -73,7 +78,8 @@ class Product:
         """The table ``tbl_<object>`` of a layer, or ``tbl_<object>_<purpose>`` beside it."""
         name = f"tbl_{self.name}_{purpose}" if purpose else f"tbl_{self.name}"
         folder = f"{self.lakehouse.folder}/{layer}/{name}"
-        return Table(self.spark, self.lakehouse.prefix + layer, name, folder)
+        user_owned = self.lakehouse.user_owned and purpose in (None, self.quarantine_suffix)
+        return Table(self.spark, self.lakehouse.prefix + layer, name, folder, user_owned)
 
     @property
     def bronze(self) -> Table:
@@ -84,6 +90,11 @@ class Product:
         """The raw rows that compaction took out of bronze."""
         return self.table(BRONZE, "archive")
 
+    @property
+    def withdrawn(self) -> Table:
+        """The runs that stay in bronze but no longer count."""
+        return self.table(BRONZE, "withdrawn_runs")
+
     @property
     def silver(self) -> Table:
         return self.table(SILVER)
@@ -108,7 +119,13 @@ class Product:
 
     def checkpoint(self, stream: str) -> str:
         """The folder in which one of the object's streams keeps its progress and state."""
-        return f"{self.lakehouse.folder}/checkpoints/{self.name}/{stream}"
+        folder = f"{self.lakehouse.folder}/checkpoints/{self.name}"
+        restarts = len(matching_paths(self.spark, folder, f"{stream}{{,-*}}/_ABANDONED"))
+        return f"{folder}/{stream}-{restarts}" if restarts else f"{folder}/{stream}"
+
+    def restart_stream(self, stream: str) -> None:
+        """Have a stream start from the beginning of its input the next time, in a new folder."""
+        leave_marker(self.spark, f"{self.checkpoint(stream)}/_ABANDONED")
 
 
 def ensure_layers(product: Product, layers: Iterable[str] = LAYERS) -> None:

@@ -1,37 +1,57 @@
 """Merge keyed rows into a stored table.
 
 A plain table is merged into its next snapshot, all at once. A **sharded** table is partitioned by a
-hash of its key, and a merge rewrites in place only the shards that it touches. That suits the many
-small merges of a stream.
+hash of its key, and a merge rewrites in place only the shards in which something changes. That
+suits the many small merges of a stream. A user's own table in a transactional format is merged by
+that format.
 """
 
 from __future__ import annotations
 
+import functools
+import math
+import operator
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructType
 
-from refinery.operators.merge import require_unique, upsert
+from refinery.functions.text import quoted
+from refinery.operators.merge import require_unique, upsert, with_keys, without_keys
 from refinery.sources.tables import (
     SHARD_PREFIX,
     Table,
     add_columns,
+    apply_staged,
     declare_table,
     insert,
     shard_column,
     write_snapshot,
 )
 
+# A table is sharded anew, into shards of this size, once they have grown to twice as much.
+ROWS_PER_SHARD = 50_000
+# The table formats that have a MERGE of their own.
+TRANSACTIONAL_FORMATS = ("delta", "hudi", "iceberg")
 
-def declare_sharded(table: Table, columns: StructType, shards: int | None = None) -> None:
-    """Create a sharded table if it is absent, by default with one shard per core.
 
-    A stored table keeps its shards, or stays without any, and gains the columns that it lacks.
+def declare_sharded(
+    table: Table, columns: StructType, keys: Sequence[str], shards: int | None = None
+) -> None:
+    """Create a sharded table if it is absent, by default with one shard per core to begin with.
+
+    A stored table gains the columns that it lacks. It keeps its shards, and if it has none it is
+    sharded now, unless it is the user's own.
     """
-    shard = f"{SHARD_PREFIX}{shards or table.spark.sparkContext.defaultParallelism}"
-    declare_table(table, StructType(list(columns)).add(shard, IntegerType()), shard)
+    shards = shards or table.spark.sparkContext.defaultParallelism
+    if table.user_owned:
+        declare_table(table, columns)
+    else:
+        shard = f"{SHARD_PREFIX}{shards}"
+        declare_table(table, StructType(list(columns)).add(shard, IntegerType()), shard)
+        if shard_column(table.spark.table(table.name)) is None:
+            _reshard(table, keys, max(shards, math.ceil(table.read().count() / ROWS_PER_SHARD)))
     add_columns(table, columns)
 
 
@@ -42,36 +62,70 @@ def merge_rows(
     deletes: DataFrame | None = None,
     *,
     known_unique: bool = False,
+    stamps: Sequence[str] = (),
 ) -> None:
-    """Upsert ``rows`` into a stored table, and remove the keys in ``deletes``.
+    """Upsert ``rows`` into a stored table, by column name, and remove the keys in ``deletes``.
 
     Rows that have a key twice are refused before anything is written, unless the caller knows
     that there are none. Merging the same rows again changes nothing. The keys of ``rows`` are read
     more than once, so cache rows that are costly to compute.
+
+    Args:
+        stamps: Columns whose change alone is no reason to rewrite a shard.
     """
     if not known_unique:
         require_unique(rows, keys)
+    if table.user_owned:
+        apply_staged(table)
+        if table.entry().get("provider") in TRANSACTIONAL_FORMATS:
+            _merge_in_transaction(rows, table, keys, deletes)
+            return
     stored = table.spark.table(table.name)
     shard = shard_column(stored)
     if shard is None:
         write_snapshot(upsert(stored, rows, keys, deletes).to(stored.schema), table)
         return
 
-    shard_no = F.pmod(F.xxhash64(*keys), F.lit(int(shard.removeprefix(SHARD_PREFIX)))).cast("int")
-    changed = rows.select(*keys)
-    if deletes is not None:
-        changed = changed.union(deletes.select(*keys))
-    touched = changed.agg(F.collect_set(shard_no)).first()[0]
-    if touched:
+    shards = int(shard.removeprefix(SHARD_PREFIX))
+    shard_no = _shard_no(keys, shards)
+    changed = _changed_keys(stored, rows.drop(*stamps), keys, deletes)
+    if touched := changed.agg(F.collect_set(shard_no)).first()[0]:
         affected = stored.where(F.col(shard).isin(touched))
         merged = upsert(affected, rows.withColumn(shard, shard_no), keys, deletes)
-        _overwrite_shards(merged.to(stored.schema), table, shard, touched)
+        written = _overwrite_shards(merged.to(stored.schema), table, shard, touched)
+        if (per_shard := written / len(touched)) > 2 * ROWS_PER_SHARD:
+            _reshard(table, keys, math.ceil(shards * per_shard / ROWS_PER_SHARD))
+
+
+def _shard_no(keys: Sequence[str], shards: int) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(shards)).cast("int")
+
+
+def _reshard(table: Table, keys: Sequence[str], shards: int) -> None:
+    shard = f"{SHARD_PREFIX}{shards}"
+    rows = table.read().withColumn(shard, _shard_no(keys, shards))
+    write_snapshot(rows.hint("rebalance", shard), table, shard)
 
 
-def _overwrite_shards(rows: DataFrame, table: Table, shard: str, shards: Sequence[int]) -> None:
+def _changed_keys(
+    stored: DataFrame, rows: DataFrame, keys: Sequence[str], deletes: DataFrame | None
+) -> DataFrame:
+    """The keys of the rows that are not stored as they are, and of the deletes that are stored."""
+    if not stored.inputFiles():
+        return rows.select(*keys)
+    values = [F.col(quoted(name)) for name in rows.columns]
+    content = F.xxhash64(*values, *map(F.isnull, values)).alias("_content")
+    new, old = rows.select(*keys, content), stored.select(*keys, content)
+    changed = without_keys(new, old, new.columns)
+    if deletes is not None:
+        changed = changed.union(with_keys(old, deletes, keys))
+    return changed.select(*keys)
+
+
+def _overwrite_shards(rows: DataFrame, table: Table, shard: str, shards: Sequence[int]) -> int:
     written = Observation()
-    gathered = rows.hint("rebalance", shard).observe(written, F.collect_set(shard).alias("shards"))
-    insert(gathered, table, replace_partitions=True)
+    figures = (F.collect_set(shard).alias("shards"), F.count("*").alias("rows"))
+    insert(rows.hint("rebalance", shard).observe(written, *figures), table, replace_partitions=True)
     # An overwrite only replaces the partitions for which it has rows.
     nothing = ", ".join("NULL" for name in rows.columns if name != shard)
     for emptied in set(shards) - set(written.get["shards"]):
@@ -79,3 +133,18 @@ def _overwrite_shards(rows: DataFrame, table: Table, shard: str, shards: Sequenc
             f"INSERT OVERWRITE {table.name} PARTITION ({shard} = {emptied}) "
             f"SELECT {nothing} WHERE false"
         )
+    return written.get["rows"]
+
+
+def _merge_in_transaction(
+    rows: DataFrame, table: Table, keys: Sequence[str], deletes: DataFrame | None
+) -> None:
+    changes = rows.withColumn("_delete", F.lit(False))
+    if deletes is not None:
+        gone = deletes.select(*keys, F.lit(True).alias("_delete")).distinct()
+        changes = without_keys(changes, gone, keys).unionByName(gone, allowMissingColumns=True)
+    values = {quoted(name): F.col(f"change.{quoted(name)}") for name in rows.columns}
+    same = (F.col(f"{table.name}.{quoted(key)}").eqNullSafe(values[quoted(key)]) for key in keys)
+    merge = changes.alias("change").mergeInto(table.name, functools.reduce(operator.and_, same))
+    merge = merge.whenMatched(F.col("_delete")).delete().whenMatched().update(values)
+    merge.whenNotMatched(~F.col("_delete")).insert(values).merge()

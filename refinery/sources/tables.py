@@ -3,9 +3,12 @@
 Parquet has no transactions, so each write is done in the way that is safe for it:
 
 * To **replace** a table, a new snapshot folder is written, and only then does the catalog point
-  there. Readers never see half a write, a failed write changes nothing, and a table can be rebuilt
-  from itself.
+  there. A failed write changes nothing, and a table can be rebuilt from itself. A flat table that
+  keeps its columns switches in one step. Any other is entered in the catalog anew, and in that
+  moment a reader can find it absent or empty.
 * A **log** is partitioned, and an append adds files to its current snapshot.
+* A table that the user **owns** is never moved. Its new rows are staged beside it and then copied
+  over it; see ``Table.user_owned``.
 
 A table takes one writer at a time. Declaring a table adopts what its folder already holds, so a
 new session can carry on even if the catalog was not kept.
@@ -28,6 +31,10 @@ from refinery.sources import folders
 # The shard column's name ends in the number of shards, so the files alone say how to find a key.
 SHARD_PREFIX = "shard_of_"
 
+# A column of the files, but not of the table, that marks a log's rows as copies of earlier ones.
+_REWRITTEN = "_rewritten"
+# The marker of staged rows that have reached their table.
+_APPLIED = "_APPLIED"
 _WRITE_OPTIONS = {
     # The folder names of timestamp partitions must be the same for every session.
     "timeZone": "UTC",
@@ -42,12 +49,17 @@ class ForeignTableError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A catalog table, whether or not it exists yet, and the folder that holds its snapshots."""
+    """A catalog table, whether or not it exists yet, and the folder that holds its snapshots.
+
+    A ``user_owned`` table is written where the catalog has it, and keeps its kind and format. It is
+    created as a managed table if it is absent.
+    """
 
     spark: SparkSession
     schema_name: str
     table_name: str
     folder: str
+    user_owned: bool = False
 
     @property
     def name(self) -> str:
@@ -65,8 +77,21 @@ class Table:
         return rows.drop(shard) if shard else rows
 
     def stream(self) -> DataFrame:
-        """The rows of a log as a stream of its files, present and future."""
-        return folders.file_stream(self.spark).table(self.name)
+        """The rows that were and will be appended to a log, each once even if it is rewritten.
+
+        Rows are read from the snapshot that they were appended to, until that is expired.
+        """
+        reader = folders.file_stream(self.spark)
+        if not self.snapshots():
+            return reader.table(self.name)
+        reader = reader.schema(StructType(list(self.read().schema)).add(_REWRITTEN, "boolean"))
+        reader = reader.options(basePath=self.folder, ignoreInvalidPartitionPaths=True)
+        rows = reader.option("timeZone", "UTC").parquet(folders.all_snapshots(self.folder))
+        return rows.where(F.col(_REWRITTEN).isNull()).drop(_REWRITTEN)
+
+    def entry(self) -> dict:
+        """What the catalog says about the table, such as its ``type`` and ``provider``."""
+        return json.loads(self.spark.sql(f"DESCRIBE EXTENDED {self.name} AS JSON").first()[0])
 
     def snapshots(self) -> list[str]:
         """The folders of the finished snapshots, oldest first.
@@ -78,9 +103,9 @@ class Table:
 
 
 def ensure_schema(table: Table) -> None:
-    """Create the table's schema if it is absent, located in the folder above the table's."""
-    parent = sql_text(table.folder.rpartition("/")[0])
-    table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(table.schema_name)} LOCATION {parent}")
+    """Create the table's schema if it is absent, above the table's folder unless user-owned."""
+    place = "" if table.user_owned else f"LOCATION {sql_text(table.folder.rpartition('/')[0])}"
+    table.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted(table.schema_name)} {place}")
 
 
 def attach_table(
@@ -88,6 +113,7 @@ def attach_table(
 ) -> None:
     """Enter existing Parquet data in the catalog under the table's name, without copying it."""
     ensure_schema(table)
+    columns = StructType([field for field in columns if field.name != _REWRITTEN])
     options = ", ".join(f"'{name}' '{value}'" for name, value in _WRITE_OPTIONS.items())
     partitioning = f"PARTITIONED BY ({quoted(partition_by)})" if partition_by else ""
     table.spark.sql(
@@ -102,7 +128,10 @@ def declare_table(
     table: Table, columns: StructType, partition_by: str | None = None, *, replace: bool = False
 ) -> None:
     """Create the table if it is absent. With ``replace``, empty and redeclare it in any case."""
-    if replace:
+    if table.user_owned:
+        if replace or not table.exists():
+            write_snapshot(small_frame(table.spark, [], columns), table, partition_by)
+    elif replace:
         if _entry_to_replace(table):
             _drop(table)
         write_snapshot(small_frame(table.spark, [], columns), table, partition_by)
@@ -114,11 +143,12 @@ def declare_table(
 
 def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = None) -> int:
     """Replace the table's rows and columns, even by no rows, and return the row count."""
+    if table.user_owned:
+        _, row_count = _write_next(rows, _staging_folder(table), partition_by=None)
+        apply_staged(table, partition_by)
+        return row_count
     entry = _entry_to_replace(table)
-    location = folders.next_snapshot(table.spark, table.folder)
-    written = Observation()
-    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
-    writer.parquet(location, partitionBy=partition_by)
+    location, row_count = _write_next(rows, table.folder, partition_by)
     stays_flat = entry and not partition_by and not entry.get("partition_columns")
     if stays_flat and table.read().dtypes == rows.dtypes:
         table.spark.sql(f"ALTER TABLE {table.name} SET LOCATION {sql_text(location)}")
@@ -126,7 +156,35 @@ def write_snapshot(rows: DataFrame, table: Table, partition_by: str | None = Non
         if entry:
             _drop(table)
         attach_table(table, location, rows.schema, partition_by)
-    return written.get["rows"]
+    return row_count
+
+
+def rewrite_log(rows: DataFrame, table: Table, partition_by: str) -> int:
+    """Like ``write_snapshot``, for rows that the log already had and that its streams must skip."""
+    return write_snapshot(rows.withColumn(_REWRITTEN, F.lit(True)), table, partition_by)
+
+
+def apply_staged(table: Table, partition_by: str | None = None) -> None:
+    """Copy the rows that were last staged for a user-owned table over it, unless that is done.
+
+    An overwrite that stops half-way leaves the table incomplete; this also finishes such a one. The
+    table keeps its comments and properties as long as the rows begin with its columns.
+    """
+    staged = folders.finished_snapshots(table.spark, _staging_folder(table))
+    if not staged or folders.matching_paths(table.spark, staged[-1], _APPLIED):
+        return
+    rows = table.spark.read.parquet(folders.literal_pattern(staged[-1]))
+    if not table.exists():
+        ensure_schema(table)
+        rows.write.saveAsTable(table.name, partitionBy=partition_by)
+    elif rows.dtypes[: len(stored := table.read().dtypes)] == stored:
+        add_columns(table, rows.schema)
+        rows.to(table.read().schema).write.insertInto(table.name, overwrite=True)
+    else:
+        entry = table.entry()
+        place = {"path": entry["location"]} if entry["type"] == "EXTERNAL" else {}
+        rows.write.saveAsTable(table.name, entry["provider"], "overwrite", partition_by, **place)
+    folders.leave_marker(table.spark, f"{staged[-1]}/{_APPLIED}")
 
 
 def restore_snapshot(table: Table, snapshot: str) -> int:
@@ -189,6 +247,18 @@ def publish_view(view: Table, table: Table, columns: Sequence[str]) -> None:
     table.spark.sql(f"CREATE OR REPLACE VIEW {view.name} AS SELECT {selected} FROM {table.name}")
 
 
+def _write_next(rows: DataFrame, folder: str, partition_by: str | None) -> tuple[str, int]:
+    """Write the folder's next snapshot, and return where it lies and how many rows it has."""
+    location, written = folders.next_snapshot(rows.sparkSession, folder), Observation()
+    writer = rows.observe(written, F.count("*").alias("rows")).write.options(**_WRITE_OPTIONS)
+    writer.parquet(location, partitionBy=partition_by)
+    return location, written.get["rows"]
+
+
+def _staging_folder(table: Table) -> str:
+    return f"{table.folder}-staged"
+
+
 def _stored_layout(
     table: Table, location: str, columns: StructType, partition_by: str | None
 ) -> tuple[StructType, str | None]:
@@ -208,9 +278,12 @@ def _entry_to_replace(table: Table) -> dict | None:
     """The table's catalog entry, if it has one. It must be of the kind that is made here."""
     if not table.exists():
         return None
-    entry = json.loads(table.spark.sql(f"DESCRIBE EXTENDED {table.name} AS JSON").first()[0])
+    entry = table.entry()
     if (entry["type"], entry.get("provider")) != ("EXTERNAL", "parquet"):
-        raise ForeignTableError(f"{table.name} is no external Parquet table; use another prefix")
+        raise ForeignTableError(
+            f"{table.name} is no external Parquet table; use another prefix, or declare the layers "
+            "as user-owned to write into it"
+        )
     return entry
 
 

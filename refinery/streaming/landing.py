@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from refinery.operators.joins import lookup_join
-from refinery.operators.small import earliest
 from refinery.plans.ingest import land_runs, unlanded_runs
 from refinery.plans.layout import declare_bronze
 from refinery.scratch import store
@@ -45,7 +44,7 @@ def stream_to_bronze(pages: DataFrame, product: Product, *, tidy_every: int = 16
 def _land_or_hold_back(arrived: DataFrame, waiting: Table, product: Product) -> None:
     touched = store(arrived.select("run_id").distinct())
     known = lookup_join(waiting.read(), touched, ["run_id"], "semi").unionByName(arrived)
-    runs = unlanded_runs(known, product, none_before=earliest(known, "run_at"))
+    runs = unlanded_runs(known, product)
     not_landed = land_runs(known, runs, product).failed_runs
     if not_landed.row_count:
         append_history(lookup_join(arrived, not_landed, ["run_id"], "semi"), waiting, "batch_no")
@@ -53,6 +52,6 @@ def _land_or_hold_back(arrived: DataFrame, waiting: Table, product: Product) ->
 
 def _keep_open_runs(waiting: Table, product: Product) -> None:
     pages = waiting.read()
-    runs = unlanded_runs(pages, product, none_before=earliest(pages, "run_at"))
+    runs = unlanded_runs(pages, product)
     still_waiting = lookup_join(pages, runs.where(lacks_pages()), ["run_id"], "semi")
     write_snapshot(still_waiting, waiting, "batch_no")

@@ -3,18 +3,20 @@
 Spark's state holds each chapter's newest version. A batch therefore yields the current row of just
 the chapters that it touched, and merging those twice changes nothing.
 
-A merge rewrites only the ``shards`` that hold those chapters. Their number is fixed when a table is
-created, by default at one per core; aim at a few hundred megabytes each.
+A merge rewrites only the shards in which a chapter really changes. ``shards`` is their number at
+first, by default one per core; it grows with the table.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY, SILVER_COLUMNS, VIEW_COLUMNS
+from refinery.chapters import CHAPTERS, GOLD_COLUMNS, KEY, LOAD_STAMPS, SILVER_COLUMNS, VIEW_COLUMNS
 from refinery.operators.quality import passing_rows, quarantined_rows
-from refinery.plans.gold import project_product
+from refinery.plans.gold import project_product, published_columns
 from refinery.plans.layout import in_layout, layout
 from refinery.plans.refine import (
     RANKING_FIELDS,
@@ -46,12 +48,15 @@ def stream_to_silver(
     """
     tagged = in_layout(refine(bronze, load, spec), SILVER_COLUMNS)
     for table in (product.silver, product.quarantine):
-        declare_sharded(table, tagged.schema, shards)
+        declare_sharded(table, tagged.schema, [KEY], shards)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
         passing, rejects = passing_rows(batch), quarantined_rows(batch)
-        merge_rows(passing, product.silver, [KEY], deletes=rejects, known_unique=True)
-        merge_rows(rejects, product.quarantine, [KEY], deletes=passing, known_unique=True)
+        merge = partial(merge_rows, keys=[KEY], known_unique=True, stamps=LOAD_STAMPS)
+        # A chapter leaves its old table before it enters the other, so no stop leaves it in both.
+        merge(rejects.limit(0), product.quarantine, deletes=passing)
+        merge(passing, product.silver, deletes=rejects)
+        merge(rejects, product.quarantine)
 
     return for_each_batch(tagged, merge_batch, product.checkpoint(SILVER))
 
@@ -63,7 +68,7 @@ def stream_to_gold(
 
     Unlike in a batch refresh, a rejected version never hides a valid one.
     """
-    declare_sharded(product.gold, layout(GOLD_COLUMNS), shards)
+    declare_sharded(product.gold, layout(GOLD_COLUMNS), [KEY], shards)
     publish_view(product.view, product.gold, VIEW_COLUMNS)
     passing = screen(bronze, *RANKING_FIELDS, spec=spec).where(in_scope(spec) & ~F.col("rejected"))
     winners = tag(flatten_rest(newest(passing, [KEY], ()), spec), spec)
@@ -71,5 +76,5 @@ def stream_to_gold(
     def merge_batch(batch: DataFrame, _: int) -> None:
         merge_rows(batch, product.gold, [KEY], known_unique=True)
 
-    rows = project_product(winners, F.col("ingest_date"))
+    rows = project_product(winners, F.col("ingest_date"), published_columns(product))
     return for_each_batch(rows, merge_batch, product.checkpoint(GOLD))

@@ -78,11 +78,11 @@ def stream_weekly_quality(
             (F.col("rows_quarantined") / F.col("row_count")).alias("reject_rate"),
         )
     )
-    table = product.table(SILVER, QUALITY_WINDOWS)
-    declare_sharded(table, totals.schema, shards=1)
+    table, keys = product.table(SILVER, QUALITY_WINDOWS), ["window_start", "state_code"]
+    declare_sharded(table, totals.schema, keys, shards=1)
 
     def merge_batch(batch: DataFrame, _: int) -> None:
-        merge_rows(batch, table, ["window_start", "state_code"], known_unique=True)
+        merge_rows(batch, table, keys, known_unique=True)
 
     return for_each_batch(totals, merge_batch, product.checkpoint(QUALITY_WINDOWS))
 

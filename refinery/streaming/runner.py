@@ -21,7 +21,6 @@ _STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-_REPEAT_SALTS = 32
 
 
 @dataclass(frozen=True)
@@ -85,9 +84,10 @@ def first_seen(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Pass each key's first row and drop its repeats.
 
     A stream cannot drop repeats before its shuffle. So a salted pass comes first, which shares a
-    much repeated row between tasks and leaves the second pass only a few copies of it.
+    much repeated row between all tasks and leaves the second pass one copy from each at most.
     """
-    salted = rows.withColumn("_salt", F.spark_partition_id() % _REPEAT_SALTS)
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
     return salted.dropDuplicates([*keys, "_salt"]).drop("_salt").dropDuplicates(list(keys))
 
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from refinery.models.anomalies import flag_unusual_runs
+from refinery.models.logistic import fit_logistic
 from refinery.models.matcher import score_pairs
 from refinery.models.regions import assign_regions
 from refinery.models.risk import reject_risk
@@ -173,3 +174,11 @@ def test_every_run_is_judged_once_however_dirty(spark, hostile_dir):
 )
 def test_nothing_to_learn_from_gives_no_rows(empty_dir, name):
     assert run_query(name, empty_dir).isEmpty()
+
+
+def test_a_fit_that_has_not_converged_is_reported(caplog):
+    examples = frame("x double, y boolean", [(n, n % 7 > n // 9) for n in range(50)])
+    fit_logistic(examples, ["x"], "y")
+    assert not caplog.messages
+    fit_logistic(examples, ["x"], "y", max_passes=1)
+    assert caplog.messages == ["The model of y has not converged after 1 passes"]

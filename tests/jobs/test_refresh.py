@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import logging
+import shutil
 from dataclasses import replace
-from unittest.mock import Mock
+from pathlib import Path
+from unittest.mock import DEFAULT, Mock
 
 import pytest
 
@@ -14,7 +17,8 @@ from refinery.plans.ingest import FailedRunError, append_raw, ingest
 from refinery.plans.layout import reopen
 from refinery.plans.silver import rebuild_silver
 from refinery.sources.datasets import read_dataset
-from tests.support.compare import bag, keyed
+from tests.support.compare import bag, keyed, run_query
+from tests.support.hostile import write_tables
 from tests.support.rows import LOAD, bronze, day, feature, page, pages, raw, whole_run
 
 # Between the two runs one chapter breaks, one is repaired, one moves and one is no longer listed.
@@ -31,6 +35,10 @@ def ids(table):
     return sorted(chapter_id for (chapter_id,) in bag(table.read(), "chapter_id").elements())
 
 
+def local(location):
+    return Path(location.removeprefix("file:"))
+
+
 def in_new_catalog(product):
     """The same folders under other names, as a session without a lasting catalog finds them."""
     lakehouse = product.lakehouse
@@ -101,13 +109,50 @@ def test_increments_equal_a_rebuild_even_with_a_late_run(product):
     assert built_up == (bag(product.silver.read()), bag(product.quarantine.read()))
 
 
-def test_an_increment_refines_only_new_rows_and_stored_winners(product, monkeypatch):
+def test_increments_take_in_rows_of_the_same_or_an_earlier_instant(product):
+    for name, on in [("A", 5), ("B", 5), ("C", 9), ("D", 1)]:
+        append_raw(bronze(raw(feature(name), on, name), raw(feature(city=name), on, name)), product)
+        if name != "B":
+            incremental.load_increment(product, LOAD)
+    assert ids(product.silver) == ["A", "B", "C", "CA-1", "D"]
+    built_up = bag(product.silver.read())
+    rebuild_silver(product, LOAD)
+    assert built_up == bag(product.silver.read())
+
+
+def test_an_increment_that_stopped_between_its_tables_is_finished_by_the_next(product, monkeypatch):
+    run(product, FIRST, incremental=True, stop_after="silver")
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        stopping = Mock(wraps=incremental.merge_rows, side_effect=[DEFAULT, OSError])
+        patch.setattr(incremental, "merge_rows", stopping)
+        run(product, SECOND, incremental=True)
+    incremental.load_increment(product, LOAD)
+    assert ids(product.silver) == ["goes", "heals", "moves"]
+    assert ids(product.quarantine) == ["breaks"]
+
+
+def test_a_refresh_opens_no_earlier_file_of_bronze(product):
+    run(product, FIRST, incremental=True, stop_after="silver")
+    # The earlier files are deliberately corrupted, so that any read of them fails.
+    for file in local(product.bronze.folder).rglob("*.parquet"):
+        file.write_bytes(bytes(file.stat().st_size))
+    report = run(product, FIRST, SECOND, incremental=True)
+    assert (report.ingested.landed_rows, ids(product.view)) == (3, ["goes", "heals", "moves"])
+
+
+def test_a_run_that_was_appended_but_never_noted_does_not_land_again(product):
+    ingest(pages(FIRST), product)
+    append_raw(bronze(raw(feature(), on=7)), product)
+    assert ingest(pages(FIRST, SECOND), product).landed_rows == 0
+
+
+def test_an_increment_parses_only_new_rows(product, monkeypatch):
     ingest(pages(*(whole_run(on, feature()) for on in range(5))), product)
     incremental.load_increment(product, LOAD, before=day(4))
     refine = Mock(wraps=incremental.refine)
     monkeypatch.setattr(incremental, "refine", refine)
     incremental.load_increment(product, LOAD)
-    assert bag(refine.call_args.args[0], "run_id") == {("run-3",): 1, ("run-4",): 1}
+    assert bag(refine.call_args.args[0], "run_id") == {("run-4",): 1}
 
     snapshots = product.silver.snapshots()
     assert incremental.load_increment(product, LATER) is None
@@ -123,7 +168,7 @@ def test_compaction_loses_nothing_even_if_it_is_interrupted(
     refined = bag(product.silver.read()), bag(product.quarantine.read())
 
     with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(compaction, "write_snapshot", Mock(side_effect=OSError))
+        patch.setattr(compaction, "rewrite_log", Mock(side_effect=OSError))
         compaction.compact(product, day(40))
     archived = sum(compaction.compact(product, before)[1] for before in (day(40), day(70)))
 
@@ -138,3 +183,37 @@ def test_an_archived_run_does_not_land_again(product):
     ingest(recorded, product)
     assert compaction.compact(product, day(7)) == (1, 1)
     assert ingest(recorded, reopen(in_new_catalog(product))).landed_rows == 0
+
+
+def test_compaction_loses_nothing_after_old_snapshots_were_expired(product):
+    log = [raw(feature(), on) for on in range(6)]
+    for start in (0, 3):
+        append_raw(bronze(*log[start : start + 3]), product)
+        compaction.compact(product, day(9))
+        for superseded in product.bronze.snapshots()[:-1]:
+            shutil.rmtree(local(superseded))
+    kept = bag(product.bronze.read()) + bag(product.archive.read(), *BRONZE_COLUMNS)
+    assert kept == bag(bronze(*log))
+
+
+def test_a_load_reports_its_counts_and_volumes(product, tmp_path, caplog):
+    log = [raw(feature("ok", state="OR")), raw(feature("warned", state="OR", city=""))]
+    log += [raw(feature("rejected", x=None))]
+    append_raw(bronze(*log), product)
+    with caplog.at_level(logging.INFO, "refinery"):
+        report = rebuild_silver(product, LOAD)
+        run_query("quality_summary", write_tables(tmp_path, {"chapter_bronze": log}))
+
+    missing = "FAIL — CA missing when historically present"
+    assert [tuple(volume) for volume in report.volumes] == [
+        ("CA", 0, missing), ("OR", 2, "OK (2 rows)"), ("WA", 0, "OK (zero is acceptable)"),
+    ]
+    assert [(record.levelname, record.message) for record in caplog.records] == 2 * [
+        ("INFO", "chapters: 3 rows in, 1 quarantined, 1 warned, 1 OK"),
+        ("INFO", "chapters: 1 rows with status OK"),
+        ("INFO", "chapters: 1 rows with status QUARANTINED"),
+        ("INFO", "chapters: 1 rows with status WARNING"),
+        ("WARNING", f"chapters: CA has 0 passing rows: {missing}"),
+        ("INFO", "chapters: OR has 2 passing rows: OK (2 rows)"),
+        ("INFO", "chapters: WA has 0 passing rows: OK (zero is acceptable)"),
+    ]

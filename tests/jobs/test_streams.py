@@ -8,13 +8,17 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from refinery import Load, set_up
+from refinery.plans.compaction import compact
+from refinery.plans.ingest import append_raw
 from refinery.queries import streams
-from refinery.sources import folders
+from refinery.sources import folders, merging
 from refinery.sources.datasets import dataset_path, stream_dataset
 from refinery.sources.lakehouse import BRONZE, SILVER
+from refinery.sources.merging import merge_rows
 from refinery.streaming import landing, layers, monitors
 from tests.support.compare import assert_as_defined, bag, keyed, run_query
-from tests.support.rows import bronze, day, feature, page, pages, raw
+from tests.support.rows import LOAD, bronze, day, feature, page, pages, raw
 
 STREAMED = ("api_pages", "chapter_bronze", "chapter_corrections")
 DELIVERIES = 3
@@ -105,3 +109,61 @@ def test_a_lateness_closes_old_windows(spark, tmp_path, product):
         monitors.stream_weekly_quality(arriving, product, lateness="10 days").catch_up()
     windows = product.table(SILVER, monitors.QUALITY_WINDOWS).read()
     assert keyed(windows, "window_start", "row_count") == {day(n): 1 for n in range(44, 51)}
+
+
+def refine_arrivals(product, *rows, load=LOAD):
+    append_raw(bronze(*rows), product)
+    layers.stream_to_silver(product.bronze.stream(), product, load).catch_up()
+
+
+def ids_in(table):
+    return {chapter_id for (chapter_id,) in bag(table.read(), "chapter_id")}
+
+
+def test_no_chapter_is_in_both_tables_after_any_merge(product, monkeypatch):
+    refine_arrivals(product, raw(feature("heals", x=None)), raw(feature("breaks")))
+    in_both = []
+
+    def merge_and_look(*arguments, **options):
+        merge_rows(*arguments, **options)
+        in_both.append(ids_in(product.silver) & ids_in(product.quarantine))
+
+    monkeypatch.setattr(layers, "merge_rows", merge_and_look)
+    refine_arrivals(product, raw(feature("heals"), 1), raw(feature("breaks", x=None), 1))
+    assert in_both == [set()] * 3
+    assert (ids_in(product.silver), ids_in(product.quarantine)) == ({"heals"}, {"breaks"})
+
+
+def test_a_batch_rewrites_only_what_changes_and_a_reset_is_refilled(product, monkeypatch):
+    def files():
+        return {*product.silver.read().inputFiles(), *product.quarantine.read().inputFiles()}
+
+    monkeypatch.setattr(merging, "ROWS_PER_SHARD", 10)
+    set_up(product)
+    chapters = (raw(feature(f"{n}"), 5) for n in range(200))
+    refine_arrivals(product, raw(feature(x=None), 5), *chapters)
+    at_first = files()
+    assert len(at_first) > 16
+    older = (raw(feature(f"{n}", city="Bend"), 1) for n in range(200))
+    refine_arrivals(product, *older, load=Load("later", day(200)))
+    assert files() == at_first
+    refine_arrivals(product, raw(feature("7", city="Bend"), 6))
+    assert len(at_first - files()) == 1
+
+    set_up(product, reset=True)
+    refine_arrivals(product)
+    assert len(ids_in(product.silver)) == 200
+
+
+def test_a_compaction_changes_no_quality_window(product):
+    def rows_counted():
+        monitors.stream_weekly_quality(product.bronze.stream(), product).catch_up()
+        windows = product.table(SILVER, monitors.QUALITY_WINDOWS).read()
+        return keyed(windows, "window_start", "row_count")
+
+    append_raw(bronze(raw(feature(), 0), raw(feature(), 0.5)), product)
+    assert rows_counted() == {day(n): 2 for n in range(-6, 1)}
+    append_raw(bronze(raw(feature(), 0.25)), product)
+    compact(product, day(0.4))
+    append_raw(bronze(raw(feature(), 0.75)), product)
+    assert rows_counted() == {day(n): 4 for n in range(-6, 1)}

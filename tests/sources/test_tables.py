@@ -39,7 +39,7 @@ def contents(table):
 def table(request, product):
     """A table that holds the keys ``a`` and ``b``."""
     if request.param == "sharded":
-        declare_sharded(product.gold, pairs().schema, shards=4)
+        declare_sharded(product.gold, pairs().schema, ["key"], shards=4)
     declare_table(product.gold, pairs().schema)
     merge_rows(pairs(a=1, b=1), product.gold, ["key"])
     return product.gold
@@ -87,7 +87,7 @@ def test_a_source_with_a_key_twice_is_refused(table):
 
 
 def test_a_merge_rewrites_only_the_shards_that_it_touches(product):
-    declare_sharded(product.gold, pairs().schema, shards=4)
+    declare_sharded(product.gold, pairs().schema, ["key"], shards=4)
     merge_rows(pairs(**{f"k{n}": n for n in range(40)}), product.gold, ["key"])
     before = set(product.gold.read().inputFiles())
     merge_rows(pairs(k0=-1), product.gold, ["key"])

@@ -12,8 +12,8 @@ from tests.support.compare import assert_as_defined, run_query
 SIZE_DEPENDENT = [
     "chapter_history", "chapter_rollup", "compact_bronze", "fill_missing_city",
     "identity_clusters", "ingest_to_bronze", "last_valid_versions", "near_duplicates",
-    "paging_audit", "presence_spells", "repeated_runs", "resolve_successors", "run_changes",
-    "run_quality", "volume_alerts",
+    "paging_audit", "presence_spells", "recover_missing_ids", "repeated_runs", "resolve_successors",
+    "run_changes", "run_quality", "volume_alerts", "weekly_membership",
 ]
 
 

@@ -24,7 +24,7 @@ from refinery.scratch import Stored, release, store_as_table
 # In a fixed-width encoding, a shingle can be cut out without walking the line up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
 # Handing the aggregate several shingles per row halves the cost of a signature.
-_SHINGLES_PER_ROW = 16
+_SHINGLES_PER_ROW = 32
 _PADDING = " \t\r\f\v"
 
 

@@ -101,7 +101,8 @@ def test_attention_finds_the_one_bad_passage_of_a_long_document():
     scored = score_quality(documents([(0, long), (1, f"{long} {junk}")]), model)
     found = keyed(scored, "doc_id", "score", "attention")
     assert found[0][0] > 0.9 and found[1][0] < 0.3
-    assert len(found[1][1]) == 20 and found[1][1][-1] > 0.5
+    *of_prose, of_junk = found[1][1]
+    assert len(of_prose) == 19 and of_junk > 10 * max(of_prose)
 
 
 def test_the_gradients_are_those_of_the_cross_entropy():

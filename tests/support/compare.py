@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.queries import registered_queries
 from refinery.queries.definitions import sql_definition
-from refinery.sources.datasets import SCHEMAS, dataset_path
 
 # Landing a feature keeps its value but not its spacing.
 _REFORMATTED = {"ingest_to_bronze": ["raw_payload"]}
@@ -33,8 +32,8 @@ def assert_as_defined(found: DataFrame, name: str, data_dir: Path) -> None:
 def run_sql(statement: str, data_dir: Path | str) -> pa.Table:
     """Run a statement in DuckDB, with each input table as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(dataset_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 

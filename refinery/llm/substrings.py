@@ -21,6 +21,9 @@ from refinery.llm.words import NOT_SPACE, hash_spans, mixed
 from refinery.operators.joins import salted_join
 from refinery.scratch import Stored, release, store_as_table
 
+# Whole chunks cover well over this much of a passage of fifty words, and less of a stock phrase.
+MIN_BYTES = 150
+
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _GEAR_BYTES = 16
 _CLEANED_TYPE = "text binary, repeated_bytes long, spans array<struct<start: long, end: long>>"
@@ -76,7 +79,7 @@ class Chunker:
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 100, chunker: Chunker = Chunker()
+    documents: DataFrame, min_bytes: int = MIN_BYTES, chunker: Chunker = Chunker()
 ) -> DataFrame:
     """Cut from ``text`` every run of at least ``min_bytes`` whose chunks have all occurred before.
 

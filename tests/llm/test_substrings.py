@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
-from refinery.llm.substrings import Chunker, remove_repeated_passages
+from refinery.llm.substrings import MIN_BYTES, Chunker, remove_repeated_passages
 from tests.llm.support import CLASHING, documents, prose, untouched, with_clashing_columns
 from tests.support.compare import bag, keyed
 
@@ -23,7 +23,7 @@ def by_brute_force(texts):
             if piece in seen:
                 run += piece
                 continue
-            kept, run = kept + (run if len(run) < 100 else b"") + (piece or b""), b""
+            kept, run = kept + (run if len(run) < MIN_BYTES else b"") + (piece or b""), b""
             seen.add(piece or b"")
         cleaned[number] = kept.decode()
     return cleaned

@@ -12,8 +12,9 @@ from refinery.scratch import Stored, store
 # The largest lookup, uncompressed, that is copied to every executor. As a hash table, one with
 # narrow rows takes several times as much.
 BROADCAST_BYTES = 16 * 1024 * 1024
-# A key with more rows than this is split into parts of about this size.
+# A key is split into parts of at most about so many rows, which look up at most so many bytes.
 HOT_KEY_ROWS = 1_000_000
+HOT_KEY_BYTES = 64 * 1024 * 1024
 # How many of the hottest keys are split. Any other key holds under 1/10,000 of the rows.
 HOT_KEYS = 10_000
 # In a join of many rows with many, so many left rows of a key are paired in one place.
@@ -69,8 +70,10 @@ def salted_join(
         counts = counted.groupBy(*keys).agg(F.count("*").alias("_facts"))
     else:
         counts = lookup.rows.select(*keys, F.col(key_counts).alias("_facts"))
+    row_bytes = 1 + lookup.byte_count // max(1, lookup.row_count)
+    part_rows = min(HOT_KEY_ROWS, 1 + HOT_KEY_BYTES // row_bytes)
     hot_keys = F.broadcast(
-        counts.select(*keys, F.ceil(F.col("_facts") / HOT_KEY_ROWS).cast("int").alias("_parts"))
+        counts.select(*keys, F.ceil(F.col("_facts") / part_rows).cast("int").alias("_parts"))
         .where("_parts > 1")
         .orderBy(F.desc("_parts"), *keys)
         .limit(HOT_KEYS)

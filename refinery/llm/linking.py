@@ -237,4 +237,16 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
     )
     hopeful = members.derive(members.rows.drop("count").join(sketches, ["group", "node"]))
     release(*used)
-    return hopeful
+    return _with_room_for_a_partner(hopeful, similarity) if large.row_count else hopeful
+
+
+def _with_room_for_a_partner(members: Stored, similarity: Jaccard) -> Stored:
+    """Keep the members whose shared shingles would at least do for their group's smallest set.
+
+    This rules out the near copies that miss the threshold by edits of their own.
+    """
+    smallest = members.derive(members.rows.groupBy("group").agg(F.min("size").alias("smallest")))
+    enough = similarity.reached(F.col("shared"), F.col("size") + F.col("smallest"))
+    kept = members.derive(lookup_join(members.rows, smallest, ["group"]).where(enough))
+    release(members, smallest)
+    return kept

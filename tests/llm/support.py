@@ -51,7 +51,8 @@ def untouched(rows: DataFrame) -> set[str]:
 
 def similar(one: frozenset, other: frozenset) -> bool:
     """Whether two sets that are not empty have a Jaccard similarity of 0.8."""
-    return bool(one) and 5 * len(one & other) >= 4 * len(one | other)
+    needed = 4 * (len(one) + len(other))
+    return 0 < needed <= 9 * min(len(one), len(other)) and needed <= 9 * len(one & other)
 
 
 def least_reachable(items: Mapping[Hashable, object], linked: Callable[..., bool]) -> dict:

@@ -27,7 +27,7 @@ def by_brute_force(texts, width):
         return frozenset(b" ".join(words[start : start + width]) for start in starts)
 
     sets = {doc_id: shingles(text) for doc_id, text in texts.items()}
-    least = least_reachable(sets, lambda a, b: 0.8 * len(a) <= len(b) + 1 and similar(a, b))
+    least = least_reachable(sets, similar)
     return {key: (len(sets[key]), least[key], least[key] == key) for key in texts}
 
 

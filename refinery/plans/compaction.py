@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from refinery.chapters import CHAPTERS, KEY
 from refinery.operators.joins import lookup_join
+from refinery.plans.ledger import without_withdrawn
 from refinery.plans.refine import RANKING_FIELDS, newest, scoped_rows
 from refinery.scratch import store
 from refinery.sources.folders import number_after
@@ -39,7 +40,8 @@ def compact(product: Product, before: datetime, spec: ProductSpec = CHAPTERS) ->
     )
     columns = [name for name in bronze.columns if name not in _PLACE]
     is_old = F.col("ingest_date") < before
-    winners = newest(scoped_rows(bronze, *RANKING_FIELDS, spec=spec), [KEY], bronze.columns)
+    counted = scoped_rows(without_withdrawn(bronze, product), *RANKING_FIELDS, spec=spec)
+    winners = newest(counted, [KEY], bronze.columns)
     still_needed = store(winners.where(is_old).select(*bronze.columns))
 
     spared = still_needed.select(*_PLACE)

@@ -50,7 +50,9 @@ def check_pages(pages: DataFrame) -> DataFrame:
     usable = F.col("verdict").isin(FULL, SHORT)
     # Only the member names tell an absent member from a null one. A page with features needs them
     # only if it might name an error, in plain or escaped letters.
-    unclear = body["features"].isNull() | F.col("body").rlike(r'"error"|\\u00[67]')
+    unclear = body["features"].isNull()
+    for trace in ('"error"', r"\u006", r"\u007"):
+        unclear |= F.col("body").contains(trace)
     return (
         parse_object(pages, "body", _BODY, "_body")
         .withColumn("_members", evaluated_once(F.when(unclear, F.json_object_keys("body"))))

@@ -54,6 +54,8 @@ def withdraw(
     theirs = scoped_rows(lookup_join(history, new, RUN_KEY, "semi"), KEY, "state", spec=spec)
     orphans = store(theirs.select(KEY).distinct().join(published, KEY, "anti")).rows
     restored = baseline.join(orphans, KEY, "semi").to(published.schema.toNullable())
+    if "point_source" in restored.columns:
+        restored = restored.fillna("NONE", ["point_source"])
     deleted = orphans.join(baseline, KEY, "anti")
     merge_rows(published.unionByName(restored), product.gold, [KEY], deleted)
     serve(product)

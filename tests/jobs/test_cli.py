@@ -49,6 +49,21 @@ def test_a_product_is_set_up_refreshed_and_looked_after(spark, product, command,
     assert cities(read_feature_files(spark, str(tmp_path / "export"))) == {"CA-1": "Bend"}
 
 
+def test_a_run_is_withdrawn_after_gold_gained_its_points(product, command, tmp_path):
+    recorded = saved(pages(whole_run(0, feature(), feature("new"))), tmp_path / "pages")
+    command("refresh", "--pages", recorded)
+    old = product.gold.read().where("chapter_id = 'CA-1'").replace("Fresno", "Bend")
+    baseline = saved(old, tmp_path / "baseline")
+    registry = saved(frame("chapter_registry", []), tmp_path / "registry")
+    assert "now has coordinates" in command("add-points", "--registry", registry)
+
+    runs = saved(product.bronze.read(), tmp_path / "runs")
+    assert "Withdrew 1 runs" in command("withdraw", "--runs", runs, "--baseline", baseline)
+    assert keyed(product.gold.read(), "chapter_id", "city", "point_source") == {
+        "CA-1": ("Bend", "NONE")
+    }
+
+
 def test_states_and_rules_can_come_from_tables(product, command, tmp_path):
     nevadan = [feature("kept", state="Nevada"), feature("banned", state="NV", city="Reno")]
     states = frame("state_settings", [("NV", ["Nevada"], True, None)])

@@ -10,16 +10,14 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Mapping
 from functools import partial
-from itertools import chain, count, repeat
+from itertools import repeat
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,9 +30,8 @@ from refinery.llm.batches import (
     struct_array,
     utf8,
 )
+from refinery.llm.splitting import SPLIT_PATTERN, split
 
-# The pattern that splits text for the common 50,000-token byte-level vocabularies.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The widths of the matrices. A row takes time in the square of its width, so the rare piece that
 # is longer still is merged by the same rule through a heap.
 MATRIX_WIDTHS = (4, 8, 12, 16, 32, 64, 128, 256)
@@ -108,11 +105,11 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text's ids start."""
-        split = list(map(regex.compile(self._pattern).findall, texts))
-        numbers: defaultdict[str, int] = defaultdict(count().__next__)
-        uses = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64)
-        ids, starts, counts = self._encode_pieces(list(map(str.encode, numbers)))
-        text_starts = offsets_of([len(of_text) for of_text in split])
+        pieces, text_starts = split(texts, self._pattern)
+        numbered = pieces.dictionary_encode()
+        uses = numbered.indices.to_numpy()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False)
+        ids, starts, counts = self._encode_pieces(distinct.tolist())
         return ids[run_indices(starts[uses], counts[uses])], offsets_of(counts[uses])[text_starts]
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -81,6 +81,18 @@ def test_odd_texts_survive_the_round_trip(vocabulary, expected_ids, packed):
     assert bpe.round_trip(documents([]), vocabulary, packed=packed).isEmpty()
 
 
+def test_every_character_is_split_as_tiktoken_does():
+    # Each byte merges with the probe after it, unless a cut lies between the two.
+    probes = "a1!\n"
+    pairs = (bytes([byte]) + probe.encode() for probe in probes for byte in range(256))
+    ranks = BYTES | {pair: rank for rank, pair in enumerate(pairs, len(BYTES))}
+    vocabulary, expected = bpe.Vocabulary(ranks), tiktoken_encoder(ranks)
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
+    for probe in probes:
+        text = (2 * probe).join(characters)
+        assert np.array_equal(vocabulary.encode([text])[0], expected(text))
+
+
 def test_missing_and_unknown_ids_decode_to_nothing():
     rows = frame("token_ids array<int>", [(None,), ([104, None, -1, 256, 9999, 105],)])
     assert bag(bpe.decode(rows, bpe.Vocabulary(BYTES)), "decoded") == {(b"",): 1, (b"hi",): 1}

@@ -2,8 +2,8 @@
 
 Texts are split into pieces by a pattern. The distinct pieces of a batch are bucketed by length and
 padded into matrices. In each step every row merges its leftmost pair of the lowest rank, closes
-the gap and looks up its two new pairs in a hash table; rows that are done leave the matrix.
-Neither direction shuffles anything.
+the gap and looks up its two new pairs in a hash table. The matrix so loses a column, and the rows
+that are done. Neither direction shuffles anything.
 """
 
 from __future__ import annotations
@@ -65,12 +65,13 @@ class PairTable:
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The token, which is also the rank, of each pair; ``_NO_PAIR`` where there is none."""
         keys, slots = self._hashed(left, right)
-        probing = np.arange(len(keys))
+        held = self._keys.take(slots)
+        probing = np.flatnonzero((held >= 0) & (held != keys))
         while len(probing):
-            held = self._keys[slots[probing]]
-            probing = probing[(held >= 0) & (held != keys[probing])]
             slots[probing] = self._after(slots[probing])
-        return self._merged[slots]
+            held = self._keys.take(slots[probing])
+            probing = probing[(held >= 0) & (held != keys[probing])]
+        return self._merged.take(slots)
 
     def _hashed(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         keys = left.astype(np.int64) << 32 | right
@@ -78,7 +79,7 @@ class PairTable:
         return keys, (scattered >> np.uint64(64 - self._bits)).view(np.int64)
 
     def _after(self, slots: np.ndarray) -> np.ndarray:
-        return (slots + 1) % len(self._keys)
+        return (slots + 1) & (len(self._keys) - 1)
 
 
 class Vocabulary:
@@ -91,6 +92,8 @@ class Vocabulary:
         self._pattern = pattern
         self._pairs = PairTable(ranks)
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
+        two_bytes = np.repeat(self._byte_ids, 256), np.tile(self._byte_ids, 256)
+        self._byte_pairs = self._pairs.merged(*two_bytes)
         self._spellings = np.frombuffer(b"".join(sorted(ranks, key=ranks.get)), np.uint8)
         # One more, empty entry stands for all ids that the vocabulary does not have.
         self._lengths = np.zeros(max(ranks.values()) + 2, np.int64)
@@ -122,7 +125,9 @@ class Vocabulary:
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Merge each piece where its bytes lie. Returns the ids, each start and each count."""
-        ids = self._byte_ids[np.frombuffer(b"".join(pieces), np.uint8)]
+        data = np.frombuffer(b"".join(pieces), np.uint8)
+        ids = self._byte_ids.take(data)
+        first_ranks = self._byte_pairs.take(data.astype(np.uint16) << 8 | np.roll(data, -1))
         counts = np.fromiter(map(len, pieces), np.int64, len(pieces))
         starts = offsets_of(counts)[:-1]
         buckets = np.searchsorted(MATRIX_WIDTHS, counts)
@@ -134,46 +139,48 @@ class Vocabulary:
 
         for bucket, width in enumerate(MATRIX_WIDTHS):
             rows = np.flatnonzero(buckets == bucket)
-            counts[rows] = self._merge_matrix(ids, starts[rows], counts[rows], width)
+            counts[rows] = self._merge_matrix(ids, first_ranks, starts[rows], counts[rows], width)
         for row in np.flatnonzero(buckets == len(MATRIX_WIDTHS)):
             merged = self._merge_long(pieces[row])
             ids[starts[row] : starts[row] + len(merged)], counts[row] = merged, len(merged)
         return ids, starts, counts
 
     def _merge_matrix(
-        self, ids: np.ndarray, starts: np.ndarray, counts: np.ndarray, width: int
+        self,
+        ids: np.ndarray,
+        first_ranks: np.ndarray,
+        starts: np.ndarray,
+        counts: np.ndarray,
+        width: int,
     ) -> np.ndarray:
         """Merge runs of ``ids`` of at most ``width`` in place, and return their new lengths."""
         columns, active, counts = np.arange(width), np.arange(len(starts)), counts.copy()
         tokens = ids.take(starts[:, None] + columns, mode="clip")
         # The rank of each token's pair with the next one. The last token and the padding have none.
-        ranks = np.full(tokens.shape, _NO_PAIR, np.int32)
-        self._rank_pairs(tokens, ranks, *np.nonzero(columns < counts[:, None] - 1))
+        ranks = first_ranks.take(starts[:, None] + columns, mode="clip")
+        ranks[columns >= counts[:, None] - 1] = _NO_PAIR
+        # For a merge at each column, the columns that remain.
+        remaining = columns + (columns > columns[:, None])
 
         while len(active):
             at = ranks.argmin(axis=1)
-            best = ranks[np.arange(len(active)), at]
-            going = best != _NO_PAIR
-            done = active[~going]
-            filled = columns < counts[done, None]
-            ids[run_indices(starts[done], counts[done])] = tokens[~going][filled]
-
-            active, tokens, ranks, at = active[going], tokens[going], ranks[going], at[going]
-            rows, behind = np.arange(len(active)), columns[:-1] > at[:, None]
-            tokens[:, :-1] = np.where(behind, tokens[:, 1:], tokens[:, :-1])
-            ranks[:, :-1] = np.where(behind, ranks[:, 1:], ranks[:, :-1])
-            tokens[rows, at], ranks[rows, at] = best[going], _NO_PAIR
+            best = ranks.take(np.arange(len(active)) * width + at)
+            done, going = np.flatnonzero(best == _NO_PAIR), np.flatnonzero(best != _NO_PAIR)
+            lengths = counts[active[done]]
+            filled = run_indices(done * width, lengths)
+            ids[run_indices(starts[active[done]], lengths)] = tokens.take(filled)
+
+            active, at = active[going], at[going]
+            cells = remaining[:, : width - 1].take(at, axis=0) + going[:, None] * width
+            tokens, ranks, width = tokens.take(cells), ranks.take(cells), width - 1
             counts[active] -= 1
-            has_left, has_right = at > 0, at < counts[active] - 1
-            self._rank_pairs(tokens, ranks, rows[has_left], at[has_left] - 1)
-            self._rank_pairs(tokens, ranks, rows[has_right], at[has_right])
+            merged = np.arange(len(active)) * width + at
+            tokens.put(merged, best[going])
+            ranks.put(merged, _NO_PAIR)
+            new = np.concatenate([merged[at > 0] - 1, merged[at < counts[active] - 1]])
+            ranks.put(new, self._pairs.merged(tokens.take(new), tokens.take(new + 1)))
         return counts
 
-    def _rank_pairs(
-        self, tokens: np.ndarray, ranks: np.ndarray, rows: np.ndarray, columns: np.ndarray
-    ) -> None:
-        ranks[rows, columns] = self._pairs.merged(tokens[rows, columns], tokens[rows, columns + 1])
-
     def _merge_long(self, piece: bytes) -> list[int]:
         """Merge one piece of any length. Tokens are known by the byte at which they start."""
         size = len(piece)

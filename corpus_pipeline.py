@@ -47,7 +47,10 @@ def dedup_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group of near duplicates. Rows without words or id all stay."""
+    """Keep one row, with the least id, of each group of near duplicates or repeated rows.
+
+    Rows without words or without an id all stay.
+    """
     return drop_near_duplicates(docs).select(*DOCUMENT_COLUMNS)
 
 

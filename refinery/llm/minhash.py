@@ -92,25 +92,48 @@ def near_duplicate_groups(
     Rows that share an id are judged by their own texts. Other columns are ignored.
     """
     signed, keepers = _sign_and_link(documents, threshold, hashing)
-    return _verdicts(signed, keepers).drop("document")
+    doc_id = F.col("document.doc_id")
+    component = F.when(doc_id.isNotNull(), F.coalesce("keeper.doc_id", doc_id))
+    return lookup_join(signed.rows, keepers, ["digest"], "left", key_counts="copies").select(
+        doc_id,
+        "n_shingles",
+        component.alias("component_id"),
+        component.eqNullSafe(doc_id).alias("kept"),
+    )
 
 
 def drop_near_duplicates(
     documents: DataFrame, threshold: float = 0.8, hashing: MinMaxHashing = MinMaxHashing()
 ) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with their columns unchanged."""
+    """One row of each of the ``near_duplicate_groups``, with the least id and all its columns.
+
+    Among several rows with that id, repeated ones too, a hash of their content decides. Rows
+    without words or without an id all stay.
+    """
     signed, keepers = _sign_and_link(documents, threshold, hashing)
-    copies = _verdicts(signed, keepers).where("NOT kept")
-    dropped = signed.derive(copies.select("document").distinct())
+    named = signed.rows.where("document.doc_id IS NOT NULL")
+    surplus = signed.derive(
+        lookup_join(named, keepers, ["digest"], key_counts="copies")
+        .groupBy("document", F.expr("document = keeper AS stays_once"))
+        .count()
+        .where("NOT stays_once OR count > 1")
+    )
     release(signed, keepers)
+
     rows = packed(documents, document=document_key())
-    return unpacked(lookup_join(rows, dropped, ["document"], "anti"))
+    kept = lookup_join(rows, surplus, ["document"], "anti", key_counts="count")
+    repeated = surplus.where(F.col("stays_once"))
+    if not repeated.rows.isEmpty():
+        repeats = lookup_join(rows, repeated, ["document"], "semi", key_counts="count")
+        chosen = F.min_by("row", F.xxhash64(F.col("row").cast("string")))
+        kept = kept.unionByName(repeats.groupBy("document").agg(chosen.alias("row")))
+    return unpacked(kept)
 
 
 def _sign_and_link(
     documents: DataFrame, threshold: float, hashing: MinMaxHashing
 ) -> tuple[Stored, Stored]:
-    """Each row's ``digest`` of its set, and the ``keeper`` id of every digest that is not alone."""
+    """Each row's ``digest`` of its set, and the ``keeper`` of every digest that is not alone."""
 
     def sign(texts: pa.Array) -> pa.Array:
         sets = hashing.shingle_sets(texts.to_pylist())
@@ -126,7 +149,8 @@ def _sign_and_link(
     def contents_of(wanted: Stored) -> DataFrame:
         nodes = wanted.select("node", F.col("first").alias("document"))
         content = in_pieces(shingle, utf8("text"), "array<long>").alias("content")
-        return lookup_join(keyed, nodes, ["document"]).select("node", content)
+        found = lookup_join(keyed, nodes, ["document"], count_keys_in=signed.rows)
+        return found.select("node", content)
 
     similarity = Jaccard(threshold)
     keyed = documents.select(document_key().alias("document"), "text")
@@ -146,24 +170,12 @@ def _sign_and_link(
     keepers = sets.derive(
         sets.rows.join(later.rows, "node", "left")
         .where("copies > 1 OR keeper IS NOT NULL")
-        .select("digest", "copies", F.coalesce("keeper", "first")["doc_id"].alias("keeper"))
+        .select("digest", "copies", F.coalesce("keeper", "first").alias("keeper"))
     )
     release(sets, later)
     return signed, keepers
 
 
-def _verdicts(signed: Stored, keepers: Stored) -> DataFrame:
-    doc_id = F.col("document.doc_id")
-    component = F.when(doc_id.isNotNull(), F.coalesce("keeper", doc_id))
-    return lookup_join(signed.rows, keepers, ["digest"], "left", key_counts="copies").select(
-        doc_id,
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(doc_id).alias("kept"),
-        "document",
-    )
-
-
 def _combined(hashes: np.ndarray) -> np.ndarray:
     """One 64-bit hash for each sequence along the last axis."""
     combined = np.zeros(hashes.shape[:-1], np.uint64)

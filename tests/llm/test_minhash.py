@@ -6,9 +6,12 @@ from random import Random
 
 import numpy as np
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from refinery.llm import queries
 from refinery.llm.minhash import MinMaxHashing, drop_near_duplicates, near_duplicate_groups
+from refinery.operators import joins
 from tests.llm.support import (
     documents,
     edited,
@@ -57,13 +60,18 @@ def test_crowds_chains_and_boilerplate_lose_no_link(as_if_large):
     assert verdicts(found) == by_brute_force(dict(enumerate(texts)), width=5)
 
 
-def test_dropping_keeps_repeated_and_nameless_rows_and_all_columns():
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 0])
+def test_dropping_leaves_one_row_of_each_group_with_all_columns(monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    monkeypatch.setattr(joins, "HOT_KEY_ROWS", 10)
     text, other = prose(Random(2), 50), prose(Random(3), 50)
-    staying = [(1, text), (1, text), (2, other), (None, text), (3, None), (4, None)]
-    rows = with_clashing_columns(documents([*staying, (2, text), (5, other.upper().lower())]))
+    staying = [(1, text), (2, other), (None, text), (None, text), (3, None), (3, None), (4, "")]
+    going = [*[(1, text)] * 30, (2, text), (2, f"{other} "), (5, other), (5, other)]
+    rows = with_clashing_columns(documents([*staying, *going]))
+    rows = rows.withColumn("count", F.create_map(F.lit("unsortable"), "doc_id"))
     kept = drop_near_duplicates(rows)
     assert kept.dtypes == rows.dtypes
-    assert bag(kept, "doc_id", "text") == bag(documents(staying))
+    assert bag(kept.select("doc_id", F.trim("text").alias("text"))) == bag(documents(staying))
 
 
 def test_no_documents_give_no_rows():

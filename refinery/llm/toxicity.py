@@ -110,7 +110,8 @@ def fit_chain(
     """Fit a chain on a sample of the labelled ``documents``, of at most ``sample_size``.
 
     A null label leaves the document out of that category's model. A category without any positive
-    example gets a model that never fires.
+    example gets a model that never fires. Copies of a text share one of the ``folds``, and a fold
+    has no say in the terms of the models that predict it.
 
     Args:
         labels: ``doc_id`` and a 0/1 column for each of the ``categories``.
@@ -119,25 +120,28 @@ def fit_chain(
             apart. A sampled document is in one if it is toxic and uses any of its words.
     """
     sample = labelled_sample(documents, labels, categories, sample_size)
+    dealt = sample.rows.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(folds)))
     cues = [np.unique(_words_of(words).hashes().astype(np.int32)) for words in cue_words.values()]
-    candidates = np.unique(np.concatenate([_candidate_terms(sample.rows), *cues]))
-    counted = in_pieces(partial(_count_terms, only=candidates), F.col("text"), _COUNTED_TYPE)
-    table = sample.rows.select("draw", "targets", counted.alias("counted")).toArrow()
+    candidates = [np.unique(np.hstack([own, *cues])) for own in candidate_terms(dealt, folds)]
+    count_terms = partial(_count_terms, only=np.unique(np.hstack(candidates)))
+    counted = in_pieces(count_terms, F.col("text"), _COUNTED_TYPE)
+    table = dealt.select("draw", "fold", "targets", counted.alias("counted")).toArrow()
     release(sample)
     table = table.sort_by("draw")
     given = np.array(table["targets"].to_pylist()).reshape(-1, len(categories))
     texts = _Terms.of(table["counted"].combine_chunks())
     cued = [given[:, -1] * (texts.numbered(terms).times(np.ones(len(terms))) > 0) for terms in cues]
 
-    numbered, fold_of = texts.numbered(candidates), np.arange(texts.text_count) % folds
+    fold_of = table["fold"].to_numpy()
     links, out_of_fold = [], np.empty((texts.text_count, 0))
     for target in [*cued, *given.T]:
         predicted = np.empty(texts.text_count)
         for fold in range(folds):
             unseen = fold_of == fold
-            link = _fit_link(numbered, candidates, out_of_fold, np.where(unseen, np.nan, target))
+            known = np.where(unseen, np.nan, target)
+            link = _fit_link(texts, candidates[fold], out_of_fold, known)
             predicted[unseen] = link.probabilities(texts, out_of_fold)[unseen]
-        links.append(_fit_link(numbered, candidates, out_of_fold, target))
+        links.append(_fit_link(texts, candidates[-1], out_of_fold, target))
         out_of_fold = np.column_stack([out_of_fold, predicted])
     return ToxicityChain((*cue_words, *categories), tuple(links))
 
@@ -161,6 +165,38 @@ def score_toxicity(documents: DataFrame, chain: ToxicityChain, threshold: float
     )
 
 
+def candidate_terms(sample: DataFrame, folds: int) -> list[np.ndarray]:
+    """The hashed terms of several harmful texts that are at least twice as common there.
+
+    They are chosen once without each ``fold`` of the sample, and last from all of it. Only these
+    terms, a small share of all, are brought together for fitting.
+    """
+    harmful = F.exists("targets", lambda target: F.nanvl(target, F.lit(0.0)) > 0)
+    marked = sample.withColumn("harmful", harmful)
+    seen = [F.col("fold") != fold for fold in range(folds + 1)]
+    sides = [
+        F.array(*(F.count_if(rows & (F.col("harmful") == side)) for rows in seen)).alias(name)
+        for name, side in (("bad", True), ("good", False))
+    ]
+    totals, bad, good = marked.agg(*sides).first(), F.col("bad"), F.col("good")
+    verdicts = (
+        (bad[fold] > 1) & (bad[fold] * totals.good[fold] >= 2 * good[fold] * totals.bad[fold])
+        for fold in range(folds + 1)
+    )
+    terms = in_pieces(lambda texts: _count_terms(texts).field("terms"), F.col("text"), "array<int>")
+    found = (
+        marked.withColumn("terms", terms)
+        .select("fold", "harmful", F.explode("terms").alias("term"))
+        .groupBy("term")
+        .agg(*sides)
+        .select("term", F.posexplode(F.array(*verdicts)).alias("fold", "chosen"))
+        .where("chosen")
+        .toArrow()
+    )
+    chosen, left_out = found["term"].to_numpy(), found["fold"].to_numpy()
+    return [chosen[left_out == fold] for fold in range(folds + 1)]
+
+
 def _count_terms(texts: pa.Array, only: np.ndarray | None = None) -> pa.StructArray:
     """The distinct words and stems of each text, each with one plus the logarithm of its count."""
     words = _words_of([text.decode(errors="replace") for text in texts.to_pylist()])
@@ -182,25 +218,6 @@ def _words_of(texts: Sequence[str]) -> Words:
     return Words.of([text.lower().encode("utf-16-le") for text in texts], _IS_LETTER)
 
 
-def _candidate_terms(sample: DataFrame) -> np.ndarray:
-    """The terms of several harmful texts that are at least twice as common there as in others.
-
-    Only these, a small share of all, are brought together for fitting.
-    """
-    harmful = F.exists("targets", lambda target: F.nanvl(target, F.lit(0.0)) > 0).alias("harmful")
-    sides = (F.count_if("harmful").alias("bad"), F.count_if(~F.col("harmful")).alias("good"))
-    bad, good = sample.select(harmful).agg(*sides).first()
-    terms = in_pieces(lambda texts: _count_terms(texts).field("terms"), F.col("text"), "array<int>")
-    counts = (
-        sample.select(harmful, terms.alias("terms"))
-        .select("harmful", F.explode("terms").alias("term"))
-        .groupBy("term")
-        .agg(*sides)
-        .where(f"bad > 1 AND bad * {good} >= 2 * good * {bad}")
-    )
-    return counts.select("term").toArrow()["term"].to_numpy()
-
-
 def _telling_terms(
     texts: _Terms, term_count: int, target: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -228,11 +245,8 @@ def _fit_link(
 
     A term is penalised the less, the more one-sided it is.
     """
-    chosen, log_ratio = _telling_terms(texts, len(candidates), target)
-    position = np.full(len(candidates), -1, np.int32)
-    position[chosen] = np.arange(len(chosen))
-    kept = position[texts.term] >= 0
-    used = _Terms(texts.text_count, texts.text[kept], position[texts.term[kept]], texts.value[kept])
+    chosen, log_ratio = _telling_terms(texts.numbered(candidates), len(candidates), target)
+    used = texts.numbered(candidates[chosen])
 
     def gradients(model: Parameters) -> Parameters:
         logits = used.times(model["terms"]) + earlier @ model["earlier"] + model["bias"]

@@ -20,7 +20,7 @@ from refinery.llm.quality import (
     initial_weights,
     score_quality,
 )
-from refinery.llm.toxicity import fit_chain, score_toxicity
+from refinery.llm.toxicity import candidate_terms, fit_chain, score_toxicity
 from refinery.llm.training import SampleSize, labelled_sample
 from tests.llm.support import CLASHING, documents, prose, untouched, with_clashing_columns
 from tests.support.compare import bag, keyed
@@ -55,6 +55,15 @@ def test_later_categories_build_on_earlier_ones_and_read_whole_texts():
     assert found == {0: (False, 0, 0), 1: (True, 0, 1), 2: (True, 1, 0)}
 
 
+def test_a_fold_has_no_say_in_the_terms_by_which_it_is_predicted():
+    harmless = [(fold, b"plain", [0.0]) for fold in (0, 0, 1, 1)]
+    harmful = [(0, b"plain zorch", [1.0])] * 2 + [(1, b"plain grob nik", [1.0])] * 2
+    sample = frame("fold int, text binary, targets array<double>", harmless + harmful)
+    without_first, without_second, from_all = map(set, candidate_terms(sample, folds=2))
+    assert (len(without_first), len(without_second), len(from_all)) == (2, 1, 3)
+    assert without_first | without_second == from_all
+
+
 def test_without_labels_odd_rows_are_harmless_and_of_unknown_quality():
     rows = with_clashing_columns(documents(ODD_ROWS))
     labels = with_clashing_columns(frame("doc_id long, label int", [(1, None), (None, 1), (99, 1)]))

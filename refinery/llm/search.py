@@ -24,10 +24,12 @@ from pyspark.sql.types import IntegralType
 from refinery.llm.vectors import matrix, usable_vectors, usual_dimension
 from refinery.scratch import store_as_table
 
-# How many vectors, and how many queries, one task holds at a time.
-SHARD_ROWS = 16_384
+# The most memory that the vectors of one task take as doubles, and so may its queries.
+SHARD_BYTES = 32 * 1024 * 1024
 LEAF_ROWS = 128
 
+# No shard is made smaller than this merely to keep more cores busy.
+_SMALL_SHARD_ROWS = 16_384
 _QUERIES_PER_WALK = 256
 
 
@@ -141,12 +143,21 @@ class Shard:
         return pa.table({"query_id": asked, "vec_id": best_ids[found], "score": best[found]})
 
 
+def rows_per_shard(vectors: int, dimension: int, cores: int) -> int:
+    """As many as leave a shard for each core and fit into ``SHARD_BYTES``.
+
+    Every query is sent to every shard, so the fewer there are, the less is shuffled.
+    """
+    even_share = max(_SMALL_SHARD_ROWS, math.ceil(vectors / cores))
+    return max(1, min(even_share, SHARD_BYTES // (8 * (dimension + 1))))
+
+
 def top_k(
     vectors: DataFrame,
     queries: DataFrame,
     k: int = 10,
     metric: Metric = InnerProduct,
-    shard_rows: int = SHARD_ROWS,
+    shard_rows: int | None = None,
 ) -> DataFrame:
     """Each query's ``k`` highest scores: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
@@ -157,11 +168,16 @@ def top_k(
     Rows without an id take no part. Nor do vectors that are null, hold a null or non-finite
     component, or differ from the candidates' most common length. A repeated id counts once, with
     its least vector.
+
+    Args:
+        shard_rows: How many vectors, and queries, one task holds; by default ``rows_per_shard``.
     """
     if k < 1:
         raise ValueError("k must be positive")
     points, asked = usable_vectors(vectors), usable_vectors(queries)
-    fitting = F.size("embedding") == usual_dimension(points)
+    dimension, cores = usual_dimension(points), vectors.sparkSession.sparkContext.defaultParallelism
+    shard_rows = shard_rows or rows_per_shard(points.row_count, dimension, cores)
+    fitting = F.size("embedding") == dimension
     whole = all(
         isinstance(side.rows.schema["embedding"].dataType.elementType, IntegralType)
         for side in (points, asked)

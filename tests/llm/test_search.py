@@ -10,7 +10,15 @@ import numpy as np
 import pytest
 
 from refinery.llm import queries
-from refinery.llm.search import Euclidean, InnerProduct, KdNode, Shard, top_k
+from refinery.llm.search import (
+    SHARD_BYTES,
+    Euclidean,
+    InnerProduct,
+    KdNode,
+    Shard,
+    rows_per_shard,
+    top_k,
+)
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import assert_same_rows, bag
 from tests.support.rows import frame
@@ -52,6 +60,13 @@ def test_boxes_and_a_given_floor_spare_most_leaves():
     assert leaves_scored([9.0, 9.0, 9.0], -1.0) == 0
 
 
+def test_shards_grow_with_the_table_but_never_beyond_their_memory():
+    small, medium, huge = (rows_per_shard(rows, 64, cores=8) for rows in (10**4, 300_000, 10**9))
+    assert small < medium == 300_000 / 8 < huge
+    for dimension in (1, 64, 4096):
+        assert 8 * dimension * rows_per_shard(10**12, dimension, cores=8) <= SHARD_BYTES
+
+
 def test_odd_rows_have_defined_results():
     unusable = [None, [], [1.0, None], [math.nan, 1.0], [1.0, -math.inf], [1.0]]
     usable = [(10, [1.0, 2.0]), (10, [1.0, 2.0]), (11, [0.0, 0.0]), (12, [-0.5, 0.0])]

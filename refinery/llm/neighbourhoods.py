@@ -12,11 +12,15 @@ from refinery.llm.batches import PIECE_SIZE
 from refinery.llm.vectors import directions
 
 PROPOSAL_TYPE = "node long, neighbour long, cosine double"
+VISIT_TYPE = "node long, group long"
+COUNT_TYPE = "group long, component long, node long, links long, found long"
 # In a sorted run, each vector is compared with at least this many on either side.
 WINDOW_ROWS = 128
 
 # Besides its links, a vector proposes this many of the nearest others that it has just met.
 _NEAREST = 2
+# More than rounding can take from an angle, in radians.
+_ANGLE_SLACK = 1e-6
 
 
 @dataclass(frozen=True)
@@ -59,18 +63,35 @@ class Comparer:
             for start in range(0, len(lists), step):
                 yield self._introduce(lists.slice(start, step), width)
 
-    def count_links(self, fringe: pa.Table, crowd: pa.Table) -> pa.Table:
-        """The links, weighted by ``copies``, that a tile adds to its fringe and core vectors."""
-        if not fringe.num_rows or not crowd.num_rows:
-            return pa.schema({"node": pa.int64(), "links": pa.int64()}).empty_table()
-        left, right = fringe["node"].to_numpy(), crowd["node"].to_numpy()
-        cosines = directions(fringe["embedding"]) @ directions(crowd["embedding"]).T
+    def within_reach(self, points: pa.Table, balls: pa.Table) -> pa.Table:
+        """Pair each point with the balls in which it could have a link.
+
+        A ball holds the vectors whose cosine with its ``centre`` is at least its ``rim``.
+        """
+        row = column = np.empty(0, np.int64)
+        if points.num_rows and balls.num_rows:
+            radii = np.arccos(balls["rim"].to_numpy().clip(-1, 1))
+            reach = radii + np.arccos(self.threshold) + _ANGLE_SLACK
+            cosines = directions(points["embedding"]) @ directions(balls["centre"]).T
+            row, column = np.nonzero((cosines >= np.cos(reach)) | (reach >= np.pi))
+        return pa.table({"node": points["node"].take(row), "group": balls["node"].take(column)})
+
+    def count_links(self, compared: pa.Table, crowd: pa.Table) -> pa.Table:
+        """The points ``found`` for each vector of a tile, and their ``copies`` as its ``links``.
+
+        A link within the fringe is met from both ends, and so counts only for the compared one.
+        """
+        ids = ["group", "component", "node"]
+        if not compared.num_rows or not crowd.num_rows:
+            return pa.schema(dict.fromkeys([*ids, "links", "found"], pa.int64())).empty_table()
+        left, right = compared["node"].to_numpy(), crowd["node"].to_numpy()
+        cosines = directions(compared["embedding"]) @ directions(crowd["embedding"]).T
         linked = (cosines >= self.threshold) & (left[:, None] != right)
-        core = crowd["core"].to_numpy()
-        of_fringe = linked @ crowd["copies"].to_numpy()
-        of_core = fringe["copies"].to_numpy() @ linked[:, core]
-        nodes = np.append(left, right[core])
-        return pa.table({"node": nodes, "links": np.append(of_fringe, of_core)})
+        met_once = linked & (compared["visiting"].to_numpy()[:, None] | crowd["core"].to_numpy())
+        links = linked @ crowd["copies"].to_numpy(), compared["copies"].to_numpy() @ met_once
+        found = np.append(linked.sum(axis=1), met_once.sum(axis=0))
+        both = {name: np.append(compared[name].to_numpy(), crowd[name].to_numpy()) for name in ids}
+        return pa.table(both | {"links": np.concatenate(links), "found": found}).filter(found > 0)
 
     def _introduce(self, lists: pa.ListArray, width: int) -> pa.RecordBatch:
         members = lists.flatten()

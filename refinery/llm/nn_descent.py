@@ -4,17 +4,18 @@
    of neighbours.
 2. In every pass, the neighbours of each vector are introduced to each other, and all keep their
    best. A list that is saturated with links is doubled. Passes go on while they find new links.
-3. An audit compares a sample with all vectors. If the lists lack too many of its links, new
+3. The edges at or above the threshold are the links. Vectors that saturate even the longest list
+   are in a crowd of near copies. The links within and between crowds are counted exactly and join
+   components, but are never listed.
+4. An audit compares a sample with all vectors. If too many of its links were not found, new
    hyperplanes seed another descent.
-4. The edges at or above the threshold are the links. Vectors that saturate even the longest list
-   are in a crowd of near copies; the links within a crowd are counted exactly, but never listed.
 """
 
 from __future__ import annotations
 
 import math
 import warnings
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import count
 
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from refinery.llm.batches import in_pieces, lists_of
 from refinery.llm.frames import TILE, tiled
-from refinery.llm.neighbourhoods import PROPOSAL_TYPE, WINDOW_ROWS, Comparer
+from refinery.llm.neighbourhoods import COUNT_TYPE, PROPOSAL_TYPE, VISIT_TYPE, WINDOW_ROWS, Comparer
 from refinery.llm.vectors import directions, usable_vectors, usual_dimension
 from refinery.operators.graph import connected_components, relabel
 from refinery.operators.joins import lookup_join
@@ -35,6 +36,7 @@ TILE_ROWS = 1024
 
 _CODE_BITS = 48
 _AUDIT_ROWS_AT_ONCE = 1024
+_TILE_COLUMNS = ("group", "component", "node", "copies", "embedding")
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Descent:
     Args:
         neighbours: How long a list is at first; ``max_neighbours`` is how long it may become.
         min_gain: Passes end when they add no more than this share of the links.
-        audit_size: How many vectors the audit compares with all others.
+        audit_size: How many vectors in crowds, and how many others, the audit compares with all.
         max_seedings: After so many descents, a recall below the target is reported as a warning.
     """
 
@@ -98,10 +100,9 @@ def near_duplicate_vectors(
             F.count("*").alias("copies"),
         )
     )
-    graph = _Graph(points, dimension, threshold, descent)
-    recall = graph.build()
+    verdicts, recall = _Graph(points, dimension, threshold, descent).build()
 
-    verdicts = graph.verdicts().select("digest", "copies", "n_links", "component")
+    verdicts = verdicts.select("digest", "copies", "n_links", "component")
     members = digested.select("node", "digest")
     linked = lookup_join(members, verdicts, ["digest"], key_counts="copies")
     everyone = embeddings.select(F.col("vec_id").cast("long").alias("node")).dropna().distinct()
@@ -130,20 +131,24 @@ class _Graph:
         self._lists: Stored | None = None
         self._seedings: list[Stored] = []
 
-    def build(self) -> float:
-        """Seed and descend until the audit is satisfied, and return the recall that it measured."""
+    def build(self) -> tuple[Stored, float]:
+        """Seed and descend until the audit is satisfied. Returns the verdicts and their recall."""
         for seeding in count(1):
             self._seed(seeding)
             while self._absorb(self._neighbours_of_neighbours()) > self._descent.min_gain:
                 pass
-            if (recall := self._audit()) >= self._descent.target_recall:
-                return recall
+            verdicts = self._verdicts()
+            if (recall := self._audit(verdicts)) >= self._descent.target_recall:
+                break
             if seeding >= self._descent.max_seedings:
                 warnings.warn(f"Found only {recall:.1%} of the audited links", stacklevel=3)
-                return recall
+                break
+            release(verdicts)
+        release(self._points, self._lists, *self._seedings)
+        return verdicts, recall
 
-    def verdicts(self) -> Stored:
-        """The points that are not alone, with ``n_links`` and ``component``. Ends the graph."""
+    def _verdicts(self) -> Stored:
+        """The points that are not alone, with ``n_links``, ``component`` and points ``found``."""
         edges = self._lists.rows.where(self._is_link).select("node", "neighbour")
         tied = edges
         for seeding in self._seedings:
@@ -153,24 +158,31 @@ class _Graph:
         points = relabel(unlabelled, "component", labels)
         crowded = self._points.derive(points.join(self._saturated(), "node", "semi"))
 
-        # A link counts for both ends if either lists it. Those within a crowd are counted apart.
+        # A link counts for both ends if either lists it. Those among crowds are counted apart.
         listed = edges.union(edges.select("neighbour", "node")).distinct()
         for end in ("node", "neighbour"):
             marks = crowded.select(F.col("node").alias(end), F.lit(True).alias(f"crowded_{end}"))
             listed = lookup_join(listed, marks, [end], "left")
         weights = self._points.rows.selectExpr("node AS neighbour", "copies AS links")
         listed = listed.where("crowded_node IS NULL OR crowded_neighbour IS NULL")
-        links = listed.join(weights, "neighbour").select("node", "links")
+        links = listed.join(weights, "neighbour").selectExpr("node", "links", "1L AS found")
+        spent = [labels, crowded]
         if crowded.row_count:
-            links = links.union(_crowd_links(crowded, self._comparer))
-
-        totals = links.groupBy("node").agg(F.sum("links").alias("links"))
+            counts = _crowd_links(crowded, self._comparer)
+            links = links.union(counts.rows.select(*links.columns))
+            bridges = counts.rows.selectExpr("component AS a", "group AS b")
+            merged = connected_components(bridges, counts)
+            points = relabel(points, "component", merged)
+            spent += [counts, merged]
+
+        totals = links.groupBy("node").agg(*(F.sum(it).alias(it) for it in ("links", "found")))
         verdicts = self._points.derive(
             points.join(totals, "node", "left")
-            .selectExpr("digest", "copies", "component", "nvl(links, 0) + copies - 1 AS n_links")
+            .withColumn("n_links", F.expr("nvl(links, 0) + copies - 1"))
+            .select("node", "digest", "copies", "component", "n_links", "found")
             .where("n_links > 0")
         )
-        release(self._points, self._lists, labels, crowded, *self._seedings)
+        release(*spent)
         return verdicts
 
     def _seed(self, seeding: int) -> None:
@@ -246,20 +258,25 @@ class _Graph:
             release(before)
         return progress.get["new"] / max(1, progress.get["links"])
 
-    def _audit(self) -> float:
-        """The share of a sample's true links to all points that its lists hold."""
-        listing = self._points.rows.join(self._saturated(), "node", "anti")
-        found = self._lists.rows.groupBy("node").agg(F.count_if(self._is_link).alias("found"))
-        sample = (
-            listing.join(found, "node", "left")
+    def _audit(self, verdicts: Stored) -> float:
+        """The share of a sample's true links to all points that the verdicts count.
+
+        Saturated points and the others are sampled apart, and the worse share counts. The many
+        links of a crowd would otherwise hide any loss outside of it.
+        """
+        points = self._points.rows.join(verdicts.rows.select("node", "found"), "node", "left")
+        inside, outside = (
+            points.join(self._saturated(), "node", how)
             .orderBy(F.xxhash64("node", F.lit(self._passes)))
             .limit(self._descent.audit_size)
-            .selectExpr("node", "embedding", "nvl(found, 0) AS found")
-            .toArrow()
+            .selectExpr("node", "embedding", "nvl(found, 0) AS found", f"{crowded} AS crowded")
+            for how, crowded in (("semi", True), ("anti", False))
         )
+        sample = inside.union(outside).toArrow()
         if not sample.num_rows:
             return 1.0
         nodes, probes = sample["node"].to_numpy(), directions(sample["embedding"])
+        found, crowded = sample["found"].to_numpy(), sample["crowded"].to_numpy()
         threshold = self._comparer.threshold
 
         def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -268,47 +285,97 @@ class _Graph:
                     some = batch.slice(start, _AUDIT_ROWS_AT_ONCE)
                     near = directions(some["embedding"]) @ probes.T >= threshold
                     other = some["node"].to_numpy()[:, None] != nodes
-                    yield pa.record_batch({"links": [np.count_nonzero(near & other)]})
+                    links = np.count_nonzero(near & other, axis=0)
+                    yield pa.record_batch(
+                        {"inside": [links[crowded].sum()], "outside": [links[~crowded].sum()]}
+                    )
 
         everyone = self._points.rows.select("node", "embedding")
-        true_links = everyone.mapInArrow(count_links, "links long").agg(F.sum("links")).first()[0]
-        return sample["found"].to_numpy().sum().item() / true_links if true_links else 1.0
+        totals = everyone.mapInArrow(count_links, "inside long, outside long").groupBy().sum()
+        return min(
+            found[part].sum().item() / true_links if true_links else 1.0
+            for part, true_links in zip((crowded, ~crowded), totals.first(), strict=True)
+        )
 
     def _saturated(self) -> DataFrame:
         return self._lists.rows.where(F.col("last") & self._is_link).select("node")
 
 
-def _crowd_links(crowded: Stored, comparer: Comparer) -> DataFrame:
-    """Partial counts of the ``links`` between the saturated points of each component.
+def _crowd_links(crowded: Stored, comparer: Comparer) -> Stored:
+    """Partial counts of the links from a ``node`` of a ``component`` into the crowd of a ``group``.
 
-    The core, within half the linking angle of the crowd's centre, is all linked by the triangle
-    inequality. Only the fringe is compared with the others, in tiles.
+    A crowd is the saturated points of one component. Its core is all linked by the triangle
+    inequality. Only its fringe, and visitors from other crowds, are compared with it, in tiles.
     """
-    members = crowded.rows.selectExpr("component AS group", "node", "copies", "embedding")
-    centres = crowded.derive(
+    members = crowded.rows.withColumn("group", F.col("component"))
+    centres = crowded.derive(_centres(members))
+    lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
+    cosine = F.try_divide(_dot("embedding", "centre"), lengths)
+    # The core lies within half the linking angle of the centre.
+    least_cosine = math.cos(math.acos(comparer.threshold) / 2) + 1e-9
+    placed = crowded.derive(
+        lookup_join(members, centres, ["group"])
+        .withColumn("cosine", F.coalesce(F.nanvl(cosine, F.lit(-1.0)), F.lit(-1.0)))
+        .withColumn("core", F.col("cosine") > least_cosine)
+        .select(*_TILE_COLUMNS, "cosine", "core")
+    )
+    rims = placed.rows.groupBy("group").agg(F.min("cosine").alias("rim"))
+    balls = centres.derive(centres.rows.join(rims, "group"))
+    visitors = _visitors(crowded, balls, comparer)
+
+    core = placed.rows.where("core")
+    cores = crowded.derive(
+        core.groupBy("group").agg(F.sum("copies").alias("total"), F.count("*").alias("size"))
+    )
+    within = lookup_join(core, cores, ["group"]).selectExpr(
+        "group", "component", "node", "total - copies AS links", "size - 1 AS found"
+    )
+    fringe = placed.rows.where("NOT core").selectExpr(*_TILE_COLUMNS, "false AS visiting")
+    compared = fringe.union(visitors.rows.selectExpr(*_TILE_COLUMNS, "true AS visiting"))
+    counted = _in_tiles(compared, placed.rows, comparer.count_links, COUNT_TYPE, crowded)
+    counts = store_as_table(within.union(counted))
+    release(centres, placed, balls, visitors, cores)
+    return counts
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """The mean of each ``group`` as its ``centre``. Where that is zero, any direction serves."""
+    mean = F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"]
+    centre = "if(exists(mean, x -> x != 0), mean, transform(mean, x -> 1D)) AS centre"
+    return (
         members.select("group", F.posexplode("embedding"))
         .groupBy("group", "pos")
         .agg(F.avg("col").alias("mean"))
         .groupBy("group")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "mean")))["mean"].alias("centre"))
+        .agg(mean.alias("mean"))
+        .selectExpr("group", centre)
     )
-    lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
-    least_cosine = math.cos(math.acos(comparer.threshold) / 2) + 1e-9
-    near = _dot("embedding", "centre") > lengths * least_cosine
-    placed = crowded.derive(
-        lookup_join(members, centres, ["group"]).withColumn("core", near).drop("centre")
-    ).rows
-    release(centres)
-
-    core = placed.where("core")
-    cores = crowded.derive(core.groupBy("group").agg(F.sum("copies").alias("total")))
-    within = lookup_join(core, cores, ["group"]).selectExpr("node", "total - copies AS links")
-    fringe, crowd = tiled(placed.where("NOT core"), placed, F.lit(1), TILE_ROWS, crowded)
+
+
+def _visitors(points: Stored, balls: Stored, comparer: Comparer) -> Stored:
+    """The points, once for each ``group`` of another crowd whose ball is near enough for a link.
+
+    Of two crowds only one visits the other, so that no pair is compared twice.
+    """
+    everyone = points.rows.selectExpr("0 AS group", "node", "embedding")
+    crowds = balls.rows.selectExpr("0 AS group", "group AS node", "centre", "rim")
+    visits = _in_tiles(everyone, crowds, comparer.within_reach, VISIT_TYPE, points)
+    visitors = visits.join(points.rows, "node").where("component > group")
+    return points.derive(visitors.select(*_TILE_COLUMNS))
+
+
+def _in_tiles(
+    left: DataFrame,
+    right: DataFrame,
+    compare: Callable[[pa.Table, pa.Table], pa.Table],
+    result_type: str,
+    source: Stored,
+) -> DataFrame:
+    """Have ``compare`` see every pair of a left and a right ``node`` of a ``group`` once."""
+    left, right = tiled(left, right, F.lit(1), TILE_ROWS, source)
     # Spark cannot cogroup two views of one table unless one has columns of its own.
-    tiles = fringe.toDF(*fringe.columns).groupBy(*TILE).cogroup(crowd.groupBy(*TILE))
-    return within.union(
-        tiles.applyInArrow(lambda a, b: comparer.count_links(a, b), "node long, links long")
-    )
+    tiles = left.toDF(*left.columns).groupBy(*TILE).cogroup(right.groupBy(*TILE))
+    return tiles.applyInArrow(lambda a, b: compare(a, b), result_type)
 
 
 def _dot(one: str, other: str) -> Column:

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from refinery.llm import neighbourhoods
+from refinery.llm import neighbourhoods, nn_descent
 from refinery.llm.nn_descent import Descent, near_duplicate_vectors
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import keyed
@@ -44,6 +44,31 @@ def test_pairs_clusters_copies_and_crowds_are_linked_as_by_brute_force(as_if_lar
     assert found.recall == 1
 
 
+def two_crowds_with_one_link(size):
+    """Crowds 18.6 degrees apart, where a link spans 18.2, with a member of each leaning over."""
+    random, angles = np.random.default_rng(2), np.radians([0, 18.6, 0.25, 18.35])
+    spots = np.pad(np.column_stack([np.cos(angles), np.sin(angles)]), [(0, 0), (0, 14)])
+    crowds = [around(random, centre, size, 1e-4) for centre in spots[:2]]
+    return np.vstack([*crowds, spots[2:]]).astype(np.float32)
+
+
+def test_one_pair_joins_two_large_crowds():
+    vectors = two_crowds_with_one_link(1500)
+    found = near_duplicate_vectors(frame(VECTORS, enumerate(vectors.tolist())))
+    assert found.vectors.where("kept").count() == 1
+    assert verdicts(found) == by_brute_force(vectors)
+    assert found.recall == 1
+
+
+def test_the_audit_notices_links_lost_in_a_crowd(monkeypatch):
+    whole = nn_descent._crowd_links
+    monkeypatch.setattr(nn_descent, "_crowd_links", lambda *given: whole(*given).where("node < 50"))
+    vectors = around(np.random.default_rng(3), np.ones(16), 100, 0.001).astype(np.float32)
+    rows = frame(VECTORS, enumerate(vectors.tolist()))
+    with pytest.warns(UserWarning, match="of the audited links"):
+        assert near_duplicate_vectors(rows, descent=Descent(max_seedings=1)).recall == 0.5
+
+
 def test_the_descent_completes_what_poor_seeds_begin_and_the_audit_tells_the_rest(monkeypatch):
     monkeypatch.setattr(neighbourhoods, "WINDOW_ROWS", 2)
     monkeypatch.setattr(Descent, "orderings", lambda *_: 2)

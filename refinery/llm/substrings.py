@@ -2,7 +2,8 @@
 
 A text is cut wherever the gear hash of the last 16 bytes is greater than at any place nearby. Cuts
 thus depend on the surrounding bytes alone: a passage falls into the same chunks wherever it stands,
-and an insertion changes only the chunks next to it. Each chunk's first occurrence is found by its
+and an insertion changes only the chunks next to it. A long stretch without such a place, as in
+periodic text, is cut wherever its hash is greatest. Each chunk's first occurrence is found by its
 digest, and long enough runs of later occurrences are cut out.
 """
 
@@ -54,10 +55,15 @@ class Chunks:
 
 @dataclass(frozen=True)
 class Chunker:
-    """Cuts text into chunks of about twice ``reach`` bytes, and of fewer only at its ends."""
+    """Cuts text into chunks of about twice ``reach`` bytes, and of ``max_bytes`` at most."""
 
     reach: int = 16
 
+    @property
+    def max_bytes(self) -> int:
+        """A size that chunks of ordinary text hardly ever come to."""
+        return 6 * self.reach
+
     def chunks(self, texts: list[bytes]) -> Chunks:
         """Cut all texts in one pass, with enough filler between them to keep them independent."""
         gap = max(self.reach + 1, _GEAR_BYTES)
@@ -70,9 +76,17 @@ class Chunker:
         own, nearby = merit[self.reach : -self.reach], _sliding_maximum(merit, self.reach)
         wins = (own > nearby[: len(own)]) & (own >= nearby[self.reach + 1 :])
         wins[gaps[:-1][lengths > 0] + gap - self.reach] = True
-        cuts = np.flatnonzero(wins) + self.reach
-        owners = np.searchsorted(gaps, cuts) - 1
-        sizes = np.minimum(np.append(cuts[1:], len(data)), gaps[owners + 1]) - cuts
+
+        def measured(cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            owners = np.searchsorted(gaps, cuts) - 1
+            return owners, np.minimum(np.append(cuts[1:], len(data)), gaps[owners + 1]) - cuts
+
+        peaks = np.flatnonzero(wins) + self.reach
+        _, stretches = measured(peaks)
+        long = stretches > self.max_bytes
+        further = _forced_cuts(merit, peaks[long], stretches[long], self.max_bytes)
+        cuts = np.sort(np.append(peaks, further), kind="stable")
+        owners, sizes = measured(cuts)
         starts = cuts - gaps[owners] - gap
         digests = hash_spans(data, cuts, sizes).view(np.int64)
         return Chunks(len(texts), owners, starts, starts + sizes, digests)
@@ -185,6 +199,23 @@ def _merit(data: np.ndarray) -> np.ndarray:
     return np.roll(rolled >> 1 | after_space[data], 1) * (data >> 6 != 2)
 
 
+def _forced_cuts(
+    merit: np.ndarray, starts: np.ndarray, sizes: np.ndarray, width: int
+) -> np.ndarray:
+    """The best of any ``width`` places in a row within these stretches.
+
+    All places that tie are cut, so periodic text falls into its periods wherever it begins.
+    """
+    places = run_indices(starts, sizes)
+    # The cut that starts a stretch wins every window that reaches out of one.
+    unbeaten = 1 << 16
+    values = merit[places].astype(np.int32)
+    values[offsets_of(sizes)[:-1]] = unbeaten
+    best = _sliding_maximum(np.pad(values, width - 1, constant_values=unbeaten), width)
+    wins = values == -_sliding_maximum(-best, width)
+    return places[wins & (values > 0) & (values < unbeaten)]
+
+
 def _sliding_maximum(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:

@@ -56,6 +56,23 @@ def test_every_repeat_of_a_passage_is_cut_and_nothing_else():
     found.unpersist()
 
 
+def test_periodic_passages_are_found_at_any_length_and_in_any_surroundings():
+    # The junk is made up for the test.
+    random, periods = Random(3), ["the ", "buy it now ", "0.0,", "=", "哈"]
+    runs = [period * (size // len(period.encode())) for size in (1900, 700) for period in periods]
+    sides = [(prose(random, 20 + n), prose(random, 30)) for n in range(len(runs))]
+    texts = [f"{left} {run} {right}" for run, (left, right) in zip(runs, sides, strict=True)]
+    found = remove_repeated_passages(documents(enumerate(texts)))
+
+    results = keyed(found, "doc_id", "text", "removed_bytes", "repeated_bytes")
+    for n, (left, right) in enumerate(sides):
+        (text, removed, repeated), size = results[n], len(runs[n].encode())
+        assert text.startswith(left) and text.endswith(right)
+        assert size - 64 <= repeated <= size + 2
+        assert periods[n] in text if n < len(periods) else removed >= size - 64
+        assert max(map(len, pieces(texts[n].encode()))) <= Chunker().max_bytes
+
+
 def test_odd_rows_have_defined_results(as_if_large):
     text = prose(Random(2), 80)
     staying = [(1, text), (1, text), (None, text), (2, None), (3, "")]

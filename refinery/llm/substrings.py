@@ -5,52 +5,104 @@ thus depend on the surrounding bytes alone: a passage falls into the same chunks
 and an insertion changes only the chunks next to it. A long stretch without such a place, as in
 periodic text, is cut wherever its hash is greatest. Each chunk's first occurrence is found by its
 digest, and long enough runs of later occurrences are cut out.
+
+Whole chunks miss the edges of a passage, and may miss all of one with very short words. Phrases of
+fifty words are therefore compared too, wherever the chunks do not prove them to be unique.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from refinery.llm.batches import in_pieces, list_array, offsets_of, run_indices, struct_array, utf8
 from refinery.llm.frames import packed, unpacked
-from refinery.llm.words import NOT_SPACE, hash_spans, mixed
+from refinery.llm.words import NOT_SPACE, Words, hash_spans, mixed
 from refinery.operators.joins import salted_join
 from refinery.scratch import Stored, release, store_as_table
 
-# Whole chunks cover well over this much of a passage of fifty words, and less of a stock phrase.
+# Whole chunks cover less than this much of a stock phrase.
 MIN_BYTES = 150
+# A repeat of so many words is a passage, however few bytes it has.
+MIN_WORDS = 50
 
 _GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint16)
 _GEAR_BYTES = 16
+# Any offset into a text fits into so many bits, above which the text's number can stand.
+_OFFSET_BITS = 32
 _CLEANED_TYPE = "text binary, repeated_bytes long, spans array<struct<start: long, end: long>>"
 
 
 @dataclass(frozen=True)
-class Chunks:
-    """The chunks of several texts in order, each with its text's number and its bytes in that."""
+class Spans:
+    """Parts of several texts in order, each with its text's number and its bytes in that."""
 
     text_count: int
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    digests: np.ndarray
 
-    def by_text(self, values: np.ndarray | pa.Array, chunks: np.ndarray) -> pa.ListArray:
-        """List values that belong to some of the chunks, in order, by the chunks' texts."""
-        offsets = np.searchsorted(self.owners[chunks], np.arange(self.text_count + 1))
+    def by_text(self, values: np.ndarray | pa.Array, spans: np.ndarray | slice) -> pa.ListArray:
+        """List values that belong to some of the spans, in order, by the spans' texts."""
+        offsets = np.searchsorted(self.owners[spans], np.arange(self.text_count + 1))
         return list_array(values, offsets)
 
-    def long_runs(self, marked: np.ndarray, min_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last chunk of each run of marked ones that has at least ``min_bytes``."""
+    def union(self, other: Spans) -> Spans:
+        """The bytes that either covers, as spans that do not touch."""
+        shift = np.append(self.owners, other.owners) << _OFFSET_BITS
+        starts = np.sort(shift + np.append(self.starts, other.starts))
+        ends = np.sort(shift + np.append(self.ends, other.ends))
+        opens = starts > np.append(-1, ends)[:-1]
+        owners, offsets = np.divmod(starts[opens], 1 << _OFFSET_BITS)
+        sizes = ends[np.roll(opens, -1)] - starts[opens]
+        return Spans(self.text_count, owners, offsets, offsets + sizes)
+
+    def between(self, first: np.ndarray, last: np.ndarray) -> Spans:
+        """From the start of each ``first`` span to the end of the ``last`` that goes with it."""
+        return Spans(self.text_count, self.owners[first], self.starts[first], self.ends[last])
+
+
+@dataclass(frozen=True)
+class HashedSpans(Spans):
+    """Spans with a digest of their bytes."""
+
+    digests: np.ndarray
+
+    def distinct_digests(self) -> pa.ListArray:
+        """The digests of each text, once each."""
+        first = np.sort(np.unique(_in_text(self.digests, self.owners), return_index=True)[1])
+        return self.by_text(self.digests[first], first)
+
+    def repeats(self, earlier: pa.ListArray, later: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+        """Which spans have occurred before, and which occur anywhere else at all."""
+        distinct, first_use, kind, uses = np.unique_all(_in_text(self.digests, self.owners))
+
+        def listed_in(digests: pa.ListArray) -> np.ndarray:
+            owners = np.repeat(np.arange(self.text_count), digests.value_lengths().to_numpy())
+            listed = _in_text(digests.flatten().to_numpy(), owners)
+            return np.isin(distinct, listed, assume_unique=True)
+
+        seen = listed_in(earlier)[kind] | (first_use[kind] < np.arange(len(kind)))
+        return seen, seen | (listed_in(later) | (uses > 1))[kind]
+
+
+@dataclass(frozen=True)
+class Chunks(HashedSpans):
+    """Spans that cover their texts. Those that begin or end at a forced cut are ``forced``."""
+
+    forced: np.ndarray
+
+    def long_runs(self, marked: np.ndarray, min_bytes: int) -> Spans:
+        """The runs of marked chunks that have at least ``min_bytes``."""
         continues = marked & np.roll(marked, 1) & (self.starts > 0)
         first, last = (np.flatnonzero(marked & ~np.roll(continues, step)) for step in (0, -1))
         long = self.ends[last] - self.starts[first] >= min_bytes
-        return first[long], last[long]
+        return self.between(first[long], last[long])
 
 
 @dataclass(frozen=True)
@@ -89,17 +141,48 @@ class Chunker:
         owners, sizes = measured(cuts)
         starts = cuts - gaps[owners] - gap
         digests = hash_spans(data, cuts, sizes).view(np.int64)
-        return Chunks(len(texts), owners, starts, starts + sizes, digests)
+        forced = long[np.searchsorted(peaks, cuts, "right") - 1]
+        return Chunks(len(texts), owners, starts, starts + sizes, digests, forced)
+
+    def phrases(
+        self, texts: list[bytes], chunks: Chunks, repeated: np.ndarray, length: int
+    ) -> HashedSpans:
+        """Every phrase of ``length`` words that can occur twice, given the ``repeated`` chunks.
+
+        A phrase that holds a chunk, and all the bytes that decide on its cuts, has that chunk
+        wherever it stands. If the chunk is unique, so is the phrase.
+        """
+        words, origins = Words.of(texts), offsets_of([len(text) + 1 for text in texts]) + 1
+        word_ends = words.starts + words.lengths
+        unique = np.flatnonzero(~repeated & ~chunks.forced)
+        origin = origins[chunks.owners[unique]]
+        proof_starts = origin + chunks.starts[unique] - self.reach - _GEAR_BYTES
+        proof_ends = origin + chunks.ends[unique] + self.reach + 1
+
+        # By their first words, the phrases that start after one proof does and end before the next.
+        low = np.append(0, np.searchsorted(words.starts, proof_starts, "right"))
+        high = np.append(np.searchsorted(word_ends, proof_ends), len(word_ends)) - length + 1
+        low[1:] = np.maximum(low[1:], high[:-1])
+        first = run_indices(low, np.maximum(high - low, 0))
+        owners = np.searchsorted(words.offsets, first, "right") - 1
+        fits = first + length <= words.offsets[owners + 1]
+        first, owners = first[fits], owners[fits]
+        edges = np.array([words.starts[first], word_ends[first + length - 1]]) - origins[owners]
+        return HashedSpans(len(texts), owners, *edges, _phrase_digests(words, first, length))
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = MIN_BYTES, chunker: Chunker = Chunker()
+    documents: DataFrame,
+    min_bytes: int = MIN_BYTES,
+    chunker: Chunker = Chunker(),
+    min_words: int = MIN_WORDS,
 ) -> DataFrame:
-    """Cut from ``text`` every run of at least ``min_bytes`` whose chunks have all occurred before.
+    """Cut from ``text`` the passages that have occurred before.
 
-    "Before" means in a document with a lesser ``doc_id``, or earlier in the same text, so the first
-    occurrence of everything stays. The chunk at either edge of a passage also holds some of its
-    surroundings, and stays too. The result adds:
+    These are every phrase of ``min_words`` words or more, from its first word to its last, and
+    every run of at least ``min_bytes`` whose chunks have all occurred before. "Before" means in a
+    document with a lesser ``doc_id``, or earlier in the same text, so the first occurrence of
+    everything stays; of a periodic passage, that is its first period. The result adds:
 
     - ``removed_bytes`` and ``removed_spans``, with byte offsets into the original text;
     - ``repeated_bytes``, which counts the first occurrences of repeated passages as well.
@@ -109,12 +192,24 @@ def remove_repeated_passages(
     like a result are replaced.
     """
 
-    def clean_texts(texts: pa.Array, earlier: pa.Array, later: pa.Array) -> pa.Array:
-        return _clean(texts.to_pylist(), earlier, later, chunker, min_bytes)
+    def chunk_digests(texts: pa.Array) -> pa.Array:
+        return chunker.chunks(texts.to_pylist()).distinct_digests()
+
+    def phrase_digests(column: pa.Array, *shared: pa.Array) -> pa.Array:
+        chunks = chunker.chunks(texts := column.to_pylist())
+        _, repeated = chunks.repeats(*shared)
+        return chunker.phrases(texts, chunks, repeated, min_words).distinct_digests()
+
+    def clean_texts(texts: pa.Array, *shared: pa.Array) -> pa.Array:
+        return _clean(texts.to_pylist(), shared, chunker, min_bytes, min_words)
 
+    named = documents.where("doc_id IS NOT NULL").select("doc_id", "text")
+    chunks = _shared(named, "chunks", chunk_digests).rows
+    chunked = named.join(chunks, "doc_id", "left")
+    phrases = _shared(chunked, "phrases", phrase_digests, *_sides("chunks")).rows
     rows = packed(documents, doc_id=F.col("doc_id"))
-    known = rows.join(_shared_chunks(documents, chunker).rows, "doc_id", "left")
-    shared = (F.coalesce(side, F.array().cast("array<long>")) for side in ("earlier", "later"))
+    known = rows.join(chunks, "doc_id", "left").join(phrases, "doc_id", "left")
+    shared = (*_sides("chunks"), *_sides("phrases"))
     cleaned = in_pieces(clean_texts, utf8("row.text"), _CLEANED_TYPE, *shared)
     return unpacked(
         known.select("row", cleaned.alias("cleaned")),
@@ -125,57 +220,79 @@ def remove_repeated_passages(
     )
 
 
-def _shared_chunks(documents: DataFrame, chunker: Chunker) -> Stored:
-    """By ``doc_id``, the digests that ``earlier`` documents have too, or only ``later`` ones."""
-
-    def distinct_digests(texts: pa.Array) -> pa.Array:
-        chunks = chunker.chunks(texts.to_pylist())
-        first = np.sort(np.unique(_in_text(chunks.digests, chunks.owners), return_index=True)[1])
-        return chunks.by_text(chunks.digests[first], first)
-
-    digests = in_pieces(distinct_digests, utf8("text"), "array<long>").alias("digests")
-    chunked = store_as_table(documents.where("doc_id IS NOT NULL").select("doc_id", digests))
-    uses = chunked.rows.select("doc_id", F.explode("digests").alias("digest"))
-    repeated = chunked.derive(
+def _shared(
+    documents: DataFrame, name: str, distinct_digests: Callable[..., pa.Array], *further: Column
+) -> Stored:
+    """By ``doc_id``, the digests that earlier documents have too, and those only later ones do."""
+    digests = in_pieces(distinct_digests, utf8("text"), "array<long>", *further).alias("digests")
+    hashed = store_as_table(documents.select("doc_id", digests))
+    uses = hashed.rows.select("doc_id", F.explode("digests").alias("digest"))
+    repeated = hashed.derive(
         uses.groupBy("digest")
         .agg(F.min("doc_id").alias("owner"), F.count("*").alias("uses"))
         .where("uses > 1")
     )
-    shared = chunked.derive(
+    shared = hashed.derive(
         salted_join(uses, repeated, ["digest"], key_counts="uses")
         .groupBy("doc_id")
         .agg(
-            F.expr("collect_set(digest) FILTER (WHERE owner < doc_id) AS earlier"),
-            F.expr("collect_set(digest) FILTER (WHERE owner = doc_id) AS later"),
+            F.expr(f"collect_set(digest) FILTER (WHERE owner < doc_id) AS earlier_{name}"),
+            F.expr(f"collect_set(digest) FILTER (WHERE owner = doc_id) AS later_{name}"),
         )
     )
-    release(chunked, repeated)
+    release(hashed, repeated)
     return shared
 
 
+def _sides(name: str) -> list[Column]:
+    """The two lists that ``_shared`` gives a document, empty where it has none."""
+    none = F.array().cast("array<long>")
+    return [F.coalesce(f"{side}_{name}", none) for side in ("earlier", "later")]
+
+
 def _clean(
-    texts: list[bytes], earlier: pa.Array, later: pa.Array, chunker: Chunker, min_bytes: int
+    texts: list[bytes],
+    shared: tuple[pa.Array, ...],
+    chunker: Chunker,
+    min_bytes: int,
+    min_words: int,
 ) -> pa.StructArray:
     """What remains of each text (null if all of it), its repeated bytes and the spans removed."""
     chunks = chunker.chunks(texts)
-    distinct, first_use, kind, uses = np.unique_all(_in_text(chunks.digests, chunks.owners))
-
-    def listed_in(digests: pa.ListArray) -> np.ndarray:
-        owners = np.repeat(np.arange(len(texts)), digests.value_lengths().to_numpy())
-        return np.isin(distinct, _in_text(digests.flatten().to_numpy(), owners), assume_unique=True)
-
-    seen = listed_in(earlier)[kind] | (first_use[kind] < np.arange(len(kind)))
-    first, last = chunks.long_runs(seen | (listed_in(later) | (uses > 1))[kind], min_bytes)
-    sizes = chunks.ends[last] - chunks.starts[first]
-    repeated_bytes = np.bincount(chunks.owners[first], sizes, len(texts)).astype(np.int64)
-    first, last = chunks.long_runs(seen, min_bytes)
-    spans = chunks.by_text(struct_array(start=chunks.starts[first], end=chunks.ends[last]), first)
+    seen_chunks, repeated_chunks = chunks.repeats(*shared[:2])
+    phrases = chunker.phrases(texts, chunks, repeated_chunks, min_words)
+    seen_phrases, repeated_phrases = phrases.repeats(*shared[2:])
+
+    def passages(of_chunks: np.ndarray, of_phrases: np.ndarray) -> Spans:
+        return chunks.long_runs(of_chunks, min_bytes).union(phrases.between(of_phrases, of_phrases))
+
+    seen = passages(seen_chunks, seen_phrases)
+    repeated = passages(repeated_chunks, repeated_phrases)
+    sizes = repeated.ends - repeated.starts
+    repeated_bytes = np.bincount(repeated.owners, sizes, len(texts)).astype(np.int64)
+    spans = seen.by_text(struct_array(start=seen.starts, end=seen.ends), slice(None))
     remains = pa.array(map(_without, texts, spans.to_pylist()), pa.binary())
     return struct_array(text=remains, repeated_bytes=repeated_bytes, spans=spans)
 
 
+def _phrase_digests(words: Words, first: np.ndarray, length: int) -> np.ndarray:
+    """Hash ``length`` words from each ``first`` one on, with the white space between them."""
+    counts = np.minimum(np.diff(first, append=len(words.starts)), length)
+    used, places = run_indices(first, counts), offsets_of(counts)[:-1]
+    digests = hash_spans(words.units, words.starts[first], words.lengths[first])
+    # Every further word is hashed with the space before it, and these hashes in blocks that double.
+    ends = words.starts[used] + words.lengths[used]
+    starts = np.minimum(words.starts[used - 1] + words.lengths[used - 1], ends)
+    blocks, done = hash_spans(words.units, starts, ends - starts), 1
+    for width in (1 << bit for bit in range((length - 1).bit_length())):
+        if (length - 1) & width:
+            digests, done = mixed(digests) + blocks[places + done], done + width
+        blocks = mixed(mixed(blocks[:-width]) + blocks[width:])
+    return digests.view(np.int64)
+
+
 def _in_text(digests: np.ndarray, owners: np.ndarray) -> np.ndarray:
-    """Keys that are equal for equal chunks of the same text."""
+    """Keys that are equal for equal spans of the same text."""
     return digests + owners
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+from itertools import compress
 from random import Random
 
 from refinery.llm.substrings import MIN_BYTES, Chunker, remove_repeated_passages
@@ -15,17 +17,24 @@ def pieces(text: bytes) -> list[bytes]:
 
 
 def by_brute_force(texts):
-    """Read all texts in order, and remember every chunk by its bytes."""
-    seen, cleaned = set(), {}
-    for number, text in enumerate(texts):
-        kept = run = b""
-        for piece in [*pieces(text.encode()), None]:
+    """Read all texts in order, and remember every chunk and every fifty words by their bytes."""
+    seen, phrases, cleaned = set(), set(), {}
+    for number, text in enumerate(map(str.encode, texts)):
+        kept, start, end = bytearray([1]) * len(text), 0, 0
+        for piece in [*pieces(text), None]:
             if piece in seen:
-                run += piece
+                end += len(piece)
                 continue
-            kept, run = kept + (run if len(run) < MIN_BYTES else b"") + (piece or b""), b""
+            if end - start >= MIN_BYTES:
+                kept[start:end] = bytes(end - start)
+            start = end = end + len(piece or b"")
             seen.add(piece or b"")
-        cleaned[number] = kept.decode()
+        words = [word.span() for word in re.finditer(rb"\S+", text)]
+        for (start, _), (_, end) in zip(words, words[49:], strict=False):
+            if text[start:end] in phrases:
+                kept[start:end] = bytes(end - start)
+            phrases.add(text[start:end])
+        cleaned[number] = bytes(compress(text, kept)).decode()
     return cleaned
 
 
@@ -73,6 +82,23 @@ def test_periodic_passages_are_found_at_any_length_and_in_any_surroundings():
         assert max(map(len, pieces(texts[n].encode()))) <= Chunker().max_bytes
 
 
+def test_passages_of_short_words_are_cut_from_edge_to_edge():
+    random = Random(4)
+    tables = [
+        " ".join(str(random.randrange(10**digits)) for _ in range(words))
+        for digits, words in [(1, 51), (2, 51), (3, 51), (1, 50), (1, 49)]
+    ]
+    sides = [(prose(random, 20 + n), prose(random, 30)) for n in range(10)]
+    texts = [f"{left} {it} {right}" for it, (left, right) in zip(tables * 2, sides, strict=True)]
+    found = remove_repeated_passages(documents(enumerate(texts)))
+
+    expected = {n: (text, 0) for n, text in enumerate(texts)}
+    for n, table in enumerate(tables[:-1]):
+        expected[n] = (texts[n], len(table))
+        expected[n + 5] = ("  ".join(sides[n + 5]), len(table))
+    assert keyed(found, "doc_id", "text", "repeated_bytes") == expected
+
+
 def test_odd_rows_have_defined_results(as_if_large):
     text = prose(Random(2), 80)
     staying = [(1, text), (1, text), (None, text), (2, None), (3, "")]

@@ -5,8 +5,8 @@
 2. In every pass, the neighbours of each vector are introduced to each other, and all keep their
    best. A list that is saturated with links is doubled. Passes go on while they find new links.
 3. The edges at or above the threshold are the links. Vectors that saturate even the longest list
-   are in a crowd of near copies. The links within and between crowds are counted exactly and join
-   components, but are never listed.
+   are in a crowd of near copies. Every link with an end in a crowd is counted exactly and joins
+   components, whether or not a list holds it.
 4. An audit compares a sample with all vectors. If too many of its links were not found, new
    hyperplanes seed another descent.
 """
@@ -155,20 +155,22 @@ class _Graph:
             tied = tied.union(seeding.rows.where("cosine IS NULL").select("node", "neighbour"))
         labels = connected_components(tied.toDF("a", "b"), self._lists)
         unlabelled = self._points.rows.withColumn("component", F.col("node"))
-        points = relabel(unlabelled, "component", labels)
-        crowded = self._points.derive(points.join(self._saturated(), "node", "semi"))
-
-        # A link counts for both ends if either lists it. Those among crowds are counted apart.
-        listed = edges.union(edges.select("neighbour", "node")).distinct()
-        for end in ("node", "neighbour"):
-            marks = crowded.select(F.col("node").alias(end), F.lit(True).alias(f"crowded_{end}"))
-            listed = lookup_join(listed, marks, [end], "left")
-        weights = self._points.rows.selectExpr("node AS neighbour", "copies AS links")
-        listed = listed.where("crowded_node IS NULL OR crowded_neighbour IS NULL")
-        links = listed.join(weights, "neighbour").selectExpr("node", "links", "1L AS found")
-        spent = [labels, crowded]
-        if crowded.row_count:
-            counts = _crowd_links(crowded, self._comparer)
+        marks = self._saturated().withColumn("crowded", F.lit(True))
+        marked = self._points.derive(
+            relabel(unlabelled, "component", labels)
+            .join(marks, "node", "left")
+            .fillna({"crowded": False})
+        )
+        points = marked.rows
+
+        # A link counts for both ends if either lists it. Those that touch a crowd count apart.
+        listed = edges.union(edges.select("neighbour", "node")).join(marks, "node", "anti")
+        weights = points.where("NOT crowded").selectExpr("node AS neighbour", "copies AS links")
+        listed = listed.join(weights, "neighbour").distinct()
+        links = listed.selectExpr("node", "links", "1L AS found")
+        spent = [labels, marked]
+        if not points.where("crowded").isEmpty():
+            counts = _crowd_links(marked, self._comparer)
             links = links.union(counts.rows.select(*links.columns))
             bridges = counts.rows.selectExpr("component AS a", "group AS b")
             merged = connected_components(bridges, counts)
@@ -207,17 +209,29 @@ class _Graph:
         self._absorb(proposals.rows.where("cosine IS NOT NULL"))
 
     def _neighbours_of_neighbours(self) -> DataFrame:
-        """Proposals from a bounded sample of the points that each pivot lists or is listed by."""
+        """Proposals from a sample of the points that each pivot lists or is listed by.
+
+        The sample is twice as long as the pivot's list. Saturated points take no place in it,
+        because all of their links are counted anyway.
+        """
         entries = self._lists.rows.withColumn("fresh", F.col("found_in") == self._passes)
-        both_ways = entries.selectExpr("node AS pivot", "neighbour AS node", "fresh").union(
-            entries.select("neighbour", "node", "fresh")
+        both_ways = entries.selectExpr("node AS pivot", "neighbour AS node", "fresh", "1 AS own")
+        both_ways = both_ways.union(entries.selectExpr("neighbour", "node", "fresh", "0"))
+        once = both_ways.groupBy("pivot", "node").agg(
+            F.max("fresh").alias("fresh"), F.max("own").alias("own")
+        )
+        around = Window.partitionBy("pivot")
+        drawn = around.orderBy(
+            F.asc_nulls_first("crowded"),
+            F.desc("fresh"),
+            F.xxhash64("pivot", "node", F.lit(self._passes)),
         )
-        drawn = Window.partitionBy("pivot").orderBy(
-            F.desc("fresh"), F.xxhash64("pivot", "node", F.lit(self._passes))
+        length = F.greatest(F.sum("own").over(around), F.lit(self._descent.neighbours))
+        sampled = (
+            once.join(self._saturated().withColumn("crowded", F.lit(True)), "node", "left")
+            .withColumns({"draw": F.row_number().over(drawn), "length": length})
+            .where("crowded IS NULL AND draw <= 2 * length")
         )
-        once = both_ways.groupBy("pivot", "node").agg(F.max("fresh").alias("fresh"))
-        sampled = once.withColumn("draw", F.row_number().over(drawn))
-        sampled = sampled.where(F.col("draw") <= 2 * self._descent.neighbours)
         floors = entries.where("last").selectExpr("node", "cosine AS floor")
         members = self._points.rows.join(floors, "node", "left").fillna({"floor": -2.0})
         neighbourhoods = (
@@ -301,19 +315,19 @@ class _Graph:
         return self._lists.rows.where(F.col("last") & self._is_link).select("node")
 
 
-def _crowd_links(crowded: Stored, comparer: Comparer) -> Stored:
+def _crowd_links(points: Stored, comparer: Comparer) -> Stored:
     """Partial counts of the links from a ``node`` of a ``component`` into the crowd of a ``group``.
 
     A crowd is the saturated points of one component. Its core is all linked by the triangle
-    inequality. Only its fringe, and visitors from other crowds, are compared with it, in tiles.
+    inequality. Only its fringe, and visitors from outside, are compared with it, in tiles.
     """
-    members = crowded.rows.withColumn("group", F.col("component"))
-    centres = crowded.derive(_centres(members))
+    members = points.rows.where("crowded").withColumn("group", F.col("component"))
+    centres = points.derive(_centres(members))
     lengths = F.sqrt(_dot("embedding", "embedding")) * F.sqrt(_dot("centre", "centre"))
     cosine = F.try_divide(_dot("embedding", "centre"), lengths)
     # The core lies within half the linking angle of the centre.
     least_cosine = math.cos(math.acos(comparer.threshold) / 2) + 1e-9
-    placed = crowded.derive(
+    placed = points.derive(
         lookup_join(members, centres, ["group"])
         .withColumn("cosine", F.coalesce(F.nanvl(cosine, F.lit(-1.0)), F.lit(-1.0)))
         .withColumn("core", F.col("cosine") > least_cosine)
@@ -321,10 +335,10 @@ def _crowd_links(crowded: Stored, comparer: Comparer) -> Stored:
     )
     rims = placed.rows.groupBy("group").agg(F.min("cosine").alias("rim"))
     balls = centres.derive(centres.rows.join(rims, "group"))
-    visitors = _visitors(crowded, balls, comparer)
+    visitors = _visitors(points, balls, comparer)
 
     core = placed.rows.where("core")
-    cores = crowded.derive(
+    cores = points.derive(
         core.groupBy("group").agg(F.sum("copies").alias("total"), F.count("*").alias("size"))
     )
     within = lookup_join(core, cores, ["group"]).selectExpr(
@@ -332,7 +346,7 @@ def _crowd_links(crowded: Stored, comparer: Comparer) -> Stored:
     )
     fringe = placed.rows.where("NOT core").selectExpr(*_TILE_COLUMNS, "false AS visiting")
     compared = fringe.union(visitors.rows.selectExpr(*_TILE_COLUMNS, "true AS visiting"))
-    counted = _in_tiles(compared, placed.rows, comparer.count_links, COUNT_TYPE, crowded)
+    counted = _in_tiles(compared, placed.rows, comparer.count_links, COUNT_TYPE, points)
     counts = store_as_table(within.union(counted))
     release(centres, placed, balls, visitors, cores)
     return counts
@@ -353,14 +367,14 @@ def _centres(members: DataFrame) -> DataFrame:
 
 
 def _visitors(points: Stored, balls: Stored, comparer: Comparer) -> Stored:
-    """The points, once for each ``group`` of another crowd whose ball is near enough for a link.
+    """The points, once for the ``group`` of each crowd that they may link with from outside.
 
     Of two crowds only one visits the other, so that no pair is compared twice.
     """
     everyone = points.rows.selectExpr("0 AS group", "node", "embedding")
     crowds = balls.rows.selectExpr("0 AS group", "group AS node", "centre", "rim")
     visits = _in_tiles(everyone, crowds, comparer.within_reach, VISIT_TYPE, points)
-    visitors = visits.join(points.rows, "node").where("component > group")
+    visitors = visits.join(points.rows, "node").where("NOT crowded OR component > group")
     return points.derive(visitors.select(*_TILE_COLUMNS))
 
 

@@ -56,8 +56,12 @@ def multilingual_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
 
 
 def embedding_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep."""
-    return near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.95).vectors
+    """Each vector's links at a cosine of 0.95, its group, and whether it is the one to keep.
+
+    ``audited_recall`` is the same in all rows: the share of a sample's true links that were found.
+    """
+    found = near_duplicate_vectors(read_table(spark, data_dir, "embeddings"), 0.95)
+    return found.vectors.withColumn("audited_recall", F.lit(found.recall))
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from refinery.llm import neighbourhoods, nn_descent
+from refinery.llm import neighbourhoods, nn_descent, queries
 from refinery.llm.nn_descent import Descent, near_duplicate_vectors
 from tests.llm.support import with_clashing_columns
 from tests.support.compare import keyed
@@ -60,6 +60,20 @@ def test_one_pair_joins_two_large_crowds():
     assert found.recall == 1
 
 
+def test_the_query_counts_all_links_into_a_crowd_and_tells_its_recall(spark, tmp_path):
+    random, axes = np.random.default_rng(4), np.eye(32)
+    crowd = around(random, axes[0], 2000, 0.002)
+    units, stragglers = crowd / np.linalg.norm(crowd, axis=1, keepdims=True), []
+    for axis in axes[1:]:
+        leaving = (math.cos(a) * axes[0] + math.sin(a) * axis for a in np.arange(0.31, 0.34, 1e-4))
+        stragglers.append(next(it for it in leaving if np.sum(units @ it >= 0.95) <= 10))
+    vectors = np.vstack([crowd, stragglers]).astype(np.float32)
+    frame(VECTORS, enumerate(vectors.tolist())).write.parquet(str(tmp_path / "embeddings.parquet"))
+    found = queries.embedding_dedup(spark, str(tmp_path))
+    assert keyed(found, "vec_id", "n_links", "component_id", "kept") == by_brute_force(vectors)
+    assert set(keyed(found, "vec_id", "audited_recall").values()) == {1.0}
+
+
 def test_the_audit_notices_links_lost_in_a_crowd(monkeypatch):
     whole = nn_descent._crowd_links
     monkeypatch.setattr(nn_descent, "_crowd_links", lambda *given: whole(*given).where("node < 50"))

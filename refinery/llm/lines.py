@@ -23,8 +23,10 @@ from refinery.scratch import Stored, release, store_as_table
 
 # In a fixed-width encoding, a shingle can be cut out without walking the line up to it.
 _ENCODING, _CHARACTER_BYTES = "UTF-16LE", 2
-# Handing the aggregate several shingles per row halves the cost of a signature.
-_SHINGLES_PER_ROW = 32
+# Several shingles share the cost of a row in the aggregate, but few enough to skip most bins.
+_SHINGLES_PER_ROW = 6
+# The low bits of a hash rank it within its bin, and those above them number the bin.
+_RANK_BITS = 48
 _PADDING = " \t\r\f\v"
 
 
@@ -52,31 +54,55 @@ class LineHashing:
         return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), of_encoded)[0])
 
     def banded(self, lines: DataFrame, keys: list[str]) -> DataFrame:
-        """The ``keys`` of each ``line`` with its ``buckets``, one for each band."""
+        """The ``keys`` of each ``line`` with its ``buckets``, one for each band.
+
+        This is one-permutation MinHash. The shingles are hashed into one bin for each place of the
+        signature, which takes the least hash in its bin. An empty bin borrows from the others, in
+        an order of its own. Two lines so agree in a place with the probability of their similarity.
+        """
+        bins = range(self.bands * self.rows_per_band)
+        # All places take the same steps, so that no bin lends more readily than another.
+        steps = [0, *random.Random(self.seed).sample(bins[1:], len(bins) - 1)]
+
+        def bucket(band: int) -> Column:
+            own = bins[band * self.rows_per_band : (band + 1) * self.rows_per_band]
+            asked = ([(place + step) % len(bins) for step in steps] for place in own)
+            places = (f"coalesce({', '.join(f'bin_{i}' for i in order)})" for order in asked)
+            return F.expr(f"xxhash64({band}, {', '.join(places)})")
+
+        # Each group has one row. As aggregates, the bands get a method each in the generated code;
+        # together they would make one that is too long for the JVM to compile.
+        buckets = F.array(*(F.min(bucket(band)) for band in range(self.bands)))
+        return self._minima(lines, keys, len(bins)).groupBy(*keys).agg(buckets.alias("buckets"))
+
+    def _minima(self, lines: DataFrame, keys: list[str], bins: int) -> DataFrame:
+        """The least hash of each line in ``bin_0``, ``bin_1`` and so on; null if it has none."""
         stride = F.lit(_SHINGLES_PER_ROW * _CHARACTER_BYTES)
+        encoded = F.coalesce(F.encode("line", _ENCODING), F.lit(b""))
         stretches = (
-            lines.select(*keys, F.encode("line", _ENCODING).alias("encoded"))
+            lines.select(*keys, encoded.alias("encoded"))
             .withColumn("last", self._last_start(F.col("encoded")))
             .withColumn("start", F.explode(F.sequence(F.lit(1), "last", stride)))
         )
-        # At the end of a line its last shingle fills the row, which changes no minimum.
-        hashes = {
-            f"hash_{i}": self._hashed(
-                F.col("encoded"), F.least(F.col("start") + i * _CHARACTER_BYTES, "last")
-            )
-            for i in range(_SHINGLES_PER_ROW)
-        }
-        masks = random.Random(self.seed)
+        mask = random.Random(self.seed).getrandbits(63)
 
-        def minimum() -> Column:
-            mask = masks.getrandbits(64) - 2**63
-            return F.expr(f"min(least({', '.join(f'{name} ^ {mask}L' for name in hashes)}))")
+        def binned(offset: int) -> Column:
+            # At the end of a line its last shingle fills the row, which changes no minimum.
+            start = F.least(F.col("start") + offset * _CHARACTER_BYTES, "last")
+            hashed = self._hashed(F.col("encoded"), start).bitwiseXOR(mask)
+            return F.shiftrightunsigned(hashed, 64 - _RANK_BITS) * bins
 
-        buckets = (
-            F.xxhash64(F.lit(band), *(minimum() for _ in range(self.rows_per_band)))
-            for band in range(self.bands)
-        )
-        return stretches.withColumns(hashes).groupBy(*keys).agg(F.array(*buckets).alias("buckets"))
+        hashes = {f"hash_{i}": binned(i) for i in range(_SHINGLES_PER_ROW)}
+        touched = " | ".join(f"(1L << int({name} >> {_RANK_BITS}))" for name in hashes)
+
+        def minimum(number: int) -> Column:
+            # Only the bin's own hashes lose their top bits. Bins 64 apart share a bit of touched.
+            ranks = ", ".join(f"{name} ^ {number << _RANK_BITS}L" for name in hashes)
+            least = F.expr(f"min(least({ranks})) FILTER (WHERE (touched >> {number}) & 1 = 1)")
+            return F.when(least < 1 << _RANK_BITS, least).alias(f"bin_{number}")
+
+        rows = stretches.withColumns(hashes).withColumn("touched", F.expr(touched))
+        return rows.groupBy(*keys).agg(*map(minimum, range(bins)))
 
     def _last_start(self, encoded: Column) -> Column:
         spare = F.octet_length(encoded) - self.shingle_chars * _CHARACTER_BYTES
@@ -142,7 +168,7 @@ def _distinct_lines(keyed: DataFrame, hashing: LineHashing) -> Stored:
         .withColumn("line", _trimmed(F.col("line")))
         .where("line != ''")
     )
-    # Both aggregates group by the same 128-bit digest, so the second needs no shuffle.
+    # All aggregates group by the same 128-bit digest, so only the first needs a shuffle.
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "line") for half in range(2)}
     earliest = (
         lines.withColumns(digest)

@@ -56,7 +56,9 @@ class Jaccard:
 
     def links(self, one: str, other: str) -> Column:
         """Whether two columns of shingles are linked."""
-        return self.reached(F.size(F.array_intersect(one, other)), F.size(one) + F.size(other))
+        # A difference fills one hash set, where an intersection fills two.
+        common = F.size(one) - F.size(F.array_except(one, other))
+        return self.reached(common, F.size(one) + F.size(other))
 
 
 def document_key() -> Column:
@@ -136,15 +138,21 @@ def _confirmed_spokes(spokes: Stored, contents: Stored, similarity: Jaccard) ->
     pairs = lookup_join(
         spokes.rows.join(contents.rows, "node"), of_leaders, ["leader"], count_keys_in=spokes.rows
     )
-    # Behind a generator, the shingles are computed once instead of at each use in the filter.
-    both = F.struct(
-        similarity.shingles(F.col("content")).alias("own"),
-        similarity.shingles(F.col("leading")).alias("led_by"),
-    )
-    shingled = pairs.select("node", "leader", F.inline_outer(F.array(both)))
+    shingled = _with_shingles(pairs, similarity, own="content", led_by="leading")
     return shingled.where(similarity.links("own", "led_by")).selectExpr("node AS a", "leader AS b")
 
 
+def _with_shingles(rows: DataFrame, similarity: Jaccard, **contents: str) -> DataFrame:
+    """Add the shingles of each of the ``contents`` columns, under the name it is given by.
+
+    Behind a generator, they are computed once instead of at each use in a filter. The generator
+    only passes them on, because Spark would interpret its arguments instead of compiling them.
+    """
+    sets = (similarity.shingles(F.col(content)).alias(name) for name, content in contents.items())
+    computed = rows.withColumn("_sets", F.array(F.struct(*sets)))
+    return computed.select(*rows.columns, F.inline_outer("_sets"))
+
+
 def _doubtful_followers(spokes: Stored, labels: Stored) -> Stored:
     """The followers of leaders whose followers are not all in one component.
 
@@ -204,10 +212,8 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
     members = contents.derive(marked.join(contents.rows, "node"))
 
     def uses_of(some: Stored) -> DataFrame:
-        once = F.array(F.struct(similarity.shingles(F.col("content")).alias("shingles")))
         return (
-            some.spread("node")
-            .select("group", "node", "component", F.inline_outer(once))
+            _with_shingles(some.spread("node"), similarity, shingles="content")
             .withColumn("size", F.size("shingles"))
             .select("group", "node", "component", "size", F.explode("shingles").alias("shingle"))
             .withColumn("shingle", F.xxhash64("group", "shingle"))

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from random import Random
+from string import ascii_letters
+
+import pytest
 
 from refinery.llm.lines import LineHashing, remove_similar_lines
 from tests.llm.support import (
@@ -76,3 +79,27 @@ def test_nearly_all_pairs_at_the_threshold_share_a_band():
     lines = frame("number int, line string", enumerate(line for pair in pairs for line in pair))
     buckets = keyed(LineHashing().banded(lines, ["number"]), "number", "buckets")
     assert sum(not set(buckets[n]).isdisjoint(buckets[n + 1]) for n in range(0, 2000, 2)) >= 990
+
+
+@pytest.mark.parametrize("places", [40, 70])
+def test_a_shingle_competes_for_one_place_of_a_signature(places):
+    random = Random(6)
+    starts = ["".join(random.choices(ascii_letters, k=30 * places)) for _ in range(30)]
+    grown = [start + letter for start in starts for letter in ["", *map(chr, range(200, 599))]]
+    lines = frame("number int, line string", enumerate(grown))
+    hashing = LineHashing(bands=places, rows_per_band=1)
+    buckets = keyed(hashing.banded(lines, ["number"]), "number", "buckets")
+    assert {len(set(buckets[n]) - set(buckets[n - n % 400])) for n in buckets} == {0, 1}
+
+
+@pytest.mark.parametrize("size", [5, 10, 40])
+def test_short_lines_share_a_band_with_their_like_and_no_others(size):
+    random = Random(7)
+    whole = ["".join(random.choices(ascii_letters, k=size + 7)) for _ in range(2000)]
+    twins = (twin for line in whole for twin in (line, line[: -size // 5]))
+    lines = frame("number int, line string", enumerate(twins))
+    buckets = keyed(LineHashing().banded(lines, ["number"]), "number", "buckets")
+    pairs = [(set(buckets[n]), set(buckets[n + 1])) for n in range(0, 4000, 2)]
+    assert sum(bool(ours & theirs) for ours, theirs in pairs) >= 1980
+    used = [bucket for ours, theirs in pairs for bucket in ours | theirs]
+    assert len(used) == len(set(used))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,8 +20,11 @@ HOT_KEY_BYTES = 64 * 1024 * 1024
 HOT_KEYS = 10_000
 # In a join of many rows with many, so many left rows of a key are paired in one place.
 PAIRED_ROWS = 64
+# The most 64-bit words of a Bloom filter. With 4 million keys, it passes about 1% of the others.
+FILTER_WORDS = 1 << 20
 
 _LOOKUP_KINDS = ("inner", "left", "semi", "anti")
+_FILTER_BITS_PER_KEY = 3
 
 
 def is_small(lookup: Stored) -> bool:
@@ -46,6 +50,32 @@ def lookup_join(
     return salted_join(facts, lookup, keys, how, count_keys_in=count_keys_in, key_counts=key_counts)
 
 
+def filter_join(facts: DataFrame, lookup: Stored, keys: Sequence[str], how: str) -> DataFrame:
+    """A ``semi`` or ``anti`` ``lookup_join`` for wide ``facts`` of which most have no match.
+
+    Of a lookup that is too large to broadcast, a Bloom filter is broadcast instead. Only the facts
+    that it cannot rule out are shuffled, for the exact join. An ``anti`` join reads the facts a
+    second time for the others. The keys must have the same types on both sides.
+    """
+    if how not in ("semi", "anti"):
+        raise ValueError(f"A {how} join is no filter")
+    if is_small(lookup):
+        return lookup_join(facts, lookup, keys, how)
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(min(FILTER_WORDS, 1 + lookup.row_count // 2)))
+    # A shift counts modulo 64, so each bit is chosen by another six bits of the digest.
+    places = (F.shiftrightunsigned(digest, 58 - 6 * i) for i in range(_FILTER_BITS_PER_KEY))
+    ones = (F.call_function("shiftleft", F.lit(1).cast("long"), at.cast("int")) for at in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), ones)
+    words = store(lookup.rows.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    probed = facts.withColumn("_word", word).join(F.broadcast(words.rows), "_word", "left")
+    may_match = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    joined = salted_join(probed.where(may_match).drop("_word", "_bits"), lookup, keys, how)
+    if how == "semi":
+        return joined
+    return joined.unionByName(probed.where(~may_match).drop("_word", "_bits"))
+
+
 def salted_join(
     facts: DataFrame,
     lookup: Stored,

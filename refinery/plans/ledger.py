@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from refinery.chapters import BRONZE_COLUMNS, RUN_KEY
 from refinery.functions.text import sql_text
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import filter_join
 from refinery.operators.small import small_frame
 from refinery.plans.layout import layout
 from refinery.scratch import store
@@ -64,7 +64,7 @@ def without_withdrawn(rows: DataFrame, product: Product) -> DataFrame:
         return rows
     if rows.isStreaming:
         return rows.join(withdrawn_runs(product), list(RUN_KEY), "anti")
-    return lookup_join(rows, store(withdrawn_runs(product)), RUN_KEY, "anti")
+    return filter_join(rows, store(withdrawn_runs(product)), RUN_KEY, "anti")
 
 
 def all_history(product: Product) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from refinery.chapters import CHAPTERS, KEY, RUN_KEY
 from refinery.functions.text import quoted
 from refinery.monitoring.services import check_run_volumes
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import filter_join, lookup_join
 from refinery.plans.gold import project_product, published_columns, serve
 from refinery.plans.ledger import all_history, withdrawn_runs
 from refinery.plans.refine import refine, scoped_rows
@@ -47,11 +47,11 @@ def withdraw(
     if not new.row_count:
         return 0
     withdrawn, history = store(earlier.unionByName(new.rows)), all_history(product)
-    remaining = lookup_join(history, withdrawn, RUN_KEY, "anti")
+    remaining = filter_join(history, withdrawn, RUN_KEY, "anti")
     write_silver(refine(remaining, load, spec), product, spec)
 
     published = project_product(product.silver.read(), load.at, published_columns(product))
-    theirs = scoped_rows(lookup_join(history, new, RUN_KEY, "semi"), KEY, "state", spec=spec)
+    theirs = scoped_rows(filter_join(history, new, RUN_KEY, "semi"), KEY, "state", spec=spec)
     orphans = store(theirs.select(KEY).distinct().join(published, KEY, "anti")).rows
     restored = baseline.join(orphans, KEY, "semi").to(published.schema.toNullable())
     if "point_source" in restored.columns:

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from random import Random
 from unittest.mock import Mock
 
 import pytest
 
 from refinery import refresh
 from refinery.chapters import GOLD_COLUMNS, SILVER_COLUMNS, VIEW_COLUMNS
+from refinery.operators import joins
 from refinery.plans.compaction import compact
 from refinery.plans.migration import add_points
+from refinery.plans.silver import rebuild_silver
 from refinery.plans.withdrawal import withdraw
 from refinery.queries.trial import managed_product
 from refinery.sources import folders, merging
@@ -30,6 +33,12 @@ def pairs(**values):
     return frame("key string, value int", values.items())
 
 
+def shuffled_bytes(spark):
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
 @pytest.fixture
 def owned_table(product):
     table = replace(product.lakehouse, user_owned=True).product(product.name).gold
@@ -95,6 +104,24 @@ def test_a_withdrawn_run_stays_out_even_after_a_compaction(product):
     assert bag(product.bronze.read(), "run_id")[("run-7",)] == 2
 
 
+def test_a_long_list_of_withdrawn_runs_does_not_shuffle_the_log(spark, product, monkeypatch):
+    # The notes are made-up noise, so that compression cannot hide a shuffle of the payloads.
+    random, note_bytes, versions = Random(1), 10_000, 400
+    notes = (random.randbytes(note_bytes // 2).hex() for _ in range(versions))
+    run(product, whole_run(0, *(feature(Note=note) for note in notes)))
+    baseline = product.gold.read()
+    run(product, whole_run(7, feature(city="Wrong"), feature("phantom")))
+    bad = frame("source_url string, run_id string", [(SERVICE, "run-7")])
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", -1)
+
+    before = shuffled_bytes(spark)
+    assert withdraw(product, bad, baseline, LOAD) == 1
+    rebuild_silver(product, LOAD)
+    assert 0 < shuffled_bytes(spark) - before < versions * note_bytes / 10
+    for table in (product.silver, product.view):
+        assert keyed(table.read(), "chapter_id", "city") == {"CA-1": "Fresno"}
+
+
 def test_restored_points_stay_current_and_out_of_the_view(product):
     run(product, whole_run(0, feature()))
     view = bag(product.view.read())

@@ -51,6 +51,18 @@ def test_a_salted_join_shares_the_hot_key_between_tasks(nothing_is_small, settin
     assert max(per_task.values()) < per_task.total() / 2
 
 
+@pytest.mark.parametrize("how", ["semi", "anti"])
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_filter_join_is_exact_even_with_a_full_filter(
+    nothing_is_small, monkeypatch, facts, how, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    keys, twice = ["number", "key"], facts.union(facts)
+    listed = store(twice.where("value = 0").select(*keys))
+    found = joins.filter_join(twice, listed, keys, how)
+    assert bag(found) == bag(twice.join(listed.rows, keys, how))
+
+
 def test_a_join_that_would_repeat_lookup_rows_is_refused(facts, lookup):
     with pytest.raises(ValueError, match="full"):
         joins.lookup_join(facts, lookup, ["key"], "full")

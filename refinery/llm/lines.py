@@ -13,12 +13,12 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.frames import packed, unpacked
 from refinery.llm.linking import Jaccard, document_key, later_members
-from refinery.operators.joins import lookup_join
+from refinery.operators.joins import hashed_in_parts, lookup_join
 from refinery.scratch import Stored, release, store_as_table
 
 # In a fixed-width encoding, a shingle can be cut out without walking the line up to it.
@@ -45,13 +45,17 @@ class LineHashing:
 
     def shingles(self, line: Column) -> Column:
         """The distinct, hashed shingles of a line. A line shorter than one is its own shingle."""
+        return F.array_distinct(self.shingles_in_order(line))
+
+    def shingles_in_order(self, line: Column) -> Column:
+        """The hashed shingle at each place of a line, whether or not it occurred before."""
 
         def of_encoded(encoded: Column) -> Column:
             starts = F.sequence(F.lit(1), self._last_start(encoded), F.lit(_CHARACTER_BYTES))
             return F.transform(starts, lambda at: self._hashed(encoded, at))
 
         # As the argument of a function, the line is encoded once and not for each shingle.
-        return F.array_distinct(F.transform(F.array(F.encode(line, _ENCODING)), of_encoded)[0])
+        return F.transform(F.array(F.encode(line, _ENCODING)), of_encoded)[0]
 
     def banded(self, lines: DataFrame, keys: list[str]) -> DataFrame:
         """The ``keys`` of each ``line`` with its ``buckets``, one for each band.
@@ -131,24 +135,30 @@ def remove_similar_lines(
     distinct = _distinct_lines(keyed, hashing)
 
     def contents_of(wanted: Stored) -> DataFrame:
-        places = wanted.derive(
-            wanted.rows.groupBy("first.document").agg(
-                F.collect_list(F.struct("node", "first.position")).alias("places")
-            )
-        )
+        listed = F.collect_list(F.struct("node", "position"))
+        places = wanted.derive(_by_document(wanted.rows, places=listed))
         found = lookup_join(keyed, places, ["document"]).select("places", _split("text"))
         picked = found.select("lines", F.inline("places"))
         return picked.select("node", _trimmed(F.get("lines", "position")).alias("content"))
 
-    later = later_members(distinct, contents_of, Jaccard(threshold, hashing.shingles))
-    staying = distinct.derive(
-        lookup_join(distinct.rows, later, ["node"], "anti", count_keys_in=later.rows)
-        .groupBy("first.document")
-        .agg(F.collect_list("first.position").alias("staying"))
-    )
+    similarity = Jaccard(threshold, hashing.shingles, hashing.shingles_in_order)
+    later = later_members(distinct, contents_of, similarity)
+    firsts = lookup_join(distinct.rows, later, ["node"], "anti", count_keys_in=later.rows)
+    whole = F.count("*") == F.max("n_lines")
+    staying = distinct.derive(_by_document(firsts, staying=F.collect_list("position"), whole=whole))
     release(distinct, later)
     rows = packed(documents, document=document_key())
-    return _rewritten(rows.join(staying.rows, "document", "left"))
+    return _rewritten(rows.join(hashed_in_parts(staying), "document", "left"))
+
+
+def _by_document(lines: DataFrame, **aggregates: Column) -> DataFrame:
+    """Aggregate lines, with their ``position``, by the ``document`` of their ``first`` place."""
+    # Plain numbers sort faster than a struct. A document's lines are scattered over all tasks, so
+    # nothing would be gained by listing them before the shuffle.
+    key = ("version", "doc_id")
+    flat = lines.select("*", "first.document.*", "first.position").repartition(*key)
+    grouped = flat.groupBy(*key).agg(*(value.alias(name) for name, value in aggregates.items()))
+    return grouped.select(F.struct("doc_id", "version").alias("document"), *aggregates)
 
 
 def _split(text: str) -> Column:
@@ -161,40 +171,58 @@ def _trimmed(line: Column) -> Column:
     return F.when(reduce(or_, padded), F.btrim(line, F.lit(_PADDING))).otherwise(line)
 
 
+def _is_blank(line: Column) -> Column:
+    """All padding sorts before ``!``, so one comparison settles nearly every line."""
+    return (line < "!") & (F.btrim(line, F.lit(_PADDING)) == "")
+
+
 def _distinct_lines(keyed: DataFrame, hashing: LineHashing) -> Stored:
-    """Each line that is not blank once: its ``node``, its ``first`` place and its ``buckets``."""
+    """Each line that is not blank once: its ``node``, its ``first`` place and its ``buckets``.
+
+    ``n_lines`` counts all lines of the text that has this place.
+    """
     lines = (
-        keyed.select("document", F.posexplode(F.split("text", "\n")).alias("position", "line"))
+        keyed.select("document.*", _split("text"))
+        .withColumn("n_lines", F.array_size("lines"))
+        # An inner generator would have Spark split each text again, to test that it has lines.
+        .select("*", F.posexplode_outer("lines").alias("position", "line"))
+        .drop("lines")
         .withColumn("line", _trimmed(F.col("line")))
         .where("line != ''")
     )
-    # All aggregates group by the same 128-bit digest, so only the first needs a shuffle.
+    # The window and all aggregates go by the same 128-bit digest, and so share one shuffle. Spark
+    # limits a ranking before that shuffle as well, so each task sends a line once.
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), "line") for half in range(2)}
+    place = ["doc_id", "version", "position"]
     earliest = (
         lines.withColumns(digest)
-        .groupBy(*digest)
-        .agg(F.min(F.struct("document.*", "position", "line")).alias("earliest"))
-        .select(*digest, "earliest.*")
+        .withColumn("copy", F.row_number().over(Window.partitionBy(*digest).orderBy(*place)))
+        .where("copy = 1")
     )
-    return store_as_table(
-        hashing.banded(earliest, [*digest, "doc_id", "version", "position"]).select(
-            F.monotonically_increasing_id().alias("node"),
-            F.struct(F.struct("doc_id", "version").alias("document"), "position").alias("first"),
-            "buckets",
-        )
+    # Parquet writes and reads flat columns faster than nested ones.
+    bands = {f"band_{band}": F.col("buckets")[band] for band in range(hashing.bands)}
+    signed = hashing.banded(earliest, [*digest, *place, "n_lines"]).withColumns(bands)
+    flat = signed.select(F.monotonically_increasing_id().alias("node"), *place, "n_lines", *bands)
+    return store_as_table(flat, dictionaries=False).select(
+        "node",
+        F.struct(F.struct("doc_id", "version").alias("document"), "position").alias("first"),
+        "n_lines",
+        F.array(*bands).alias("buckets"),
     )
 
 
 def _rewritten(rows: DataFrame) -> DataFrame:
     """Rebuild each text from its blank lines and those at the ``staying`` positions."""
     staying = F.coalesce("staying", F.array().cast("array<int>")).alias("staying")
-    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(_trimmed(line) == "", at)))
-    split = rows.select("row", staying, _split("row.text")).withColumn("blank", blank)
+    # A text that stays whole is not split, and its ``lines`` are null.
+    lines = F.when(F.col("whole"), None).otherwise(_split("row.text")).alias("lines")
+    blank = F.array_compact(F.transform("lines", lambda line, at: F.when(_is_blank(line), at)))
+    split = rows.select("row", staying, lines).withColumn("blank", blank)
     kept = F.transform(F.sort_array(F.concat("staying", "blank")), lambda at: F.get("lines", at))
     removed = F.array_size("lines") - F.array_size("blank") - F.array_size("staying")
     return unpacked(
         split,
-        text=F.array_join(kept, "\n"),
+        text=F.when(F.isnull("lines"), F.col("row.text")).otherwise(F.concat_ws("\n", kept)),
         n_kept_lines=F.array_size("staying"),
         n_removed_lines=F.coalesce(removed, F.lit(0)),
     )

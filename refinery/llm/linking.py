@@ -4,7 +4,7 @@
    joins up a group of near copies of any size with one comparison each.
 2. Union-find turns the confirmed links into components.
 3. Where a leader's followers still lie in several components, more links may hide among them. They
-   meet in bounded tiles, where a bitmap bound spares nearly all pairs the full comparison. In a
+   meet in bounded tiles, where a bitmap bound spares nearly all members the full comparison. In a
    group that needs many tiles, members that share too few shingles with the other components are
    first ruled out by counting, which disposes of texts that have only boilerplate in common.
 
@@ -30,8 +30,14 @@ from refinery.scratch import Stored, release
 TILE_SHINGLES = 1 << 19
 # Beyond this many members, counting a group's shingles costs less than testing all its bitmaps.
 LARGE_GROUP = 4096
+# About how many bucket numbers are sorted together. A bucket with more members is counted apart.
+SORTED_BUCKETS = 1 << 14
 
-_BITMAP_WORDS = 16
+_BITMAP = tuple(f"bitmap_{word}" for word in range(16))
+# Spark collects up to 128 lists in a task without sorting its rows first.
+_LISTS_PER_TASK = 64
+# How often a bucket of ``SORTED_BUCKETS`` members is expected in the sample that looks for such.
+_SIGHTINGS = 16
 
 
 @dataclass(frozen=True)
@@ -40,10 +46,12 @@ class Jaccard:
 
     Args:
         shingles: Turns the stored content of a set into an array of its distinct, hashed shingles.
+        with_repeats: A cheaper way to the same shingles, if any, that may list one several times.
     """
 
     threshold: float
     shingles: Callable[[Column], Column] = lambda content: content
+    with_repeats: Callable[[Column], Column] | None = None
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1:
@@ -51,7 +59,7 @@ class Jaccard:
 
     def reached(self, common: Column, sizes: Column) -> Column:
         """Whether so many ``common`` items link two sets whose ``sizes`` add up to this much."""
-        over, under = Fraction(self.threshold).limit_denominator(100_000).as_integer_ratio()
+        over, under = self._ratio()
         return common.cast("long") * (over + under) >= sizes.cast("long") * over
 
     def links(self, one: str, other: str) -> Column:
@@ -60,6 +68,28 @@ class Jaccard:
         common = F.size(one) - F.size(F.array_except(one, other))
         return self.reached(common, F.size(one) + F.size(other))
 
+    def linked_pairs(self, pairs: DataFrame, one: str, other: str) -> DataFrame:
+        """The ``pairs`` whose two columns of content are linked."""
+        shingles = self.with_repeats or self.shingles
+        rows = _computed_once(pairs, _one=shingles(F.col(one)), _other=shingles(F.col(other)))
+        if self.with_repeats is None:
+            return rows.where(self.links("_one", "_other")).select(*pairs.columns)
+
+        def enough(size: Column, differing: Column) -> Column:
+            over, under = self._ratio()
+            return (size - F.col("_only_one")) * (under - over) >= differing * over
+
+        # Repeats change no difference, and can only make a set look larger. Removing them costs the
+        # most, so it is left for one side of the pairs that the differences do not rule out.
+        rows = _computed_once(rows, _only_one=F.expr("bigint(size(array_except(_one, _other)))"))
+        rows = rows.where(enough(F.size("_one"), F.col("_only_one")))
+        rows = _computed_once(rows, _apart=F.expr("_only_one + size(array_except(_other, _one))"))
+        exact = enough(F.size(F.array_distinct("_one")), F.col("_apart"))
+        return rows.where(enough(F.size("_one"), F.col("_apart")) & exact).select(*pairs.columns)
+
+    def _ratio(self) -> tuple[int, int]:
+        return Fraction(self.threshold).limit_denominator(100_000).as_integer_ratio()
+
 
 def document_key() -> Column:
     """Orders documents by id, and tells different texts under one id apart. It is never null."""
@@ -108,7 +138,7 @@ def later_members(
 def _sharing_buckets(sets: Stored) -> Stored:
     """The sets that are not alone in all buckets, with the shared ones and their total size."""
     members = sets.rows.select("node", "first", F.explode("buckets").alias("bucket"))
-    shared = sets.derive(members.groupBy("bucket").count().where("count > 1"))
+    shared = _shared_buckets(sets)
     candidates = sets.derive(
         lookup_join(members, shared, ["bucket"], key_counts="count")
         .groupBy("node", "first")
@@ -118,6 +148,39 @@ def _sharing_buckets(sets: Stored) -> Stored:
     return candidates
 
 
+def _shared_buckets(sets: Stored) -> Stored:
+    """Each ``bucket`` that has several members, with their exact ``count``.
+
+    Nearly all buckets have one member, so a counter for each would reduce nothing. They are sorted
+    in short lists instead, where repeats are neighbours. Only the buckets that are too large for a
+    list get counters. A sample tells which those are, and has no bearing on the result.
+    """
+    bucket = F.explode("buckets").alias("bucket")
+    step = max(1, SORTED_BUCKETS // _SIGHTINGS)
+    sample = sets.rows.where(F.xxhash64("node") % step == 0).select(bucket)
+    estimates = sample.groupBy("bucket").agg((F.count("*") * step).alias("estimate"))
+    large = sets.derive(estimates.where(F.col("estimate") > SORTED_BUCKETS))
+
+    def members(how: str) -> DataFrame:
+        return lookup_join(sets.rows.select(bucket), large, ["bucket"], how, key_counts="estimate")
+
+    cores = sets.rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sets.byte_count // (8 * SORTED_BUCKETS * _LISTS_PER_TASK))
+    number = F.pmod("bucket", F.lit(tasks * _LISTS_PER_TASK))
+    lists = members("anti").repartition(tasks, number).groupBy(number)
+    repeats = (
+        lists.agg(F.sort_array(F.collect_list("bucket")).alias("sorted"))
+        .select("sorted", F.posexplode_outer("sorted").alias("at", "bucket"))
+        .where("bucket = get(sorted, at - 1)")
+    )
+    counts = repeats.groupBy("bucket").agg((F.count("*") + 1).alias("count"))
+    if large.row_count:
+        counts = counts.unionByName(members("semi").groupBy("bucket").count())
+    shared = sets.derive(counts)
+    release(large)
+    return shared
+
+
 def _spokes(candidates: Stored) -> Stored:
     """Each ``node`` with each different ``leader`` of its buckets."""
     members = candidates.rows.withColumn("bucket", F.explode("buckets"))
@@ -138,19 +201,19 @@ def _confirmed_spokes(spokes: Stored, contents: Stored, similarity: Jaccard) ->
     pairs = lookup_join(
         spokes.rows.join(contents.rows, "node"), of_leaders, ["leader"], count_keys_in=spokes.rows
     )
-    shingled = _with_shingles(pairs, similarity, own="content", led_by="leading")
-    return shingled.where(similarity.links("own", "led_by")).selectExpr("node AS a", "leader AS b")
+    linked = similarity.linked_pairs(pairs, "content", "leading")
+    return linked.selectExpr("node AS a", "leader AS b")
 
 
-def _with_shingles(rows: DataFrame, similarity: Jaccard, **contents: str) -> DataFrame:
-    """Add the shingles of each of the ``contents`` columns, under the name it is given by.
+def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
+    """Add costly ``columns``.
 
     Behind a generator, they are computed once instead of at each use in a filter. The generator
     only passes them on, because Spark would interpret its arguments instead of compiling them.
     """
-    sets = (similarity.shingles(F.col(content)).alias(name) for name, content in contents.items())
-    computed = rows.withColumn("_sets", F.array(F.struct(*sets)))
-    return computed.select(*rows.columns, F.inline_outer("_sets"))
+    named = (column.alias(name) for name, column in columns.items())
+    computed = rows.withColumn("_computed", F.array(F.struct(*named)))
+    return computed.select(*rows.columns, F.inline_outer("_computed"))
 
 
 def _doubtful_followers(spokes: Stored, labels: Stored) -> Stored:
@@ -175,36 +238,46 @@ def _doubtful_followers(spokes: Stored, labels: Stored) -> Stored:
 def _across_components(doubtful: Stored, contents: Stored, similarity: Jaccard) -> Stored:
     """Label the components that a link within one of the groups joins."""
     hopeful = _hopeful_members(doubtful, contents, similarity)
-    members = hopeful.rows.withColumn("shingles", similarity.shingles(F.col("content")))
+    # The bitmaps meet alone first, so that only members with a possible partner are shingled again.
+    ends = _close_pairs(hopeful.rows.drop("content"), hopeful, similarity).select(
+        "a.group", F.explode(F.array("a.node", "b.node")).alias("node")
+    )
+    close = hopeful.derive(hopeful.rows.join(ends.distinct(), ["group", "node"]))
+    members = close.rows.withColumn("shingles", similarity.shingles(F.col("content")))
+    pairs = _close_pairs(members, close, similarity).selectExpr(
+        "a.component AS a", "b.component AS b", "a.shingles AS of_a", "b.shingles AS of_b"
+    )
+    edges = Jaccard(similarity.threshold).linked_pairs(pairs, "of_a", "of_b")
+    labels = connected_components(edges, doubtful)
+    release(hopeful, close)
+    return labels
+
+
+def _close_pairs(members: DataFrame, source: Stored, similarity: Jaccard) -> DataFrame:
+    """The members ``a`` and ``b`` of different components whose bitmaps allow a link."""
     left, right = tiled(
         members.where("component != group"),
         members,
         F.greatest("size", F.lit(TILE_SHINGLES // 1000)),
         TILE_SHINGLES,
-        hopeful,
+        source,
     )
 
     # Each differing bit, and each shingle that no other component has, is in just one of the sets.
-    words = range(_BITMAP_WORDS)
-    differing = " + ".join(f"bit_count(a.bitmap[{word}] ^ b.bitmap[{word}])" for word in words)
+    differing = " + ".join(f"bit_count(a.{word} ^ b.{word})" for word in _BITMAP)
     most_common = F.expr(f"least(a.shared, b.shared, (a.shared + b.shared - ({differing})) DIV 2)")
-    linked = [
+    close = [
         *(F.col(f"a.{key}") == F.col(f"b.{key}") for key in TILE),
         F.expr("b.component = b.group OR a.component < b.component"),
         similarity.reached(most_common, F.expr("a.size + b.size")),
-        similarity.links("a.shingles", "b.shingles"),
     ]
-    links = left.alias("a").join(right.alias("b").hint("merge"), linked)
-    edges = links.selectExpr("a.component AS a", "b.component AS b")
-    labels = connected_components(edges, doubtful)
-    release(hopeful)
-    return labels
+    return left.alias("a").join(right.alias("b").hint("merge"), close)
 
 
 def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) -> Stored:
     """The members that may share enough shingles with their group's other components for a link.
 
-    Each has its ``size``, how many shingles may be ``shared``, and a parity ``bitmap`` of those.
+    Each has its ``size``, how many shingles may be ``shared``, and a parity bitmap of those.
     """
     sizes = doubtful.rows.groupBy("group").count()
     large = doubtful.derive(sizes.where(F.col("count") > LARGE_GROUP))
@@ -213,7 +286,7 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
 
     def uses_of(some: Stored) -> DataFrame:
         return (
-            _with_shingles(some.spread("node"), similarity, shingles="content")
+            _computed_once(some.spread("node"), shingles=similarity.shingles(F.col("content")))
             .withColumn("size", F.size("shingles"))
             .select("group", "node", "component", "size", F.explode("shingles").alias("shingle"))
             .withColumn("shingle", F.xxhash64("group", "shingle"))
@@ -232,13 +305,14 @@ def _hopeful_members(doubtful: Stored, contents: Stored, similarity: Jaccard) ->
         uses = uses.unionByName(in_common)
         used.append(shared)
 
-    words = (
-        F.expr(f"bit_xor(if((shingle >> 6) & {_BITMAP_WORDS - 1} = {i}, 1L << (shingle & 63), 0))")
-        for i in range(_BITMAP_WORDS)
-    )
+    # The words are groups before they are columns, so that a shingle updates only its own.
+    words = (F.expr(f"bit_xor(if(word = {i}, bits, 0)) AS {w}") for i, w in enumerate(_BITMAP))
+    word = F.expr(f"(shingle >> 6) & {len(_BITMAP) - 1} AS word")
     sketches = (
-        uses.groupBy("group", "node", "size")
-        .agg(F.count("*").alias("shared"), F.array(*words).alias("bitmap"))
+        uses.groupBy("group", "node", "size", word)
+        .agg(F.count("*").alias("shared"), F.expr("bit_xor(1L << (shingle & 63)) AS bits"))
+        .groupBy("group", "node", "size")
+        .agg(F.sum("shared").alias("shared"), *words)
         .where(similarity.reached(F.col("shared"), F.col("size") + F.col("shared")))
     )
     hopeful = members.derive(members.rows.drop("count").join(sketches, ["group", "node"]))

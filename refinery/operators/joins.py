@@ -32,6 +32,16 @@ def is_small(lookup: Stored) -> bool:
     return lookup.byte_count <= BROADCAST_BYTES
 
 
+def hashed_in_parts(lookup: Stored) -> DataFrame:
+    """The rows of a lookup with unique keys, for a join that does not sort the other side.
+
+    A hash table cannot spill, so both sides are still sorted unless each partition is small.
+    """
+    parts = int(lookup.rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fits = lookup.byte_count <= parts * BROADCAST_BYTES
+    return lookup.rows.hint("shuffle_hash") if fits else lookup.rows
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: Stored,

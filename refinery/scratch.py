@@ -37,6 +37,7 @@ class Stored:
     row_count: int
     byte_count: int
     folder: str | None = None
+    dictionaries: bool = True
 
     def select(self, *columns: str | Column) -> Stored:
         """Pick or rename columns; the measured size remains an upper bound."""
@@ -53,7 +54,8 @@ class Stored:
         """
         cores = self.rows.sparkSession.sparkContext.defaultParallelism
         few = min(cores, 1 + self.byte_count // _LEAST_BYTES_PER_TASK)
-        return store_as_table(rows.coalesce(max(few, self.byte_count // _USUAL_BYTES_PER_TASK)))
+        tasks = max(few, self.byte_count // _USUAL_BYTES_PER_TASK)
+        return store_as_table(rows.coalesce(tasks), dictionaries=self.dictionaries)
 
     def spread(self, *keys: str) -> DataFrame:
         """The rows, shared by ``keys`` between enough tasks for a step that multiplies them.
@@ -73,18 +75,26 @@ def store(rows: DataFrame) -> Stored:
     return Stored(_measured(rows, size).checkpoint(), **size.get)
 
 
-def store_as_table(rows: DataFrame, partition_by: str | None = None) -> Stored:
+def store_as_table(
+    rows: DataFrame, partition_by: str | None = None, *, dictionaries: bool = True
+) -> Stored:
     """Like ``store``, but into Parquet files, of which a reader can skip partitions.
 
     Loops that join a result with itself need this. Files tell the optimizer their true size, while
     a checkpoint inherits an estimate, which every pass would square.
+
+    Args:
+        dictionaries: Whether Parquet may look for repeated values, which is wasted on hashes.
+            Tables that are derived from this one follow it.
     """
     spark, size = rows.sparkSession, Observation()
     folder = scratch_folder(spark, "table")
+    options = {} if dictionaries else {"parquet.enable.dictionary": "false"}
     with _without_lasting_shuffles(spark):
-        _measured(rows, size).write.parquet(folder, partitionBy=partition_by)
+        _measured(rows, size).write.options(**options).parquet(folder, partitionBy=partition_by)
     _own_tables.add(folder)
-    return Stored(spark.read.schema(rows.schema).parquet(folder), **size.get, folder=folder)
+    written = spark.read.schema(rows.schema).parquet(folder)
+    return Stored(written, **size.get, folder=folder, dictionaries=dictionaries)
 
 
 def release(*tables: Stored) -> None:

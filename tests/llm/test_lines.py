@@ -8,6 +8,7 @@ from string import ascii_letters
 import pytest
 
 from refinery.llm.lines import LineHashing, remove_similar_lines
+from refinery.operators import joins
 from tests.llm.support import (
     CLASHING,
     documents,
@@ -64,6 +65,22 @@ def test_odd_rows_have_defined_results():
     }
 
 
+@pytest.mark.parametrize("fits", [True, False])
+def test_texts_are_sorted_only_if_the_staying_lines_do_not_fit_memory(monkeypatch, settings, fits):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    if not fits:
+        monkeypatch.setattr(joins, "BROADCAST_BYTES", 10)
+    texts = [" one \n\x01", "two\n\x01", "\t\nthree\n", " \r\none"]
+    found = remove_similar_lines(documents(enumerate(texts)))
+    assert ("SortMergeJoin" in found._jdf.queryExecution().executedPlan().toString()) != fits
+    assert bag(found, "doc_id", "text", "n_kept_lines", "n_removed_lines") == {
+        (0, " one \n\x01", 2, 0): 1,
+        (1, "two", 1, 1): 1,
+        (2, "\t\nthree\n", 1, 0): 1,
+        (3, " \r", 0, 1): 1,
+    }
+
+
 def test_no_documents_give_no_rows():
     assert remove_similar_lines(documents([])).isEmpty()
 

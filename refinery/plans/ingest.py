restart_refresh: do not repeat finished stages on a restart

Symptom: A refresh that was restarted after silver parsed and shuffled the whole log again, and every restart read the pages three more times to append nothing.
Evidence: On 1.7 million raw rows the second rebuild took 26 of 84 task CPU seconds and shuffled 223 MB to write the same tables. Whole runs without features leave no trace in bronze, so they always looked as if they had yet to land.
Fix: A finished rebuild marks its snapshot with a digest of the load, spec, raw files, withdrawn runs and written files. A restart that finds them unchanged reports from the stored tables and goes on to gold; user-owned tables are always rebuilt. Runs without features no longer start an append.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1634 -> 1273 s, shuffle 6.86 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 8.65 -> 5.03 GB, longest task 22 -> 28 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 7001 -> 4642 s, shuffle 50.89 -> 32.14 GB, spill 0.00 -> 0.00 GB, read 52.25 -> 30.17 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 604 -> 604 MB; with hot keys, at 1 GB of input CPU 1713 -> 1234 s, shuffle 6.82 -> 4.90 GB, spill 0.00 -> 0.00 GB, read 8.67 -> 5.05 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -45,9 +45,13 @@ def ingest(pages: DataFrame, product: Product, *, all_or_nothing: bool = False)
 
 
 def unlanded_runs(checked: DataFrame, product: Product) -> Stored:
-    """The rows of ``judge_runs`` for those runs of the checked pages that have never landed."""
+    """The rows of ``judge_runs`` for those runs of the checked pages that have never landed.
+
+    A whole run without features is not among them. It leaves no trace in bronze, and would have
+    the pages read for an empty append each time that they are given.
+    """
     landed = landed_runs(product).select("run_id").distinct()
-    return store(judge_runs(checked).join(landed, "run_id", "anti"))
+    return store(judge_runs(checked, keep_empty=False).join(landed, "run_id", "anti"))
 
 
 def land_runs(

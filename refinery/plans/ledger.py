@@ -35,7 +35,7 @@ def landed_runs(product: Product) -> DataFrame:
     # Spark holds the names of a table's files in this process anyway, to plan any scan of it.
     names = stored().agg(F.collect_set("file")).first()[0] if has_entries else []
     for log in _logs(product):
-        files = {"/".join(path.split("/")[-2:]) for path in log.inputFiles()}
+        files = _files_of(log)
         if unlisted := files.difference(names):
             rows = log if unlisted == files else log.where(in_files(unlisted))
             entries = rows.select(F.expr(_FILE).alias("file"), "run_id", "ingest_date")
@@ -45,6 +45,11 @@ def landed_runs(product: Product) -> DataFrame:
     return stored() if has_entries else small_frame(spark, [], _LEDGER)
 
 
+def log_files(product: Product) -> set[str]:
+    """The files of bronze and its archive, as the ledger names them. None of them is opened."""
+    return set().union(*map(_files_of, _logs(product)))
+
+
 def in_files(files: Iterable[str]) -> Column:
     """Whether a row lies in one of these files of the ledger. Spark opens no others for it."""
     return F.expr(f"{_FILE} IN ({', '.join(map(sql_text, files))})")
@@ -83,6 +88,10 @@ def counted_rows(product: Product) -> DataFrame:
     return without_withdrawn(all_history(product), product)
 
 
+def _files_of(log: DataFrame) -> set[str]:
+    return {"/".join(path.split("/")[-2:]) for path in log.inputFiles()}
+
+
 def _logs(product: Product) -> list[DataFrame]:
     if not product.archive.snapshots():
         return [product.bronze.read()]

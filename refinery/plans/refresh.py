@@ -10,7 +10,8 @@ from refinery.chapters import CHAPTERS
 from refinery.plans.gold import publish
 from refinery.plans.incremental import load_increment
 from refinery.plans.ingest import IngestReport, ingest
-from refinery.plans.silver import QualityReport, rebuild_silver
+from refinery.plans.restart import ensure_silver
+from refinery.plans.silver import QualityReport
 from refinery.sources.lakehouse import BRONZE, GOLD, LAYERS, SILVER, Lakehouse
 from refinery.spec import Load, ProductSpec
 
@@ -39,7 +40,8 @@ def refresh(
     """Land the pages, rebuild silver from the whole log, and publish it.
 
     A stage that fails stops the later ones, and what earlier ones wrote remains. To restart, call
-    this again: every stage reads only stored tables, and repeating one changes nothing.
+    this again: every stage reads only stored tables, and repeating one changes nothing. With the
+    same ``load``, a silver stage that finished is not repeated; see ``ensure_silver``.
 
     Args:
         stop_after: The last layer to bring up to date.
@@ -57,7 +59,7 @@ def refresh(
     if incremental:
         quality = load_increment(product, load, spec)
     else:
-        quality = rebuild_silver(product, load, spec)
+        quality = ensure_silver(product, load, spec)
     if stop_after == SILVER:
         return RefreshReport(ingested, quality)
     return RefreshReport(ingested, quality, publish(product, load, retired))

@@ -61,13 +61,13 @@ def lookup_join(
 
 
 def filter_join(facts: DataFrame, lookup: Stored, keys: Sequence[str], how: str) -> DataFrame:
-    """A ``semi`` or ``anti`` ``lookup_join`` for wide ``facts`` of which most have no match.
+    """A ``semi``, ``anti`` or ``left`` ``lookup_join`` for wide ``facts`` that rarely match.
 
     Of a lookup that is too large to broadcast, a Bloom filter is broadcast instead. Only the facts
-    that it cannot rule out are shuffled, for the exact join. An ``anti`` join reads the facts a
-    second time for the others. The keys must have the same types on both sides.
+    that it cannot rule out are shuffled, for the exact join. An ``anti`` or ``left`` join reads the
+    facts a second time for the others. The keys must have the same types on both sides.
     """
-    if how not in ("semi", "anti"):
+    if how not in ("semi", "anti", "left"):
         raise ValueError(f"A {how} join is no filter")
     if is_small(lookup):
         return lookup_join(facts, lookup, keys, how)
@@ -83,7 +83,8 @@ def filter_join(facts: DataFrame, lookup: Stored, keys: Sequence[str], how: str)
     joined = salted_join(probed.where(may_match).drop("_word", "_bits"), lookup, keys, how)
     if how == "semi":
         return joined
-    return joined.unionByName(probed.where(~may_match).drop("_word", "_bits"))
+    unmatched = probed.where(~may_match).drop("_word", "_bits")
+    return joined.unionByName(unmatched, allowMissingColumns=True)
 
 
 def salted_join(

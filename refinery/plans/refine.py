@@ -92,20 +92,35 @@ def newest(
 
 
 def latest_versions(
-    bronze: DataFrame, *aggregates: Column, by: Sequence[str] = (), spec: ProductSpec = CHAPTERS
+    bronze: DataFrame,
+    *aggregates: Column,
+    by: Sequence[str] = (),
+    spec: ProductSpec = CHAPTERS,
+    excluded: Column | None = None,
 ) -> DataFrame:
     """The newest row in scope of each chapter id, flattened, in one scan and one shuffle.
 
     Null is one id and the empty string another. ``by`` names columns that keep separate histories.
     Most rows of a long history lose, so only the winners are parsed in full.
+
+    Rows for which ``excluded`` is true keep nothing but their id, and so lose to any other. The
+    column ``has_excluded`` then says whether a chapter has such rows. If it has no others, its
+    ``raw_payload`` is null, which that of a row in scope never is.
     """
     candidates = scoped_rows(bronze, *RANKING_FIELDS, spec=spec)
+    if excluded is not None:
+        ranked_by = (*BRONZE_COLUMNS, "source_object_id")
+        blanked = {name: F.when(excluded, None).otherwise(F.col(name)) for name in ranked_by}
+        candidates = candidates.withColumns(blanked)
+        aggregates = (*aggregates, F.bool_or(F.isnull("raw_payload")).alias("has_excluded"))
     return flatten_rest(newest(candidates, [KEY, *by], (), *aggregates), spec)
 
 
-def current_chapters(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
-    """Each chapter's newest version with its quality tags, rejects included."""
-    return tag(latest_versions(bronze, spec=spec), spec)
+def current_chapters(
+    bronze: DataFrame, spec: ProductSpec = CHAPTERS, *, excluded: Column | None = None
+) -> DataFrame:
+    """Each chapter's row of ``latest_versions`` with its quality tags, rejects included."""
+    return tag(latest_versions(bronze, spec=spec, excluded=excluded), spec)
 
 
 def valid_chapters(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
@@ -113,9 +128,11 @@ def valid_chapters(bronze: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame
     return passing_rows(current_chapters(bronze, spec))
 
 
-def refine(bronze: DataFrame, load: Load, spec: ProductSpec = CHAPTERS) -> DataFrame:
+def refine(
+    bronze: DataFrame, load: Load, spec: ProductSpec = CHAPTERS, *, excluded: Column | None = None
+) -> DataFrame:
     """``current_chapters`` with the load's stamps: all rows of silver and quarantine."""
-    return stamp_load(current_chapters(bronze, spec), load.run_id, load.at)
+    return stamp_load(current_chapters(bronze, spec, excluded=excluded), load.run_id, load.at)
 
 
 def _object_no() -> Column:

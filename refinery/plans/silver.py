@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -76,15 +77,16 @@ def write_silver(
     *,
     keep_old_rejects: bool = False,
     quarantine_columns: Sequence[str] = QUARANTINE_COLUMNS,
+    already_cached: bool = False,
 ) -> QualityReport:
     """Split tagged, stamped rows into the silver and quarantine tables, and report on them.
 
     The rows are computed once, and the report is gathered during the first write. A failed volume
     check does not block anything. A load without rejects empties the quarantine table, unless
-    ``keep_old_rejects`` leaves it as it was.
+    ``keep_old_rejects`` leaves it as it was. Rows that are ``already_cached`` are not cached again.
     """
     observed = Observation()
-    with cached(tagged):
+    with nullcontext() if already_cached else cached(tagged):
         passing = passing_rows(tagged.observe(observed, *QualityReport.metrics(spec)))
         write_snapshot(in_layout(passing, SILVER_COLUMNS), product.silver)
         report = QualityReport(**observed.get)

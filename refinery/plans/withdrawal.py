@@ -9,11 +9,12 @@ from refinery.chapters import CHAPTERS, KEY, RUN_KEY
 from refinery.functions.text import quoted
 from refinery.monitoring.services import check_run_volumes
 from refinery.operators.joins import filter_join, lookup_join
+from refinery.operators.quality import QUARANTINED, has_status
 from refinery.plans.gold import project_product, published_columns, serve
 from refinery.plans.ledger import all_history, withdrawn_runs
-from refinery.plans.refine import refine, scoped_rows
+from refinery.plans.refine import refine
 from refinery.plans.silver import write_silver
-from refinery.scratch import store
+from refinery.scratch import cached, release, store, store_as_table
 from refinery.sources.lakehouse import GOLD, SILVER, Product
 from refinery.sources.merging import merge_rows
 from refinery.sources.tables import write_snapshot
@@ -22,9 +23,11 @@ from refinery.spec import Load, ProductSpec
 
 def suspect_runs(bronze: DataFrame, services: DataFrame, spec: ProductSpec = CHAPTERS) -> DataFrame:
     """The runs of services that are not configured, and those whose volume went missing or fell."""
-    runs = bronze.select(*RUN_KEY).distinct()
+    verdicts = check_run_volumes(bronze, spec)
+    # Every run has a verdict for each state in scope, so the log need not be read to list the runs.
+    runs = (verdicts if spec.scope else bronze).select(*RUN_KEY).distinct()
     unlisted = lookup_join(runs, store(services.select("source_url")), ["source_url"], "anti")
-    alarming = check_run_volumes(bronze, spec).where(F.col("verdict").isin("MISSING", "DROP"))
+    alarming = verdicts.where(F.col("verdict").isin("MISSING", "DROP"))
     return unlisted.unionByName(alarming.select(*RUN_KEY)).distinct()
 
 
@@ -46,22 +49,30 @@ def withdraw(
     new = store(runs.select(*RUN_KEY).subtract(earlier))
     if not new.row_count:
         return 0
-    withdrawn, history = store(earlier.unionByName(new.rows)), all_history(product)
-    remaining = filter_join(history, withdrawn, RUN_KEY, "anti")
-    write_silver(refine(remaining, load, spec), product, spec)
+    flagged = new.rows.withColumn("is_new", F.lit(True))
+    withdrawn = store(earlier.withColumn("is_new", F.lit(False)).unionByName(flagged))
+    history = filter_join(all_history(product), withdrawn, RUN_KEY, "left")
+    # One pass over the log gives both the new silver and the chapters that the runs had a part in.
+    chapters = refine(history.where("is_new IS NOT FALSE"), load, spec, excluded=F.col("is_new"))
+    is_gone = F.col("raw_payload").isNull()
+    is_orphan = F.col("has_excluded") & (is_gone | has_status(QUARANTINED) | F.col(KEY).isNull())
+    with cached(chapters):
+        remaining = chapters.where(~is_gone).drop("has_excluded")
+        write_silver(remaining, product, spec, already_cached=True)
+        published = project_product(product.silver.read(), load.at, published_columns(product))
+        old_rows = baseline.to(published.schema.toNullable()).withColumn("restorable", F.lit(True))
+        orphans = store_as_table(chapters.where(is_orphan).select(KEY).join(old_rows, KEY, "left"))
 
-    published = project_product(product.silver.read(), load.at, published_columns(product))
-    theirs = scoped_rows(filter_join(history, new, RUN_KEY, "semi"), KEY, "state", spec=spec)
-    orphans = store(theirs.select(KEY).distinct().join(published, KEY, "anti")).rows
-    restored = baseline.join(orphans, KEY, "semi").to(published.schema.toNullable())
+    restored = orphans.rows.where("restorable").drop("restorable")
     if "point_source" in restored.columns:
         restored = restored.fillna("NONE", ["point_source"])
-    deleted = orphans.join(baseline, KEY, "anti")
+    deleted = orphans.rows.where("restorable IS NULL")
     merge_rows(published.unionByName(restored), product.gold, [KEY], deleted)
+    release(orphans)
     serve(product)
     for stream in (SILVER, GOLD):
         product.restart_stream(stream)
-    write_snapshot(withdrawn.rows, product.withdrawn)
+    write_snapshot(withdrawn.rows.select(*RUN_KEY), product.withdrawn)
     return new.row_count
 
 

@@ -51,6 +51,15 @@ def test_a_salted_join_shares_the_hot_key_between_tasks(nothing_is_small, settin
     assert max(per_task.values()) < per_task.total() / 2
 
 
+@pytest.mark.parametrize("words", [1, 1000])
+def test_a_left_filter_join_equals_the_plain_one(
+    nothing_is_small, monkeypatch, facts, lookup, words
+):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    found = joins.filter_join(facts, lookup, ["key"], "left")
+    assert bag(found) == bag(facts.join(lookup.rows, "key", "left"))
+
+
 @pytest.mark.parametrize("how", ["semi", "anti"])
 @pytest.mark.parametrize("words", [1, 1000])
 def test_a_filter_join_is_exact_even_with_a_full_filter(

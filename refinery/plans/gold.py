@@ -46,14 +46,17 @@ def publish(product: Product, load: Load, retired: DataFrame | None = None) -> i
     """
     declare_table(product.gold, layout(GOLD_COLUMNS))
     rows = project_product(product.silver.read(), load.at, published_columns(product))
-    merge_rows(rows, product.gold, [KEY], retired)
-    return serve(product)
+    gold_rows = merge_rows(rows, product.gold, [KEY], retired)
+    return serve(product, gold_rows)
 
 
-def serve(product: Product) -> int:
-    """Create or replace the view of gold without its quality columns, and return its row count."""
+def serve(product: Product, gold_rows: int | None = None) -> int:
+    """Create or replace the view of gold without its quality columns, and return its row count.
+
+    The view has every row of gold, so it is only counted if ``gold_rows`` does not say how many.
+    """
     publish_view(product.view, product.gold, VIEW_COLUMNS)
-    row_count = product.view.read().count()
+    row_count = product.view.read().count() if gold_rows is None else gold_rows
     log.info("%s: %s has %d rows", product.name, product.view.table_name, row_count)
     return row_count
 

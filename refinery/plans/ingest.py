@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from refinery.chapters import BRONZE_COLUMNS
 from refinery.operators.shape import stamp_ingest
 from refinery.plans.layout import declare_bronze, in_layout
-from refinery.plans.ledger import landed_runs
+from refinery.plans.ledger import landed_runs, log_files
 from refinery.scratch import Stored, store
 from refinery.sources.lakehouse import Product
 from refinery.sources.pages import check_pages, is_whole_run, judge_runs, land_raw, pages_to_land
@@ -67,8 +67,10 @@ def land_runs(
         needed = pages.select("run_id", "result_offset", "source_url", "run_at", "body")
         features = land_raw(pages_to_land(needed, runs))
         rows = stamp_ingest(features, F.col("source_url"), F.col("run_id"), F.col("run_at"))
+        # Finding the unlanded runs brought the ledger up to date, so it lacks only the new files.
+        listed = log_files(product)
         landed_rows = append_raw(rows.select(*BRONZE_COLUMNS), product)
-        landed_runs(product)
+        landed_runs(product, listed)
     log.info("%s: %d rows landed in bronze", product.name, landed_rows)
     return IngestReport(landed_rows, failed_runs)
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -23,20 +23,24 @@ _LEDGER = "file string, run_id string, ingest_date timestamp"
 _FILE = "substring_index(_metadata.file_path, '/', -2)"
 
 
-def landed_runs(product: Product) -> DataFrame:
+def landed_runs(product: Product, listed: Collection[str] | None = None) -> DataFrame:
     """Bring the ledger up to date, and return each ``file``, ``run_id`` and ``ingest_date`` in it.
 
     Only the files of bronze and its archive that the ledger does not list yet are opened. So it
     also takes in what others have appended, or an ingest that stopped right after its append.
+
+    Args:
+        listed: All files that the ledger lists, if the caller knows them. It is then not read.
     """
     spark, folder = product.spark, f"{product.bronze.folder}-ledger"
     stored = partial(spark.read.schema(_LEDGER).parquet, literal_pattern(folder))
     has_entries = bool(matching_paths(spark, folder, "*.parquet"))
-    # Spark holds the names of a table's files in this process anyway, to plan any scan of it.
-    names = stored().agg(F.collect_set("file")).first()[0] if has_entries else []
+    if listed is None:
+        # Spark holds the names of a table's files in this process anyway, to plan any scan of it.
+        listed = stored().agg(F.collect_set("file")).first()[0] if has_entries else []
     for log in _logs(product):
         files = _files_of(log)
-        if unlisted := files.difference(names):
+        if unlisted := files.difference(listed):
             rows = log if unlisted == files else log.where(in_files(unlisted))
             entries = rows.select(F.expr(_FILE).alias("file"), "run_id", "ingest_date")
             # All entries of a file are written together, so none is ever listed in part.

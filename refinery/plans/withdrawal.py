@@ -67,9 +67,9 @@ def withdraw(
     if "point_source" in restored.columns:
         restored = restored.fillna("NONE", ["point_source"])
     deleted = orphans.rows.where("restorable IS NULL")
-    merge_rows(published.unionByName(restored), product.gold, [KEY], deleted)
+    gold_rows = merge_rows(published.unionByName(restored), product.gold, [KEY], deleted)
     release(orphans)
-    serve(product)
+    serve(product, gold_rows)
     for stream in (SILVER, GOLD):
         product.restart_stream(stream)
     write_snapshot(withdrawn.rows.select(*RUN_KEY), product.withdrawn)

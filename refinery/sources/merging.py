@@ -63,7 +63,7 @@ def merge_rows(
     *,
     known_unique: bool = False,
     stamps: Sequence[str] = (),
-) -> None:
+) -> int | None:
     """Upsert ``rows`` into a stored table, by column name, and remove the keys in ``deletes``.
 
     Rows that have a key twice are refused before anything is written, unless the caller knows
@@ -72,6 +72,9 @@ def merge_rows(
 
     Args:
         stamps: Columns whose change alone is no reason to rewrite a shard.
+
+    Returns:
+        The table's new row count if the merge wrote its next snapshot, and otherwise None.
     """
     if not known_unique:
         require_unique(rows, keys)
@@ -79,12 +82,12 @@ def merge_rows(
         apply_staged(table)
         if table.entry().get("provider") in TRANSACTIONAL_FORMATS:
             _merge_in_transaction(rows, table, keys, deletes)
-            return
+            return None
     stored = table.spark.table(table.name)
     shard = shard_column(stored)
     if shard is None:
-        write_snapshot(upsert(stored, rows, keys, deletes).to(stored.schema), table)
-        return
+        row_count = write_snapshot(upsert(stored, rows, keys, deletes).to(stored.schema), table)
+        return None if table.user_owned else row_count
 
     shards = int(shard.removeprefix(SHARD_PREFIX))
     shard_no = _shard_no(keys, shards)
@@ -95,6 +98,7 @@ def merge_rows(
         written = _overwrite_shards(merged.to(stored.schema), table, shard, touched)
         if (per_shard := written / len(touched)) > 2 * ROWS_PER_SHARD:
             _reshard(table, keys, math.ceil(shards * per_shard / ROWS_PER_SHARD))
+    return None
 
 
 def _shard_no(keys: Sequence[str], shards: int) -> Column:
